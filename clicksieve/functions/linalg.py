@@ -1,9 +1,9 @@
 """The small dense steps of a truncated singular value decomposition, run inside Spark tasks.
 
-The method is a locally optimal block iteration (Knyazev, 2001) on ``M = A @ A.T``. Its ``basis`` has
-one row per matrix row and four equal blocks of columns: the best vectors so far, the next best, the
-previous direction of improvement and the new search directions. ``image`` is ``M @ basis``. Every
-step works on any slice of the rows, which lets one task or a whole cluster run the same iteration.
+The method is a locally optimal block iteration (Knyazev, 2001) on ``M = A @ A.T``. Its ``basis``
+has one row per matrix row and four equal blocks of columns: the best vectors so far, the next best,
+the previous direction of improvement and the new search directions. ``image`` is ``M @ basis``.
+Every step works on any slice of the rows, so one task or a whole cluster can run the iteration.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ VALUE_TOLERANCE = 1e-6
 PRECISE_STEPS = 60
 
 _ROUNDING_NOISE = 1e-13
-_DEPENDENCE = 1e-8
+_DEPENDENCE = 1e-3
 _DENSE_ENTRIES = 40_000
 
 
@@ -50,12 +50,7 @@ def plan_step(
     """
     gram, projected = products
     width = len(gram) // 4
-    lengths = np.sqrt(np.diag(gram))
-    scale = np.divide(1.0, lengths, out=np.zeros_like(lengths), where=lengths > 0)
-    weights, axes = np.linalg.eigh(gram * scale * scale[:, None])
-    independent = weights > _DEPENDENCE
-    orthonormal = scale[:, None] * axes[:, independent] / np.sqrt(weights[independent])
-
+    orthonormal, exhausted = _search_space(gram)
     values, vectors = np.linalg.eigh(orthonormal.T @ (projected + projected.T) / 2 @ orthonormal)
     values = _pad(np.maximum(values[::-1][:width], 0.0), width)
     kept, dropped = np.hsplit(orthonormal @ vectors[:, ::-1], [2 * width])
@@ -66,7 +61,8 @@ def plan_step(
     if step >= PRECISE_STEPS:
         tolerance = max(tolerance, VALUE_TOLERANCE)
     allowed = tolerance * values[:rank] + _ROUNDING_NOISE * values[0]
-    return values, turn, step > 0 and bool(np.all(lengths[3 * width :][:rank] <= allowed))
+    settled = exhausted[:rank] | (np.sqrt(np.diag(gram))[3 * width :][:rank] <= allowed)
+    return values, turn, step > 0 and bool(settled.all())
 
 
 def take_step(
@@ -103,6 +99,27 @@ def decompose(
     raise ArithmeticError(f"a {n_rows} x {n_cols} matrix did not converge in {MAX_STEPS} steps")
 
 
+def _search_space(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Coefficients that make the basis orthonormal, and which residuals are left out as exhausted.
+
+    A true residual is orthogonal to the kept basis. One that is not consists of rounding errors,
+    and searching along it would amplify them from step to step.
+    """
+
+    def orthonormalise(directions: np.ndarray) -> np.ndarray:
+        weights, axes = np.linalg.eigh(directions.T @ gram @ directions)
+        independent = weights > _DEPENDENCE
+        return directions @ axes[:, independent] / np.sqrt(weights[independent])
+
+    lengths = np.sqrt(np.diag(gram))
+    unit = np.diag(np.divide(1.0, lengths, out=np.zeros_like(lengths), where=lengths > 0))
+    kept, residuals = np.hsplit(unit, [3 * len(gram) // 4])
+    kept = orthonormalise(kept)
+    overlap = kept.T @ gram @ residuals
+    exhausted = (overlap**2).sum(axis=0) > _DEPENDENCE
+    return np.hstack([kept, orthonormalise((residuals - kept @ overlap)[:, ~exhausted])]), exhausted
+
+
 def _pad(values: np.ndarray, width: int) -> np.ndarray:
     """Fill the last axis up to ``width`` with zeros."""
     padded = np.zeros((*values.shape[:-1], width))

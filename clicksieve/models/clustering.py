@@ -1,8 +1,8 @@
 """Sort users into a few kinds of behaviour by k-means.
 
-One k-means run often ends in a poor optimum. So Spark first cuts the users into many small clusters,
-whose few centres can be grouped from many starts at no cost, and then refines the best grouping on
-all users.
+One k-means run often ends in a poor optimum. So Spark first cuts the users into many small
+clusters, whose few centres can be grouped from many starts at no cost, and then refines the best
+grouping on all users.
 """
 
 from __future__ import annotations
@@ -68,7 +68,9 @@ def _standardise(features: DataFrame) -> DataFrame:
 
 def _seed_centres(points: DataFrame, n_clusters: int, seed: int) -> np.ndarray:
     vectors = points.select(array_to_vector(F.col("point")).alias("features"))
-    fine = KMeans(k=_FINE_CLUSTERS_EACH * n_clusters, maxIter=3, seed=seed).fit(vectors)
+    # The block solver fails if there are fewer distinct points than clusters.
+    kmeans = KMeans(k=_FINE_CLUSTERS_EACH * n_clusters, maxIter=3, seed=seed, solver="row")
+    fine = kmeans.fit(vectors)
     sizes = np.array(fine.summary.clusterSizes[: len(fine.clusterCenters())], dtype=float)
     spots, sizes = np.array(fine.clusterCenters())[sizes > 0], sizes[sizes > 0]
     if len(spots) <= n_clusters:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicksieve.functions.numbers import sum_if
 from clicksieve.functions.times import DAY
 from clicksieve.models import logistic
 from clicksieve.models.user_classifier import TEST, TRAIN, split_by_time
@@ -57,23 +58,17 @@ def classify_groups(
         .groupBy(*GROUP, split_by_time(holdout_from).alias("split"), "is_bot")
         .agg(F.count("*").cast("double").alias("weight"))
     )
-    by_rules = F.col("outcome").isin(FOCUSED, CORRELATED)
     with publishing(spark, root, MODEL) as staging:
         draft = f"{staging}/{MODEL}"
         examples = join_on(verdicts.where(F.col("split") == TRAIN), groups, GROUP)
         fitted = logistic.fit_and_save(examples, FEATURES, draft)
-        scored = materialize(logistic.score(groups, draft if fitted else None))
-        held_out = join_on(verdicts.where(F.col("split") == TEST), scored, GROUP)
-        ruled = held_out.withColumn("score", by_rules.cast("double"))
-        quality = {
-            "fitted": fitted,
-            "test_auc": logistic.area_under_roc(held_out),
-            "test_auc_of_fixed_rules": logistic.area_under_roc(ruled),
-        }
-        files.write_note(spark, f"{staging}/{QUALITY}", json.dumps(quality))
+        decision = F.col("score") > logistic.UNDECIDED if fitted else _flagged_by_rules()
+        scored = logistic.score(groups, draft if fitted else None)
+        scored = materialize(scored.withColumn("is_bot_group", decision))
+        quality = _quality(join_on(verdicts.where(F.col("split") == TEST), scored, GROUP))
+        files.write_note(spark, f"{staging}/{QUALITY}", json.dumps({"fitted": fitted, **quality}))
     logger.info("quality of the group classifier: %s", quality)
-    is_bot_group = F.col("score") > logistic.UNDECIDED if fitted else by_rules
-    return scored.select(*GROUP, "n_users", "outcome", "score", is_bot_group.alias("is_bot_group"))
+    return scored.select(*GROUP, "n_users", "outcome", "score", "is_bot_group")
 
 
 def group_features(requests: DataFrame, detection: Detection, settings: Settings) -> DataFrame:
@@ -102,3 +97,25 @@ def group_features(requests: DataFrame, detection: Detection, settings: Settings
         groups = join_on(groups, part, GROUP, "left")
     groups = groups.fillna({"outcome": IDLE}).fillna(0.0)
     return groups.select(*GROUP, "n_users", "outcome", *FEATURES)
+
+
+def _flagged_by_rules() -> Column:
+    return F.col("outcome").isin(FOCUSED, CORRELATED)
+
+
+def _quality(held_out: DataFrame) -> dict[str, float | None]:
+    """How well scores rank the held-out verdicts, and how many agree with the decisions."""
+
+    def agreement(decision: Column) -> Column:
+        return sum_if(decision == F.col("is_bot"), "weight") / F.sum("weight")
+
+    agreements = held_out.agg(
+        agreement(F.col("is_bot_group")).alias("test_agreement"),
+        agreement(_flagged_by_rules()).alias("test_agreement_of_fixed_rules"),
+    )
+    ruled = held_out.withColumn("score", _flagged_by_rules().cast("double"))
+    return {
+        "test_auc": logistic.area_under_roc(held_out),
+        "test_auc_of_fixed_rules": logistic.area_under_roc(ruled),
+        **agreements.first().asDict(),
+    }

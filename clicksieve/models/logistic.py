@@ -20,7 +20,7 @@ UNDECIDED = 0.5
 
 
 def fit_and_save(examples: DataFrame, features: Sequence[str], path: str) -> bool:
-    """Fit to rows with ``is_bot`` and ``weight``. False, and no model, if either label is missing."""
+    """Fit to rows with ``is_bot`` and ``weight``. False, and no model, if a label is missing."""
     if not _has_both_labels(examples):
         return False
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")

@@ -2,8 +2,8 @@
 
 The operators share a few column names. A *group* is a ``(query_text, url)`` pair, where a null
 ``url`` stands for requests without a click. *Members* are ``(query_text, url, user_id)`` rows, and
-the *cells* of a group's matrix add ``cell_query`` and ``submits``. Stored matrices name their groups
-by ``(query_id, url_id)``, so operators that serve both take the group's columns as ``keys``.
+the *cells* of a group's matrix add ``cell_query`` and ``submits``. Stored matrices name their
+groups by ``(query_id, url_id)``, so operators that serve both take the group's columns as ``keys``.
 """
 
 GROUP = ("query_text", "url")

@@ -26,7 +26,8 @@ def device_clusters(requests: DataFrame, listed_users: DataFrame) -> DataFrame:
     links = materialize(join_on(usage, owners, device).select("user_id", "owner"))
 
     labels = connected_components(links.toDF("a", "b")).toDF("user_id", "component")
-    owned = links.groupBy("user_id").agg(F.count_if(F.col("user_id") == F.col("owner")).alias("own"))
+    is_owner = F.col("user_id") == F.col("owner")
+    owned = links.groupBy("user_id").agg(F.count_if(is_owner).alias("own"))
     users = materialize(flag_users(join_on(labels, owned, ["user_id"]), listed_users, "listed"))
     clusters = users.groupBy("component").agg(
         F.min("user_id").alias("cluster_id"),

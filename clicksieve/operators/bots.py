@@ -102,7 +102,7 @@ def analyse_groups(cells: DataFrame, settings: Settings, keys: Sequence[str] = G
 def explained_variance(
     routed: DataFrame, loadings: DataFrame, keys: Sequence[str], min_variance: float
 ) -> DataFrame:
-    """Judge each decomposed group by the share of its matrix that the leading component explains."""
+    """Judge each decomposed group by the share of its matrix that one component explains."""
     sigmas = loadings.groupBy(*keys).agg(F.max("sigma").alias("sigma"))
     energy = F.col("sigma") / F.sqrt("n_cells")
     correlated = F.round(energy * energy, DECIMALS) > min_variance

@@ -30,15 +30,15 @@ def user_communities(requests: DataFrame, max_steps: int = 6) -> DataFrame:
     label = F.coalesce("label", F.xxhash64(F.lit("alone"), "user_id"))
     labelled = join_on(edges, users, ["user_id"], "left").withColumn("label", label)
     labelled = join_on(labelled, queries.toDF("query_text", "query_label"), ["query_text"], "left")
-    inside = F.col("query_label").eqNullSafe(F.col("label"))
-    labelled = materialize(labelled.select("user_id", "query_text", "label", inside.alias("inside")))
+    inside = F.col("query_label").eqNullSafe(F.col("label")).alias("inside")
+    labelled = materialize(labelled.select("user_id", "query_text", "label", inside))
 
     members = labelled.select("user_id", "label").distinct()
     return join_on(members, _describe(labelled), ["label"]).drop("label")
 
 
 def _propagate_labels(edges: DataFrame, max_steps: int) -> tuple[DataFrame, DataFrame]:
-    """Users and queries take turns to adopt their neighbours' label, which rules out oscillation."""
+    """Users and queries take turns adopting their neighbours' label, so labels cannot oscillate."""
     generations = Generations(edges.sparkSession)
     edges = edges.withColumn("weight", 1 / F.log2("audience"))
     queries = edges.select("query_text", F.xxhash64("query_text").alias("label")).distinct()

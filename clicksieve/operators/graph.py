@@ -20,8 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that an ``(a, b)`` edge joins to another node.
 
     ``component`` is some node of the component. Each step merges every node into the neighbour with
-    the smallest hash (randomised contraction; Boegeholz et al., 2020), so even long chains need only
-    logarithmically many steps.
+    the smallest hash (randomised contraction; Boegeholz et al., 2020), so even long chains need
+    only logarithmically many steps.
     """
     spark = edges.sparkSession
     generations = Generations(spark)

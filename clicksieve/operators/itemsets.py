@@ -20,7 +20,7 @@ _MASK_BITS = 63
 def frequent_query_sets(requests: DataFrame, min_users: int, max_size: int = 4) -> DataFrame:
     """Every set of 2 to ``max_size`` queries that more than ``min_users`` users all sent.
 
-    ``cohesion`` is the share of the users of the set's most widespread query who sent the whole set.
+    ``cohesion`` is the share of the users of the set's most widespread query who sent all of it.
     """
     if max_size < 2:
         raise ValueError(f"max_size must be at least 2, got {max_size}")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # In a many-to-many join, one task matches about this many left rows of a key.
 TILE_ROWS = 256
+# A key filter has at most 2^21 rows of two numbers, however many keys it stands for.
+_FILTER_BITS = 21
 
 
 def join_on(
@@ -19,8 +21,8 @@ def join_on(
 
     Null must match because the no-click group has a null URL. It also protects against hot keys:
     Spark splits a skewed partition only if the join has shuffles of its own, and a null-safe join
-    never shares its partitioning with a neighbouring aggregation. No side is ever forced into a
-    broadcast; Spark chooses one only below its size threshold.
+    never shares its partitioning with a neighbouring aggregation. Spark broadcasts a side only if
+    it is below the session's size threshold.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -35,6 +37,37 @@ def flag_users(rows: DataFrame, users: DataFrame, name: str) -> DataFrame:
     return join_on(rows, flags, ["user_id"], "left").fillna({name: False})
 
 
+def flag_few_users(log: DataFrame, users: DataFrame, name: str) -> DataFrame:
+    """Like :func:`flag_users`, for a log so large that reading it twice beats shuffling it once."""
+    marked = _with_maybe(log, users.select("user_id"))
+    certainly_not = marked.where(~F.col("maybe")).withColumn(name, F.lit(False))
+    return certainly_not.unionByName(flag_users(marked.where("maybe"), users, name)).drop("maybe")
+
+
+def matching_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a huge table that agree with some row of ``wanted`` in all its columns."""
+    return join_on(likely_matches(rows, wanted), wanted.distinct(), wanted.columns, "semi")
+
+
+def likely_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All of :func:`matching_rows` and a few more, found without shuffling ``rows``."""
+    return _with_maybe(rows, wanted).where("maybe").drop("maybe")
+
+
+def _with_maybe(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add ``maybe``, which is false only for rows that certainly match no row of ``wanted``.
+
+    Tens of millions of keys are too many to broadcast, but a Bloom filter of them has a fixed size.
+    Each key sets three bits of one 64-bit word.
+    """
+    digest = f"xxhash64({', '.join(f'`{key}`' for key in wanted.columns)})"
+    word = F.expr(f"{digest} >>> {64 - _FILTER_BITS}")
+    bits = F.expr(" | ".join(f"(1L << int(({digest} >> {shift}) & 63))" for shift in (0, 6, 12)))
+    words = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits"))
+    maybe = F.col("set_bits").bitwiseAND(bits).eqNullSafe(bits).alias("maybe")
+    return rows.join(F.broadcast(words), word == F.col("word"), "left").select(*rows.columns, maybe)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """An inner many-to-many join on non-null keys that spreads the work of a large key.
 

@@ -1,7 +1,7 @@
 """Pairs of accounts that keep sending the same queries in the same second.
 
-A *slot* is a query together with a whole second. Pairing up everyone in a slot would be quadratic in
-its crowd, so exact filters first cut down where a pair has to be looked for.
+A *slot* is a query together with a whole second. Pairing up everyone in a slot would be quadratic
+in its crowd, so exact filters first cut down where a pair has to be looked for.
 """
 
 from __future__ import annotations

@@ -11,7 +11,12 @@ from clicksieve.operators.sets import set_signatures
 from clicksieve.storage.scratch import materialize
 
 _SET = ["signature", "set_size"]
-_AS_LISTED = {"user_id": "listed_user", "set_size": "listed_size", "left": "listed_left"}
+_AS_LISTED = {
+    "user_id": "listed_user",
+    "set_size": "listed_size",
+    "remaining": "listed_remaining",
+    "parities": "listed_parities",
+}
 
 
 def lookalike_users(
@@ -30,7 +35,7 @@ def lookalike_users(
     users = materialize(flag_users(users, listed_users, "listed"))
     # One user speaks for each distinct set, a listed one if there is any.
     sets = materialize(
-        users.groupBy(*_SET).agg(
+        users.groupBy(*_SET, "parities").agg(
             F.min_by("user_id", F.struct(~F.col("listed"), "user_id")).alias("user_id"),
             F.some("listed").alias("listed"),
         )
@@ -49,40 +54,42 @@ def _similar_sets(items: DataFrame, sets: DataFrame, min_jaccard: float) -> Data
     unlisted = rarest.where(~F.col("listed")).drop("listed")
     listed = rarest.where("listed").drop("listed").withColumnsRenamed(_AS_LISTED)
 
-    typical = listed.groupBy("query_text", "listed_size").agg(
-        F.max_by("listed_user", F.struct("listed_left", "listed_user")).alias("listed_user"),
-        F.max("listed_left").alias("listed_left"),
-    )
+    most_promising = [F.desc("listed_remaining"), "listed_user"]
+    typical = top_rows(listed, ["query_text", "listed_size"], most_promising, 1, "place")
     settled = materialize(_best_partner(unlisted, typical, items, min_jaccard))
     unsettled = join_on(unlisted, settled.select("user_id"), ["user_id"], "anti")
     return stack(settled, _best_partner(unsettled, listed, items, min_jaccard))
 
 
 def _rarest_queries(items: DataFrame, sets: DataFrame, min_jaccard: float) -> DataFrame:
-    """The queries of each set that can be the rarest it shares with a similar set (Xiao et al., 2008).
+    """The queries of each set that can be the rarest one it shares with a similar set.
 
-    ``left`` counts the set's queries from this one on, in order of rising popularity.
+    This is prefix filtering (Xiao et al., 2008). ``remaining`` counts the set's queries from this
+    one on in order of rising popularity, which is the most that the two sets could then share.
     """
     popularity = items.groupBy("query_text").agg(F.count("*").alias("popularity"))
-    entries = join_on(join_on(items, sets, ["user_id"]), popularity, ["query_text"])
-    largest = greatest(sets, "set_size")
-    ranked = rank_rows(entries, ["user_id"], [F.desc("popularity"), "query_text"], "left", largest)
-    can_lead = (F.col("left") / F.col("set_size") >= min_jaccard) & (F.col("popularity") > 1)
-    return materialize(ranked.where(can_lead).drop("popularity"))
+    shared = join_on(items, popularity.where(F.col("popularity") > 1), ["query_text"])
+    entries = join_on(shared, sets, ["user_id"])
+    order, largest = [F.desc("popularity"), "query_text"], greatest(sets, "set_size")
+    ranked = rank_rows(entries, ["user_id"], order, "remaining", largest).drop("popularity")
+    return materialize(ranked.where(F.col("remaining") / F.col("set_size") >= min_jaccard))
 
 
 def _best_partner(
     unlisted: DataFrame, listed: DataFrame, items: DataFrame, min_jaccard: float
 ) -> DataFrame:
     """Measure the pairs that meet on a rare query and could still share enough; keep the best."""
+    sizes = F.col("set_size") + F.col("listed_size")
 
     def jaccard(n_shared: Column) -> Column:
-        return n_shared / (F.col("set_size") + F.col("listed_size") - n_shared)
+        return n_shared / (sizes - n_shared)
 
+    least_different = F.bit_count(F.col("parities").bitwiseXOR(F.col("listed_parities")))
+    most_shared = F.least("remaining", "listed_remaining", (sizes - least_different) / 2)
     pair = ["user_id", "set_size", "listed_user", "listed_size"]
     candidates = (
         join_on(unlisted, listed, ["query_text"])
-        .where(jaccard(F.least("left", "listed_left")) >= min_jaccard)
+        .where(jaccard(most_shared) >= min_jaccard)
         .select(*pair)
         .distinct()
     )

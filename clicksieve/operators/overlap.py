@@ -133,8 +133,8 @@ def _links(memberships: DataFrame, one_in: int, hub_groups: int) -> DataFrame:
     probes = join_on(memberships, deferred, ["group", "user_id"], "anti")
     candidates = materialize(_count_shared(probes, memberships))
 
-    hub_shares = deferred.select("group", "user_id", "weight").toDF("smaller", "user_id", "n_shared")
-    hub_shares = join_on(candidates.drop("n_shared"), hub_shares, ["smaller"])
+    in_smaller = deferred.selectExpr("`group` AS smaller", "user_id", "weight AS n_shared")
+    hub_shares = join_on(candidates.drop("n_shared"), in_smaller, ["smaller"])
     in_larger = hubs.select(F.col("group").alias("larger"), "user_id")
     hub_shares = join_on(hub_shares, in_larger, ["larger", "user_id"], "semi")
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clicksieve.functions import requests as request
 from clicksieve.functions.hashing import text_id, text_ids
 from clicksieve.functions.times import DAY, bucket_start, utc_date
-from clicksieve.operators.joins import join_on
+from clicksieve.operators.joins import matching_rows
 
 # What a request is, as opposed to where and when its row was delivered.
 REQUEST_FIELDS = (
@@ -64,7 +64,7 @@ def request_flags(requests: DataFrame, default_limit: str) -> DataFrame:
 def suspect_requests(requests: DataFrame, suspects: DataFrame, default_limit: str) -> DataFrame:
     """All that the users in ``suspects`` sent in the current folder, with request flags."""
     flagged = request_flags(requests.where(request.in_current_folder()), default_limit)
-    return join_on(flagged, suspects.select("user_id").distinct(), ["user_id"], "semi")
+    return matching_rows(flagged, suspects.select("user_id"))
 
 
 def delivery_audit(log: DataFrame, cutoff: float) -> DataFrame:

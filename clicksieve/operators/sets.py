@@ -12,11 +12,14 @@ def set_signatures(items: DataFrame, item: str) -> DataFrame:
     """Each user's ``set_size``, and a ``signature`` that users with the same set share.
 
     ``items`` holds distinct ``(user_id, item)`` rows. The signature is a 128-bit digest that is
-    aggregated piecewise, so no set is ever gathered in one place.
+    aggregated piecewise, so no set is ever gathered in one place. Each item also flips one bit of
+    ``parities``, so two sets differ in at least as many items as their parities do in bits.
     """
     halves = (F.bit_xor(F.xxhash64(F.lit(half), item)).alias(half) for half in ("high", "low"))
     return items.groupBy("user_id").agg(
-        F.count("*").alias("set_size"), F.struct(*halves).alias("signature")
+        F.count("*").alias("set_size"),
+        F.struct(*halves).alias("signature"),
+        F.expr(f"bit_xor(1L << int(xxhash64(`{item}`) & 63))").alias("parities"),
     )
 
 

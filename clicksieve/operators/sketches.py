@@ -26,7 +26,7 @@ def _user_sketch() -> Column:
 
 
 def screen_bins(current_observations: DataFrame, min_users: int) -> DataFrame:
-    """Each bin's exact clicks and estimated users, and whether it may have more than ``min_users``."""
+    """Each bin's exact clicks and estimated users, and whether it may exceed ``min_users``."""
     return (
         current_observations.groupBy(*GROUP)
         .agg(
@@ -76,6 +76,8 @@ def heavy_hitters(
         requests.withColumn("merge_task", F.spark_partition_id() % _MERGE_TASKS)
         .groupBy("merge_task")
         .agg(F.count("*").alias("n"), *each_feature(f"approx_top_k_accumulate({{}}, {n_counters})"))
+        # With a constant key an empty log gives no row; combining no sketches at all would fail.
+        .groupBy(F.lit("all"))
         .agg(F.sum("n").alias("total"), *each_feature(f"approx_top_k_combine({{}}, {n_counters})"))
     )
     return (

@@ -40,10 +40,10 @@ def top_components(
 ) -> DataFrame:
     """Decompose the uncentred matrices listed in ``matrices``, which gives their sizes.
 
-    ``cells`` holds ``keys``, ``cell_query``, ``user_id`` and ``weight``; ``matrices`` holds ``keys``,
-    ``n_cells`` and ``n_queries``. The result has one row per matrix and query, with the ``rank``
-    largest singular values in ``sigmas`` and the query's entries of the left vectors, of either
-    sign, in ``loadings``.
+    ``cells`` holds ``keys``, ``cell_query``, ``user_id`` and ``weight``; ``matrices`` holds
+    ``keys``, ``n_cells`` and ``n_queries``. The result has one row per matrix and query, with the
+    ``rank`` largest singular values in ``sigmas`` and the query's entries of the left vectors, of
+    either sign, in ``loadings``.
 
     A matrix of bounded size is solved by the task it is shuffled to. All larger ones are iterated
     together by joins and sums, with neither a matrix nor a vector ever held in one place.
@@ -65,7 +65,7 @@ def top_components(
 
 
 def _solve_in_task(matrix: pa.Table, keys: Sequence[str], rank: int, tolerance: float) -> pa.Table:
-    """Decompose one matrix. Cells are sorted by label so that their order of arrival is immaterial."""
+    """Decompose one matrix, with its cells sorted so that their order of arrival cannot matter."""
     rows, cols = (
         pc.rank(matrix[label], tiebreaker="dense").to_numpy().astype(np.int64) - 1
         for label in ("cell_query", "user_id")

@@ -20,10 +20,10 @@ from clicksieve.storage.scratch import materialize
 
 
 def window_totals(events: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """For each distinct ``time`` of a group: its ``weight``, and the weight ``in_window`` from it on.
+    """Each distinct ``time`` of a group, its ``weight``, and the weight ``in_window`` from it on.
 
-    The window from a time covers the rest of its own stretch and the start of the next one. Shifting
-    the next stretch back by ``width`` lets one running sum supply both parts.
+    The window from a time covers the rest of its own stretch and the start of the next one.
+    Shifting the next stretch back by ``width`` lets one running sum supply both parts.
     """
     moments = events.groupBy(*keys, "time").agg(F.sum("weight").alias("weight"))
     own = F.col("shift") == 0
@@ -153,7 +153,8 @@ def _gap_to_listed(moments: DataFrame, reach: int) -> DataFrame:
             "ip",
             "listed",
             "true AS borrowed",
-            "stack(2, try_add(stretch, -1), first, try_add(stretch, 1), last) AS (stretch, req_time)",
+            "stack(2, try_add(stretch, -1), first, try_add(stretch, 1), last)"
+            " AS (stretch, req_time)",
         )
     )
     stretch = Window.partitionBy("ip", "stretch")

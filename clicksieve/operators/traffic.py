@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions.numbers import sum_if
@@ -10,13 +10,13 @@ from clicksieve.functions.requests import agent, total_clicks
 from clicksieve.functions.text import ip_network, url_host
 from clicksieve.functions.times import HOUR, bucket_start
 from clicksieve.operators import GROUP
-from clicksieve.operators.joins import flag_users, join_on
+from clicksieve.operators.joins import flag_users
 from clicksieve.operators.ranking import rank_rows
 from clicksieve.storage.scratch import materialize
 
 
 def hourly_share(requests: DataFrame, listed_users: DataFrame) -> DataFrame:
-    """Each hour's requests, users and clicks, and the part of them that listed users account for."""
+    """Each hour's requests, users and clicks, and listed users' part of them."""
     per_user = requests.groupBy(bucket_start("req_time", HOUR).alias("hour_start"), "user_id").agg(
         F.count("*").alias("n_requests"), F.sum(total_clicks()).alias("n_clicks")
     )
@@ -106,3 +106,35 @@ def agent_lift(requests: DataFrame, listed_users: DataFrame) -> DataFrame:
     return usage.groupBy("ua").agg(
         listed.alias("listed_users"), others.alias("other_users"), lift.alias("lift")
     )
+
+
+def displaced_results(current_observations: DataFrame, bots: DataFrame) -> DataFrame:
+    """The queries whose most clicked result is another one, or none, once bots are left out.
+
+    These are the queries for which a ranker that learns from clicks has been misled.
+    """
+    clicks = current_observations.where(F.col("url").isNotNull())
+    clicks = clicks.groupBy(*GROUP, "user_id").agg(F.sum("n_clicks").alias("n_clicks"))
+    results = (
+        flag_users(clicks, bots, "is_bot")
+        .groupBy(*GROUP)
+        .agg(F.sum("n_clicks").alias("all"), sum_if(~F.col("is_bot"), "n_clicks").alias("clean"))
+    )
+
+    def leader(count: str) -> Column:
+        order = F.when(F.col(count) > 0, F.struct(-F.col(count), "url"))
+        return F.min_by(F.struct("url", "all", "clean"), order)
+
+    return (
+        results.groupBy("query_text")
+        .agg(leader("all").alias("top"), leader("clean").alias("rightful"))
+        .where(~F.col("top.url").eqNullSafe(F.col("rightful.url")))
+        .select(
+            "query_text",
+            F.col("top.url").alias("top_url"),
+            F.col("top.all").alias("top_clicks"),
+            F.col("top.clean").alias("top_clean_clicks"),
+            F.col("rightful.url").alias("displaced_url"),
+            F.coalesce("rightful.clean", F.lit(0)).alias("displaced_clean_clicks"),
+        )
+    )

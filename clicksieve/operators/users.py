@@ -27,7 +27,7 @@ def account_created() -> Column:
 
 
 def user_rates(flagged: DataFrame) -> DataFrame:
-    """Each user's request count, flag rates, creation time, and account age ``tspan`` in seconds."""
+    """Each user's request count, flag rates, creation time and account age, ``tspan``."""
     last_seen = F.greatest(F.max("req_time"), F.lit(0.0))
     return flagged.groupBy("user_id").agg(
         F.count("*").alias("n_requests"),

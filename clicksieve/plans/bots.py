@@ -8,22 +8,22 @@ from pyspark.sql import functions as F
 from clicksieve.operators import GROUP
 from clicksieve.operators.bots import CORRELATED, detect_bots
 from clicksieve.operators.evidence import EVIDENCE, group_evidence
-from clicksieve.operators.joins import flag_users, join_on, spread
+from clicksieve.operators.joins import flag_few_users, join_on, spread
 from clicksieve.operators.matrices import FOCUSED, SKIPPED
 from clicksieve.operators.requests import suspect_requests
 from clicksieve.operators.users import user_rates, user_values
 from clicksieve.settings import Settings
 from clicksieve.sources.report_files import write_report
 from clicksieve.storage.publish import publish_split, publishing
-from clicksieve.storage.scratch import materialize
+from clicksieve.storage.scratch import materialize, scratch_scope
 
 
 def publish_bots(requests: DataFrame, root: str, settings: Settings) -> DataFrame:
     """Publish the tables ``bots`` and ``skipped_groups``, and return the first."""
     spark = requests.sparkSession
-    search = detect_bots(requests, settings)
-    skipped = search.analysis.groups_with(SKIPPED).select(*GROUP, "n_users", "n_queries")
-    with publishing(spark, root, "bots") as staging:
+    with scratch_scope(spark), publishing(spark, root, "bots") as staging:
+        search = detect_bots(requests, settings)
+        skipped = search.analysis.groups_with(SKIPPED).select(*GROUP, "n_users", "n_queries")
         search.bots.write.parquet(f"{staging}/bots")
         skipped.write.parquet(f"{staging}/skipped_groups")
     return spark.read.schema(search.bots.schema).parquet(f"{root}/bots")
@@ -56,7 +56,8 @@ def remove_bot_traffic(requests: DataFrame, root: str, settings: Settings) -> Da
 
     All of a bot's requests are removed, whatever their period or query. Bystanders stay.
     """
-    bots = materialize(detect_bots(requests, settings).bots.select("user_id"))
-    marked = flag_users(spread(requests, "req_time"), bots, "is_bot")
-    kept, _ = publish_split(marked, ~F.col("is_bot"), root, ("clean_log", "removed_requests"))
+    with scratch_scope(requests.sparkSession):
+        bots = materialize(detect_bots(requests, settings).bots.select("user_id"))
+        marked = flag_few_users(spread(requests, "req_time"), bots, "is_bot")
+        kept, _ = publish_split(marked, ~F.col("is_bot"), root, ("clean_log", "removed_requests"))
     return kept.drop("is_bot")

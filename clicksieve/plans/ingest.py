@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clicksieve.functions.requests import VALID
 from clicksieve.operators.joins import spread
 from clicksieve.operators.requests import with_status
+from clicksieve.session import side_by_side
 from clicksieve.sources.lines import Parsed
 from clicksieve.sources.log_files import parse_log_lines, read_log_lines
 from clicksieve.sources.tables import REQUEST_SCHEMA
@@ -36,8 +37,11 @@ def publish_parsed(parsed: Parsed, root: str, name: str) -> DataFrame:
     """Publish what a reader accepted as ``root/name``, and the rest as ``root/name_rejects``."""
     spark = parsed.rows.sparkSession
     with publishing(spark, root, name) as staging:
-        parsed.rows.write.parquet(f"{staging}/{name}")
-        parsed.rejects.write.parquet(f"{staging}/{name}_rejects")
+        side_by_side(
+            spark,
+            lambda: parsed.rows.write.parquet(f"{staging}/{name}"),
+            lambda: parsed.rejects.write.parquet(f"{staging}/{name}_rejects"),
+        )
     return spark.read.schema(parsed.rows.schema).parquet(f"{root}/{name}")
 
 

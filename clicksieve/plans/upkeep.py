@@ -11,14 +11,13 @@ from clicksieve.operators.clicks import click_observations
 from clicksieve.operators.joins import join_on, stack
 from clicksieve.operators.requests import distinct_requests
 from clicksieve.operators.watchlist import STANDING_SCHEMA, merge_listings, standing_list
-from clicksieve.storage import files
 from clicksieve.storage.publish import publish_table
 from clicksieve.storage.scratch import materialize, save_table, scratch_scope
 from clicksieve.storage.versions import VersionedTables
 
 
 def compact_log(requests: DataFrame, root: str, cutoff: float) -> DataFrame:
-    """Publish each request once, as the table ``root/compact_log`` divided by the day it happened."""
+    """Publish each request once, in the table ``root/compact_log``, under the day it happened."""
     distinct = distinct_requests(requests, cutoff).hint("rebalance", "day_start")
     return publish_table(distinct, root, "compact_log", "day_start")
 

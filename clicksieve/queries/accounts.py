@@ -57,7 +57,7 @@ def lockstep_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def dense_user_query_core(
     spark: SparkSession, data_dir: str, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Peel current traffic down to the users who share many queries, where scripted crews remain."""
+    """Peel current traffic down to the users who share many queries, as scripted crews do."""
     return accounts.dense_core(_current(spark, data_dir, settings))
 
 
@@ -80,7 +80,7 @@ def global_query_components(
 def discover_user_communities(
     spark: SparkSession, data_dir: str, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Split current users into communities by their queries, and mark those that look like crews."""
+    """Split current users into communities by their queries, and mark the likely crews."""
     return communities.user_communities(_current(spark, data_dir, settings))
 
 

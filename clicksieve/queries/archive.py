@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.functions.numbers import snap_to_zero
-from clicksieve.operators import STORED_GROUP, bots
+from clicksieve.operators import STORED_GROUP, bots, matrices
 from clicksieve.operators.dictionary import decode_queries
 from clicksieve.operators.joins import join_on
-from clicksieve.operators.matrices import FOCUSED
 from clicksieve.plans import reports
 from clicksieve.plans.analysis import (
     BOT_GROUPS,
@@ -28,7 +27,8 @@ _ID_NAMES = {"user_id": "uid", "cell_query": "cell_query_id"}
 
 def load_group_matrices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read stored matrices into labelled cells, setting unsound lines aside."""
-    cells = publish_parsed(Tables(spark, data_dir).matrices(), output_folder(spark, output), "cells")
+    parsed = Tables(spark, data_dir).matrices()
+    cells = publish_parsed(parsed, output_folder(spark, output), "cells")
     return cells.withColumnsRenamed(_ID_NAMES)
 
 
@@ -55,6 +55,12 @@ def audit_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def matrix_marginals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each stored matrix by user and by query, to see who and what carries its traffic."""
+    margins = matrices.matrix_marginals(Tables(spark, data_dir).matrices().rows, STORED_GROUP)
+    return margins.withColumnsRenamed(_ID_NAMES)
+
+
 def group_explained_variance(
     spark: SparkSession, data_dir: str, settings: Settings = SETTINGS
 ) -> DataFrame:
@@ -95,7 +101,7 @@ def detect_correlated_bots(
 def select_bots_by_count_gap(
     spark: SparkSession, data_dir: str, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Choose bots by the older score that favours heavy users, and compare with the usual choice."""
+    """Choose bots by the older score that favours heavy users, and compare with the default."""
     analysis = _analyse(spark, data_dir, settings)
     member = [*STORED_GROUP, "user_id"]
     by_gap = bots.select_bots(analysis, "gap").select(*member, "gap")
@@ -127,7 +133,7 @@ def report_focused_groups(
     report = reports.focused_report(
         tables.matrices().rows, tables.dictionary().rows, tables.user_stats().rows, settings
     )
-    return reports.publish_report(report, output_folder(spark, output), FOCUSED)
+    return reports.publish_report(report, output_folder(spark, output), matrices.FOCUSED)
 
 
 def report_correlated_groups(

@@ -86,6 +86,15 @@ SELECT gaps.*, id IS NOT NULL AS has_name,
        has_name AND users_without_stats = 0 AND queries_without_text = 0 AS complete
 FROM gaps LEFT JOIN dictionary ON query_id = id"""
 
+MATRIX_MARGINALS = f"""
+WITH {_CELLS}
+SELECT g.query_id, g.url_id, user_id AS uid, NULL::BIGINT AS cell_query_id, count(*) AS n_cells,
+       sum(submits)::BIGINT AS submits
+FROM cells GROUP BY g, user_id
+UNION ALL
+SELECT g.query_id, g.url_id, NULL, cell_query, count(*), sum(submits)::BIGINT
+FROM cells GROUP BY g, cell_query"""
+
 LEADING_COMPONENT_LOADINGS = f"""
 WITH {_ANALYSIS}
 SELECT g.query_id, g.url_id, cell_query AS cell_query_id, if(loading < 1e-9, 0, loading) AS loading,
@@ -125,4 +134,5 @@ REPORT_CORRELATED_GROUPS = f"""
 WITH {_ANALYSIS}, {_DICTIONARY}, {_STATS}, {_TOP_QUERIES}, bots AS (FROM chosen), {EVIDENCE},
 tops AS (SELECT g, list(cell_query_text ORDER BY query_rank) AS texts FROM top_queries GROUP BY g)
 SELECT g.query_id, g.url_id, query_text, n_bots, focusness, texts AS top_queries, {PERCENTAGES}
-FROM evidence JOIN summaries USING (g) JOIN tops USING (g) LEFT JOIN dictionary ON g.query_id = id"""
+FROM evidence JOIN summaries USING (g) JOIN tops USING (g)
+LEFT JOIN dictionary ON g.query_id = id"""

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.functions.requests import total_clicks
-from clicksieve.operators import verdicts
+from clicksieve.operators import traffic, verdicts
 from clicksieve.operators.bots import detect_bots
+from clicksieve.operators.clicks import click_observations
 from clicksieve.operators.detection import detect_groups
 from clicksieve.operators.requests import current_period
 from clicksieve.plans import bots
@@ -31,7 +32,8 @@ def report_bots_from_logs(
 ) -> DataFrame:
     """Go from raw log files to the evidence about every flagged group."""
     root = output_folder(spark, output)
-    requests = ingest_logs(spark, *Tables(spark, data_dir).log_folders(), root).rows
+    with Tables(spark, data_dir).log_folders() as (history, current):
+        requests = ingest_logs(spark, history, current, root).rows
     return bots.report_bots(requests, root, settings)
 
 
@@ -45,6 +47,15 @@ def remove_bot_traffic(
     return kept.select("user_id", "query_text", "req_time", "ip", "folder", n_clicks)
 
 
+def displaced_top_results(
+    spark: SparkSession, data_dir: str, settings: Settings = SETTINGS
+) -> DataFrame:
+    """Find the queries whose most clicked result owes its place to bots."""
+    requests = Tables(spark, data_dir).requests()
+    observations = click_observations(current_period(requests, settings.cutoff))
+    return traffic.displaced_results(observations, detect_bots(requests, settings).bots)
+
+
 def merge_watchlist(
     spark: SparkSession,
     data_dir: str,

@@ -2,6 +2,7 @@
 
 from clicksieve.queries.shared_sql import (
     BOTS,
+    CUTOFF,
     DETECTION,
     EVIDENCE,
     PERCENTAGES,
@@ -27,13 +28,27 @@ WITH RECURSIVE {REQUESTS}, {BOTS}
 SELECT user_id, query_text, req_time, ip, folder, {TOTAL_CLICKS} AS n_clicks
 FROM requests ANTI JOIN bots USING (user_id)"""
 
+DISPLACED_TOP_RESULTS = f"""
+WITH RECURSIVE {REQUESTS}, {BOTS},
+clicked AS (
+    SELECT query_text, url, sum(n_clicks)::BIGINT AS n,
+           sum(if(user_id IN (SELECT user_id FROM bots), 0, n_clicks))::BIGINT AS clean
+    FROM observations WHERE req_time >= {CUTOFF} AND url IS NOT NULL GROUP BY ALL),
+tops AS (SELECT DISTINCT ON (query_text) * FROM clicked ORDER BY n DESC, url),
+rightful AS (
+    SELECT DISTINCT ON (query_text) * FROM clicked WHERE clean > 0 ORDER BY clean DESC, url)
+SELECT query_text, t.url AS top_url, t.n AS top_clicks, t.clean AS top_clean_clicks,
+       r.url AS displaced_url, coalesce(r.clean, 0) AS displaced_clean_clicks
+FROM tops t LEFT JOIN rightful r USING (query_text) WHERE t.url IS DISTINCT FROM r.url"""
+
 MERGE_WATCHLIST = f"""
 WITH {REQUESTS}, {DETECTION},
 standing AS (
     SELECT user_id, query_text, url, min(listed_at) AS earliest, max(listed_at) AS latest
     FROM watchlist WHERE user_id IS NOT NULL AND query_text IS NOT NULL GROUP BY ALL),
 detected AS (SELECT *, TIMESTAMPTZ '2014-10-09 00:00:00+00' AS listed_at FROM members)
-SELECT coalesce(s.user_id, d.user_id) AS user_id, coalesce(s.query_text, d.query_text) AS query_text,
+SELECT coalesce(s.user_id, d.user_id) AS user_id,
+       coalesce(s.query_text, d.query_text) AS query_text,
        coalesce(s.url, d.url) AS url, least(earliest, listed_at) AS first_listed,
        greatest(latest, listed_at) AS last_listed,
        CASE WHEN s.user_id IS NULL THEN 'new' WHEN d.user_id IS NULL THEN 'kept' ELSE 'renewed' END

@@ -23,7 +23,8 @@ FROM shared WHERE id_a < id_b"""
 
 BOTNET_COMPONENTS = f"""
 WITH RECURSIVE {REQUESTS}, {DETECTION}, {_OVERLAPS},
-links AS MATERIALIZED (SELECT id_a, id_b FROM shared WHERE 10 * n_shared >= least(users_a, users_b)),
+links AS MATERIALIZED (
+    SELECT id_a, id_b FROM shared WHERE 10 * n_shared >= least(users_a, users_b)),
 reach(id, other) AS (FROM links UNION SELECT id, id_b FROM reach JOIN links ON other = id_a),
 rooted AS (FROM numbered JOIN (SELECT id, min(other) AS root FROM reach GROUP BY id) USING (id))
 SELECT DISTINCT query_text, url, first_value(query_text) OVER (w ORDER BY id) AS root_query,
@@ -52,15 +53,16 @@ PROMOTED_HOSTS = f"""
 WITH {REQUESTS}, {DETECTION},
 hosts AS (
     SELECT DISTINCT url, translate(
-        regexp_extract(if(contains(url, '://'), substr(url, strpos(url, '://') + 3), url), '^[^/:?#]*'),
+        regexp_extract(if(contains(url, '://'), substr(url, strpos(url, '://') + 3), url),
+                       '^[^/:?#]*'),
         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
     FROM observations),
 host_clicks AS (
     SELECT host, sum(n_clicks)::BIGINT AS all_clicks FROM observations JOIN hosts USING (url)
     WHERE req_time >= {CUTOFF} GROUP BY host)
 SELECT host, count(DISTINCT (query_text, url)) AS n_pairs, count(DISTINCT url) AS n_urls,
-       count(DISTINCT user_id) AS n_suspects, sum(n_clicks)::BIGINT AS suspicious_clicks, all_clicks,
-       suspicious_clicks / all_clicks AS suspicious_share
+       count(DISTINCT user_id) AS n_suspects, sum(n_clicks)::BIGINT AS suspicious_clicks,
+       all_clicks, suspicious_clicks / all_clicks AS suspicious_share
 FROM pair_clicks JOIN hosts USING (url) JOIN host_clicks USING (host) GROUP BY host, all_clicks"""
 
 QUERY_RANKING_WITHOUT_SUSPECTS = f"""
@@ -95,5 +97,6 @@ spans AS (
     GROUP BY ALL)
 SELECT query_text, url, min(req_time) AS first_time, max(req_time) AS last_time,
        sum(n)::BIGINT AS n_clicks, count(DISTINCT floor(req_time / 3600)) AS active_hours,
-       first(req_time ORDER BY in_window DESC, req_time) AS peak_start, max(in_window) AS peak_clicks
+       first(req_time ORDER BY in_window DESC, req_time) AS peak_start,
+       max(in_window) AS peak_clicks
 FROM spans GROUP BY query_text, url"""

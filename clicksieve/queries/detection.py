@@ -53,14 +53,14 @@ def query_divergence(
 def suspicious_members(
     spark: SparkSession, data_dir: str, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """List the users behind each suspicious pair, with their clicks on it and the first one's time."""
+    """List the users behind each suspicious pair, with how often and since when they clicked."""
     return detection.member_activity(Tables(spark, data_dir).requests(), settings)
 
 
 def backtest_daily_cutoffs(
     spark: SparkSession, data_dir: str, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Detect every day against the week before it, to see when a campaign would have been caught."""
+    """Detect each day against the week before, to see when a campaign would have been caught."""
     return tuning.backtest(Tables(spark, data_dir).requests(), settings)
 
 

@@ -57,7 +57,8 @@ flagged AS (
     WHERE req_time >= {CUTOFF}),
 judged AS (
     SELECT *, sum(if(n_queries = 1, submits, 0)) OVER w / sum(submits) OVER w AS focusness
-    FROM flagged LEFT JOIN activity USING (user_id) WINDOW w AS (PARTITION BY min_kld, min_users, g))
+    FROM flagged LEFT JOIN activity USING (user_id)
+    WINDOW w AS (PARTITION BY min_kld, min_users, g))
 SELECT min_kld, min_users, count(DISTINCT g) AS n_groups, count(user_id) AS n_memberships,
        count(DISTINCT user_id) AS n_users, count(DISTINCT g) FILTER (focusness > 0.9) AS n_focused
 FROM grid LEFT JOIN judged USING (min_kld, min_users) GROUP BY ALL"""

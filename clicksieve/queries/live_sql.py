@@ -29,7 +29,8 @@ FROM (SELECT DISTINCT * EXCLUDE (folder, arrived) FROM timely)"""
 
 STREAM_PAIR_ALERTS = f"""
 WITH {REQUESTS}, {DETECTION},
-joined AS (SELECT query_text, url, user_id, min(request.arrived) AS since FROM pair_clicks GROUP BY ALL)
+joined AS (
+    SELECT query_text, url, user_id, min(request.arrived) AS since FROM pair_clicks GROUP BY ALL)
 SELECT p.query_text, p.url, kld, n_users, c AS cur_clicks,
        list(since ORDER BY since)[101] AS crowded_at
 FROM pairs p JOIN joined j ON p.query_text = j.query_text AND p.url IS NOT DISTINCT FROM j.url
@@ -70,11 +71,13 @@ STREAM_IP_RATE_ALERTS = f"""
 WITH {_TIMELY}
 SELECT ip, window_start, count(*) AS n_requests, count(DISTINCT user_id) AS n_users,
        count(DISTINCT query_text) AS n_queries
-FROM (SELECT *, (floor(req_time / 300) * 300)::BIGINT - unnest([0, 300]) AS window_start FROM timely)
+FROM (SELECT *, (floor(req_time / 300) * 300)::BIGINT - unnest([0, 300]) AS window_start
+      FROM timely)
 WHERE ip IS NOT NULL GROUP BY ip, window_start HAVING n_requests > 20"""
 
 STREAM_WATCHLIST_HITS = f"""
 WITH {REQUESTS}, {LISTED}
 SELECT l.query_text, l.url, {DAY_START} AS day_start, count(*) AS n_requests,
-       count(DISTINCT user_id) AS n_users, count(*) FILTER (r.query_text = l.query_text) AS on_target
+       count(DISTINCT user_id) AS n_users,
+       count(*) FILTER (r.query_text = l.query_text) AS on_target
 FROM requests r JOIN listed l USING (user_id) GROUP BY ALL"""

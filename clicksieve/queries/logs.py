@@ -22,8 +22,8 @@ def ingest_search_logs(spark: SparkSession, data_dir: str, output: str | None =
         n_clicks = F.array_size(entry.clicks).alias("n_clicks")
         return F.struct(entry.url.alias("url"), n_clicks)
 
-    history, current = Tables(spark, data_dir).log_folders()
-    accepted = ingest.ingest_logs(spark, history, current, output_folder(spark, output)).rows
+    with Tables(spark, data_dir).log_folders() as (history, current):
+        accepted = ingest.ingest_logs(spark, history, current, output_folder(spark, output)).rows
     return accepted.withColumn("results", F.transform("results", summary)).select(
         "folder",
         "req_time",

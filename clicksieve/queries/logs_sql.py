@@ -11,7 +11,8 @@ FROM requests"""
 
 QUARANTINE_LOG_LINES = f"""
 WITH {REQUESTS_FROM_LINES}
-SELECT line_id, folder, file_name, status AS reason, raw_line FROM checked WHERE status <> 'valid'"""
+SELECT line_id, folder, file_name, status AS reason, raw_line
+FROM checked WHERE status <> 'valid'"""
 
 VALIDATE_REQUESTS = f"""
 WITH {REQUESTS}

@@ -25,7 +25,7 @@ def approx_distinct_clickers(
 def approx_rolling_users(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each query's users per day, and merge the sketches into weekly audiences."""
+    """Store a sketch of each query's users per day, and merge them into weekly audiences."""
     daily = sketches.daily_user_sketches(Tables(spark, data_dir).requests())
     stored = publish_table(daily, output_folder(spark, output), "daily_sketches")
     return sketches.weekly_audiences(stored)

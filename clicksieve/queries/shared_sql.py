@@ -71,7 +71,8 @@ shares AS (
     FROM totals WHERE cur_total > 0),
 scored AS (
     SELECT *, ln(cur_total / (1 + hist_total))
-              + sum(CASE WHEN p > q THEN p * ln(p / q) ELSE 0 END) OVER (PARTITION BY subject) AS kld
+              + sum(CASE WHEN p > q THEN p * ln(p / q) ELSE 0 END) OVER (PARTITION BY subject)
+              AS kld
     FROM shares),
 pairs AS (SELECT * FROM scored WHERE kld > 0.05 AND n_users > 100 AND (p > q OR c > h))"""
 
@@ -96,7 +97,8 @@ submitted AS (
     WHERE folder = 'current' AND req_time >= {CUTOFF} AND user_id IN (SELECT user_id FROM members)
     GROUP BY ALL),
 cells AS (
-    SELECT {{query_text: m.query_text, url: m.url}} AS g, user_id, s.query_text AS cell_query, submits
+    SELECT {{query_text: m.query_text, url: m.url}} AS g, user_id,
+           s.query_text AS cell_query, submits
     FROM members m JOIN submitted s USING (user_id))"""
 
 USER_STATS = """
@@ -113,15 +115,17 @@ stats AS (
 
 GROUPS = """
 group_users AS (
-    SELECT g, user_id, count(*) AS n_queries, sum(submits)::BIGINT AS submits FROM cells GROUP BY ALL),
+    SELECT g, user_id, count(*) AS n_queries, sum(submits)::BIGINT AS submits
+    FROM cells GROUP BY ALL),
 summaries AS (
-    SELECT g, count(*) AS n_users, sum(n_queries)::BIGINT AS n_cells, sum(submits)::BIGINT AS traffic,
+    SELECT g, count(*) AS n_users, sum(n_queries)::BIGINT AS n_cells,
+           sum(submits)::BIGINT AS traffic,
            (SELECT count(DISTINCT cell_query) FROM cells WHERE cells.g = u.g) AS n_distinct_queries,
            sum(if(n_queries = 1, submits, 0)) / sum(submits) AS focusness
     FROM group_users u GROUP BY g)"""
 
-# Power iteration. Its estimate never exceeds the true variance, and above a variance of 0.6 each step
-# shrinks the error by a third, so 90 steps settle every correlated group. Needs WITH RECURSIVE.
+# Power iteration. Its estimate never exceeds the true variance, and above a variance of 0.6 each
+# step shrinks the error by a third, so 90 steps settle every correlated group. Needs RECURSIVE.
 CORRELATED_BOTS = """
 eligible_cells AS MATERIALIZED (
     SELECT cells.* FROM cells JOIN summaries USING (g)
@@ -142,7 +146,8 @@ loadings AS (
 correlated AS (
     SELECT summaries.*, eigenvalue / n_cells AS variance,
            least(n_users, floor(n_users * sqrt(variance) + 1e-9))::BIGINT AS k
-    FROM summaries JOIN (SELECT g, max(eigenvalue) AS eigenvalue FROM loadings GROUP BY g) USING (g)),
+    FROM summaries
+    JOIN (SELECT g, max(eigenvalue) AS eigenvalue FROM loadings GROUP BY g) USING (g)),
 distances AS (
     SELECT g, user_id, count(*) AS n_queries, sum(submits)::BIGINT AS total_submits,
            abs(count(*) - sum(loading) ** 2) AS distance,

@@ -80,7 +80,8 @@ WITH {_WATCHED},
 usage AS (
     SELECT DISTINCT user_id, coalesce(ua, '') AS ua, {IS_LISTED} AS is_listed
     FROM requests WHERE folder = 'current')
-SELECT ua, count(*) FILTER (is_listed) AS listed_users, count(*) FILTER (NOT is_listed) AS other_users,
+SELECT ua, count(*) FILTER (is_listed) AS listed_users,
+       count(*) FILTER (NOT is_listed) AS other_users,
        ((listed_users + 1) / (SELECT count(DISTINCT user_id) + 2 FROM usage WHERE is_listed))
        / ((other_users + 1) / (SELECT count(DISTINCT user_id) + 2 FROM usage WHERE NOT is_listed))
            AS lift

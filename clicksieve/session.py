@@ -1,9 +1,13 @@
-"""Spark session set-up."""
+"""Starting a Spark session, and running several jobs in it at once."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_OPTIONS = {
@@ -11,6 +15,13 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state grows with the number of users, so it must be able to spill to disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Iterative jobs repeat more plan fragments than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -25,3 +36,15 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run independent jobs at once, so that none leaves the cluster idle, and return their results.
+
+    If one fails, its error is raised after all have ended.
+    """
+    # Each thread needs a copy of its own of the caller's job group, pool and scratch scope.
+    targets = [inheritable_thread_target(spark)(job) for job in jobs]
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(copy_context().run, target) for target in targets]
+    return [job.result() for job in running]

@@ -2,7 +2,7 @@
 
 A line is ``{query, url, foc, uids: [], cols: [], rows: [], data: [], qhashes: []}``, and says that
 user ``uids[cols[i]]`` submitted query ``qhashes[rows[i]]`` ``data[i]`` times. URL 0 means no click.
-An overlarge matrix is split over lines that each are a matrix in themselves, with a ``record_part``.
+A huge matrix is split over lines that have a ``record_part`` and are each a matrix in themselves.
 """
 
 from __future__ import annotations

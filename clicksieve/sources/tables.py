@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,8 @@ from clicksieve.sources.lines import Parsed
 from clicksieve.sources.log_files import restore_log_folders
 from clicksieve.sources.matrix_files import parse_matrix_lines
 from clicksieve.sources.stats_files import parse_stat_lines
-from clicksieve.storage.scratch import scratch_path
+from clicksieve.storage.files import OwnFolder
+from clicksieve.storage.scratch import shared_folder
 
 REQUEST_SCHEMA = (
     "query_text string, req_time double, user_id string, created bigint,"
@@ -56,9 +59,11 @@ class Tables:
         """The distinct users on the watchlist."""
         return watchlist.listed_users(self.read("watchlist"))
 
-    def log_folders(self) -> tuple[str, str]:
-        """Unpack the raw log lines into scratch space, as a history and a current folder."""
-        return restore_log_folders(self.read("log_lines"), scratch_path(self.spark, "logs"))
+    @contextmanager
+    def log_folders(self) -> Iterator[tuple[str, str]]:
+        """The raw log lines, unpacked into a history and a current folder until the block ends."""
+        with OwnFolder(self.spark, shared_folder(self.spark)) as scratch:
+            yield restore_log_folders(self.read("log_lines"), f"{scratch.path}/logs")
 
     def matrices(self) -> Parsed:
         """The cells of the archived matrices."""

@@ -1,7 +1,7 @@
 """Intermediate tables in the shared folder named by ``spark.checkpoint.dir``.
 
-A written table survives the loss of any executor, and cuts the lineage of iterative jobs. Spark also
-knows its true size, so it can broadcast a small one without first shuffling the log it is joined to.
+A written table survives the loss of any executor, and cuts the lineage of iterative jobs. Spark
+also knows its size, so it can broadcast a small one without first shuffling the other side.
 """
 
 from __future__ import annotations
@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 from clicksieve.storage.files import OwnFolder, unique_name
 
+# Spark decides on a broadcast by file size. Dictionary encoding can hide millions of rows with long
+# repeated keys in a few megabytes, whereas Snappy alone shrinks data some twenty times at most.
+_HONEST_SIZE = {"parquet.enable.dictionary": "false", "compression": "snappy"}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -50,8 +54,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write a new Parquet table and return the rows as read back from it."""
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    """Write a new Parquet table that later steps may join with, and return it as read back."""
+    rows.write.options(**_HONEST_SIZE).parquet(path, partitionBy=list(partition_by) or None)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 

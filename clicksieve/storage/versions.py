@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from clicksieve.storage import files
 from clicksieve.storage.publish import ATTEMPTS
+from clicksieve.storage.scratch import save_table
 
 
 class VersionedTables:
@@ -88,37 +89,44 @@ class VersionedTables:
         return rows if folders else rows.limit(0)
 
 
-class UpsertTable:
-    """A table with one row per key, whose upserts cost only as much as the rows they change.
+class KeyedTable:
+    """A table within ``tables`` with one row per key, of which a commit writes only the changes.
 
     Readers take each key's newest row. Every ``fold_every``-th commit holds the whole table, which
     bounds the number of commits that a reader opens.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, key: str, schema: str, fold_every: int = 24
+        self,
+        tables: VersionedTables,
+        name: str,
+        keys: Sequence[str],
+        schema: str,
+        fold_every: int = 24,
     ) -> None:
-        self._tables = VersionedTables(spark, root)
-        self._key = key
+        self._tables = tables
+        self._name = name
+        self._keys = keys
         self._schema = f"{schema}, version bigint"
         self._fold_every = fold_every
 
-    def read(self) -> DataFrame:
-        """The table as of the last complete upsert."""
-        return self._newest_rows(self._row_versions()).drop("version")
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table as of the last commit. ``narrow`` picks keys before any row is shuffled."""
+        versions = self._row_versions()
+        return self._newest_rows(narrow(versions) if narrow else versions).drop("version")
 
-    def upsert(self, change_id: str, rows: DataFrame) -> bool:
-        """Insert or replace ``rows``; False if this change was applied before."""
+    def upsert(self, rows: DataFrame, commit: str) -> None:
+        """Insert or replace ``rows``, as part of the commit that is being written."""
         version = len(self._tables.changes())
         rows = rows.withColumn("version", F.lit(version).cast("bigint"))
         if version and version % self._fold_every == 0:
             rows = self._newest_rows(rows.unionByName(self._row_versions()))
-        return self._tables.apply(change_id, lambda commit: rows.write.parquet(f"{commit}/rows"))
+        save_table(rows, f"{commit}/{self._name}")
 
     def _row_versions(self) -> DataFrame:
         newest = max(len(self._tables.changes()) - 1, 0)
-        return self._tables.appended("rows", self._schema, since=newest - newest % self._fold_every)
+        return self._tables.appended(self._name, self._schema, newest - newest % self._fold_every)
 
     def _newest_rows(self, rows: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*rows.columns), "version").alias("newest")
-        return rows.groupBy(self._key).agg(newest).select("newest.*")
+        newest = F.max_by(F.struct(*rows.drop(*self._keys).columns), "version").alias("newest")
+        return rows.groupBy(*self._keys).agg(newest).select(*self._keys, "newest.*")

@@ -7,13 +7,13 @@ all earlier rows have landed; it lets windows close when traffic pauses or the l
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from clicksieve.functions.requests import CURRENT, HISTORY, MAX_DELAY, is_timely, is_valid
 from clicksieve.sources.log_files import label_lines
@@ -50,7 +50,8 @@ def timely_events(feed: DataFrame) -> DataFrame:
     one more second to make that bound inclusive, the watermark never drops a timely request.
     """
     is_heartbeat = F.col("folder") == HEARTBEAT
-    request_second = F.timestamp_seconds(F.floor("req_time"))
+    # Windows need only the second. Its middle keeps even time 0 after Spark's initial watermark.
+    request_second = F.timestamp_seconds(F.floor("req_time") + 0.5)
     return (
         feed.where(is_heartbeat | (is_valid() & is_timely()))
         .withColumn("event_time", F.when(is_heartbeat, F.col("arrived")).otherwise(request_second))
@@ -64,11 +65,14 @@ def drop_nearby_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Streaming deduplication shuffles every row to the task that owns its key. Thinning out repeats
     beforehand keeps a key that floods the feed from flooding that task.
     """
+    is_first = F.arrow_udf(_first_in_batch, BooleanType()).asNondeterministic()
+    return rows.where(is_first(*keys))
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys).append_column("row", np.arange(len(batch))))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].to_numpy())
 
-    return rows.mapInArrow(thin, rows.schema)
+def _first_in_batch(*keys: pa.Array) -> pa.Array:
+    names = [f"key_{number}" for number in range(len(keys))]
+    numbered = pa.table([*keys, np.arange(len(keys[0]))], [*names, "row"])
+    firsts = numbered.group_by(names, use_threads=False).aggregate([("row", "min")])
+    is_first = np.zeros(len(numbered), bool)
+    is_first[firsts["row_min"].to_numpy()] = True
+    return pa.array(is_first)

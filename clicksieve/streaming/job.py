@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from clicksieve.storage import files
 from clicksieve.storage.scratch import scratch_scope
 from clicksieve.storage.versions import VersionedTables
 
@@ -31,6 +32,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has produced so far, read from its outputs."""
 
+    def has_started(self) -> bool:
+        """Whether the job has ever run on this root."""
+        return files.exists(self.spark, f"{self.root}/checkpoints")
+
     def start(self, feed: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job with a trigger such as ``processingTime="5 minutes"``."""
         return [

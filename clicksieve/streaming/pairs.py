@@ -10,10 +10,11 @@ from clicksieve.functions.requests import is_current
 from clicksieve.operators import GROUP, MEMBERSHIP
 from clicksieve.operators.clicks import click_histogram, click_observations
 from clicksieve.operators.divergence import suspicious_pairs
-from clicksieve.operators.joins import join_on, stack
+from clicksieve.operators.joins import join_on, likely_matches, matching_rows, stack
 from clicksieve.operators.requests import valid_requests
 from clicksieve.settings import Settings
 from clicksieve.storage.scratch import materialize, save_table
+from clicksieve.storage.versions import KeyedTable
 from clicksieve.streaming.job import StreamJob
 
 _KEY = "query_text string, url string"
@@ -27,12 +28,14 @@ class PairAlerts(StreamJob):
 
     A click on one result changes the score of all results of its query, and no row is ever too
     late. So the state is kept as tables that a batch can join with: the click histogram, and the
-    users already counted in it. ``crowded_at`` is the arrival that gave a pair enough users.
+    users already counted in it. A batch shuffles, rewrites and scores only the queries that it
+    touches. ``crowded_at`` is the arrival that gave a pair enough users.
     """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         super().__init__(spark, root)
         self.settings = settings
+        self._bins = KeyedTable(self.tables, "bins", GROUP, _BINS)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         observations = click_observations(valid_requests(feed), "arrived")
@@ -51,12 +54,19 @@ class PairAlerts(StreamJob):
         )
         clickers = tallies.where(F.col("user_id").isNotNull()).drop("n_clicks")
         counted = self.tables.appended("clickers", _CLICKERS)
+        counted = likely_matches(counted, clickers.select(*MEMBERSHIP))
         newcomers = save_table(join_on(clickers, counted, MEMBERSHIP, "anti"), f"{commit}/clickers")
-        bins = save_table(self._merge_bins(tallies, newcomers), f"{commit}/bins")
-        suspicious_pairs(bins, self.settings).write.parquet(f"{commit}/pairs")
 
-    def _merge_bins(self, tallies: DataFrame, newcomers: DataFrame) -> DataFrame:
-        stored = self.tables.newest("bins", _BINS)
+        touched = tallies.select("query_text")
+        stored = self._bins.read(lambda bins: matching_rows(bins, touched))
+        bins = materialize(self._merge_bins(stored, tallies, newcomers))
+        self._bins.upsert(bins, commit)
+
+        untouched = join_on(self.result(), touched.distinct(), ["query_text"], "anti")
+        rescored = suspicious_pairs(bins, self.settings).select(*untouched.columns)
+        untouched.unionByName(rescored).write.parquet(f"{commit}/pairs")
+
+    def _merge_bins(self, stored: DataFrame, tallies: DataFrame, newcomers: DataFrame) -> DataFrame:
         arrivals = newcomers.groupBy(*GROUP, "arrived").agg(F.count("*").alias("n_users"))
         changes = stack(stored, click_histogram(tallies).drop("n_users"), arrivals)
         # A bin has one change per file arrival, and the stored count, without one, sorts first.

@@ -16,7 +16,7 @@ DELIVERIES = 3
 
 
 def replay_requests(job: StreamJob, log: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Feed a search log to a new job in order of arrival, close all windows, and return the result."""
+    """Feed a log to a new job in order of arrival, close all windows and return its result."""
     order = epoch_seconds("arrived")
     *bounds, end = _upper_bounds(log, order, deliveries)
     rows = stack(spread(log, "req_time"), heartbeat(job.spark, end + DAY))
@@ -38,6 +38,8 @@ def _upper_bounds(rows: DataFrame, order: Column, deliveries: int) -> list[float
 
 def _deliver(job: StreamJob, rows: DataFrame, order: Column, bounds: list[float]) -> DataFrame:
     """Land one delivery at a time, and let the job catch up from its checkpoint after each."""
+    if job.has_started():
+        raise ValueError(f"the job in {job.root} has run before; a replay would count rows twice")
     spark = job.spark
     delivery = sum(((order > bound).cast("int") for bound in bounds), F.lit(0))
     with files.OwnFolder(spark, shared_folder(spark)) as scratch:

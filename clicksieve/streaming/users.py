@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,7 +19,7 @@ from clicksieve.functions.times import MINUTE, epoch_seconds
 from clicksieve.operators.joins import join_on, stack
 from clicksieve.operators.requests import request_flags, valid_requests
 from clicksieve.storage.scratch import materialize
-from clicksieve.storage.versions import UpsertTable
+from clicksieve.storage.versions import KeyedTable
 from clicksieve.streaming.feed import HEARTBEAT, drop_nearby_repeats
 from clicksieve.streaming.job import StreamJob
 
@@ -38,7 +40,7 @@ class RunningUserStats(StreamJob):
     def __init__(self, spark: SparkSession, root: str, default_limit: str) -> None:
         super().__init__(spark, root)
         self.default_limit = default_limit
-        self._table = UpsertTable(spark, f"{root}/user_stats", "user_id", self._SCHEMA)
+        self._table = KeyedTable(self.tables, "user_stats", ["user_id"], self._SCHEMA)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         flagged = request_flags(valid_requests(feed).where(in_current_folder()), self.default_limit)
@@ -66,7 +68,7 @@ class RunningUserStats(StreamJob):
         return self._table.read()
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
-        if not self._table.upsert(f"batch-{batch_id}", changed):
+        if not self.tables.apply(f"batch-{batch_id}", partial(self._table.upsert, changed)):
             # Spark saves a batch's state only as the batch is read, even if it is a repeat.
             changed.write.format("noop").mode("append").save()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -15,6 +16,18 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def tuples(result: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns of a result, in a fixed order of rows with nulls first."""
+    rows = (tuple(row.values()) for row in rows_of(result.select(*columns or "*")))
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def written_lines(folder: Path | str) -> list[str]:
+    """The lines of all text files that Spark wrote to a folder."""
+    parts = sorted(Path(folder).glob("part-*"))
+    return [line.decode() for part in parts for line in part.read_bytes().splitlines()]
+
+
 def run_sql(statement: str, data_dir: str) -> list[dict]:
     """Run a statement in DuckDB over the tables of a folder."""
     with duckdb.connect() as database:
@@ -42,5 +55,6 @@ def _sort_key(row: dict) -> tuple[str, str]:
 
 def _close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-10) and abs(found - wanted) < 1e-4
+        # Nine digits of an epoch time would leave a whole second of slack.
+        return abs(found - wanted) < 1e-4 and math.isclose(found, wanted, abs_tol=1e-10)
     return found == wanted
