@@ -61,6 +61,10 @@ class Analysis:
         """The groups that are 'focused', 'skipped', 'correlated' or 'unflagged'."""
         return self.groups.where(F.col("outcome") == outcome)
 
+    def cells_with(self, outcome: str) -> DataFrame:
+        """The cells of those groups."""
+        return join_on(self.cells, self.groups_with(outcome).select(*self.keys), self.keys, "semi")
+
 
 @dataclass(frozen=True)
 class BotSearch:
@@ -139,7 +143,7 @@ def member_scores(analysis: Analysis) -> DataFrame:
     n_queries, submits = F.count("*"), F.sum("submits")
     weighted = F.sum(F.col("submits") * F.col("squared_loading"))
     return (
-        join_on(analysis.cells, pattern, [*keys, "cell_query"])
+        join_on(analysis.cells_with(CORRELATED), pattern, [*keys, "cell_query"])
         .groupBy(*keys, "user_id")
         .agg(
             n_queries.alias("n_queries"),
@@ -173,8 +177,7 @@ def select_bots(analysis: Analysis, score: Score = "distance") -> DataFrame:
 def list_bots(analysis: Analysis) -> DataFrame:
     """One row per group and bot, with the ``rule`` that caught it and the group's size."""
     keys = analysis.keys
-    focused = join_on(analysis.cells, analysis.groups_with(FOCUSED).select(*keys), keys, "semi")
-    bots = focused.select(*keys, "user_id").distinct()
+    bots = analysis.cells_with(FOCUSED).select(*keys, "user_id").distinct()
     bots = bots.unionByName(select_bots(analysis).select(*keys, "user_id"))
     verdicts = analysis.groups.select(
         *keys, F.col("outcome").alias("rule"), F.col("n_users").alias("group_users")
@@ -185,10 +188,9 @@ def list_bots(analysis: Analysis) -> DataFrame:
 def top_bot_queries(analysis: Analysis, bots: DataFrame, n: int) -> DataFrame:
     """The ``n`` queries of each correlated group that its bots submitted most."""
     keys = analysis.keys
-    cells = join_on(analysis.cells, analysis.groups_with(CORRELATED).select(*keys), keys, "semi")
     marks = bots.select(*keys, "user_id", F.lit(True).alias("is_bot"))
     per_query = (
-        join_on(cells, marks, [*keys, "user_id"], "left")
+        join_on(analysis.cells_with(CORRELATED), marks, [*keys, "user_id"], "left")
         .groupBy(*keys, "cell_query")
         .agg(
             sum_if(F.col("is_bot"), "submits").alias("bot_submits"),

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions.numbers import sum_if
 from clicksieve.functions.requests import is_current
-from clicksieve.operators import GROUP
+from clicksieve.operators import GROUP, MEMBERSHIP
 
 
 def click_observations(requests: DataFrame, *keep: str) -> DataFrame:
@@ -34,23 +34,34 @@ def tag_period(rows: DataFrame, cutoff: float) -> DataFrame:
     return rows.withColumn("is_current", is_current(cutoff))
 
 
-def click_tallies(observations: DataFrame, cutoff: float) -> DataFrame:
-    """Clicks and first click time for each bin and current user.
+def click_tallies(observations: DataFrame, cutoff: float, **extra: Column) -> DataFrame:
+    """Clicks, and any ``extra`` aggregates, for each bin and current user.
 
     Nobody asks who clicked in history, so a bin's history is a single row with a null ``user_id``.
     The user is part of the shuffle key, which spreads even the hottest bin over all tasks.
     """
-    clicker = F.when(is_current(cutoff), F.col("user_id")).alias("user_id")
-    return observations.groupBy(*GROUP, clicker).agg(
-        F.sum("n_clicks").alias("n_clicks"), F.min("req_time").alias("first_time")
-    )
+    clicks = observations.withColumn("user_id", F.when(is_current(cutoff), F.col("user_id")))
+    return _aggregate_once(clicks, MEMBERSHIP, n_clicks=F.sum("n_clicks"), **extra)
 
 
-def click_histogram(tallies: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
+def click_histogram(tallies: DataFrame) -> DataFrame:
     """History clicks, current clicks and distinct current users of every bin."""
     in_history = F.col("user_id").isNull()
-    return tallies.groupBy(*keys).agg(
-        sum_if(in_history, "n_clicks").alias("hist_clicks"),
-        sum_if(~in_history, "n_clicks").alias("cur_clicks"),
-        F.count("user_id").alias("n_users"),
+    return _aggregate_once(
+        tallies,
+        GROUP,
+        hist_clicks=sum_if(in_history, "n_clicks"),
+        cur_clicks=sum_if(~in_history, "n_clicks"),
+        n_users=F.count("user_id"),
     )
+
+
+def _aggregate_once(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """An aggregation whose readers within one plan share a shuffle, whichever columns each uses.
+
+    Spark would prune each reader's unused aggregates and so compute the rest once per reader. It
+    prunes nothing that comes out of a generator.
+    """
+    results = F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    grouped = rows.groupBy(*keys).agg(F.array(results).alias("results"))
+    return grouped.select(*keys, F.inline("results"))

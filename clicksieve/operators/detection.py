@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.operators import GROUP, MEMBERSHIP
 from clicksieve.operators.clicks import click_histogram, click_observations, click_tallies
 from clicksieve.operators.divergence import suspicious_pairs
-from clicksieve.operators.joins import join_on
+from clicksieve.operators.joins import join_on, likely_matches
 from clicksieve.settings import Settings
 from clicksieve.storage.scratch import materialize
 
@@ -31,23 +31,23 @@ class Detection:
     members: DataFrame
 
 
-def detect_groups(requests: DataFrame, settings: Settings) -> Detection:
-    """Detect groups in one scan of valid requests: scores and members read the same shuffle."""
-    tallies = click_tallies(click_observations(requests), settings.cutoff).drop("first_time")
-    found = materialize(_suspicious_tallies(tallies, settings))
+def detect_groups(requests: DataFrame, settings: Settings, **per_member: Column) -> Detection:
+    """Detect groups in one scan of valid requests: scores and members read the same shuffle.
+
+    ``per_member`` names further aggregates over each member's current observations of the pair.
+    """
+    tallies = click_tallies(click_observations(requests), settings.cutoff, **per_member)
+    histogram = click_histogram(tallies)
+    crowded = histogram.where(F.col("n_users") > settings.min_users).select(*GROUP)
+    pairs = suspicious_pairs(histogram, settings).select(*PAIR_COLUMNS)
+    found = materialize(join_on(likely_matches(tallies, crowded), pairs, GROUP))
+    members = found.where(F.col("user_id").isNotNull())
     return Detection(
         pairs=found.select(*PAIR_COLUMNS).distinct(),
-        members=_current_users(found).select(*MEMBERSHIP, "n_clicks", "kld", "n_users"),
+        members=members.select(*MEMBERSHIP, "n_clicks", *per_member, "kld", "n_users"),
     )
 
 
-def member_activity(requests: DataFrame, settings: Settings) -> DataFrame:
-    """How often, and since when, each member of a detected group clicked its pair."""
-    tallies = click_tallies(click_observations(requests), settings.cutoff)
-    members = _current_users(_suspicious_tallies(tallies, settings))
-    return members.select(*MEMBERSHIP, "n_clicks", "first_time")
-
-
 def membership_counts(members: DataFrame) -> DataFrame:
     """One row with the numbers of groups, memberships and distinct members."""
     return members.agg(
@@ -55,11 +55,3 @@ def membership_counts(members: DataFrame) -> DataFrame:
         F.count("*").alias("n_memberships"),
         F.count_distinct("user_id").alias("n_users"),
     )
-
-
-def _suspicious_tallies(tallies: DataFrame, settings: Settings) -> DataFrame:
-    return join_on(tallies, suspicious_pairs(click_histogram(tallies), settings), GROUP)
-
-
-def _current_users(tallies: DataFrame) -> DataFrame:
-    return tallies.where(F.col("user_id").isNotNull())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clicksieve.functions.numbers import sum_if
 from clicksieve.functions.times import HOUR, MINUTE
 from clicksieve.operators import GROUP
-from clicksieve.operators.joins import flag_users, join_on, stack
+from clicksieve.operators.joins import flag_users, join_on, matching_rows, stack
 from clicksieve.operators.users import account_created
 from clicksieve.storage.scratch import materialize
 
@@ -45,7 +45,7 @@ def activity_peaks(
     current_observations: DataFrame, pairs: DataFrame, width: int = 10 * MINUTE
 ) -> DataFrame:
     """When each pair was clicked, and its busiest ``width`` seconds."""
-    clicks = join_on(current_observations, pairs.select(*GROUP), GROUP, "semi")
+    clicks = matching_rows(current_observations, pairs.select(*GROUP))
     clicks = clicks.withColumnsRenamed({"req_time": "time", "n_clicks": "weight"})
     return (
         window_totals(clicks, GROUP, width)

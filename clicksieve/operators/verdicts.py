@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.operators import GROUP, MEMBERSHIP
 from clicksieve.operators.bots import CORRELATED, BotSearch
-from clicksieve.operators.joins import join_on, stack
+from clicksieve.operators.joins import matching_rows, stack
 from clicksieve.operators.matrices import FOCUSED
 from clicksieve.operators.ranking import top_rows
 
@@ -38,7 +38,7 @@ def rule_quality(search: BotSearch, labels: DataFrame, current_requests: DataFra
     """Precision and recall of each rule. Only bots active in the current period can be recalled."""
     labels = labels.select("user_id", "is_bot")
     known_bots = labels.where("is_bot").select("user_id")
-    findable = join_on(current_requests.select("user_id"), known_bots, ["user_id"], "semi")
+    findable = matching_rows(current_requests.select("user_id"), known_bots)
     facts = stack(
         search.detection.members.select("user_id", F.lit(True).alias("suspect")),
         search.bots.select("user_id", "rule"),

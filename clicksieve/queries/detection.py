@@ -54,7 +54,9 @@ def suspicious_members(
     spark: SparkSession, data_dir: str, settings: Settings = SETTINGS
 ) -> DataFrame:
     """List the users behind each suspicious pair, with how often and since when they clicked."""
-    return detection.member_activity(Tables(spark, data_dir).requests(), settings)
+    requests = Tables(spark, data_dir).requests()
+    found = detection.detect_groups(requests, settings, first_time=F.min("req_time"))
+    return found.members.drop("kld", "n_users")
 
 
 def backtest_daily_cutoffs(

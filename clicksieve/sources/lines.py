@@ -45,7 +45,7 @@ def with_json_record(lines: DataFrame, text: Column, fields: str) -> DataFrame:
     schema = f"record struct<{fields}>, complete boolean, damaged string"
     # Behind a generator the text is parsed once, however many later filters use the fields.
     parsed = lines.select("*", F.inline(F.array(F.from_json(envelope, schema, _STRICT_JSON))))
-    well_formed = F.col("damaged").isNull() | F.json_object_keys("damaged").isNotNull()
+    well_formed = F.col("damaged").isNull() | F.try_parse_json("damaged").isNotNull()
     record = F.when(F.col("complete") & well_formed, F.col("record"))
     return parsed.select(*lines.columns, record.alias("record"))
 

@@ -10,6 +10,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +25,15 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's checkpoint folder. Only a local session falls back to a temporary one."""
+    """This application's scratch space. Only a local session falls back to a temporary folder."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="clicksieve-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(Path(tempfile.mkdtemp()).as_uri())
+        folder = context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/clicksieve-{context.applicationId}"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clicksieve.functions.requests import is_current
 from clicksieve.operators import GROUP, MEMBERSHIP
-from clicksieve.operators.clicks import click_histogram, click_observations
+from clicksieve.operators.clicks import click_histogram, click_observations, click_tallies
 from clicksieve.operators.divergence import suspicious_pairs
 from clicksieve.operators.joins import join_on, likely_matches, matching_rows, stack
 from clicksieve.operators.requests import valid_requests
@@ -46,12 +45,8 @@ class PairAlerts(StreamJob):
         return self.tables.newest("pairs", _PAIRS)
 
     def _update(self, observations: DataFrame, commit: str) -> None:
-        clicker = F.when(is_current(self.settings.cutoff), F.col("user_id")).alias("user_id")
-        tallies = materialize(
-            observations.groupBy(*GROUP, clicker).agg(
-                F.sum("n_clicks").alias("n_clicks"), F.min("arrived").alias("arrived")
-            )
-        )
+        cutoff = self.settings.cutoff
+        tallies = materialize(click_tallies(observations, cutoff, arrived=F.min("arrived")))
         clickers = tallies.where(F.col("user_id").isNotNull()).drop("n_clicks")
         counted = self.tables.appended("clickers", _CLICKERS)
         counted = likely_matches(counted, clickers.select(*MEMBERSHIP))

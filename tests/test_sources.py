@@ -57,6 +57,25 @@ def test_no_cut_off_line_is_accepted(spark):
     assert set(tuples(log_files.parse_log_lines(cuts), "status")) == {("unparsable",)}
 
 
+def test_damaged_lines_are_unparsable_exactly_if_a_strict_parser_says_so(spark):
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    line = changed(REQUEST, result=[{"url": "x", "clicks": [{"t": 1}, 2]}], extra={"a": [None]})
+    damaged = [
+        line[:place] + noise + line[place + replaced :]
+        for place in range(len(line))
+        for noise in ["", *"\"'\t\\{}[],:0"]
+        for replaced in (0, 1)
+    ]
+    parsed = log_files.parse_log_lines(numbered_lines(spark, damaged))
+    rejected = {line for (line,) in tuples(parsed.where("status = 'unparsable'"), "raw_line")}
+    assert rejected == {line for line in damaged if not is_object(line)}
+
+
 def test_log_fields_are_coerced_whether_quoted_or_not(spark):
     lines = [
         changed(REQUEST, time="12", query=7, user={"id": 7, "created": "5"}, limit=10.0, rss=False),

@@ -83,13 +83,16 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
         first = generations.advance(spark.range(3))
         second = generations.advance(first.where("id > 0"))
         old_file, new_file = first.inputFiles()[0], second.inputFiles()[0]
-        assert files.qualified(spark, new_file).startswith(spark.sparkContext.getCheckpointDir())
+        shared = files.qualified(spark, scratch.shared_folder(spark))
+        assert files.qualified(spark, new_file).startswith(shared)
         assert second.count() == 2 and not files.exists(spark, old_file)
     assert not files.exists(spark, new_file)
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master=master, applicationId="app1", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch.shared_folder(named) == "hdfs:///shared/clicksieve-app1"
