@@ -17,7 +17,7 @@ from clicksieve.operators.bots import CORRELATED, analyse_groups
 from clicksieve.operators.detection import Detection, detect_groups
 from clicksieve.operators.evidence import EVIDENCE, group_evidence, member_stats
 from clicksieve.operators.joins import join_on
-from clicksieve.operators.matrices import FOCUSED, IDLE, group_cells, user_query_counts
+from clicksieve.operators.matrices import FOCUSED, IDLE, condensed_cells, user_query_counts
 from clicksieve.operators.requests import suspect_requests
 from clicksieve.operators.users import user_rates, user_values
 from clicksieve.settings import Settings
@@ -75,7 +75,7 @@ def group_features(requests: DataFrame, detection: Detection, settings: Settings
     """Each detected group with its ``outcome`` by the fixed rules and its ``FEATURES``."""
     members = detection.members
     sent = materialize(suspect_requests(requests, members, settings.default_limit))
-    cells = materialize(group_cells(members, user_query_counts(sent, settings.cutoff)))
+    cells = condensed_cells(members, user_query_counts(sent, settings.cutoff))
     shapes = analyse_groups(cells, settings).groups.select(
         *GROUP,
         "outcome",

@@ -21,12 +21,14 @@ from clicksieve.operators.joins import join_on
 from clicksieve.operators.matrices import (
     ELIGIBLE,
     FOCUSED,
-    cells_from_log,
+    condensed_cells,
     group_route,
+    submitted_queries,
     summarise_groups,
+    weight_cells,
 )
 from clicksieve.operators.ranking import greatest, rank_rows, top_rows
-from clicksieve.operators.spectral import top_components, weight_cells
+from clicksieve.operators.spectral import top_components
 from clicksieve.settings import Settings
 from clicksieve.storage.scratch import materialize
 
@@ -78,7 +80,8 @@ class BotSearch:
 def detect_bots(requests: DataFrame, settings: Settings) -> BotSearch:
     """Go from valid requests to bots by both rules."""
     detection = detect_groups(requests, settings)
-    analysis = analyse_groups(cells_from_log(requests, detection.members, settings), settings)
+    submitted = submitted_queries(requests, detection.members, settings)
+    analysis = analyse_groups(condensed_cells(detection.members, submitted), settings)
     return BotSearch(detection, analysis, list_bots(analysis))
 
 
@@ -88,10 +91,10 @@ def analyse_groups(cells: DataFrame, settings: Settings, keys: Sequence[str] = G
     ``cells`` is read several times, so pass a stored table.
     """
     routed = materialize(summarise_groups(cells, keys).withColumn("route", group_route(settings)))
-    eligible = routed.where(F.col("route") == ELIGIBLE)
+    eligible = join_on(cells, routed.where(F.col("route") == ELIGIBLE).select(*keys), keys, "semi")
     # The leading vector of a matrix without negative entries has entries of one sign.
     loadings = materialize(
-        top_components(weight_cells(cells), eligible, keys, rank=1).select(
+        top_components(weight_cells(eligible), keys, rank=1).select(
             *keys,
             "cell_query",
             F.abs(F.col("loadings")[0]).alias("loading"),
@@ -129,26 +132,23 @@ def member_scores(analysis: Analysis) -> DataFrame:
     ``gap`` is an older score on submission counts, which is largest for heavy users.
     """
     keys = analysis.keys
-    # Decimal sums do not depend on their order, so identical users get identical scores.
-    pattern = analysis.loadings.select(
-        *keys,
-        "cell_query",
-        F.col("loading").cast("decimal(18,17)").alias("loading"),
-        F.pow("loading", 2).cast("decimal(18,17)").alias("squared_loading"),
-    )
 
-    def residual(total: Column, projection: Column, decimals: int) -> Column:
-        return snap_to_zero(F.abs(total - F.pow(projection.cast("double"), 2)), 10.0**-decimals)
+    def residual(total: Column, term: Column, decimals: int) -> Column:
+        # Decimal sums do not depend on their order, so identical users get identical scores.
+        projection = F.sum(term.cast("decimal(32,17)")).cast("double")
+        return snap_to_zero(F.abs(total - F.pow(projection, 2)), 10.0**-decimals)
 
-    n_queries, submits = F.count("*"), F.sum("submits")
-    weighted = F.sum(F.col("submits") * F.col("squared_loading"))
+    n_queries, submits = F.sum("span"), F.sum("submits")
+    along_pattern = F.col("weight") * F.col("loading")
+    weighted = F.col("submits") * F.pow("loading", 2) / F.col("span")
+    cells = weight_cells(analysis.cells_with(CORRELATED))
     return (
-        join_on(analysis.cells_with(CORRELATED), pattern, [*keys, "cell_query"])
+        join_on(cells, analysis.loadings, [*keys, "cell_query"])
         .groupBy(*keys, "user_id")
         .agg(
             n_queries.alias("n_queries"),
             submits.alias("submits"),
-            residual(n_queries, F.sum("loading"), DECIMALS).alias("distance"),
+            residual(n_queries, along_pattern, DECIMALS).alias("distance"),
             residual(submits, weighted, GAP_DECIMALS).alias("gap"),
         )
     )
@@ -186,7 +186,10 @@ def list_bots(analysis: Analysis) -> DataFrame:
 
 
 def top_bot_queries(analysis: Analysis, bots: DataFrame, n: int) -> DataFrame:
-    """The ``n`` queries of each correlated group that its bots submitted most."""
+    """The ``n`` queries of each correlated group that its bots submitted most.
+
+    The analysis must be of plain cells, since condensed ones do not name every query.
+    """
     keys = analysis.keys
     marks = bots.select(*keys, "user_id", F.lit(True).alias("is_bot"))
     per_query = (

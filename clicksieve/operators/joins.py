@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # In a many-to-many join, one task matches about this many left rows of a key.
@@ -79,8 +79,12 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str
     on = [*keys, size, "tile"]
     left = left.withColumn("tile", F.pmod(F.xxhash64(*left.columns), n_tiles))
     right = right.withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
-    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return left.repartition(n_tasks, *on).join(right, on)
+    return deal_out(left, *on).join(right, on)
+
+
+def deal_out(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Shuffle rows that are about to multiply, into partitions that Spark will not merge."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
 
 
 def stack(*tables: DataFrame) -> DataFrame:

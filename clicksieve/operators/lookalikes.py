@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.operators.joins import flag_users, join_on, stack
+from clicksieve.operators.joins import flag_users, join_on, stack, tiled_join
 from clicksieve.operators.ranking import greatest, rank_rows, top_rows
 from clicksieve.operators.sets import set_signatures
 from clicksieve.storage.scratch import materialize
@@ -87,8 +87,10 @@ def _best_partner(
     least_different = F.bit_count(F.col("parities").bitwiseXOR(F.col("listed_parities")))
     most_shared = F.least("remaining", "listed_remaining", (sizes - least_different) / 2)
     pair = ["user_id", "set_size", "listed_user", "listed_size"]
+    seekers = unlisted.groupBy("query_text").agg(F.count("*").alias("n_seekers"))
+    sides = (join_on(side, seekers, ["query_text"]) for side in (unlisted, listed))
     candidates = (
-        join_on(unlisted, listed, ["query_text"])
+        tiled_join(*sides, ["query_text"], "n_seekers")
         .where(jaccard(most_shared) >= min_jaccard)
         .select(*pair)
         .distinct()

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.numbers import sum_if
 from clicksieve.operators import GROUP, MEMBERSHIP
-from clicksieve.operators.joins import join_on
+from clicksieve.operators.fanout import fan_out
+from clicksieve.operators.joins import join_on, stack
 from clicksieve.operators.ranking import rank_rows
 from clicksieve.operators.requests import current_period, suspect_requests
 from clicksieve.settings import Settings
@@ -37,17 +38,51 @@ def group_cells(members: DataFrame, user_queries: DataFrame) -> DataFrame:
     return join_on(members.select(*MEMBERSHIP), columns, ["user_id"])
 
 
-def cells_from_log(requests: DataFrame, members: DataFrame, settings: Settings) -> DataFrame:
-    """The cells of the groups in ``members``, computed once from valid requests."""
-    sent = suspect_requests(requests, members, settings.default_limit)
-    return materialize(group_cells(members, user_query_counts(sent, settings.cutoff)))
+def submitted_queries(requests: DataFrame, users: DataFrame, settings: Settings) -> DataFrame:
+    """:func:`user_query_counts` of some users, straight from valid requests."""
+    sent = suspect_requests(requests, users, settings.default_limit)
+    return user_query_counts(sent, settings.cutoff)
+
+
+def condensed_cells(members: DataFrame, user_queries: DataFrame) -> DataFrame:
+    """Stored cells that give the same summaries, singular values and bots as :func:`group_cells`.
+
+    The queries that only a group's broadest member submitted are a single cell with a null
+    ``cell_query``. See :func:`with_spans` for the columns that describe it.
+    """
+    columns = with_spans(materialize(user_queries.withColumnRenamed("query_text", "cell_query")))
+    cells, broadest = fan_out(members, columns, GROUP, ["cell_query"])
+    measures = ("submits", "span", "squares")
+    sums = [F.sum(name).alias(name) for name in measures]
+    totals = join_on(broadest, columns.groupBy("user_id").agg(*sums), ["user_id"])
+    listed = join_on(cells, broadest, MEMBERSHIP, "semi")
+    less_listed = listed.withColumns({name: -F.col(name) for name in measures})
+    remainders = stack(totals, less_listed).groupBy(*MEMBERSHIP).agg(*sums)
+    return materialize(stack(cells, remainders.where(F.col("span") > 0)))
+
+
+def with_spans(cells: DataFrame) -> DataFrame:
+    """Cells with the number of queries that each ``span``s, and their submissions' ``squares``."""
+    if "span" in cells.columns:
+        return cells
+    return cells.withColumns({"span": F.lit(1).cast("bigint"), "squares": F.pow("submits", 2)})
+
+
+def weight_cells(cells: DataFrame, by_submits: bool = False) -> DataFrame:
+    """Add the ``weight`` with which a cell enters a decomposition: 1, or its submissions.
+
+    A condensed cell weighs as much as the length of the vector of cells that it stands for.
+    """
+    return with_spans(cells).withColumn("weight", F.sqrt("squares" if by_submits else "span"))
 
 
 def matrix_marginals(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cells and submissions of each user (null ``cell_query``) and query (null ``user_id``)."""
     margins = [[*keys, "user_id"], [*keys, "cell_query"]]
-    return cells.groupingSets(margins, *keys, "user_id", "cell_query").agg(
-        F.count("*").alias("n_cells"), F.sum("submits").alias("submits")
+    return (
+        with_spans(cells)
+        .groupingSets(margins, *keys, "user_id", "cell_query")
+        .agg(F.sum("span").alias("n_cells"), F.sum("submits").alias("submits"))
     )
 
 
@@ -58,13 +93,14 @@ def summarise_groups(cells: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame
     whichever it is. People search for many things; simple bots do not.
     """
     of_user = F.col("user_id").isNotNull()
+    queries = F.when(of_user, 0).when(F.isnull("cell_query"), F.col("n_cells")).otherwise(1)
     traffic = sum_if(of_user, "submits")
     return (
         matrix_marginals(cells, keys)
         .groupBy(*keys)
         .agg(
             F.count("user_id").alias("n_users"),
-            F.count("cell_query").alias("n_queries"),
+            F.sum(queries).alias("n_queries"),
             sum_if(of_user, "n_cells").alias("n_cells"),
             traffic.alias("traffic"),
             (sum_if(of_user & (F.col("n_cells") == 1), "submits") / traffic).alias("focusness"),
@@ -103,7 +139,8 @@ def route_groups(members: DataFrame, cells: DataFrame, settings: Settings) -> Da
 
 def index_cells(cells: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
     """Add ``row_index`` and ``col_index``: the sorted places of a cell's query and user, from 0."""
-    indexed, n_cells = cells, cells.count()
+    indexed = cells = materialize(cells)
+    n_cells = cells.count()
     for label, index in (("cell_query", "row_index"), ("user_id", "col_index")):
         labels = rank_rows(cells.select(*keys, label).distinct(), keys, [label], index, n_cells)
         labels = labels.withColumn(index, (F.col(index) - 1).cast("int"))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from clicksieve.operators import GROUP, MEMBERSHIP
 from clicksieve.operators.detection import Detection
+from clicksieve.operators.fanout import fan_out
 from clicksieve.operators.graph import connected_components
 from clicksieve.operators.joins import flag_users, join_on, stack, tiled_join
+from clicksieve.operators.matrices import group_sizes
 from clicksieve.operators.ranking import top_rows
 from clicksieve.operators.sets import distinct_sets
 from clicksieve.storage.scratch import materialize, with_ids
@@ -71,24 +73,26 @@ def botnets(detection: Detection, one_in: int = 10, hub_groups: int = HUB_GROUPS
 
 def match_groups(detection: Detection, listed: DataFrame) -> DataFrame:
     """For each detected group, its members already listed and the listed group most like it."""
-    members = detection.members.select(*MEMBERSHIP, "n_users")
     match = ["match_query", "match_url"]
     listed = listed.select(*MEMBERSHIP).toDF(*match, "user_id")
-    known = (
-        flag_users(members, listed, "known")
+    listed = materialize(join_on(listed, group_sizes(listed, match), match))
+    groups = (
+        flag_users(detection.members, listed, "known")
         .groupBy(*GROUP, "n_users")
         .agg(F.count_if("known").alias("n_known"))
     )
-    shared = (
-        join_on(members, listed, ["user_id"])
-        .groupBy(*GROUP, "n_users", *match)
+    # Of the listed groups that share only the broadest member, the smallest is the most alike.
+    smallest = top_rows(listed, ["user_id"], ["n_members", *match], 1, "place").drop("place")
+    scored = (
+        fan_out(detection.members, listed, [*GROUP, "n_users"], match)
+        .with_stand_ins(smallest)
+        .groupBy(*GROUP, "n_users", *match, "n_members")
         .agg(F.count("*").alias("n_shared"))
-    )
-    scored = join_on(shared, listed.groupBy(*match).count(), match).select(
-        *GROUP, *match, "n_shared", _jaccard(F.col("n_users"), F.col("count")).alias("jaccard")
+        .withColumn("jaccard", _jaccard(F.col("n_users"), F.col("n_members")))
+        .drop("n_users", "n_members")
     )
     best = top_rows(scored, GROUP, [F.desc("jaccard"), *match], 1, "place").drop("place")
-    return join_on(known, best, GROUP, "left").fillna(0, ["n_shared", "jaccard"])
+    return join_on(groups, best, GROUP, "left").fillna(0, ["n_shared", "jaccard"])
 
 
 def _jaccard(size: Column, other_size: Column) -> Column:

@@ -5,31 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicksieve.functions.linalg import VALUE_TOLERANCE
 from clicksieve.functions.numbers import snap_to_zero
 from clicksieve.operators import GROUP
 from clicksieve.operators.joins import join_on
-from clicksieve.operators.spectral import top_components, weight_cells
+from clicksieve.operators.matrices import summarise_groups, weight_cells
+from clicksieve.operators.spectral import top_components
 from clicksieve.storage.scratch import materialize
 
 # Singular values below this fraction of the largest are rounding noise.
 NEGLIGIBLE = 1e-5
-# These results are read by people, not compared for ties, so fewer digits will do.
-TOLERANCE = 1e-7
 
 
 def count_spectrum(cells: DataFrame, min_dim: int) -> DataFrame:
     """The two largest singular values of each group's matrix of submission counts."""
     weighted = weight_cells(cells, by_submits=True)
-    matrices = weighted.groupBy(*GROUP).agg(
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("cell_query").alias("n_queries"),
-        F.count("*").alias("n_cells"),
-        F.sum(F.pow("weight", 2)).alias("squared_norm"),
-    )
-    matrices = materialize(matrices.where(F.least("n_users", "n_queries") >= min_dim))
+    norms = weighted.groupBy(*GROUP).agg(F.sum("squares").alias("squared_norm"))
+    matrices = summarise_groups(cells).where(F.least("n_users", "n_queries") >= min_dim)
+    matrices = materialize(join_on(matrices, norms, GROUP))
     first, second = (F.max(F.col("sigmas")[index]) for index in range(2))
     sigmas = (
-        top_components(weighted, matrices, GROUP, 2, TOLERANCE)
+        top_components(join_on(weighted, matrices, GROUP, "semi"), GROUP, 2, VALUE_TOLERANCE)
         .groupBy(*GROUP)
         .agg(first.alias("sigma1"), snap_to_zero(second, first * NEGLIGIBLE).alias("sigma2"))
     )
@@ -47,22 +43,16 @@ def count_spectrum(cells: DataFrame, min_dim: int) -> DataFrame:
 def global_loadings(requests: DataFrame, n_components: int = 5) -> DataFrame:
     """Every query's loading on the strongest components of the 0/1 matrix of all users."""
     cells = requests.select("user_id", F.col("query_text").alias("cell_query")).distinct()
-    cells = materialize(weight_cells(cells).withColumn("site", F.lit(0)))
-    matrix = materialize(
-        cells.groupBy("site").agg(
-            F.count("*").alias("n_cells"), F.count_distinct("cell_query").alias("n_queries")
-        )
-    )
-    components = top_components(cells, matrix, ["site"], n_components, TOLERANCE)
+    cells = materialize(cells.withColumns({"site": F.lit(0), "weight": F.lit(1.0)}))
     sigma = F.col("sigmas")[F.col("index")]
     return (
-        join_on(components, matrix, ["site"])
+        top_components(cells, ["site"], n_components, VALUE_TOLERANCE)
         .select("*", F.posexplode("loadings").alias("index", "loading"))
         .where(sigma >= F.col("sigmas")[0] * NEGLIGIBLE)
         .select(
             (F.col("index") + 1).alias("component"),
             sigma.alias("sigma"),
-            (sigma * sigma / F.col("n_cells")).alias("variance"),
+            (sigma * sigma / cells.count()).alias("variance"),
             F.col("cell_query").alias("query_text"),
             "loading",
         )

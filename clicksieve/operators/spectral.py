@@ -26,42 +26,33 @@ _MEASURED_SLAB = f"{_SLAB}, products array<double>"
 _STEP = "matrix bigint, eigenvalues array<double>, turn array<double>, converged boolean"
 
 
-def weight_cells(cells: DataFrame, by_submits: bool = False) -> DataFrame:
-    """Add each cell's ``weight``: 1, or the number of submissions."""
-    return cells.withColumn("weight", F.col("submits").cast("double") if by_submits else F.lit(1.0))
-
-
 def top_components(
-    cells: DataFrame,
-    matrices: DataFrame,
-    keys: Sequence[str],
-    rank: int,
-    tolerance: float = linalg.VECTOR_TOLERANCE,
+    cells: DataFrame, keys: Sequence[str], rank: int, tolerance: float = linalg.VECTOR_TOLERANCE
 ) -> DataFrame:
-    """Decompose the uncentred matrices listed in ``matrices``, which gives their sizes.
+    """Decompose uncentred matrices, given as ``keys``, ``cell_query``, ``user_id`` and ``weight``.
 
-    ``cells`` holds ``keys``, ``cell_query``, ``user_id`` and ``weight``; ``matrices`` holds
-    ``keys``, ``n_cells`` and ``n_queries``. The result has one row per matrix and query, with the
-    ``rank`` largest singular values in ``sigmas`` and the query's entries of the left vectors, of
-    either sign, in ``loadings``.
+    The result has one row per matrix and query, with the ``rank`` largest singular values in
+    ``sigmas`` and the query's entries of the left vectors, of either sign, in ``loadings``.
 
     A matrix of bounded size is solved by the task it is shuffled to. All larger ones are iterated
     together by joins and sums, with neither a matrix nor a vector ever held in one place.
     """
     cells = cells.select(*keys, "cell_query", "user_id", "weight")
-    fits = F.col("n_cells") <= max_task_rows(cells.sparkSession)
     doubles = F.lit(None).cast("array<double>")
     result = cells.select(*keys, "cell_query", doubles.alias("loadings"), doubles.alias("sigmas"))
 
-    def solve(matrix: pa.Table) -> pa.Table:
-        return _solve_in_task(matrix, keys, rank, tolerance)
+    def solve_each(small: DataFrame) -> DataFrame:
+        return small.groupBy(*keys).applyInArrow(
+            lambda matrix: _solve_in_task(matrix, keys, rank, tolerance), result.schema
+        )
 
-    small = join_on(cells, matrices.where(fits).select(*keys), keys, "semi")
-    solved = small.groupBy(*keys).applyInArrow(solve, result.schema)
-    large = matrices.where(~fits).select(*keys, "n_queries")
+    large = cells.groupBy(*keys).count().where(F.col("count") > max_task_rows(cells.sparkSession))
     if large.isEmpty():
-        return solved
-    return solved.unionByName(_solve_by_joins(cells, large, keys, rank, tolerance))
+        return solve_each(cells)
+    large = with_ids(large.select(*keys), "matrix")
+    solved = _solve_by_joins(join_on(cells, large, keys).drop(*keys), rank, tolerance)
+    solved = join_on(solved, large, ["matrix"]).drop("matrix")
+    return solve_each(join_on(cells, large, keys, "anti")).unionByName(solved)
 
 
 def _solve_in_task(matrix: pa.Table, keys: Sequence[str], rank: int, tolerance: float) -> pa.Table:
@@ -81,23 +72,18 @@ def _solve_in_task(matrix: pa.Table, keys: Sequence[str], rank: int, tolerance:
     return result
 
 
-def _solve_by_joins(
-    cells: DataFrame, matrices: DataFrame, keys: Sequence[str], rank: int, tolerance: float
-) -> DataFrame:
+def _solve_by_joins(cells: DataFrame, rank: int, tolerance: float) -> DataFrame:
     """Replace labels by numbers, which are cheaper to shuffle, iterate, and put the labels back."""
-    matrices = with_ids(matrices, "matrix")
-    cells = join_on(cells, matrices, keys).drop(*keys)
     queries = with_ids(cells.select("matrix", "cell_query").distinct(), "row")
     users = with_ids(cells.select("matrix", "user_id").distinct(), "col")
-    cells = join_on(cells, queries, ["matrix", "cell_query"])
-    cells = join_on(cells, users, ["matrix", "user_id"])
-    slab = F.pmod(F.xxhash64("cell_query"), F.ceil(F.col("n_queries") / SLAB_ROWS))
-    entries = materialize(cells.select("matrix", slab.alias("slab"), "row", "col", "weight"))
+    n_slabs = queries.groupBy("matrix").agg(F.ceil(F.count("*") / SLAB_ROWS).alias("n_slabs"))
+    slab = F.pmod(F.xxhash64("cell_query"), "n_slabs")
+    placed = join_on(queries, n_slabs, ["matrix"]).withColumn("slab", slab)
+    cells = join_on(join_on(cells, placed, ["matrix", "cell_query"]), users, ["matrix", "user_id"])
+    entries = materialize(cells.select("matrix", "slab", "row", "col", "weight"))
 
     solved = join_on(_iterate(entries, rank, tolerance), queries, ["row"])
-    return join_on(solved, matrices, ["matrix"]).select(
-        *keys, "cell_query", F.col("vector").alias("loadings"), "sigmas"
-    )
+    return solved.select("matrix", "cell_query", F.col("vector").alias("loadings"), "sigmas")
 
 
 def _iterate(entries: DataFrame, rank: int, tolerance: float) -> DataFrame:

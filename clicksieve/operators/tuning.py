@@ -17,8 +17,7 @@ from clicksieve.operators.clicks import click_observations, click_tallies
 from clicksieve.operators.detection import detect_groups
 from clicksieve.operators.divergence import suspicious_pairs
 from clicksieve.operators.joins import join_on, stack
-from clicksieve.operators.matrices import user_query_counts
-from clicksieve.operators.requests import suspect_requests
+from clicksieve.operators.matrices import submitted_queries
 from clicksieve.settings import Settings
 from clicksieve.storage.scratch import materialize
 
@@ -102,9 +101,8 @@ def folded_pairs(requests: DataFrame, settings: Settings) -> DataFrame:
 
 def _group_focusness(requests: DataFrame, members: DataFrame, settings: Settings) -> DataFrame:
     """Focusness from per-user totals: loose thresholds give too many groups to build matrices."""
-    sent = suspect_requests(requests, members, settings.default_limit)
     totals = (
-        user_query_counts(sent, settings.cutoff)
+        submitted_queries(requests, members, settings)
         .groupBy("user_id")
         .agg(F.sum("submits").alias("submits"), (F.count("*") == 1).alias("one_query"))
     )

@@ -29,7 +29,9 @@ def suspect_requests(
 
 def group_cells(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Give each listed group's matrix as an indexed long table, which suits groups of any size."""
-    indexed = matrices.index_cells(_cells(Tables(spark, data_dir), settings))
+    tables = Tables(spark, data_dir)
+    cells = matrices.group_cells(tables.listed_members(), _submitted(tables, settings))
+    indexed = matrices.index_cells(cells)
     return indexed.select(*MEMBERSHIP, "cell_query", "row_index", "col_index", "submits")
 
 
@@ -37,15 +39,16 @@ def group_focusness(spark: SparkSession, data_dir: str, settings: Settings = SET
     """Size up each listed group and route it: idle, focused, too small, or worth decomposing."""
     tables = Tables(spark, data_dir)
     members = tables.listed_members()
-    submitted = matrices.user_query_counts(_sent(tables, settings), settings.cutoff)
-    return matrices.route_groups(members, matrices.group_cells(members, submitted), settings)
+    cells = matrices.condensed_cells(members, _submitted(tables, settings))
+    return matrices.route_groups(members, cells, settings)
 
 
 def group_count_spectrum(
     spark: SparkSession, data_dir: str, settings: Settings = SETTINGS
 ) -> DataFrame:
     """Decompose each listed group's submission counts, to see if one script drives it or two."""
-    cells = _cells(Tables(spark, data_dir), settings)
+    tables = Tables(spark, data_dir)
+    cells = matrices.condensed_cells(tables.listed_members(), _submitted(tables, settings))
     return patterns.count_spectrum(cells, settings.min_matrix_dim)
 
 
@@ -91,5 +94,5 @@ def _sent(tables: Tables, settings: Settings) -> DataFrame:
     return requests.suspect_requests(tables.requests(), listed, settings.default_limit)
 
 
-def _cells(tables: Tables, settings: Settings) -> DataFrame:
-    return matrices.cells_from_log(tables.requests(), tables.listed_members(), settings)
+def _submitted(tables: Tables, settings: Settings) -> DataFrame:
+    return matrices.submitted_queries(tables.requests(), tables.listed_users(), settings)

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 MAX_TASK_ROWS = "spark.clicksieve.maxTaskRows"
 MAX_RECORD_ITEMS = "spark.clicksieve.maxRecordItems"
+MAX_COPIED_ITEMS = "spark.clicksieve.maxCopiedItems"
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,11 @@ def max_record_items(spark: SparkSession) -> int:
     return _positive_setting(spark, MAX_RECORD_ITEMS, 250_000)
 
 
+def max_copied_items(spark: SparkSession) -> int:
+    """Number of items, such as queries, above which a user's are not copied into each group."""
+    return _positive_setting(spark, MAX_COPIED_ITEMS, 5000)
+
+
 def _positive_setting(spark: SparkSession, key: str, default: int) -> int:
     value = int(spark.conf.get(key, str(default)))
     if value < 1:

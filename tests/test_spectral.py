@@ -7,7 +7,7 @@ import pytest
 
 from clicksieve.functions import linalg
 from clicksieve.operators import GROUP, spectral
-from clicksieve.operators.matrices import summarise_groups
+from clicksieve.operators.matrices import weight_cells
 from clicksieve.queries import accounts, archive, archive_sql, shared_sql, watchlist, watchlist_sql
 from clicksieve.settings import MAX_TASK_ROWS
 from tests.builders import cells
@@ -93,8 +93,8 @@ def test_large_matrices_are_solved_by_joins_beside_small_ones(spark, configure,
             for name, matrix in matrices.items()
         },
     )
-    weighted = spectral.weight_cells(table, by_submits=True)
-    solved = rows_of(spectral.top_components(weighted, summarise_groups(table), GROUP, rank=2))
+    weighted = weight_cells(table, by_submits=True)
+    solved = rows_of(spectral.top_components(weighted, GROUP, rank=2))
 
     for name, matrix in matrices.items():
         own = sorted((r for r in solved if r["query_text"] == name), key=lambda r: r["cell_query"])
