@@ -14,3 +14,8 @@ def snap_to_zero(value: Column, below: float | Column) -> Column:
 def sum_if(condition: Column, value: str) -> Column:
     """Sum of ``value`` over the rows that meet ``condition``; 0 if none does."""
     return F.sum(F.when(condition, F.col(value)).otherwise(0))
+
+
+def fixed_point(name: str, decimals: int) -> Column:
+    """A number rounded for a text file, where it is printed with that many decimals."""
+    return F.col(name).try_cast(f"decimal(38,{decimals})")

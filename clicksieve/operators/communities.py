@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from clicksieve.operators.joins import join_on
 from clicksieve.storage.scratch import Generations, materialize
 
-# A community looks like a crew if it is at least this large, keeps this share of its users' queries
-# to itself, and its users each send this many of its queries on average.
-CREW_USERS = 10
-CREW_COHESION = 0.6
-CREW_QUERIES_PER_USER = 2.5
+# A community of some size looks like a crew if its users send practically nothing outside it, or
+# if they mostly keep to it and each send several of its queries. People rarely do either.
+CREW_USERS = 20
+CLOSED_COHESION = 0.97
+SCRIPT_COHESION = 0.6
+SCRIPT_QUERIES_PER_USER = 2.5
 
 
 def user_communities(requests: DataFrame, max_steps: int = 6) -> DataFrame:
@@ -20,13 +21,15 @@ def user_communities(requests: DataFrame, max_steps: int = 6) -> DataFrame:
 
     Labels propagate over the graph of who sent what. A query's vote weighs less the more users it
     has, so a crew stays together even if its members also send popular queries as cover.
+
+    ``cohesion`` is the share of the members' distinct queries that belong to their community.
     """
     edges = requests.select("user_id", "query_text").distinct()
     audiences = edges.groupBy("query_text").agg(F.count("*").alias("audience"))
     edges = materialize(join_on(edges, audiences, ["query_text"]))
     users, queries = _propagate_labels(edges.where(F.col("audience") > 1), max_steps)
 
-    # A user who shares no query is a community alone, and a private query belongs to its user.
+    # A user who shares no query is a community alone. A query of one user belongs to none.
     label = F.coalesce("label", F.xxhash64(F.lit("alone"), "user_id"))
     labelled = join_on(edges, users, ["user_id"], "left").withColumn("label", label)
     labelled = join_on(labelled, queries.toDF("query_text", "query_label"), ["query_text"], "left")
@@ -81,10 +84,9 @@ def _describe(labelled: DataFrame) -> DataFrame:
             F.min_by("query_text", F.struct(-F.col("count"), "query_text")).alias("top_query"),
         )
     )
-    crew_like = (
-        (F.col("n_users") >= CREW_USERS)
-        & (F.col("cohesion") >= CREW_COHESION)
-        & (F.col("queries_per_user") >= CREW_QUERIES_PER_USER)
-    )
+    closed = F.col("cohesion") >= CLOSED_COHESION
+    scripted = F.col("queries_per_user") >= SCRIPT_QUERIES_PER_USER
+    scripted &= F.col("cohesion") >= SCRIPT_COHESION
+    crew_like = (F.col("n_users") >= CREW_USERS) & (closed | scripted)
     described = by_users.join(by_queries, "label", "left").fillna({"n_queries": 0})
     return described.withColumn("crew_like", crew_like)

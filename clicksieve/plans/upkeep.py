@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clicksieve.functions.times import DAY, bucket_start
 from clicksieve.operators import GROUP
 from clicksieve.operators.clicks import click_observations
-from clicksieve.operators.joins import join_on, stack
+from clicksieve.operators.joins import join_on, likely_matches, stack
 from clicksieve.operators.requests import distinct_requests
 from clicksieve.operators.watchlist import STANDING_SCHEMA, merge_listings, standing_list
 from clicksieve.storage.publish import publish_table
@@ -58,7 +58,8 @@ class DailyHistogram:
         touched = {f"day={row.day}" for row in tallies.select("day").distinct().collect()}
 
         counted = self._tables.appended_partitions("clickers", self._CLICKERS, touched)
-        newcomers = join_on(tallies.select(*counted.columns), counted, counted.columns, "anti")
+        clickers = tallies.select(*counted.columns)
+        newcomers = join_on(clickers, likely_matches(counted, clickers), counted.columns, "anti")
         newcomers = self._save_by_day(newcomers, f"{commit}/clickers")
 
         contributions = (

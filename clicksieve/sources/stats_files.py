@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions.hashing import text_id
+from clicksieve.functions.numbers import fixed_point
 from clicksieve.operators.joins import join_on
 from clicksieve.operators.packing import PART, with_parts
 from clicksieve.operators.ranking import top_rows
@@ -37,15 +38,15 @@ def write_user_stats(rates: DataFrame, values: DataFrame, path: str) -> None:
     ids = with_parts(values, ["user_id"]).withColumn("value", text_id("value"))
     records = join_on(pack_values(ids, ["user_id", PART]), rates, ["user_id"]).select(
         text_id("user_id").alias("uid"),
-        F.round("no_js_rate", RATE_DECIMALS).alias("js"),
-        F.round("rss_rate", RATE_DECIMALS).alias("rss"),
-        F.round("limit_rate", RATE_DECIMALS).alias("limit"),
+        fixed_point("no_js_rate", RATE_DECIMALS).alias("js"),
+        fixed_point("rss_rate", RATE_DECIMALS).alias("rss"),
+        fixed_point("limit_rate", RATE_DECIMALS).alias("limit"),
         "queries",
         F.col("uas").alias("ua"),
         F.col("ips").alias("ip"),
         "created",
         F.col("n_requests").alias("reqs"),
-        F.round("tspan", AGE_DECIMALS).alias("tspan"),
+        fixed_point("tspan", AGE_DECIMALS).alias("tspan"),
         PART,
     )
     write_keyed_records(records, "uid", path)

@@ -15,6 +15,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicksieve.session import is_local
 from clicksieve.storage.files import OwnFolder, unique_name
 
 # Spark decides on a broadcast by file size. Dictionary encoding can hide millions of rows with long
@@ -29,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(Path(tempfile.mkdtemp()).as_uri())
         folder = context.getCheckpointDir()

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.functions.times import DAY, epoch_seconds
 from clicksieve.operators.joins import spread, stack
+from clicksieve.session import is_local
 from clicksieve.storage import files
 from clicksieve.storage.scratch import shared_folder
 from clicksieve.streaming.feed import heartbeat, table_feed
@@ -40,7 +41,7 @@ def _deliver(job: StreamJob, rows: DataFrame, order: Column, bounds: list[float]
     """Land one delivery at a time, and let the job catch up from its checkpoint after each."""
     if job.has_started():
         raise ValueError(f"the job in {job.root} has run before; a replay would count rows twice")
-    spark = job.spark
+    spark, stream_session = job.spark, _stream_session(job.spark)
     delivery = sum(((order > bound).cast("int") for bound in bounds), F.lit(0))
     with files.OwnFolder(spark, shared_folder(spark)) as scratch:
         waiting, landing = f"{scratch.path}/waiting", f"{scratch.path}/landing"
@@ -48,5 +49,14 @@ def _deliver(job: StreamJob, rows: DataFrame, order: Column, bounds: list[float]
         for number in range(len(bounds) + 1):
             files.make_folder(spark, f"{waiting}/delivery={number}")
             files.move(spark, f"{waiting}/delivery={number}", f"{landing}/{number}")
-            job.catch_up(table_feed(spark, landing, rows.schema))
+            job.catch_up(table_feed(stream_session, landing, rows.schema))
     return job.result()
+
+
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """On one machine, keep to a state store per core: Spark never merges them, however small."""
+    partitions, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    if is_local(spark) and int(spark.conf.get(partitions)) > cores:
+        spark = spark.newSession()
+        spark.conf.set(partitions, cores)
+    return spark

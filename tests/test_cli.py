@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from clicksieve import cli
@@ -10,6 +12,11 @@ def test_every_named_query_is_listed_with_its_purpose(capsys):
     assert list(purposes) == list(named_queries())
 
 
+def test_every_named_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in named_queries() if f"| `{name}` |" not in documented] == []
+
+
 def test_a_named_query_takes_settings_and_writes_its_result(spark, data_dir, tmp_path):
     paths = ["--data", data_dir, "--output", str(tmp_path)]
     cli.main(["query", "click_histogram", *paths, "--cutoff=-1e12"])
