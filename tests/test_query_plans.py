@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from clicksieve.operators import ranking
 from clicksieve.operators.joins import join_on
-from clicksieve.queries import detection, watchlist
+from clicksieve.operators.matrices import submitted_queries
+from clicksieve.queries import detection
+from clicksieve.queries.defaults import SETTINGS
+from clicksieve.sources.tables import Tables
 from clicksieve.storage.scratch import materialize
 
 
@@ -29,7 +32,8 @@ def test_scoring_scans_the_log_once_and_only_the_columns_it_needs(spark, data_di
 
 
 def test_the_folder_and_the_cutoff_reach_the_scan(spark, data_dir, final_plan):
-    plan = final_plan(watchlist.group_focusness(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    plan = final_plan(submitted_queries(tables.requests(), tables.listed_users(), SETTINGS))
     assert "EqualTo(folder,current)" in plan and "GreaterThanOrEqual(req_time," in plan
 
 
