@@ -1,33 +1,33 @@
-"""Connected components and dense cores of large graphs.
-
-Both shrink the graph by joins until the remainder is provably small, and finish that in one task.
-The last steps of such iterations are many and tiny, and would each cost a whole Spark job.
-"""
+"""Connected components and dense cores of large graphs, by rounds of joins at every size."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicksieve.functions.components import smallest_reachable
 from clicksieve.operators.joins import join_on
-from clicksieve.settings import max_task_rows
 from clicksieve.storage.scratch import Generations, materialize
 
+# A task combines about this many of its edges at a time before the shuffle.
+_EDGES_AT_ONCE = 250_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that an ``(a, b)`` edge joins to another node.
 
-    ``component`` is some node of the component. Each step merges every node into the neighbour with
-    the smallest hash (randomised contraction; Boegeholz et al., 2020), so even long chains need
-    only logarithmically many steps.
+    ``component`` is some node of the component. Each round merges every node into the nearby node
+    with the smallest hash (randomised contraction; Boegeholz et al., 2020), so even long chains
+    need only logarithmically many rounds. Nearby means connected by the edges that one task reads.
     """
-    spark = edges.sparkSession
-    generations = Generations(spark)
+    generations = Generations(edges.sparkSession)
     edges = generations.advance(_simplify(edges))
     merges = []
-    while edges.count() > max_task_rows(spark):
+    while not merges or not edges.isEmpty():
         merge = materialize(_choose_parents(edges, seed=len(merges)))
         for end in ("a", "b"):
             edges = join_on(edges, merge.withColumnRenamed("node", end), [end])
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = generations.advance(_simplify(edges))
         merges.append(merge)
 
-    labels = edges.groupBy().applyInArrow(_label_nodes, edges.toDF("node", "component").schema)
+    labels = merges.pop().withColumnRenamed("parent", "component")
     for merge in reversed(merges):
         labels = join_on(merge, labels.withColumnRenamed("node", "parent"), ["parent"], "left")
         labels = labels.select("node", F.coalesce("component", "parent").alias("component"))
@@ -44,18 +44,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def bipartite_core(edges: DataFrame, min_degrees: dict[str, int]) -> DataFrame:
     """The largest subset of distinct edges in which each column's values occur often enough."""
-    spark = edges.sparkSession
-    generations = Generations(spark)
+    generations = Generations(edges.sparkSession)
     core, size = edges.select(*min_degrees), None
     while True:
         for side, least in min_degrees.items():
             enough = core.groupBy(side).count().where(F.col("count") >= least)
-            core = generations.advance(join_on(core, enough.select(side), [side], "semi"))
+            core = join_on(core, enough.select(side), [side], "semi")
+        core = generations.advance(core)
         previous, size = size, core.count()
         if size == previous:
             return core
-        if size <= max_task_rows(spark):
-            return core.groupBy().applyInArrow(lambda rest: _peel(rest, min_degrees), core.schema)
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
@@ -64,37 +62,32 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
-    a_wins = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
-    winner = F.when(a_wins, F.col("a")).otherwise(F.col("b")).alias("winner")
+    lots = (F.xxhash64(F.lit(seed), end).alias(f"{end}_lot") for end in ("a", "b"))
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), winner)
+        edges.select("a", "b", *lots)
+        .mapInArrow(_nearby_winners, edges.toDF("node", "winner").schema)
         .groupBy("node")
         .agg(F.min_by("winner", F.xxhash64(F.lit(seed), "winner")).alias("parent"))
     )
 
 
-def _label_nodes(edges: pa.Table) -> pa.Table:
-    ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
-    links = ends.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(ends.dictionary))
-    while links.size:
-        np.minimum.at(root, links.max(axis=0), links.min(axis=0))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        links = root[links]
-        links = links[:, links[0] != links[1]]
-    return pa.table({"node": ends.dictionary, "component": ends.dictionary.take(root)})
-
-
-def _peel(edges: pa.Table, min_degrees: dict[str, int]) -> pa.Table:
-    codes = {
-        side: edges[side].combine_chunks().dictionary_encode().indices.to_numpy()
-        for side in min_degrees
-    }
-    alive, previous = np.arange(len(edges)), None
-    while len(alive) != previous:
-        previous = len(alive)
-        for side, least in min_degrees.items():
-            nodes = codes[side][alive]
-            alive = alive[np.bincount(nodes)[nodes] >= least]
-    return edges.take(alive)
+def _nearby_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _EDGES_AT_ONCE:
+            yield _winners(pa.concat_batches(held))
+            held = []
+    if held:
+        yield _winners(pa.concat_batches(held))
+
+
+def _winners(edges: pa.RecordBatch) -> pa.RecordBatch:
+    ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+    places = ends.indices.to_numpy()
+    lots = np.empty(len(ends.dictionary), np.int64)
+    lots[places] = np.concatenate([edges["a_lot"], edges["b_lot"]])
+    by_lot = np.argsort(lots)
+    nodes = ends.dictionary.take(by_lot)
+    winners = smallest_reachable(len(nodes), np.argsort(by_lot)[places].reshape(2, -1))
+    return pa.record_batch({"node": nodes, "winner": nodes.take(winners)})
