@@ -34,7 +34,6 @@ _BUCKET_SHINGLES = 1 << 20
 # A set counts as at least this large when blocks are filled, which bounds the sets in a block.
 _LEAST_WEIGHT = 128
 _SLAB_COLUMNS = 2048
-_SET = "set struct<high: long, low: long>"
 # An entry is a set in one band. Within its bucket, 32 bits stand for a signature; a collision only
 # adds a candidate.
 _POSTING = np.dtype([("tag", "u4"), ("entry", "i8")])
@@ -131,7 +130,7 @@ def _describe(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
                 {
                     "doc_id": chunk["doc_id"],
                     "key": chunk["key"],
-                    "set": pa.StructArray.from_arrays(list(digests.T), ["high", "low"]),
+                    "set": pa.array([digest.tobytes() for digest in digests]),
                     "n_shingles": sets.sizes,
                     "entries": pa.ListArray.from_arrays(offsets, listed),
                 }
@@ -139,7 +138,7 @@ def _describe(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
 
     return texts.mapInArrow(
         describe,
-        f"doc_id long, key struct<high: long, low: long>, {_SET}, n_shingles long,"
+        "doc_id long, key struct<high: long, low: long>, set binary, n_shingles long,"
         " entries array<struct<entry: long, needed: long>>",
     )
 
@@ -273,7 +272,7 @@ def _shingles_of(texts: DataFrame, candidates: DataFrame, width: int) -> DataFra
         wanted.dropDuplicates(["key"])
         .join(candidates, "key")
         .select("set", "copies", "text")
-        .mapInArrow(pack, f"{_SET}, copies long, shingles binary")
+        .mapInArrow(pack, "set binary, copies long, shingles binary")
     )
 
 
@@ -344,7 +343,7 @@ class _Comparer:
     def deal(self, candidates: DataFrame, *kept: str) -> DataFrame:
         """A stored table of ``(set, block)``. A block holds sets of one ``pool``."""
         n_blocks = F.ceil(F.sum(_weight()) / self.block_shingles).alias("n_blocks")
-        block = F.struct("pool", F.pmod("set.low", "n_blocks").alias("part")).alias("block")
+        block = F.struct("pool", F.pmod(F.xxhash64("set"), "n_blocks").alias("part")).alias("block")
         pools = candidates.groupBy("pool").agg(n_blocks)
         return materialize(join_on(candidates, pools, ["pool"]).select("set", block, *kept))
 
@@ -360,10 +359,7 @@ class _Comparer:
         return materialize(
             join_on(seats, self._shingles, ["set"])
             .groupBy("pair")
-            .applyInArrow(
-                lambda seated: _compare_blocks(seated, scheme),
-                f"{_SET}, root struct<high: long, low: long>, n long",
-            )
+            .applyInArrow(lambda sets: _compare_blocks(sets, scheme), "set binary, root binary, n long")
         )
 
 
