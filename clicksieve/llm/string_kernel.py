@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 
 from clicksieve.llm.batches import chunk_ranges, offsets_of, owners_of, ranges, run_starts, scramble
 
-ORDER = 4
+ORDER = 3
 MAX_GAPS = 2
 DECAY = 0.7
 DEGREE = 2

@@ -3,12 +3,13 @@
 The kernel of two sentences is the sum of the subsequence kernel over all pairs of their distinct
 words (a set kernel; Gärtner et al., 2002). It is approximated with Nyström landmarks, which are
 single words, so the machine is linear in a few hundred features and a word's share of any decision
-can be worked out once. A document is as toxic as its worst sentence, however long it is.
+can be worked out once. A document is as toxic as its few worst sentences, however long it is.
 
 Words are compared by their lower-cased letters, so "I.D.I.O.T" and "i d i o t" are plain "idiot".
-The kernel's gaps deal with inserted letters.
+The kernel's gaps deal with inserted letters, and the machine is also trained on such disguises.
 """
 
+import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -24,8 +25,10 @@ from clicksieve.llm.batches import (
     chunk_ranges,
     offsets_of,
     owners_of,
+    phrase_hashes,
     ranges,
     run_starts,
+    scramble,
     text_chunks,
 )
 from clicksieve.llm.columns import whole_text
@@ -38,10 +41,16 @@ _SPACE_BETWEEN_LONE_LETTERS = r" (?<=(?<!\S)\p{L} )(?=\p{L}(?!\p{L}))"
 # The lengths of the word beginnings that can become cues.
 _STEM_LETTERS = (4, 5, 6, 7, 9, 12)
 _MIN_CUE_PRECISION = 0.6
-_MIN_CUE_EVIDENCE = 1.0
+_MIN_CUE_EVIDENCE = 0.5
 # What a toxic text still counts for in the search for cues, after one has explained it.
-_EXPLAINED = 0.4
+_EXPLAINED = 0.5
 _SENTENCES_PER_ROUND = 6000
+_DISGUISED_INSULTS = 1000
+_DISGUISES_EACH = 5
+# What a text's worst, second worst and third worst sentence weigh, and from which margin on.
+_RANK_WEIGHTS = np.array([1.0, 0.5, 0.25])
+_RANK_FLOORS = np.array([-1.0, -0.5, -0.5])
+_COPY_BANDS = 6
 _FITS = 3
 _MAX_NEWTON_STEPS = 200
 
@@ -49,7 +58,7 @@ _MAX_NEWTON_STEPS = 200
 @dataclass(frozen=True)
 class ToxicityModel:
     """A sentence's margin is ``bias`` plus its words' weighted kernels with the ``landmarks``. The
-    worst margin times ``slope``, plus ``intercept``, is the log odds that the text is toxic."""
+    severity of a text's margins times ``slope``, plus ``intercept``, is the log odds of toxic."""
 
     landmarks: Landmarks
     weights: np.ndarray
@@ -89,12 +98,15 @@ class _Sentences:
     def sums(self, word_values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(word_values[self.words], self.offsets[:-1])
 
-    def worst(self, word_values: np.ndarray) -> np.ndarray:
-        """The highest sum in each text; 0 for a text without sentences."""
-        has_any = np.diff(self.bounds) > 0
-        worst = np.zeros(len(has_any))
-        worst[has_any] = np.maximum.reduceat(self.sums(word_values), self.bounds[:-1][has_any])
-        return worst
+    def severity(self, word_values: np.ndarray, bias: float) -> np.ndarray:
+        """For each text, how far the margins of its worst sentences rise above the harmless."""
+        margins, texts = self.sums(word_values) + bias, owners_of(self.bounds)
+        order = np.lexsort((-margins, texts))
+        ranks = np.arange(len(texts)) - self.bounds[texts]
+        top = ranks < len(_RANK_WEIGHTS)
+        excess = np.minimum(margins[order[top]], 1) - _RANK_FLOORS[ranks[top]]
+        weighted = np.maximum(excess, 0) * _RANK_WEIGHTS[ranks[top]]
+        return np.bincount(texts[top], weighted, len(self.bounds) - 1)
 
     def words_of(self, sentences: np.ndarray) -> np.ndarray:
         return self.words[ranges(self.offsets[sentences], np.diff(self.offsets)[sentences])]
@@ -106,7 +118,7 @@ def train_toxicity(
     n_landmarks: int = 384,
     max_documents: int = 8000,
     max_bytes: int = 12 << 20,
-    cost: float = 3.0,
+    cost: float = 0.3,
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
@@ -126,9 +138,9 @@ def train_toxicity(
     sentences = _Sentences.of(sample["text"].combine_chunks())
     toxic = sample["toxic"].to_numpy()
     landmarks, weights, bias = _fit_machine(sentences, toxic, n_landmarks, cost)
-    margins = bias + sentences.worst(landmarks.weighted_kernel(sentences.vocabulary, weights))
+    severity = sentences.severity(landmarks.weighted_kernel(sentences.vocabulary, weights), bias)
     prior = (n_toxic + 0.1) / (n_labels + 1)
-    return ToxicityModel(landmarks, weights, bias, *_calibrate(margins, toxic, prior))
+    return ToxicityModel(landmarks, weights, bias, *_calibrate(severity, toxic, prior))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -147,8 +159,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         for texts in text_chunks(arrays):
             sentences = _Sentences.of(texts)
             values = word_values(sentences.vocabulary.cast(pa.large_binary())).to_numpy()
-            margins = model.bias + sentences.worst(values)
-            yield pa.array(_logistic(model.slope * margins + model.intercept))
+            severity = sentences.severity(values, model.bias)
+            yield pa.array(_logistic(model.slope * severity + model.intercept))
 
     return documents.withColumn("score", score(_prepared_text()))
 
@@ -184,34 +196,58 @@ def _draw_sample(documents: DataFrame, verdicts: DataFrame, rows: int, size: int
 def _find_cues(sentences: _Sentences, toxic: np.ndarray) -> np.ndarray:
     """Which words begin with a stem that explains why texts are toxic.
 
-    Stems that mostly occur in toxic texts are taken greedily. Each lowers the weight of the texts
-    that it explains, so that their other rare words do not qualify by chance.
+    A stem must occur mostly in toxic texts. It is a cue if that is far beyond chance. Rarer ones are
+    taken greedily: each lowers the weight of the texts that it explains, so that their other words
+    do not qualify by accident.
     """
     texts = owners_of(sentences.offsets[sentences.bounds])
+    original = ~_is_near_copy(sentences)[texts]
+    texts, words = texts[original], sentences.words[original]
+    chance = (toxic[texts].sum() + 1) / (len(texts) + 2)
     ended = pc.utf8_rpad(sentences.vocabulary, max(_STEM_LETTERS))
-    stems_of, stems, holders, evidence = [], [], [], []
+    cues, stems_of, stems, holders, evidence = [], [], [], [], []
     for n_letters in _STEM_LETTERS:
         beginnings = pc.utf8_slice_codeunits(ended, 0, n_letters).dictionary_encode()
-        stem_of = beginnings.indices.to_numpy().astype(np.int64)
-        pairs, uses = np.unique(stem_of[sentences.words] << 32 | texts, return_counts=True)
+        stems_of.append(beginnings.indices.to_numpy().astype(np.int64) + len(stems_of) * len(ended))
+        pairs, uses = np.unique(stems_of[-1][words] << 32 | texts, return_counts=True)
         stem, text = pairs >> 32, pairs.astype(np.int32)
-        precision = (np.bincount(stem, toxic[text]) / (np.bincount(stem) + 1))[stem]
-        likely = toxic[text] & (precision >= _MIN_CUE_PRECISION)
-        first_number = len(stems_of) * len(ended)
-        stems_of.append(stem_of + first_number)
-        stems.append(stem[likely] + first_number)
+        n_all, n_toxic = np.bincount(stem), np.bincount(stem, toxic[text])
+        precision = n_toxic / (n_all + 1)
+        precise = np.flatnonzero(precision >= max(_MIN_CUE_PRECISION, (1 + chance) / 2))
+        hits, misses, share = n_toxic[precise], (n_all - n_toxic)[precise], precision[precise]
+        surprise = hits * np.log(share / chance) + misses * np.log((1 - share) / (1 - chance))
+        cues += precise[surprise > np.log(len(ended) + 1)].tolist()
+        likely = toxic[text] & np.isin(stem, precise)
+        stems.append(stem[likely])
         holders.append(text[likely])
-        evidence.append(np.log1p(np.minimum(uses[likely], 4)) * precision[likely] ** 4)
+        evidence.append(np.log1p(np.minimum(uses[likely], 4)) * precision[stem[likely]] ** 2)
 
     names, stem = np.unique(np.concatenate(stems), return_inverse=True)
     holders, evidence = np.concatenate(holders), np.concatenate(evidence)
-    unexplained, cues = np.ones(len(toxic)), []
-    while (gains := np.bincount(stem, evidence * unexplained[holders], 1)).max() >= _MIN_CUE_EVIDENCE:
+    unexplained = np.ones(len(toxic))
+    while True:
+        gains = np.bincount(stem, evidence * unexplained[holders], 1)
+        if gains.max() < _MIN_CUE_EVIDENCE:
+            return np.isin(stems_of, cues).any(axis=0)
         explained = stem == gains.argmax()
         cues.append(names[gains.argmax()])
         unexplained[holders[explained]] *= _EXPLAINED
         evidence[explained] = 0
-    return np.isin(stems_of, cues).any(axis=0)
+
+
+def _is_near_copy(sentences: _Sentences) -> np.ndarray:
+    """Which texts share a pair of min-hashes with an earlier one, and so are no new evidence."""
+    offsets = sentences.offsets[sentences.bounds]
+    filled = np.flatnonzero(np.diff(offsets))
+    padded = np.append(sentences.words, [0, 0]).astype(np.uint64)
+    hashes = phrase_hashes(padded, np.arange(len(sentences.words)), 3)
+    is_copy = np.zeros(len(offsets) - 1, bool)
+    for _ in range(_COPY_BANDS):
+        other = scramble(hashes)
+        hashes = scramble(other)
+        band = sum(np.minimum.reduceat(each, offsets[filled]) for each in (hashes, other))
+        is_copy[np.delete(filled, np.unique(band, return_index=True)[1])] = True
+    return is_copy
 
 
 def _fit_machine(
@@ -225,18 +261,21 @@ def _fit_machine(
     bad = np.flatnonzero(toxic[text_of] & (is_whole_text | (sentences.sums(is_cue) > 0)))
     clean = np.flatnonzero(~toxic[text_of])
     if not len(bad) or not len(clean):
-        return Landmarks(pa.array([], pa.large_string())), np.empty(0), 0.0
+        return Landmarks(pa.array([], pa.large_string())), np.empty(0), -1.0
 
     bad_uses, clean_uses = (np.bincount(sentences.words_of(s), None, n_words) for s in (bad, clean))
     typical = bad_uses / (clean_uses + 1) * np.where(is_cue, len(bad), 1)
     places = _highest(typical, n_landmarks // 2)
     chance = np.random.default_rng(0)
     bad, hard = (chance.permutation(chosen)[:_SENTENCES_PER_ROUND] for chosen in (bad, clean))
+    insults = np.repeat(np.arange(n_words), bad_uses * (is_cue & (clean_uses == 0)))
+    disguised = _disguise(sentences.vocabulary.take(chance.permutation(insults)[:_DISGUISED_INSULTS]), chance)
     for fit in range(1, _FITS + 1):
         landmarks = Landmarks(sentences.vocabulary.take(places))
         whitening = landmarks.whitening()
-        features = _features(sentences, np.concatenate([bad, hard]), landmarks, whitening)
-        plane = _fit_svm(features, np.repeat([1.0, -1.0], [len(bad), len(hard)]), cost)
+        examples = [(disguised, np.arange(len(disguised.offsets) - 1)), (sentences, bad), (sentences, hard)]
+        features = np.concatenate([_features(*chosen, landmarks, whitening) for chosen in examples])
+        plane = _fit_svm(features, np.repeat([1.0, -1.0], [len(features) - len(hard), len(hard)]), cost)
         weights = whitening @ plane[:-1]
         if fit < _FITS:
             values = landmarks.weighted_kernel(sentences.vocabulary, weights)
@@ -248,6 +287,16 @@ def _fit_machine(
     return landmarks, weights, float(plane[-1])
 
 
+def _disguise(insults: pa.Array, chance: np.random.Generator) -> _Sentences:
+    """One-word sentences with a letter inserted into each insult, to train the machine on as well."""
+    variants = []
+    for word in insults.to_pylist():
+        for letter in chance.choice(list(string.ascii_lowercase), _DISGUISES_EACH):
+            place = chance.integers(1, max(len(word), 2))
+            variants.append(word[:place] + letter + word[place:])
+    return _Sentences.of(pa.array(variants, pa.string()))
+
+
 def _highest(values: np.ndarray, n: int) -> np.ndarray:
     """The places of the ``n`` highest positive values."""
     places = np.argsort(-values, kind="stable")[:n]
@@ -282,14 +331,15 @@ def _fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray
     return _minimise(loss, newton_step, np.zeros(features.shape[1]))
 
 
-def _calibrate(margins: np.ndarray, toxic: np.ndarray, prior: float) -> tuple[float, float]:
+def _calibrate(severity: np.ndarray, toxic: np.ndarray, prior: float) -> np.ndarray:
     """The slope and intercept of Platt's sigmoid, with the labels weighted back to the ``prior``."""
     n_toxic, n_clean = toxic.sum(), (~toxic).sum()
-    if not (n_toxic and n_clean and np.ptp(margins)):
-        return 0.0, float(np.log(prior / (1 - prior)))
+    flat = np.array([0, np.log(prior / (1 - prior))])
+    if not (n_toxic and n_clean and np.ptp(severity)):
+        return flat
+    inputs = np.stack([severity, np.ones(len(severity))], axis=1)
     targets = np.where(toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
     shares = np.where(toxic, prior / n_toxic, (1 - prior) / n_clean)
-    inputs = np.stack([margins, np.ones(len(margins))], axis=1)
 
     def loss(line: np.ndarray) -> float:
         return shares @ (np.logaddexp(0, inputs @ line) - targets * (inputs @ line))
@@ -299,8 +349,7 @@ def _calibrate(margins: np.ndarray, toxic: np.ndarray, prior: float) -> tuple[fl
         curvature = inputs.T * (shares * fitted * (1 - fitted)) @ inputs + 1e-12 * np.eye(2)
         return np.linalg.solve(curvature, inputs.T @ (shares * (targets - fitted)))
 
-    slope, intercept = _minimise(loss, newton_step, np.zeros(2))
-    return float(slope), float(intercept)
+    return _minimise(loss, newton_step, flat)
 
 
 def _minimise(
