@@ -20,6 +20,8 @@ SESSION_OPTIONS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Merging sessions before the shuffle keeps one very busy user from flooding a task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Iterative jobs repeat more plan fragments than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates planning time.

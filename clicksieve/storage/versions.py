@@ -93,7 +93,8 @@ class KeyedTable:
     """A table within ``tables`` with one row per key, of which a commit writes only the changes.
 
     Readers take each key's newest row. Every ``fold_every``-th commit holds the whole table, which
-    bounds the number of commits that a reader opens.
+    bounds the number of commits that a reader opens. The ``summed`` columns hold increments, which
+    are added to the key's earlier value instead of replacing it.
     """
 
     def __init__(
@@ -103,12 +104,14 @@ class KeyedTable:
         keys: Sequence[str],
         schema: str,
         fold_every: int = 24,
+        summed: Sequence[str] = (),
     ) -> None:
         self._tables = tables
         self._name = name
         self._keys = keys
         self._schema = f"{schema}, version bigint"
         self._fold_every = fold_every
+        self._summed = summed
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table as of the last commit. ``narrow`` picks keys before any row is shuffled."""
@@ -128,5 +131,8 @@ class KeyedTable:
         return self._tables.appended(self._name, self._schema, newest - newest % self._fold_every)
 
     def _newest_rows(self, rows: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*rows.drop(*self._keys).columns), "version").alias("newest")
-        return rows.groupBy(*self._keys).agg(newest).select(*self._keys, "newest.*")
+        merged = (
+            (F.sum(name) if name in self._summed else F.max_by(name, "version")).alias(name)
+            for name in rows.drop(*self._keys).columns
+        )
+        return rows.groupBy(*self._keys).agg(*merged)

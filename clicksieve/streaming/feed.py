@@ -7,33 +7,45 @@ all earlier rows have landed; it lets windows close when traffic pauses or the l
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from clicksieve.functions.requests import CURRENT, HISTORY, MAX_DELAY, is_timely, is_valid
 from clicksieve.sources.log_files import label_lines
 from clicksieve.sources.tables import SCHEMAS
 
 HEARTBEAT = "heartbeat"
+# A backlog is worked off in batches of about this many bytes of files, the oldest files first.
+BATCH_BYTES = 64 << 30
 
 
 def table_feed(
-    spark: SparkSession, landing: str, schema: str | StructType = SCHEMAS["search_log"]
+    spark: SparkSession,
+    landing: str,
+    schema: str | StructType = SCHEMAS["search_log"],
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> DataFrame:
-    """The rows of the Parquet files that land in a folder, as a stream."""
-    return spark.readStream.schema(schema).parquet(landing, recursiveFileLookup=True)
+    """The rows of the Parquet files that land in a folder, as a stream.
+
+    If files that land together are not in order of arrival, lift the bound with ``None``.
+    """
+    reader = spark.readStream.schema(schema)
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(landing, recursiveFileLookup=True)
 
 
-def line_feed(spark: SparkSession, history: str, current: str) -> DataFrame:
+def line_feed(
+    spark: SparkSession, history: str, current: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The lines of the raw log files that land in either folder, as a stream."""
-    earlier = label_lines(spark.readStream.text(history, recursiveFileLookup=True), HISTORY)
-    later = label_lines(spark.readStream.text(current, recursiveFileLookup=True), CURRENT)
-    return earlier.unionByName(later)
+
+    def lines_in(path: str, folder: str) -> DataFrame:
+        reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        return label_lines(reader.text(path, recursiveFileLookup=True), folder)
+
+    return lines_in(history, HISTORY).unionByName(lines_in(current, CURRENT))
 
 
 def heartbeat(spark: SparkSession, epoch_second: float) -> DataFrame:
@@ -50,29 +62,11 @@ def timely_events(feed: DataFrame) -> DataFrame:
     one more second to make that bound inclusive, the watermark never drops a timely request.
     """
     is_heartbeat = F.col("folder") == HEARTBEAT
-    # Windows need only the second. Its middle keeps even time 0 after Spark's initial watermark.
-    request_second = F.timestamp_seconds(F.floor("req_time") + 0.5)
+    # One more microsecond keeps even time 0 after Spark's initial watermark.
+    micros = F.round(F.col("req_time") * 1e6).cast("long")
+    request_time = F.timestamp_micros(F.when(micros == 0, 1).otherwise(micros))
     return (
         feed.where(is_heartbeat | (is_valid() & is_timely()))
-        .withColumn("event_time", F.when(is_heartbeat, F.col("arrived")).otherwise(request_second))
+        .withColumn("event_time", F.when(is_heartbeat, F.col("arrived")).otherwise(request_time))
         .withWatermark("event_time", f"{MAX_DELAY + 1} seconds")
     )
-
-
-def drop_nearby_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the first row of each key within each Arrow batch.
-
-    Streaming deduplication shuffles every row to the task that owns its key. Thinning out repeats
-    beforehand keeps a key that floods the feed from flooding that task.
-    """
-    is_first = F.arrow_udf(_first_in_batch, BooleanType()).asNondeterministic()
-    return rows.where(is_first(*keys))
-
-
-def _first_in_batch(*keys: pa.Array) -> pa.Array:
-    names = [f"key_{number}" for number in range(len(keys))]
-    numbered = pa.table([*keys, np.arange(len(keys[0]))], [*names, "row"])
-    firsts = numbered.group_by(names, use_threads=False).aggregate([("row", "min")])
-    is_first = np.zeros(len(numbered), bool)
-    is_first[firsts["row_min"].to_numpy()] = True
-    return pa.array(is_first)

@@ -14,7 +14,7 @@ from clicksieve.plans.ingest import QUARANTINE, REQUESTS
 from clicksieve.sources.log_files import parse_log_lines
 from clicksieve.sources.tables import REQUEST_SCHEMA, SCHEMAS
 from clicksieve.storage.publish import write_split
-from clicksieve.streaming.feed import drop_nearby_repeats, timely_events
+from clicksieve.streaming.feed import HEARTBEAT, timely_events
 from clicksieve.streaming.job import StreamJob
 
 _ORIGIN = "folder string, file_name string, status string"
@@ -60,14 +60,13 @@ class RedeliveryFilter(StreamJob):
     """
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        requests = valid_requests(feed)
         digest = F.unhex(F.sha2(F.to_json(F.struct(*REQUEST_FIELDS)), 256))
-        timely = requests.where(is_timely()).withColumn("digest", digest)
-        events = timely_events(drop_nearby_repeats(timely, ["digest"]))
-        passed = events.dropDuplicates(["event_time", "digest"]).select(*feed.columns)
+        # Heartbeats take part until the end, so that state is released while traffic pauses.
+        events = timely_events(feed).withColumn("digest", digest)
+        passed = events.dropDuplicates(["event_time", "digest"]).where(F.col("folder") != HEARTBEAT)
         return {
-            "passed": self._append_to(passed, "passed"),
-            "untimely": self._append_to(requests.where(~is_timely()), "untimely"),
+            "passed": self._append_to(passed.select(*feed.columns), "passed"),
+            "untimely": self._append_to(valid_requests(feed).where(~is_timely()), "untimely"),
         }
 
     def untimely(self) -> DataFrame:

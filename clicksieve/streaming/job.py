@@ -68,6 +68,8 @@ class StreamJob(ABC):
 
         def commit(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):
-                self.tables.apply(f"batch-{batch_id}", lambda folder: write(batch, folder))
+                if not self.tables.apply(f"batch-{batch_id}", lambda folder: write(batch, folder)):
+                    # Spark saves a batch's state only as the batch is read, even if it is a repeat.
+                    batch.write.format("noop").mode("append").save()
 
         return rows.writeStream.foreachBatch(commit)

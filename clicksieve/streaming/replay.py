@@ -49,7 +49,7 @@ def _deliver(job: StreamJob, rows: DataFrame, order: Column, bounds: list[float]
         for number in range(len(bounds) + 1):
             files.make_folder(spark, f"{waiting}/delivery={number}")
             files.move(spark, f"{waiting}/delivery={number}", f"{landing}/{number}")
-            job.catch_up(table_feed(stream_session, landing, rows.schema))
+            job.catch_up(table_feed(stream_session, landing, rows.schema, batch_bytes=None))
     return job.result()
 
 

@@ -2,36 +2,28 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clicksieve.functions.requests import (
-    MAX_DELAY,
-    in_current_folder,
-    is_timely,
-    is_valid,
-    total_clicks,
-)
-from clicksieve.functions.times import MINUTE, epoch_seconds
-from clicksieve.operators.joins import join_on, stack
+from clicksieve.functions.requests import in_current_folder, total_clicks
+from clicksieve.functions.times import MINUTE
 from clicksieve.operators.requests import request_flags, valid_requests
-from clicksieve.storage.scratch import materialize
 from clicksieve.storage.versions import KeyedTable
-from clicksieve.streaming.feed import HEARTBEAT, drop_nearby_repeats
+from clicksieve.streaming.feed import timely_events
 from clicksieve.streaming.job import StreamJob
 
 
 class RunningUserStats(StreamJob):
     """Exact statistics of each user's current-folder requests, upserted after every batch.
 
-    Each distinct query, address and agent of a user is a state entry of its own and is counted when
-    first seen, so no entry grows with a user's activity.
+    The state has one entry for a user's totals, and one for each of their distinct queries,
+    addresses and agents, which is counted in the batch that creates it. So no entry grows with a
+    user's activity, and all are reduced before the shuffle.
     """
 
     _DISTINCT = {"n_queries": "query_text", "n_ips": "ip", "n_uas": "ua"}
+    _FLAGS = {"n_no_js": "no_js", "n_rss": "has_rss", "n_odd_limit": "odd_limit"}
     _SCHEMA = (
         "user_id string, n_requests bigint, n_no_js bigint, n_rss bigint, n_odd_limit bigint,"
         " n_queries bigint, n_ips bigint, n_uas bigint, last_time double, last_query string"
@@ -40,107 +32,79 @@ class RunningUserStats(StreamJob):
     def __init__(self, spark: SparkSession, root: str, default_limit: str) -> None:
         super().__init__(spark, root)
         self.default_limit = default_limit
-        self._table = KeyedTable(self.tables, "user_stats", ["user_id"], self._SCHEMA)
+        self._table = KeyedTable(
+            self.tables, "user_stats", ["user_id"], self._SCHEMA, summed=list(self._DISTINCT)
+        )
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         flagged = request_flags(valid_requests(feed).where(in_current_folder()), self.default_limit)
-        values = flagged.unpivot("user_id", list(self._DISTINCT.values()), "feature", "value")
-        values = values.where(F.col("value").isNotNull())
-        first_sightings = drop_nearby_repeats(values, values.columns).dropDuplicates()
-        latest = F.max(F.struct("req_time", "query_text"))
-        stats = (
-            stack(flagged, first_sightings)
-            .groupBy("user_id")
+        facets = F.map_from_arrays(
+            F.lit(["totals", *self._DISTINCT]), F.array(F.lit(""), *self._DISTINCT.values())
+        )
+        # Within a stream this is the batch's time, which stays the same if the batch is repeated.
+        batch = F.current_timestamp().alias("batch")
+        changed = (
+            flagged.select("*", batch, F.explode(facets).alias("facet", "value"))
+            .where(F.col("value").isNotNull())
+            .groupBy("user_id", "facet", "value")
             .agg(
-                F.count("req_time").alias("n_requests"),
-                F.count_if("no_js").alias("n_no_js"),
-                F.count_if("has_rss").alias("n_rss"),
-                F.count_if("odd_limit").alias("n_odd_limit"),
-                *(F.count_if(F.col("feature") == of).alias(n) for n, of in self._DISTINCT.items()),
-                latest["req_time"].alias("last_time"),
-                latest["query_text"].alias("last_query"),
+                (F.min("batch") == F.max("batch")).alias("is_new"),
+                F.count("*").alias("n_requests"),
+                *(F.count_if(flag).alias(name) for name, flag in self._FLAGS.items()),
+                F.max(F.when(F.col("facet") == "totals", F.struct("req_time", "query_text"))).alias(
+                    "latest"
+                ),
             )
         )
-        return {"user_stats": stats.writeStream.outputMode("update").foreachBatch(self._upsert)}
+        return {"user_stats": self._commit_batches(changed, self._upsert).outputMode("update")}
 
     def result(self) -> DataFrame:
         """One row per user."""
         return self._table.read()
 
-    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
-        if not self.tables.apply(f"batch-{batch_id}", partial(self._table.upsert, changed)):
-            # Spark saves a batch's state only as the batch is read, even if it is a repeat.
-            changed.write.format("noop").mode("append").save()
+    def _upsert(self, changed: DataFrame, commit: str) -> None:
+        users = changed.groupBy("user_id").agg(
+            *(F.max(total).alias(total) for total in ("n_requests", *self._FLAGS)),
+            *(F.count_if(F.col("is_new") & (F.col("facet") == n)).alias(n) for n in self._DISTINCT),
+            F.max("latest.req_time").alias("last_time"),
+            F.max("latest.query_text").alias("last_query"),
+        )
+        self._table.upsert(users, commit)
 
 
 class UserSessions(StreamJob):
     """Cuts each user's timely requests into sessions at pauses of more than ``gap`` seconds.
 
-    Spark's session windows would keep the distinct queries of a session in one state value, and the
-    session of a shared or scripted account never ends. So open sessions are kept as a table of
-    fragments instead: one row per user, query and slot of ``gap`` seconds. A slot cannot hold a
-    pause, hence sessions follow from the first and last time of each slot.
+    An open session is one entry of Spark's state: its counts, and a 16-byte digest of each distinct
+    query. The watermark writes it out and forgets it once no timely request can extend it.
     """
 
-    _FRAGMENT = ("user_id", "slot", "query_text")
-    _COUNTS = ("n_requests", "n_clicks", "n_no_js")
     _SESSIONS = (
         "user_id string, start_time double, end_time double,"
         " n_requests bigint, n_queries bigint, n_clicks bigint, n_no_js bigint"
     )
-    _FRAGMENTS = (
-        "user_id string, slot bigint, query_text string, first_time double, last_time double,"
-        " n_requests bigint, n_clicks bigint, n_no_js bigint, clock double"
-    )
 
     def __init__(self, spark: SparkSession, root: str, gap: int = 30 * MINUTE) -> None:
         super().__init__(spark, root)
         self.gap = gap
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        rows = feed.where((F.col("folder") == HEARTBEAT) | (is_valid() & is_timely())).select(
-            "user_id",
-            F.floor(F.col("req_time") / self.gap).alias("slot"),
-            "query_text",
-            F.col("req_time").alias("first_time"),
-            F.col("req_time").alias("last_time"),
-            F.lit(1).alias("n_requests"),
-            total_clicks().alias("n_clicks"),
-            F.col("js_events").eqNullSafe(0).cast("int").alias("n_no_js"),
-            epoch_seconds("arrived").alias("clock"),
+        queries = F.collect_set(F.unhex(F.md5("query_text")))
+        sessions = (
+            timely_events(feed)
+            .groupBy("user_id", F.session_window("event_time", f"{self.gap} seconds"))
+            .agg(
+                F.min("req_time").alias("start_time"),
+                F.max("req_time").alias("end_time"),
+                F.count("req_time").alias("n_requests"),
+                F.size(queries).cast("long").alias("n_queries"),
+                F.sum(total_clicks()).alias("n_clicks"),
+                F.count_if(F.col("js_events") == 0).alias("n_no_js"),
+            )
         )
-        return {"sessions": self._commit_batches(rows, self._advance)}
-
-    def open_fragments(self) -> DataFrame:
-        """All that the job still remembers."""
-        return self.tables.newest("open", self._FRAGMENTS)
+        of_requests = sessions.where(F.col("n_requests") > 0).drop("session_window")
+        return {"sessions": self._append_to(of_requests, "sessions")}
 
     def result(self) -> DataFrame:
         """The sessions that no timely request can extend any more."""
-        return self.tables.appended("sessions", self._SESSIONS)
-
-    def _advance(self, batch: DataFrame, commit: str) -> None:
-        sums = [F.sum(name).alias(name) for name in self._COUNTS]
-        span = [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
-        fragments = stack(batch, self.open_fragments()).groupBy(*self._FRAGMENT)
-        fragments = materialize(fragments.agg(*span, *sums, F.max("clock").alias("clock")))
-        clock = fragments.agg(F.max("clock")).first()[0] or 0.0
-        fragments = fragments.where(F.col("user_id").isNotNull())
-
-        slots = materialize(self._sessions_of(fragments.groupBy("user_id", "slot").agg(*span)))
-        placed = join_on(fragments, slots, ["user_id", "slot"])
-        finished = clock - MAX_DELAY - F.col("end_time") > self.gap
-        sessions = placed.where(finished).groupBy("user_id", "start_time", "end_time")
-        sessions = sessions.agg(*sums, F.count_distinct("query_text").alias("n_queries"))
-        sessions.write.parquet(f"{commit}/sessions")
-        placed.where(~finished).select(*fragments.columns).write.parquet(f"{commit}/open")
-
-    def _sessions_of(self, slots: DataFrame) -> DataFrame:
-        """The start and end of the session that each slot belongs to."""
-        in_order = Window.partitionBy("user_id").orderBy("slot")
-        pause = F.col("first_time") - F.lag("last_time").over(in_order)
-        opening = F.when(pause.isNull() | (pause > self.gap), F.col("first_time"))
-        slots = slots.withColumn("opening", opening)
-        slots = slots.withColumn("start_time", F.max("opening").over(in_order))
-        end_time = F.max("last_time").over(Window.partitionBy("user_id", "start_time"))
-        return slots.select("user_id", "slot", "start_time", end_time.alias("end_time"))
+        return self._appended("sessions", self._SESSIONS)

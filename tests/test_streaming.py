@@ -1,5 +1,7 @@
 """Streaming jobs, fed one delivery at a time and restarted from their checkpoints for each."""
 
+import random
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -82,6 +84,7 @@ def test_copies_are_dropped_while_they_can_be_timely_and_then_forgotten(spark, r
     ]
     assert tuples(job.untimely(), "req_time") == [(0,)]
     assert remembered == 1
+    assert deliver(job, 20 * MAX_DELAY, heartbeat()) == 1 and job.result().count() == 5
 
 
 def test_late_history_withdraws_a_pair_but_not_the_time_it_became_crowded(spark, root, deliver):
@@ -119,9 +122,37 @@ def test_a_request_out_of_order_joins_two_sessions(spark, root, deliver):
     assert job.result().isEmpty()
 
     deliver(job, 1800 + MAX_DELAY, request(query="y", time=1800.0), request("late", time=1799.0))
-    deliver(job, 5400 + MAX_DELAY + 1, heartbeat())
+    remembered = deliver(job, 5400 + MAX_DELAY + 1, heartbeat())
     assert tuples(job.result()) == [("u", 0.0, 3600.0, 3, 2, 3, 3)]
-    assert tuples(job.open_fragments(), "first_time") == [(5400.001,)]
+    assert deliver(job, 9 * MAX_DELAY, heartbeat()) == 1 < remembered
+    assert tuples(job.result(), "start_time") == [(0.0,), (5400.001,)]
+
+
+@pytest.mark.parametrize(
+    ("make_job", "touched"),
+    # A batch touches the entries of its six requests, or up to eight open sessions of five users.
+    [(partial(pairs.PairAlerts, settings=SMALL), 6), (users.UserSessions, 5 * 8)],
+    ids=["pair alerts", "sessions"],
+)
+def test_many_batches_and_a_restart_give_the_rows_of_one_batch(spark, tmp_path, make_job, touched):
+    chance, landing = random.Random(0), str(tmp_path / "landing")
+    stepwise, at_once = (make_job(spark, str(tmp_path / name)) for name in ("stepwise", "at once"))
+    progress = []
+    for hour in range(1, 23):
+        times = [3600.0 * hour - chance.randrange(3000) for _ in range(6)]
+        rows = [request(f"u{chance.randrange(5)}", f"q{hour // 3}", time=time) for time in times]
+        arrived, rows = (3600 * hour, rows) if hour < 22 else (10**6, [heartbeat()])
+        delivery = log(spark, (row | {"arrived": at(arrived)} for row in rows))
+        delivery.coalesce(1).write.parquet(landing, mode="append")
+        if hour % 11 == 0:
+            (query,) = stepwise.catch_up(feed.table_feed(spark, landing, batch_bytes=1))
+            progress += query.recentProgress
+    at_once.catch_up(feed.table_feed(spark, landing))
+
+    assert tuples(stepwise.result()) == tuples(at_once.result()) != []
+    assert len(progress) >= 22 and max(batch.numInputRows for batch in progress) <= 2 * 6
+    states = [state for batch in progress for state in batch.stateOperators]
+    assert max(state.numRowsUpdated for state in states) <= touched
 
 
 def test_a_surge_is_written_once_its_hour_can_no_longer_change(spark, root, deliver):
