@@ -14,12 +14,10 @@ import numpy as np
 GUARD_VECTORS = 3
 MAX_STEPS = 2000
 
-# Residuals relative to the eigenvalue. Vectors are wanted to near machine precision. A matrix that
-# has not got there after PRECISE_STEPS has no dominant pattern, so only its values matter, and
-# those are exact to about the square of the residual.
+# Residuals relative to the eigenvalue: for vectors to near machine precision, and for callers that
+# want only the values, which are exact to about the square of the residual.
 VECTOR_TOLERANCE = 1e-12
 VALUE_TOLERANCE = 1e-6
-PRECISE_STEPS = 60
 
 _ROUNDING_NOISE = 1e-13
 _DEPENDENCE = 1e-3
@@ -58,8 +56,6 @@ def plan_step(
     turn = np.hstack([_pad(kept, 2 * width), _pad(previous, width)])
 
     rank = width - GUARD_VECTORS
-    if step >= PRECISE_STEPS:
-        tolerance = max(tolerance, VALUE_TOLERANCE)
     allowed = tolerance * values[:rank] + _ROUNDING_NOISE * values[0]
     settled = exhausted[:rank] | (np.sqrt(np.diag(gram))[3 * width :][:rank] <= allowed)
     return values, turn, step > 0 and bool(settled.all())

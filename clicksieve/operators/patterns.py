@@ -10,6 +10,7 @@ from clicksieve.functions.numbers import snap_to_zero
 from clicksieve.operators import GROUP
 from clicksieve.operators.joins import join_on
 from clicksieve.operators.matrices import summarise_groups, weight_cells
+from clicksieve.operators.slabs import decompose_across_tasks
 from clicksieve.operators.spectral import top_components
 from clicksieve.storage.scratch import materialize
 
@@ -24,8 +25,9 @@ def count_spectrum(cells: DataFrame, min_dim: int) -> DataFrame:
     matrices = summarise_groups(cells).where(F.least("n_users", "n_queries") >= min_dim)
     matrices = materialize(join_on(matrices, norms, GROUP))
     first, second = (F.max(F.col("sigmas")[index]) for index in range(2))
+    eligible = join_on(weighted, matrices, GROUP, "semi")
     sigmas = (
-        top_components(join_on(weighted, matrices, GROUP, "semi"), GROUP, 2, VALUE_TOLERANCE)
+        top_components(eligible, GROUP, 2, VALUE_TOLERANCE, sizes=matrices)
         .groupBy(*GROUP)
         .agg(first.alias("sigma1"), snap_to_zero(second, first * NEGLIGIBLE).alias("sigma2"))
     )
@@ -43,10 +45,10 @@ def count_spectrum(cells: DataFrame, min_dim: int) -> DataFrame:
 def global_loadings(requests: DataFrame, n_components: int = 5) -> DataFrame:
     """Every query's loading on the strongest components of the 0/1 matrix of all users."""
     cells = requests.select("user_id", F.col("query_text").alias("cell_query")).distinct()
-    cells = materialize(cells.withColumns({"site": F.lit(0), "weight": F.lit(1.0)}))
+    cells = materialize(cells.withColumns({"matrix": F.lit(0).cast("long"), "weight": F.lit(1.0)}))
     sigma = F.col("sigmas")[F.col("index")]
     return (
-        top_components(cells, ["site"], n_components, VALUE_TOLERANCE)
+        decompose_across_tasks(cells, n_components, VALUE_TOLERANCE)
         .select("*", F.posexplode("loadings").alias("index", "loading"))
         .where(sigma >= F.col("sigmas")[0] * NEGLIGIBLE)
         .select(

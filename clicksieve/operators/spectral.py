@@ -2,32 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions import linalg
-from clicksieve.operators.joins import join_on, stack
+from clicksieve.operators.joins import join_on
+from clicksieve.operators.slabs import decompose_across_tasks
 from clicksieve.settings import max_task_rows
-from clicksieve.storage.scratch import Generations, materialize, with_ids
-
-# The vectors of a large matrix are cut into slabs: dense blocks of about this many rows.
-SLAB_ROWS = 1024
-
-_SLAB = "matrix bigint, slab bigint, rows array<bigint>, basis binary, image binary"
-_SEARCHING_SLAB = f"{_SLAB}, vectors array<array<double>>, sigmas array<double>, converged boolean"
-_MEASURED_SLAB = f"{_SLAB}, products array<double>"
-_STEP = "matrix bigint, eigenvalues array<double>, turn array<double>, converged boolean"
+from clicksieve.storage.scratch import with_ids
 
 
 def top_components(
-    cells: DataFrame, keys: Sequence[str], rank: int, tolerance: float = linalg.VECTOR_TOLERANCE
+    cells: DataFrame,
+    keys: Sequence[str],
+    rank: int,
+    tolerance: float = linalg.VECTOR_TOLERANCE,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Decompose uncentred matrices, given as ``keys``, ``cell_query``, ``user_id`` and ``weight``.
 
@@ -35,7 +30,8 @@ def top_components(
     ``sigmas`` and the query's entries of the left vectors, of either sign, in ``loadings``.
 
     A matrix of bounded size is solved by the task it is shuffled to. All larger ones are iterated
-    together by joins and sums, with neither a matrix nor a vector ever held in one place.
+    together across the cluster. A stored table of ``sizes``, with each matrix's ``n_cells``, saves
+    the pass that counts them.
     """
     cells = cells.select(*keys, "cell_query", "user_id", "weight")
     doubles = F.lit(None).cast("array<double>")
@@ -46,11 +42,13 @@ def top_components(
             lambda matrix: _solve_in_task(matrix, keys, rank, tolerance), result.schema
         )
 
-    large = cells.groupBy(*keys).count().where(F.col("count") > max_task_rows(cells.sparkSession))
+    if sizes is None:
+        sizes = cells.groupBy(*keys).agg(F.count("*").alias("n_cells"))
+    large = sizes.where(F.col("n_cells") > max_task_rows(cells.sparkSession))
     if large.isEmpty():
         return solve_each(cells)
     large = with_ids(large.select(*keys), "matrix")
-    solved = _solve_by_joins(join_on(cells, large, keys).drop(*keys), rank, tolerance)
+    solved = decompose_across_tasks(join_on(cells, large, keys).drop(*keys), rank, tolerance)
     solved = join_on(solved, large, ["matrix"]).drop("matrix")
     return solve_each(join_on(cells, large, keys, "anti")).unionByName(solved)
 
@@ -70,117 +68,3 @@ def _solve_in_task(matrix: pa.Table, keys: Sequence[str], rank: int, tolerance:
     for name, values in (("loadings", vectors.ravel()), ("sigmas", np.tile(sigmas, len(vectors)))):
         result = result.append_column(name, pa.ListArray.from_arrays(offsets, values))
     return result
-
-
-def _solve_by_joins(cells: DataFrame, rank: int, tolerance: float) -> DataFrame:
-    """Replace labels by numbers, which are cheaper to shuffle, iterate, and put the labels back."""
-    queries = with_ids(cells.select("matrix", "cell_query").distinct(), "row")
-    users = with_ids(cells.select("matrix", "user_id").distinct(), "col")
-    n_slabs = queries.groupBy("matrix").agg(F.ceil(F.count("*") / SLAB_ROWS).alias("n_slabs"))
-    slab = F.pmod(F.xxhash64("cell_query"), "n_slabs")
-    placed = join_on(queries, n_slabs, ["matrix"]).withColumn("slab", slab)
-    cells = join_on(join_on(cells, placed, ["matrix", "cell_query"]), users, ["matrix", "user_id"])
-    entries = materialize(cells.select("matrix", "slab", "row", "col", "weight"))
-
-    solved = join_on(_iterate(entries, rank, tolerance), queries, ["row"])
-    return solved.select("matrix", "cell_query", F.col("vector").alias("loadings"), "sigmas")
-
-
-def _iterate(entries: DataFrame, rank: int, tolerance: float) -> DataFrame:
-    """Run the block iteration until every matrix has converged; each leaves as soon as it has."""
-    generations = Generations(entries.sparkSession)
-    width = rank + linalg.GUARD_VECTORS
-    slabs = entries.groupBy("matrix", "slab").agg(F.sort_array(F.collect_set("row")).alias("rows"))
-    slabs = generations.advance(_map_records(slabs, partial(_start_slab, rank), _SEARCHING_SLAB))
-    finished = []
-    for step in range(linalg.MAX_STEPS):
-        slabs = slabs.where(~F.col("converged"))
-        slabs = slabs.join(_multiply(entries, _row_vectors(slabs), width), ["matrix", "slab"])
-        slabs = generations.advance(_map_records(slabs, _measure_slab, _MEASURED_SLAB))
-
-        plan = partial(_plan_step, width, tolerance, step)
-        slabs = join_on(slabs, _map_records(_total_products(slabs), plan, _STEP), ["matrix"])
-        progress = Observation()
-        slabs = _map_records(slabs, partial(_turn_slab, rank), _SEARCHING_SLAB).observe(
-            progress, F.bool_or("converged").alias("any"), F.bool_and("converged").alias("all")
-        )
-        slabs = generations.advance(slabs)
-        if progress.get["any"]:
-            finished.append(materialize(_row_vectors(slabs.where("converged"), "sigmas")))
-        if progress.get["all"]:
-            return stack(*finished)
-    raise ArithmeticError(f"some matrices did not converge in {linalg.MAX_STEPS} steps")
-
-
-def _row_vectors(slabs: DataFrame, *keep: str) -> DataFrame:
-    return slabs.select(F.inline(F.arrays_zip("rows", "vectors")).alias("row", "vector"), *keep)
-
-
-def _multiply(entries: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
-    """``A @ A.T @ vectors`` for every matrix ``A``, gathered by slab in the order of its rows."""
-    sums = ", ".join(f"sum(weight * vector[{index}])" for index in range(width))
-    product = F.expr(f"array({sums})").alias("vector")
-    per_user = join_on(entries, vectors, ["row"]).groupBy("col").agg(product)
-    per_query = join_on(entries, per_user, ["col"]).groupBy("matrix", "slab", "row").agg(product)
-    return per_query.groupBy("matrix", "slab").agg(_in_order("row", "vector").alias("multiplied"))
-
-
-def _total_products(slabs: DataFrame) -> DataFrame:
-    """Add up the inner products of each matrix's slabs."""
-    return (
-        slabs.select("matrix", F.posexplode("products").alias("position", "product"))
-        .groupBy("matrix", "position")
-        .agg(F.sum("product").alias("product"))
-        .groupBy("matrix")
-        .agg(_in_order("position", "product").alias("products"))
-    )
-
-
-def _in_order(position: str, value: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct(position, value)))[value]
-
-
-def _map_records(records: DataFrame, convert, schema: str) -> DataFrame:
-    """Apply a NumPy step to each record, every one of which holds a whole dense block."""
-
-    def convert_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame([convert(record) for record in batch.itertuples(index=False)])
-
-    return records.mapInPandas(convert_batches, schema)
-
-
-def _pack(slab, basis: np.ndarray, image: np.ndarray) -> tuple:
-    return slab.matrix, slab.slab, slab.rows, basis.tobytes(), image.tobytes()
-
-
-def _unpack(slab) -> list[np.ndarray]:
-    return [np.frombuffer(block).reshape(len(slab.rows), -1) for block in (slab.basis, slab.image)]
-
-
-def _start_slab(rank: int, slab) -> tuple:
-    basis, image, search = linalg.empty_start(len(slab.rows), rank, seed=slab.slab)
-    return *_pack(slab, basis, image), list(search), np.zeros(rank), False
-
-
-def _measure_slab(slab) -> tuple:
-    basis, image = _unpack(slab)
-    basis = np.hstack([basis, np.stack(slab.vectors)])
-    image = np.hstack([image, np.stack(slab.multiplied)])
-    return *_pack(slab, basis, image), linalg.inner_products(basis, image).ravel()
-
-
-def _plan_step(width: int, tolerance: float, step: int, total) -> tuple:
-    products = np.reshape(total.products, (2, 4 * width, 4 * width))
-    eigenvalues, turn, converged = linalg.plan_step(products, tolerance, step)
-    return total.matrix, eigenvalues, turn.ravel(), converged
-
-
-def _turn_slab(rank: int, slab) -> tuple:
-    """``vectors`` become the next search directions, or the result if the matrix has converged."""
-    basis, image = _unpack(slab)
-    turn = np.reshape(slab.turn, (basis.shape[1], -1))
-    basis, image, search = linalg.take_step(basis, image, slab.eigenvalues, turn)
-    vectors = basis[:, :rank] if slab.converged else search
-    sigmas = np.sqrt(slab.eigenvalues[:rank])
-    return *_pack(slab, basis, image), list(vectors), sigmas, slab.converged

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from clicksieve.functions import linalg
-from clicksieve.operators import GROUP, spectral
+from clicksieve.operators import GROUP, slabs, spectral
 from clicksieve.operators.matrices import weight_cells
 from clicksieve.queries import accounts, archive, archive_sql, shared_sql, watchlist, watchlist_sql
 from clicksieve.settings import MAX_TASK_ROWS
@@ -74,9 +74,10 @@ def test_leading_vectors_of_dominated_matrices_are_precise(monkeypatch):
         assert abs(vectors[:, 0]) == pytest.approx(abs(expected), abs=1e-11)
 
 
-def test_large_matrices_are_solved_by_joins_beside_small_ones(spark, configure, monkeypatch):
+def test_large_matrices_are_solved_across_tasks_beside_small_ones(spark, configure, monkeypatch):
     configure(MAX_TASK_ROWS, 20)
-    monkeypatch.setattr(spectral, "SLAB_ROWS", 16)
+    monkeypatch.setattr(slabs, "SLAB_ROWS", 12)
+    monkeypatch.setattr(slabs, "CHUNK_CELLS", 100)
     two_crews = np.kron(np.diag([300, 200]), np.ones((30, 20))) + sparse(60, 40, 0.05)
     matrices = {
         "two crews": two_crews,
