@@ -2,7 +2,8 @@
 
 The model is the tail of each feature's distribution in history. A user earns one bit of surprise
 each time the share of history users who were as extreme halves, so every score can be explained
-feature by feature.
+feature by feature. Beyond the rarest values of history, a further bit is earned each time the
+excess doubles, so that the most extreme users are still told apart.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from clicksieve.storage.publish import publishing
 from clicksieve.storage.scratch import materialize
 
 MODEL = "anomaly_model.json"
-MAX_BITS = 10
+RUNGS = 10
 FALSE_ALARM_RATE = 0.01
 
 # The features that are scored, with the direction in which each is suspicious.
@@ -49,19 +50,19 @@ class Baseline:
     """
 
     ladders: dict[str, list[float]]
-    alert_above: int
+    alert_above: float
 
 
 def fit_baseline(features: DataFrame) -> Baseline:
     """Learn from the stored features of history users. Without any, nothing is surprising."""
-    shares = [1 - 0.5**bits for bits in range(1, MAX_BITS + 1)]
+    shares = [1 - 0.5**bits for bits in range(1, RUNGS + 1)]
     quantiles = features.agg(
         *(F.percentile_approx(F.col(name) * sign, shares) for name, sign in DIRECTIONS.items())
     ).first()
     ladders = {name: rungs or [] for name, rungs in zip(DIRECTIONS, quantiles, strict=True)}
     scores = _with_surprise(features, ladders)
     alert_above = scores.agg(F.percentile_approx("score", 1 - FALSE_ALARM_RATE)).first()[0]
-    return Baseline(ladders, alert_above or 0)
+    return Baseline(ladders, alert_above or 0.0)
 
 
 def score_users(features: DataFrame, baseline: Baseline) -> DataFrame:
@@ -82,8 +83,11 @@ def score_anomalies(requests: DataFrame, root: str, settings: Settings) -> DataF
 
 def _with_surprise(features: DataFrame, ladders: dict[str, list[float]]) -> DataFrame:
     def bits(name: str) -> Column:
-        rungs = F.lit(ladders[name]).cast("array<double>")
-        return F.array_size(F.filter(rungs, lambda rung: F.col(name) * DIRECTIONS[name] > rung))
+        rungs, value = ladders[name], F.col(name) * DIRECTIONS[name]
+        if not rungs:
+            return F.lit(0.0)
+        excess = F.greatest(value - rungs[-1], F.lit(0.0)) / (rungs[-1] - rungs[0] or 1.0)
+        return F.array_size(F.filter(F.lit(rungs), lambda rung: value > rung)) + F.log2(1 + excess)
 
     surprises = features.select("user_id", *(bits(name).alias(name) for name in ladders))
     score = sum(F.col(name) for name in ladders)

@@ -20,7 +20,7 @@ FEATURES = (*RATES, "log_requests", "log_queries", "log_ips")
 
 _FINE_CLUSTERS_EACH = 10
 _STARTS = 40
-_MAX_STEPS = 100
+_MAX_STEPS = 1000
 # Refinement ends when no more than this share of the users would change cluster.
 _SETTLED = 0.002
 
@@ -97,8 +97,8 @@ def _group_spots(
         weights = (nearest == np.unique(nearest)[:, None]) * sizes
         previous, centres = centres, weights @ spots / weights.sum(axis=1, keepdims=True)
         if np.array_equal(previous, centres):
-            break
-    return float(sizes @ squared_distances(centres).min(axis=1)), centres
+            return float(sizes @ squared_distances(centres).min(axis=1)), centres
+    raise RuntimeError(f"the starting centres did not settle in {_MAX_STEPS} steps")
 
 
 def _refine(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,9 +107,9 @@ def _refine(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndar
     for _ in range(_MAX_STEPS):
         next_means, moved = _lloyd_step(points, means, centres)
         if moved <= _SETTLED:
-            break
+            return centres, means
         centres, means = means, next_means
-    return centres, means
+    raise RuntimeError(f"the clusters did not settle in {_MAX_STEPS} steps")
 
 
 def _lloyd_step(

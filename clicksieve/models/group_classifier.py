@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clicksieve.functions.numbers import sum_if
 from clicksieve.functions.times import DAY
 from clicksieve.models import logistic
-from clicksieve.models.user_classifier import TEST, TRAIN, split_by_time
+from clicksieve.models.user_classifier import TEST, TRAIN
 from clicksieve.operators import GROUP, MEMBERSHIP
 from clicksieve.operators.bots import CORRELATED, analyse_groups
 from clicksieve.operators.detection import Detection, detect_groups
@@ -29,6 +29,8 @@ logger = logging.getLogger(__name__)
 
 MODEL = "group_model"
 QUALITY = "group_model_quality.json"
+# One group in this many is held out of training.
+HOLDOUT_FOLDS = 3
 FEATURES = (
     "kld",
     "focusness",
@@ -42,33 +44,37 @@ FEATURES = (
 
 
 def classify_groups(
-    requests: DataFrame, labels: DataFrame, holdout_from: float, root: str, settings: Settings
+    requests: DataFrame, labels: DataFrame, root: str, settings: Settings
 ) -> DataFrame:
     """Score each detected group with the expected share of bots among its members.
 
     Groups have no verdicts of their own, so each judged member is one example that carries the
-    features of the group. The model, and its held-out quality beside that of the fixed rules, are
-    published under ``root``. Without verdicts of both kinds, the fixed rules decide.
+    features of the group. Whole groups are held out, by the smallest hash of their members, which
+    also keeps most groups of one crew on the same side. The model, and its quality on those groups
+    beside that of the fixed rules, are published under ``root``. Without verdicts of both kinds,
+    the fixed rules decide.
     """
     spark = requests.sparkSession
     detection = detect_groups(requests, settings)
-    groups = materialize(group_features(requests, detection, settings))
+    split = F.when(F.pmod(F.min(F.xxhash64("user_id")), HOLDOUT_FOLDS) == 0, TEST).otherwise(TRAIN)
+    splits = detection.members.groupBy(*GROUP).agg(split.alias("split"))
+    groups = materialize(join_on(group_features(requests, detection, settings), splits, GROUP))
     verdicts = materialize(
         join_on(detection.members.select(*MEMBERSHIP), labels, ["user_id"])
-        .groupBy(*GROUP, split_by_time(holdout_from).alias("split"), "is_bot")
+        .groupBy(*GROUP, "is_bot")
         .agg(F.count("*").cast("double").alias("weight"))
     )
     with publishing(spark, root, MODEL) as staging:
         draft = f"{staging}/{MODEL}"
-        examples = join_on(verdicts.where(F.col("split") == TRAIN), groups, GROUP)
+        examples = join_on(verdicts, groups.where(F.col("split") == TRAIN), GROUP)
         fitted = logistic.fit_and_save(examples, FEATURES, draft)
         decision = F.col("score") > logistic.UNDECIDED if fitted else _flagged_by_rules()
         scored = logistic.score(groups, draft if fitted else None)
         scored = materialize(scored.withColumn("is_bot_group", decision))
-        quality = _quality(join_on(verdicts.where(F.col("split") == TEST), scored, GROUP))
+        quality = _quality(join_on(verdicts, scored.where(F.col("split") == TEST), GROUP))
         files.write_note(spark, f"{staging}/{QUALITY}", json.dumps({"fitted": fitted, **quality}))
     logger.info("quality of the group classifier: %s", quality)
-    return scored.select(*GROUP, "n_users", "outcome", "score", "is_bot_group")
+    return scored.select(*GROUP, "n_users", "outcome", "split", "score", "is_bot_group")
 
 
 def group_features(requests: DataFrame, detection: Detection, settings: Settings) -> DataFrame:

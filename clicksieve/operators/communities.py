@@ -2,27 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from itertools import product, starmap
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.operators.joins import join_on
 from clicksieve.storage.scratch import Generations, materialize
 
-# A community of some size looks like a crew if its users send practically nothing outside it, or
-# if they mostly keep to it and each send several of its queries. People rarely do either.
-CREW_USERS = 20
-CLOSED_COHESION = 0.97
-SCRIPT_COHESION = 0.6
-SCRIPT_QUERIES_PER_USER = 2.5
+
+@dataclass(frozen=True)
+class CrewRule:
+    """A community of ``min_users`` looks like a crew if its users send practically nothing outside
+    it, or if they mostly keep to it and each send several of its queries. People rarely do either.
+    """
+
+    min_users: int = 20
+    closed_cohesion: float = 0.97
+    script_cohesion: float = 0.6
+    script_queries_per_user: float = 2.5
+
+    def holds(self) -> Column:
+        """Whether a row of :func:`user_communities` meets the rule."""
+        closed = F.col("cohesion") >= self.closed_cohesion
+        scripted = F.col("queries_per_user") >= self.script_queries_per_user
+        scripted &= F.col("cohesion") >= self.script_cohesion
+        return (F.col("n_users") >= self.min_users) & (closed | scripted)
+
+
+CREW_RULE = CrewRule()
+_RULE_GRID = ((5, 20, 50), (0.9, 0.97, 1.0), (0.4, 0.6, 0.8), (2.0, 2.5, 3.5))
+
+
+def choose_crew_rule(communities: DataFrame, labels: DataFrame) -> CrewRule:
+    """The rule that agrees with the most ``(user_id, is_bot)`` labels; the strictest among ties."""
+    rules = list(starmap(CrewRule, product(*_RULE_GRID)))
+    agreements = (F.count_if(rule.holds() == F.col("is_bot")) for rule in rules)
+    counts = communities.join(labels, "user_id").agg(*agreements).first()
+    return rules[max(range(len(rules)), key=lambda number: (counts[number], number))]
 
 
-def user_communities(requests: DataFrame, max_steps: int = 6) -> DataFrame:
+def user_communities(
+    requests: DataFrame, rule: CrewRule = CREW_RULE, max_steps: int = 1000
+) -> DataFrame:
     """One row per user with their community, named after its first user, and what it looks like.
 
     Labels propagate over the graph of who sent what. A query's vote weighs less the more users it
     has, so a crew stays together even if its members also send popular queries as cover.
 
     ``cohesion`` is the share of the members' distinct queries that belong to their community.
+    Labels propagate until none changes; the job fails if that takes more than ``max_steps``.
     """
     edges = requests.select("user_id", "query_text").distinct()
     audiences = edges.groupBy("query_text").agg(F.count("*").alias("audience"))
@@ -37,7 +67,8 @@ def user_communities(requests: DataFrame, max_steps: int = 6) -> DataFrame:
     labelled = materialize(labelled.select("user_id", "query_text", "label", inside))
 
     members = labelled.select("user_id", "label").distinct()
-    return join_on(members, _describe(labelled), ["label"]).drop("label")
+    described = _describe(labelled).withColumn("crew_like", rule.holds())
+    return join_on(members, described, ["label"]).drop("label")
 
 
 def _propagate_labels(edges: DataFrame, max_steps: int) -> tuple[DataFrame, DataFrame]:
@@ -51,8 +82,8 @@ def _propagate_labels(edges: DataFrame, max_steps: int) -> tuple[DataFrame, Data
         queries = generations.advance(_vote(edges, users, "user_id", "query_text"))
         previous, digest = digest, queries.agg(F.bit_xor(F.xxhash64(*queries.columns))).first()
         if digest == previous:
-            break
-    return _vote(edges, queries, "query_text", "user_id"), queries
+            return _vote(edges, queries, "query_text", "user_id"), queries
+    raise RuntimeError(f"the communities did not settle in {max_steps} steps")
 
 
 def _vote(edges: DataFrame, labels: DataFrame, voters: str, nodes: str) -> DataFrame:
@@ -84,9 +115,4 @@ def _describe(labelled: DataFrame) -> DataFrame:
             F.min_by("query_text", F.struct(-F.col("count"), "query_text")).alias("top_query"),
         )
     )
-    closed = F.col("cohesion") >= CLOSED_COHESION
-    scripted = F.col("queries_per_user") >= SCRIPT_QUERIES_PER_USER
-    scripted &= F.col("cohesion") >= SCRIPT_COHESION
-    crew_like = (F.col("n_users") >= CREW_USERS) & (closed | scripted)
-    described = by_users.join(by_queries, "label", "left").fillna({"n_queries": 0})
-    return described.withColumn("crew_like", crew_like)
+    return by_users.join(by_queries, "label", "left").fillna({"n_queries": 0})

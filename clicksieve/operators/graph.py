@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +15,7 @@ from clicksieve.operators.joins import join_on
 from clicksieve.storage.scratch import Generations, materialize
 
 # A task combines about this many of its edges at a time before the shuffle.
-_EDGES_AT_ONCE = 250_000
+_EDGES_AT_ONCE = 50_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,8 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     generations = Generations(edges.sparkSession)
     edges = generations.advance(_simplify(edges))
     merges = []
-    while not merges or not edges.isEmpty():
-        merge = materialize(_choose_parents(edges, seed=len(merges)))
+    while (n_edges := edges.count()) or not merges:
+        filled = edges.coalesce(math.ceil((n_edges + 1) / _EDGES_AT_ONCE))
+        merge = materialize(_choose_parents(filled, seed=len(merges)))
         for end in ("a", "b"):
             edges = join_on(edges, merge.withColumnRenamed("node", end), [end])
             edges = edges.drop(end).withColumnRenamed("parent", end)

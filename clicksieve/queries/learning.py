@@ -31,16 +31,12 @@ def train_bot_classifier(
 
 
 def classify_groups(
-    spark: SparkSession,
-    data_dir: str,
-    settings: Settings = SETTINGS,
-    output: str | None = None,
-    holdout_from: int = HOLDOUT_FROM,
+    spark: SparkSession, data_dir: str, settings: Settings = SETTINGS, output: str | None = None
 ) -> DataFrame:
     """Learn from members' verdicts to tell bot groups from flash crowds."""
     tables, root = Tables(spark, data_dir), output_folder(spark, output)
     labels = user_labels(tables.read("review_labels"))
-    return group_classifier.classify_groups(tables.requests(), labels, holdout_from, root, settings)
+    return group_classifier.classify_groups(tables.requests(), labels, root, settings)
 
 
 def score_user_anomalies(

@@ -2,20 +2,17 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from clicksieve.operators import accounts, communities, graph
-from clicksieve.settings import MAX_TASK_ROWS
 from tests.builders import frame, log, request, users
 from tests.compare import rows_of, tuples
 
 
-@pytest.fixture(params=[30, 10_000], ids=["across tasks", "in one task"])
-def task_rows(configure, request):
-    configure(MAX_TASK_ROWS, request.param)
-
-
-@pytest.mark.usefixtures("task_rows")
-def test_components_of_a_chain_a_star_and_small_pieces(spark):
+@pytest.mark.parametrize("edges_at_once", [2, 10_000], ids=["in many tasks", "in one task"])
+def test_components_of_a_chain_a_star_and_pieces(spark, configure, monkeypatch, edges_at_once):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    monkeypatch.setattr(graph, "_EDGES_AT_ONCE", edges_at_once)
     chain = random.Random(0).sample(range(150), 150)
     edges = [*zip(chain, chain[1:], strict=False), *((200, leaf) for leaf in range(201, 300))]
     edges += [(400, 401), (401, 400), (500, 500)]
@@ -25,7 +22,6 @@ def test_components_of_a_chain_a_star_and_small_pieces(spark):
     assert sorted(components.values()) == [list(range(150)), list(range(200, 300)), [400, 401]]
 
 
-@pytest.mark.usefixtures("task_rows")
 def test_core_equals_peeling_one_edge_at_a_time(spark):
     chance = random.Random(1)
     edges = {(chance.randrange(70), int(chance.expovariate(0.12))) for _ in range(330)}
@@ -64,6 +60,16 @@ def test_suspicion_travels_one_address_per_step(spark):
     assert dict(tuples(scores, "user_id", "score")) == pytest.approx(expected)
 
 
+def test_labels_travel_until_they_settle_or_the_job_fails(spark):
+    # Queries in the order of their first labels, so that the greatest must cross the whole chain.
+    names = spark.range(24).selectExpr("string(id) AS name").orderBy(F.xxhash64("name")).collect()
+    sent = [request(f"u{n:02}", names[n + step].name) for n in range(23) for step in (0, 1)]
+    found = communities.user_communities(log(spark, sent))
+    assert set(tuples(found, "community_id", "n_users", "cohesion")) == {("u00", 23, 1.0)}
+    with pytest.raises(RuntimeError, match="did not settle"):
+        communities.user_communities(log(spark, sent), max_steps=2)
+
+
 def test_thinly_spread_crews_form_communities_despite_their_cover(spark):
     chance = random.Random(2)
     sent = [("hermit", "a query of their own")]

@@ -2,14 +2,17 @@
 
 import json
 import math
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from clicksieve.models import anomalies, clustering, user_classifier
+from clicksieve.operators import communities
 from clicksieve.operators.verdicts import user_labels
-from clicksieve.queries import detection_sql, learning, mining_sql
+from clicksieve.queries import accounts, detection_sql, learning, mining_sql
+from clicksieve.queries.defaults import HOLDOUT_FROM
 from clicksieve.sources.tables import Tables
 from tests.builders import at, frame, log, request
 from tests.compare import rows_of, run_sql, tuples
@@ -68,6 +71,24 @@ def test_group_scores_rank_verdicts_better_than_the_fixed_rules(spark, data_dir,
     assert quality["test_auc"] >= max(0.7, quality["test_auc_of_fixed_rules"])
 
 
+def test_a_crew_rule_chosen_on_early_verdicts_holds_on_the_later_ones(spark, data_dir):
+    found = accounts.discover_user_communities(spark, data_dir)
+    labels = user_labels(Tables(spark, data_dir).read("review_labels"))
+    early = user_classifier.split_by_time(HOLDOUT_FROM) == user_classifier.TRAIN
+    rule = communities.choose_crew_rule(found, labels.where(early))
+    judged = found.withColumn("flagged", rule.holds()).join(labels.where(~early), "user_id")
+    counts = Counter(tuples(judged, "flagged", "is_bot"))
+    assert counts[True, True] > 2 * max(counts[True, False], counts[False, True])
+
+
+def test_clustering_fails_rather_than_stopping_unsettled(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_MAX_STEPS", 1)
+    schema = ", ".join(f"{name} double" for name in clustering.FEATURES)
+    features = frame(spark, schema, np.random.default_rng(0).random((200, 6)).tolist())
+    with pytest.raises(RuntimeError, match="did not settle"):
+        clustering.cluster_users(features)
+
+
 def test_anomaly_scores_rank_bots_above_people_without_seeing_a_verdict(spark, data_dir, is_bot):
     assert area_under_roc(rows_of(learning.score_user_anomalies(spark, data_dir)), is_bot) >= 0.8
 
@@ -80,11 +101,13 @@ def test_surprise_counts_the_halvings_of_the_tail(spark):
         return usual | {"user_id": name, "log_requests": log_requests}
 
     baseline = anomalies.fit_baseline(frame(spark, schema, [user("h", n) for n in range(1000)]))
-    current = frame(spark, schema, [user("usual", 100), user("busy", 900), user("unseen", 5000)])
+    volumes = {"usual": 100, "busy": 900, "unseen": 1499, "worse": 2499}
+    current = frame(spark, schema, [user(*volume) for volume in volumes.items()])
     assert tuples(anomalies.score_users(current, baseline)) == [
         ("busy", 3, "log_requests", False),
-        ("unseen", anomalies.MAX_BITS, "log_requests", True),
+        ("unseen", anomalies.RUNGS + 1, "log_requests", True),
         ("usual", 0, None, False),
+        ("worse", anomalies.RUNGS + 2, "log_requests", True),
     ]
 
 
