@@ -259,9 +259,11 @@ def _lengths(lists: pa.Array) -> np.ndarray:
 
 def _require_byte_level(spec: dict) -> None:
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
-    plain_added = not any(
-        token[option] for token in spec["added_tokens"] for option in ("lstrip", "rstrip", "single_word")
-    ) and all(len(token["content"].split()) == 1 for token in spec["added_tokens"])
+    plain_added = all(
+        token["content"].split() == [token["content"]]
+        and not (token["lstrip"] or token["rstrip"] or token["single_word"])
+        for token in spec["added_tokens"]
+    )
     if not (
         model.get("type") == "BPE"
         and not any(model.get(option) for option in _UNSUPPORTED)

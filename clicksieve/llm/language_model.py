@@ -45,7 +45,7 @@ _MAX_HEAD_WORD_BYTES = 64
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The most frequent words with their counts. The first ``n_clustered`` are units of their own."""
+    """The most frequent words and their counts. The first ``n_clustered`` are units themselves."""
 
     words: pa.Array
     counts: np.ndarray
@@ -142,10 +142,11 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
     """``doc_id, n_tokens, n_known, unigram_score, score, perplexity`` for every row.
 
     ``score`` is the model's log10 probability of the whole text, and ``unigram_score`` that of the
-    same smoothed word counts without classes. ``n_known`` counts the tokens seen in training. A null
-    or empty text is just the end token. Rows are scored on their own, whatever their id.
+    same smoothed word counts without classes. ``n_known`` counts the tokens seen in training.
+    A null or empty text is just the end token. Rows are scored on their own, whatever their id.
     """
-    lexicon, classes, smoothing, n_texts = model.lexicon, model.classes, model.smoothing, model.n_texts
+    lexicon, classes = model.lexicon, model.classes
+    smoothing, n_texts = model.smoothing, model.n_texts
     log_steps = model.log_transitions - model.log_masses
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,4 +246,5 @@ def _count_bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
             yield from sums.to_batches()
 
     sums = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    return sums.selectExpr(f"int(key div {n_units}) AS first", f"int(key % {n_units}) AS second", "n")
+    first, second = f"int(key div {n_units}) AS first", f"int(key % {n_units}) AS second"
+    return sums.selectExpr(first, second, "n")

@@ -43,8 +43,8 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how often each document is taken, so that every ``source`` meets its target in words.
 
-    The sources divide ``share`` of all words by their ``weights`` (``source``, ``weight``). A target
-    stops at ``max_copies`` times the source's size, and the excess goes to the others by weight.
+    The sources divide ``share`` of all words by their ``weights`` (``source``, ``weight``). A
+    target stops at ``max_copies`` times the source's size; the excess goes to the others by weight.
 
     Returns ``doc_id, source, size, source_size, target, copies`` for every row. A null source is a
     source like any other. Sources without a weight and documents without words are not taken. Rows

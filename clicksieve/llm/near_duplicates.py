@@ -49,11 +49,11 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """``doc_id, n_shingles, component_id, component_size`` for every row.
 
-    A document's set holds its distinct runs of ``width`` words, with A-Z lower-cased; a shorter text
-    is one shingle. Two documents are linked if their sets' Jaccard similarity is ``threshold`` or
-    more. ``component_id`` is the smallest id that links lead to. A text without words, or null, is
-    linked with nothing. Rows with null or repeated ids are documents like others; a class of null
-    ids alone has a null ``component_id``.
+    A document's set holds its distinct runs of ``width`` words, with A-Z lower-cased; a shorter
+    text is one shingle. Two documents are linked if their sets' Jaccard similarity is ``threshold``
+    or more. ``component_id`` is the smallest id that links lead to. A text without words, or null,
+    is linked with nothing. Rows with null or repeated ids are documents like others; a class of
+    null ids alone has a null ``component_id``.
 
     With ``count_links``, ``n_links`` tells how many other rows a row is linked with. This has to
     compare all blocks of a group, so its time is quadratic in the largest group of unequal copies.
@@ -147,7 +147,9 @@ def _entry_ids(digests: np.ndarray, entries: Entries) -> np.ndarray:
     return digests[entries.sets, 0] & ~1 | entries.below
 
 
-def _shared_signatures(texts: DataFrame, sets: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
+def _shared_signatures(
+    texts: DataFrame, sets: DataFrame, width: int, scheme: PartEnum
+) -> DataFrame:
     """A stored table of ``(signature, entry)`` for the signatures of more than one entry."""
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
@@ -215,7 +217,7 @@ def _sift_bucket(
 
 def _split_shared(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct postings whose tag has one entry, and those whose tag has more, by tag."""
-    order = np.argsort(postings["tag"].astype("u8") << np.uint64(32) | postings["entry"].astype("u4"))
+    order = np.argsort(postings["tag"].astype("u8") << 32 | postings["entry"].astype("u4"))
     tags, entries = postings["tag"][order], postings["entry"][order]
     is_new = np.ones(len(tags), bool)
     is_new[1:] = (tags[1:] != tags[:-1]) | (entries[1:] != entries[:-1])
@@ -282,7 +284,8 @@ def _link(
     """The links that were found, and the connected components of all links."""
     blocks = comparer.deal(candidates)
     meetings = materialize(members.join(blocks, "set").select("hub", "block").distinct())
-    partners = meetings if exhaustive else meetings.groupBy("hub").agg(F.min("block").alias("block"))
+    first_blocks = meetings.groupBy("hub").agg(F.min("block").alias("block"))
+    partners = meetings if exhaustive else first_blocks
     own = meetings.select("block", F.col("block").alias("other"))
     across = join_on(meetings, partners.withColumnRenamed("block", "other"), ["hub"]).drop("hub")
     links = comparer.compare(blocks, own.unionByName(across))
@@ -352,14 +355,15 @@ class _Comparer:
 
         Within one pair of blocks, the set is linked with ``n`` documents and connected to ``root``.
         """
-        scheme = self._scheme
-        pairs = pairs.select(F.sort_array(F.array_distinct(F.array("block", "other"))).alias("pair"))
-        sides = pairs.distinct().select("pair", F.posexplode("pair").alias("side", "block"))
+        scheme, links = self._scheme, "set binary, root binary, n long"
+        pair = F.sort_array(F.array_distinct(F.array("block", "other"))).alias("pair")
+        pairs = pairs.select(pair).distinct()
+        sides = pairs.select("pair", F.posexplode("pair").alias("side", "block"))
         seats = join_on(blocks.select("set", "block"), sides, ["block"]).drop("block")
         return materialize(
             join_on(seats, self._shingles, ["set"])
             .groupBy("pair")
-            .applyInArrow(lambda sets: _compare_blocks(sets, scheme), "set binary, root binary, n long")
+            .applyInArrow(lambda sets: _compare_blocks(sets, scheme), links)
         )
 
 

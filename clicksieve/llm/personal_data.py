@@ -165,7 +165,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """Add ``spans``: the ``kind``, ``start`` and ``end`` of every find, in code points from 0.
 
     Spans are ordered by start, then as in ``KINDS``. Within a kind, candidates are leftmost and do
-    not overlap, and one that fails its check is dropped whole. Spans of different kinds may overlap.
+    not overlap, and one that fails its check is dropped whole. Different kinds may overlap.
 
     - ``email``: a mailbox, an at-sign and a dotted domain.
     - ``ip``, ``ipv6``: four dotted numbers up to 255; a valid address of three or more groups.

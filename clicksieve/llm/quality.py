@@ -117,7 +117,7 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
         counts = {
             "n_words": F.size(tokens),
             "word_chars": F.length(F.concat_ws("", tokens)),
-            "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, _SYMBOLS, "")),
+            "n_symbols": F.octet_length(text) - F.octet_length(without_symbols),
             "n_stop_words": F.size(F.filter(tokens, lambda w: F.lower(w).isin(sorted(stop_words)))),
             "n_repeat_words": _repeated_words(tokens),
             "n_lines": F.size(lines),
@@ -127,6 +127,7 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
         }
         return F.struct(*(column.alias(name) for name, column in counts.items()))
 
+    without_symbols = F.regexp_replace(text, _SYMBOLS, "")
     lines = F.filter(F.split(text, "\n"), has_word)
     return let(F.struct(words(text).alias("tokens"), lines.alias("lines")), count)
 

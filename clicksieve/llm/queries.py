@@ -40,7 +40,8 @@ def read_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
 
 def load_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The byte-level tokenizer in ``tokenizer_dir``, by default in ``$TOKENIZER_DIR``."""
-    return bpe.Vocabulary.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return bpe.Vocabulary.from_file(Path(folder, TOKENIZER_FILE))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,7 +45,10 @@ _MAX_SPREAD = 1 << 20
 # Where a super-k-mer lies: its text's fingerprint and its range of words. ``tag`` holds bits of the
 # minimiser, and ``periodic`` says that two of the string's own windows could be equal.
 _PLACE = np.dtype(
-    [("high", "i8"), ("low", "i8"), ("start", "i4"), ("end", "i4"), ("tag", "u4"), ("periodic", "?")]
+    {
+        "names": ["high", "low", "start", "end", "tag", "periodic"],
+        "formats": ["i8", "i8", "i4", "i4", "u4", "?"],
+    }
 )
 _RANGE = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 _CUT = "text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
@@ -181,7 +184,9 @@ def _blank_third_copies(strings: Iterable[bytes]) -> np.ndarray:
     return np.array(thinned, object)
 
 
-def _count_bucket(batches: Iterator[pa.RecordBatch], window: int, room: int) -> Iterator[np.ndarray]:
+def _count_bucket(
+    batches: Iterator[pa.RecordBatch], window: int, room: int
+) -> Iterator[np.ndarray]:
     """The places of a bucket's repeated windows. Copies are let go whenever ``room`` is used up."""
     decompress = zstandard.ZstdDecompressor().decompress
     parts, strings = [], []
@@ -196,7 +201,8 @@ def _count_bucket(batches: Iterator[pa.RecordBatch], window: int, room: int) ->
                 parts, strings = [places[~blank]], thinned[~blank].tolist()
                 room = max(room, 2 * len(strings))
 
-    places, encoded = np.concatenate(parts), pa.array(strings, pa.large_binary()).dictionary_encode()
+    places = np.concatenate(parts)
+    encoded = pa.array(strings, pa.large_binary()).dictionary_encode()
     numbers = encoded.indices.to_numpy()
     _, firsts, copies = np.unique(numbers, return_index=True, return_counts=True)
     blank = pc.binary_length(encoded.dictionary).to_numpy() == 0

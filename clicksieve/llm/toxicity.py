@@ -196,9 +196,9 @@ def _draw_sample(documents: DataFrame, verdicts: DataFrame, rows: int, size: int
 def _find_cues(sentences: _Sentences, toxic: np.ndarray) -> np.ndarray:
     """Which words begin with a stem that explains why texts are toxic.
 
-    A stem must occur mostly in toxic texts. It is a cue if that is far beyond chance. Rarer ones are
-    taken greedily: each lowers the weight of the texts that it explains, so that their other words
-    do not qualify by accident.
+    A stem must occur mostly in toxic texts. It is a cue if that is far beyond chance. Rarer ones
+    are taken greedily: each lowers the weight of the texts that it explains, so that their other
+    words do not qualify by accident.
     """
     texts = owners_of(sentences.offsets[sentences.bounds])
     original = ~_is_near_copy(sentences)[texts]
@@ -269,13 +269,16 @@ def _fit_machine(
     chance = np.random.default_rng(0)
     bad, hard = (chance.permutation(chosen)[:_SENTENCES_PER_ROUND] for chosen in (bad, clean))
     insults = np.repeat(np.arange(n_words), bad_uses * (is_cue & (clean_uses == 0)))
-    disguised = _disguise(sentences.vocabulary.take(chance.permutation(insults)[:_DISGUISED_INSULTS]), chance)
+    insults = sentences.vocabulary.take(chance.permutation(insults)[:_DISGUISED_INSULTS])
+    toxic_examples = [(_disguise(insults, chance), np.arange(_DISGUISES_EACH * len(insults)))]
+    toxic_examples.append((sentences, bad))
     for fit in range(1, _FITS + 1):
         landmarks = Landmarks(sentences.vocabulary.take(places))
         whitening = landmarks.whitening()
-        examples = [(disguised, np.arange(len(disguised.offsets) - 1)), (sentences, bad), (sentences, hard)]
+        examples = [*toxic_examples, (sentences, hard)]
         features = np.concatenate([_features(*chosen, landmarks, whitening) for chosen in examples])
-        plane = _fit_svm(features, np.repeat([1.0, -1.0], [len(features) - len(hard), len(hard)]), cost)
+        signs = np.repeat([1.0, -1.0], [len(features) - len(hard), len(hard)])
+        plane = _fit_svm(features, signs, cost)
         weights = whitening @ plane[:-1]
         if fit < _FITS:
             values = landmarks.weighted_kernel(sentences.vocabulary, weights)
@@ -288,7 +291,7 @@ def _fit_machine(
 
 
 def _disguise(insults: pa.Array, chance: np.random.Generator) -> _Sentences:
-    """One-word sentences with a letter inserted into each insult, to train the machine on as well."""
+    """One-word sentences with a letter inserted into an insult, to train on as well."""
     variants = []
     for word in insults.to_pylist():
         for letter in chance.choice(list(string.ascii_lowercase), _DISGUISES_EACH):
@@ -332,7 +335,7 @@ def _fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray
 
 
 def _calibrate(severity: np.ndarray, toxic: np.ndarray, prior: float) -> np.ndarray:
-    """The slope and intercept of Platt's sigmoid, with the labels weighted back to the ``prior``."""
+    """Slope and intercept of Platt's sigmoid, with the labels weighted back to the ``prior``."""
     n_toxic, n_clean = toxic.sum(), (~toxic).sum()
     flat = np.array([0, np.log(prior / (1 - prior))])
     if not (n_toxic and n_clean and np.ptp(severity)):

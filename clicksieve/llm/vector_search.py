@@ -97,7 +97,8 @@ def build_index(
     vectors = vectors.select("vec_id", "vector")
     width = greatest(vectors, F.size("vector"))
     sample = vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(sample_rows).toArrow()
-    pivots, radii = _fit_pivots(_matrix(sample["vector"].combine_chunks(), width), n_pivots, n_rings)
+    sample = _matrix(sample["vector"].combine_chunks(), width)
+    pivots, radii = _fit_pivots(sample, n_pivots, n_rings)
 
     def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,7 +150,8 @@ def search(index: PivotIndex, queries: DataFrame, k: int = 10) -> DataFrame:
             .mapInArrow(lambda batches: _score_tiles(batches, k), _HITS)
         )
         found = hits.unionByName(best.drop("rank"))
-        best = generations.advance(top_rows(found, ["query"], [F.desc("score"), "vec_id"], k, "rank"))
+        best = top_rows(found, ["query"], [F.desc("score"), "vec_id"], k, "rank")
+        best = generations.advance(best)
         visited, reach = reach, reach * _GROWTH_PER_ROUND
     return best.select("query_id", "rank", "vec_id", "score")
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections.abc import Iterable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicksieve.llm.queries import TOKENIZER_FILE
 from tests.builders import frame
 
 _SYLLABLES = "ba de fi go hu ja ke li mo nu pa re si tö vu wé".split()
@@ -40,3 +43,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 def with_bystanders(table: DataFrame, *names: str) -> DataFrame:
     """Add columns that hold their own name, to clash with an operator's columns."""
     return table.select("*", *(F.lit(name).alias(name) for name in names))
+
+
+def tokenizer_path() -> Path:
+    """The file of the public byte-level tokenizer."""
+    return Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)

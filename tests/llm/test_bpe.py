@@ -1,20 +1,17 @@
-import os
 import random
-from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
 from clicksieve.llm import bpe
-from clicksieve.llm.queries import TOKENIZER_FILE
 from tests.builders import frame
 from tests.compare import tuples
-from tests.llm.corpus import documents, prose, with_bystanders
+from tests.llm.corpus import documents, prose, tokenizer_path, with_bystanders
 
 
 @pytest.fixture(scope="module")
 def path():
-    return Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return tokenizer_path()
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +22,7 @@ def vocabulary(path):
 def assert_same_as_library(spark, path, texts):
     library = Tokenizer.from_file(str(path))
     found = bpe.round_trip(documents(spark, enumerate(texts)), bpe.Vocabulary.from_file(path))
-    for (_, ids, decoded), text in zip(tuples(found, "doc_id", "ids", "decoded"), texts, strict=True):
+    for (_, _, ids, decoded), text in zip(tuples(found), texts, strict=True):
         assert (ids, decoded) == (library.encode(text, add_special_tokens=False).ids, text)
 
 

@@ -30,7 +30,7 @@ def classes_of(model, words):
 @pytest.fixture(scope="module")
 def training():
     chance = random.Random(0)
-    texts = [grammatical(chance, 10) + invented_words(chance, chance.randrange(3)) for _ in range(300)]
+    texts = [grammatical(chance, 10) + invented_words(chance, n % 3) for n in range(300)]
     return [*map(" ".join, texts), None, "", "DET1 É é " + "long" * 30, "DET1 É é " + "long" * 30]
 
 
@@ -44,14 +44,15 @@ def test_scores_match_the_formulas_with_plain_counts(spark, training, model):
     texts = [*training[-40:], "never seen det1", " ".join(grammatical(random.Random(1), 50_000))]
     counts = Counter(token for text in training for token in tokens(text))
     of = classes_of(model, list({*counts, "never", "seen"}))
-    steps = Counter(step for text in training for step in pairwise(map(of.get, [END, *tokens(text)])))
+    steps = Counter(pairwise([of[END], *(of[word] for text in training for word in tokens(text))]))
     totals = Counter(of[token] for token in counts.elements())
     slots = Counter(of[token] for token in counts) + Counter(range(1, 8))
 
     def by_hand(text):
         own = tokens(text)
         unigram = sum(
-            math.log10((counts[word] + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))) for word in own
+            math.log10((counts[word] + 0.5) / (counts.total() + 0.5 * (len(counts) + 1)))
+            for word in own
         )
         score = sum(
             math.log10((steps[of[before], of[word]] + 0.5) / (totals[of[before]] + 0.5 * 8))

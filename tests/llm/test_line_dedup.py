@@ -35,7 +35,8 @@ def test_matches_a_pass_over_one_window_at_a_time(spark, width):
 
 def test_overlapping_windows_merge_and_the_smallest_id_keeps_them(spark):
     table = documents(spark, [(7, "x\na\nb\n\nc\nd\ny\na\nb"), (3, "a\nb\nc\nd")])
-    assert tuples(remove_repeated_lines(table)) == [(3, "a\nb\nc\nd", 4, 0), (7, "x\ny\na\nb", 8, 4)]
+    found = tuples(remove_repeated_lines(table))
+    assert found == [(3, "a\nb\nc\nd", 4, 0), (7, "x\ny\na\nb", 8, 4)]
 
 
 def test_odd_rows_and_columns(spark):

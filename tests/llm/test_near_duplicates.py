@@ -26,7 +26,8 @@ def by_comparing_all_pairs(texts, width, threshold):
             if low != high:
                 classes = [low if label == high else label for label in classes]
     return [
-        (i, len(sets[i]), label, classes.count(label), n_links[i]) for i, label in enumerate(classes)
+        (i, len(sets[i]), label, classes.count(label), n_links[i])
+        for i, label in enumerate(classes)
     ]
 
 

@@ -13,7 +13,7 @@ def digits(text):
 
 
 def luhn(numbers):
-    return sum(n if i % 2 == 0 else sum(digits(str(2 * n))) for i, n in enumerate(numbers[::-1])) % 10
+    return sum(sum(digits(str(n * (1 + i % 2)))) for i, n in enumerate(numbers[::-1])) % 10
 
 
 PATTERNS = {
@@ -82,7 +82,8 @@ def test_time_is_linear_on_hostile_texts(spark):
 
 
 def test_redaction_with_odd_rows_and_columns(spark):
-    rows = [(1, "😀 a@example.org, http://b@example.org/x!"), (1, "192.0.2.1"), (None, None), (2, "")]
+    rows = [(1, "😀 a@example.org, http://b@example.org/x!"), (1, "192.0.2.1")]
+    rows += [(None, None), (2, "")]
     table = with_bystanders(documents(spark, rows), "spans", "end")
     assert tuples(redact(table), "doc_id", "text", "end") == [
         (None, None, "end"),

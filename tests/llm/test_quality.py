@@ -12,7 +12,7 @@ def counted_by_hand(text):
     words = split_words(text)
     windows = list(zip(words, words[1:], words[2:], strict=False))
     uses = Counter(windows)
-    covered = {i + step for i, window in enumerate(windows) if uses[window] > 1 for step in range(3)}
+    covered = {i + step for i, seen in enumerate(windows) if uses[seen] > 1 for step in range(3)}
     lines = [line for line in (text or "").split("\n") if split_words(line)]
     symbols = sum(sign in "#*$%&|<>" for sign in text or "")
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)

@@ -13,7 +13,7 @@ def by_counting_every_window(texts, width):
     windows = [[tuple(w[i : i + width]) for i in range(len(w) - width + 1)] for w in split]
     uses = Counter(window for own in windows for window in own)
     for words, own in zip(split, windows, strict=True):
-        gone = {i + step for i, window in enumerate(own) if uses[window] > 1 for step in range(width)}
+        gone = {i + step for i, seen in enumerate(own) if uses[seen] > 1 for step in range(width)}
         yield [word for i, word in enumerate(words) if i not in gone], len(words), len(gone)
 
 
@@ -50,7 +50,8 @@ def test_a_very_long_text_loses_both_occurrences_and_nothing_else(spark):
 
 
 def test_odd_rows_and_columns(spark):
-    rows = [(1, " x\ta b\nc  y\n"), (2, "A b c a b c"), (None, None), (3, ""), *[(None, "d e f")] * 2]
+    rows = [(1, " x\ta b\nc  y\n"), (2, "A b c a b c"), (None, None), (3, "")]
+    rows += [(None, "d e f")] * 2
     table = with_bystanders(documents(spark, rows), "key", "covered", "n_words", "result")
     assert tuples(remove_repeated_passages(table, 3), "doc_id", "text", "n_words", "key") == [
         (None, None, 0, "key"),

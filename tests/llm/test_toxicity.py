@@ -21,7 +21,8 @@ WORDS = ["idiot", "idxiot", "iiidiot", "banana", "ananas", "éclair", "a", ""]
 
 def sentences(seed: int, n: int, *planted: str) -> str:
     lines = prose(seed, 9 * n, 9).split("\n")
-    for number, word in zip(random.Random(seed).sample(range(n), len(planted)), planted, strict=True):
+    numbers = random.Random(seed).sample(range(n), len(planted))
+    for number, word in zip(numbers, planted, strict=True):
         lines[number] = lines[number].replace(" ", f" {word} ", 1)
     return ". ".join(lines) + "."
 
@@ -37,7 +38,9 @@ def scores(spark, model, texts):
 @pytest.fixture(scope="module", params=[1, 8], ids=["labelled sentences", "labelled documents"])
 def model(spark, request):
     chance, n = random.Random(0), request.param
-    planted = [chance.sample(INSULTS, min(n, chance.randint(1, 3))) * (i % 4 == 0) for i in range(400)]
+    planted = [
+        chance.sample(INSULTS, min(n, chance.randint(1, 3))) * (i % 4 == 0) for i in range(400)
+    ]
     texts = [(i, sentences(i, n, *insults)) for i, insults in enumerate(planted)]
     verdicts = labels(spark, [(i, int(bool(insults))) for i, insults in enumerate(planted)])
     return train_toxicity(documents(spark, texts), verdicts, n_landmarks=64)
@@ -61,17 +64,20 @@ def test_kernel_matches_an_enumeration_of_subsequences():
 
 def test_unseen_texts_are_classified_correctly(spark, model):
     texts = [sentences(1000 + i, 12, *INSULTS[i % 4 :][: i % 3]) for i in range(150)]
-    assert [score >= 0.3 for score in scores(spark, model, texts)] == [i % 3 > 0 for i in range(150)]
+    flagged = [score >= 0.3 for score in scores(spark, model, texts)]
+    assert flagged == [i % 3 > 0 for i in range(150)]
 
 
 def test_gapped_and_padded_insults_are_recognised(spark, model):
-    disguises = ["n i t w i t", "N.I.T.W.I.T", "block-head!!", "blockkhead", "dunxderpate", "numbzskull"]
+    disguises = ["n i t w i t", "N.I.T.W.I.T", "block-head!!"]
+    disguises += ["blockkhead", "dunxderpate", "numbzskull"]
     assert min(scores(spark, model, [sentences(2000, 5, word) for word in disguises])) >= 0.3
 
 
 def test_length_neither_hides_an_insult_nor_makes_one(spark, model):
     long = sentences(3000, 20_000)
-    clean, toxic, *junk = scores(spark, model, [long, f"{long} nitwit", "the " * 50_000, "x" * 200_000])
+    texts = [long, f"{long} nitwit", "the " * 50_000, "x" * 200_000]
+    clean, toxic, *junk = scores(spark, model, texts)
     assert max(clean, *junk) < 0.3 <= toxic
 
 

@@ -1,5 +1,4 @@
 import numpy as np
-import pytest
 
 from clicksieve.llm.vector_search import build_index, quantise, search
 from tests.builders import frame
