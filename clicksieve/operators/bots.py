@@ -8,7 +8,7 @@ accounts run one script; the users nearest to that pattern are bots and the othe
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,7 @@ from clicksieve.operators.matrices import (
     ELIGIBLE,
     FOCUSED,
     condensed_cells,
+    group_cells,
     group_route,
     submitted_queries,
     summarise_groups,
@@ -48,24 +49,41 @@ class Analysis:
 
     Attributes:
         keys: The columns that name a group.
-        cells: The matrices.
+        cells: The matrices, with every query named.
         groups: Each group's summary and ``outcome``, with ``sigma``, ``energy`` and ``variance`` if
             it was decomposed, and the number of bots ``k`` if it is correlated.
-        loadings: Each query's weight in the pattern of each correlated group.
+        solved_cells: The stored cells that were decomposed, which may be condensed.
+        solved_loadings: The loadings of those cells' queries in the correlated groups.
     """
 
     keys: Sequence[str]
     cells: DataFrame
     groups: DataFrame
-    loadings: DataFrame
+    solved_cells: DataFrame
+    solved_loadings: DataFrame
+
+    @property
+    def loadings(self) -> DataFrame:
+        """Each query's weight in the pattern of each correlated group."""
+        if self.cells is self.solved_cells:
+            return self.solved_loadings
+        # The queries that a condensed cell stands for share its loading equally.
+        label, named = [*self.keys, "cell_query"], self.solved_loadings.dropna(subset="cell_query")
+        condensed = self.solved_cells.where(F.isnull("cell_query"))
+        pooled = join_on(condensed, self.solved_loadings, label).select(
+            *self.keys, "user_id", (F.col("loading") / F.sqrt("span")).alias("loading"), "sigma"
+        )
+        own = join_on(self.cells, pooled, [*self.keys, "user_id"]).select(*named.columns)
+        return named.unionByName(join_on(own, named, label, "anti"))
 
     def groups_with(self, outcome: str) -> DataFrame:
         """The groups that are 'focused', 'skipped', 'correlated' or 'unflagged'."""
         return self.groups.where(F.col("outcome") == outcome)
 
-    def cells_with(self, outcome: str) -> DataFrame:
-        """The cells of those groups."""
-        return join_on(self.cells, self.groups_with(outcome).select(*self.keys), self.keys, "semi")
+    def cells_with(self, outcome: str, named: bool = True) -> DataFrame:
+        """The cells of those groups. It is cheaper if not every query need be ``named``."""
+        cells = self.cells if named else self.solved_cells
+        return join_on(cells, self.groups_with(outcome).select(*self.keys), self.keys, "semi")
 
 
 @dataclass(frozen=True)
@@ -82,6 +100,7 @@ def detect_bots(requests: DataFrame, settings: Settings) -> BotSearch:
     detection = detect_groups(requests, settings)
     submitted = submitted_queries(requests, detection.members, settings)
     analysis = analyse_groups(condensed_cells(detection.members, submitted), settings)
+    analysis = replace(analysis, cells=group_cells(detection.members, submitted))
     return BotSearch(detection, analysis, list_bots(analysis))
 
 
@@ -94,7 +113,7 @@ def analyse_groups(cells: DataFrame, settings: Settings, keys: Sequence[str] = G
     eligible = join_on(cells, routed.where(F.col("route") == ELIGIBLE).select(*keys), keys, "semi")
     # The leading vector of a matrix without negative entries has entries of one sign.
     loadings = materialize(
-        top_components(weight_cells(eligible), keys, rank=1).select(
+        top_components(weight_cells(eligible), keys, rank=1, sizes=routed).select(
             *keys,
             "cell_query",
             F.abs(F.col("loadings")[0]).alias("loading"),
@@ -103,7 +122,7 @@ def analyse_groups(cells: DataFrame, settings: Settings, keys: Sequence[str] = G
     )
     groups = materialize(explained_variance(routed, loadings, keys, settings.min_variance))
     correlated = groups.where(F.col("outcome") == CORRELATED).select(*keys)
-    return Analysis(keys, cells, groups, join_on(loadings, correlated, keys, "semi"))
+    return Analysis(keys, cells, groups, cells, join_on(loadings, correlated, keys, "semi"))
 
 
 def explained_variance(
@@ -141,9 +160,9 @@ def member_scores(analysis: Analysis) -> DataFrame:
     n_queries, submits = F.sum("span"), F.sum("submits")
     along_pattern = F.col("weight") * F.col("loading")
     weighted = F.col("submits") * F.pow("loading", 2) / F.col("span")
-    cells = weight_cells(analysis.cells_with(CORRELATED))
+    cells = weight_cells(analysis.cells_with(CORRELATED, named=False))
     return (
-        join_on(cells, analysis.loadings, [*keys, "cell_query"])
+        join_on(cells, analysis.solved_loadings, [*keys, "cell_query"])
         .groupBy(*keys, "user_id")
         .agg(
             n_queries.alias("n_queries"),
@@ -177,7 +196,7 @@ def select_bots(analysis: Analysis, score: Score = "distance") -> DataFrame:
 def list_bots(analysis: Analysis) -> DataFrame:
     """One row per group and bot, with the ``rule`` that caught it and the group's size."""
     keys = analysis.keys
-    bots = analysis.cells_with(FOCUSED).select(*keys, "user_id").distinct()
+    bots = analysis.cells_with(FOCUSED, named=False).select(*keys, "user_id").distinct()
     bots = bots.unionByName(select_bots(analysis).select(*keys, "user_id"))
     verdicts = analysis.groups.select(
         *keys, F.col("outcome").alias("rule"), F.col("n_users").alias("group_users")
@@ -186,10 +205,7 @@ def list_bots(analysis: Analysis) -> DataFrame:
 
 
 def top_bot_queries(analysis: Analysis, bots: DataFrame, n: int) -> DataFrame:
-    """The ``n`` queries of each correlated group that its bots submitted most.
-
-    The analysis must be of plain cells, since condensed ones do not name every query.
-    """
+    """The ``n`` queries of each correlated group that its bots submitted most."""
     keys = analysis.keys
     marks = bots.select(*keys, "user_id", F.lit(True).alias("is_bot"))
     per_query = (

@@ -14,16 +14,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.operators.joins import join_on
+from clicksieve.operators.joins import TILE_ROWS, join_on, tiled_join
 from clicksieve.operators.ranking import top_rows
-from clicksieve.settings import max_copied_items
 from clicksieve.storage.scratch import materialize
 
 
 class FanOut(NamedTuple):
     """The items of each group's members, less those that only its ``broadest`` member has.
 
-    ``broadest`` names one user for each group that has a member with very many items.
+    ``broadest`` names the member with the most items of each group, ties to the smallest id.
     """
 
     rows: DataFrame
@@ -35,20 +34,27 @@ class FanOut(NamedTuple):
         return self.rows.unionByName(join_on(stand_ins, self.rows, self.rows.columns, "anti"))
 
 
+def copy_items(members: DataFrame, items: DataFrame) -> DataFrame:
+    """Every membership with every item of its user. A user's many items are dealt into tiles."""
+    sizes = items.groupBy("user_id").agg(F.count("*").alias("n_items"))
+    broad = sizes.where(F.col("n_items") > TILE_ROWS)
+    left, right = (
+        join_on(side, broad, ["user_id"], "left").fillna({"n_items": 1})
+        for side in (items, members)
+    )
+    copies = tiled_join(left, right, ["user_id"], "n_items")
+    return copies.select(*members.columns, *items.drop("user_id").columns)
+
+
 def fan_out(
     members: DataFrame, items: DataFrame, keys: Sequence[str], label: Sequence[str]
 ) -> FanOut:
     """Join ``members`` with a stored table of ``items``, one per ``user_id`` and ``label``."""
     members = members.select(*keys, "user_id")
-    sizes = items.groupBy("user_id").count()
-    broad = sizes.where(F.col("count") > max_copied_items(items.sparkSession))
-    if broad.isEmpty():
-        return FanOut(join_on(members, items, ["user_id"]), members.limit(0))
-
-    order = [F.desc("count"), "user_id"]
-    broadest = top_rows(join_on(members, broad, ["user_id"]), keys, order, 1, "place")
-    broadest = materialize(broadest.select(*members.columns))
-    copied = join_on(join_on(members, broadest, members.columns, "anti"), items, ["user_id"])
-    in_question = join_on(copied.select(*keys, *label), broadest, keys).distinct()
-    shared = materialize(join_on(in_question, items, ["user_id", *label]))
-    return FanOut(copied.unionByName(shared), broadest)
+    sized = join_on(members, items.groupBy("user_id").count(), ["user_id"])
+    broadest = top_rows(sized, keys, [F.desc("count"), "user_id"], 1, "place").drop("count")
+    ranked = materialize(join_on(sized.drop("count"), broadest, members.columns, "left"))
+    broadest = ranked.where(F.col("place") == 1).drop("place")
+    copied = materialize(copy_items(ranked.where(F.isnull("place")).drop("place"), items))
+    in_question = join_on(copied.select(*keys, *label).distinct(), broadest, keys)
+    return FanOut(copied.unionByName(join_on(in_question, items, ["user_id", *label])), broadest)

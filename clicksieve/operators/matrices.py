@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.numbers import sum_if
 from clicksieve.operators import GROUP, MEMBERSHIP
-from clicksieve.operators.fanout import fan_out
+from clicksieve.operators.fanout import copy_items, fan_out
 from clicksieve.operators.joins import join_on, stack
 from clicksieve.operators.ranking import rank_rows
 from clicksieve.operators.requests import current_period, suspect_requests
@@ -35,7 +35,7 @@ def user_query_counts(suspects_requests: DataFrame, cutoff: float) -> DataFrame:
 def group_cells(members: DataFrame, user_queries: DataFrame) -> DataFrame:
     """Bring all of a member's queries into each of their groups."""
     columns = user_queries.withColumnRenamed("query_text", "cell_query")
-    return join_on(members.select(*MEMBERSHIP), columns, ["user_id"])
+    return copy_items(members.select(*MEMBERSHIP), columns)
 
 
 def submitted_queries(requests: DataFrame, users: DataFrame, settings: Settings) -> DataFrame:
@@ -138,9 +138,11 @@ def route_groups(members: DataFrame, cells: DataFrame, settings: Settings) -> Da
 
 
 def index_cells(cells: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
-    """Add ``row_index`` and ``col_index``: the sorted places of a cell's query and user, from 0."""
-    indexed = cells = materialize(cells)
-    n_cells = cells.count()
+    """Add ``row_index`` and ``col_index``: the sorted places of a cell's query and user, from 0.
+
+    ``cells`` is read several times, so pass a stored table.
+    """
+    indexed, n_cells = cells, cells.count()
     for label, index in (("cell_query", "row_index"), ("user_id", "col_index")):
         labels = rank_rows(cells.select(*keys, label).distinct(), keys, [label], index, n_cells)
         labels = labels.withColumn(index, (F.col(index) - 1).cast("int"))

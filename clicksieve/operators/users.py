@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.operators.joins import join_on
-
 # Each rate, with the request flag that it averages.
 RATES = {"no_js_rate": "no_js", "rss_rate": "has_rss", "limit_rate": "odd_limit"}
 # Each list of distinct values, with the request column that it gathers.
@@ -43,13 +41,14 @@ def user_values(flagged: DataFrame, features: Sequence[str] = ("ip", "ua")) -> D
     return values.where(F.col("value").isNotNull()).distinct()
 
 
-def pack_values(values: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+def pack_values(values: DataFrame) -> DataFrame:
     """Gather rows of :func:`user_values` into the sorted lists ``queries``, ``uas`` and ``ips``."""
 
     def gather(feature: str) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("feature") == feature, F.col("value"))))
 
-    return values.groupBy(*keys).agg(*(gather(of).alias(name) for name, of in VALUE_LISTS.items()))
+    lists = (gather(feature).alias(name) for name, feature in VALUE_LISTS.items())
+    return values.groupBy("user_id").agg(*lists)
 
 
 def unpack_values(stats: DataFrame) -> DataFrame:
@@ -62,6 +61,5 @@ def unpack_values(stats: DataFrame) -> DataFrame:
 def user_stats(flagged: DataFrame) -> DataFrame:
     """Each user's rates and account age together with their lists of distinct values."""
     lists = pack_values(user_values(flagged, list(VALUE_LISTS.values())))
-    return join_on(user_rates(flagged), lists, ["user_id"]).select(
-        "user_id", "n_requests", *RATES, *VALUE_LISTS, "created", "tspan"
-    )
+    stats = user_rates(flagged).join(lists, "user_id")
+    return stats.select("user_id", "n_requests", *RATES, *VALUE_LISTS, "created", "tspan")

@@ -27,7 +27,7 @@ _ID_NAMES = {"user_id": "uid", "cell_query": "cell_query_id"}
 
 def load_group_matrices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read stored matrices into labelled cells, setting unsound lines aside."""
-    parsed = Tables(spark, data_dir).matrices()
+    parsed = Tables(spark, data_dir).matrices(store=True)
     cells = publish_parsed(parsed, output_folder(spark, output), "cells")
     return cells.withColumnsRenamed(_ID_NAMES)
 
@@ -42,7 +42,7 @@ def load_query_dictionary(
 
 def load_user_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read stored user statistics into a typed table, setting unusable lines aside."""
-    parsed = Tables(spark, data_dir).user_stats()
+    parsed = Tables(spark, data_dir).user_stats(store=True)
     stats = publish_parsed(parsed, output_folder(spark, output), "user_stats")
     return stats.withColumnsRenamed(_ID_NAMES)
 

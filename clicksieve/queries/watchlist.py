@@ -18,6 +18,7 @@ from clicksieve.operators import (
 from clicksieve.queries.defaults import SETTINGS
 from clicksieve.settings import Settings
 from clicksieve.sources.tables import Tables
+from clicksieve.storage.scratch import materialize
 
 
 def suspect_requests(
@@ -31,7 +32,7 @@ def group_cells(spark: SparkSession, data_dir: str, settings: Settings = SETTING
     """Give each listed group's matrix as an indexed long table, which suits groups of any size."""
     tables = Tables(spark, data_dir)
     cells = matrices.group_cells(tables.listed_members(), _submitted(tables, settings))
-    indexed = matrices.index_cells(cells)
+    indexed = matrices.index_cells(materialize(cells))
     return indexed.select(*MEMBERSHIP, "cell_query", "row_index", "col_index", "submits")
 
 

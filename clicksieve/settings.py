@@ -1,4 +1,4 @@
-"""The parameters of a detection run, and the size limits that choose between execution paths."""
+"""The parameters of a detection run, and the limit on what one task takes on."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 MAX_TASK_ROWS = "spark.clicksieve.maxTaskRows"
-MAX_RECORD_ITEMS = "spark.clicksieve.maxRecordItems"
-MAX_COPIED_ITEMS = "spark.clicksieve.maxCopiedItems"
 
 
 @dataclass(frozen=True)
@@ -56,25 +54,11 @@ class Settings:
 
 
 def max_task_rows(spark: SparkSession) -> int:
-    """Most rows of one matrix, graph or ranking that a single task may take on.
+    """Most rows of one group's matrix or ranking that a single task may take on.
 
     Anything larger is spread over the cluster. The limit changes speed, never results.
     """
-    return _positive_setting(spark, MAX_TASK_ROWS, 1_000_000)
-
-
-def max_record_items(spark: SparkSession) -> int:
-    """List length above which a record of a run file is split over several lines."""
-    return _positive_setting(spark, MAX_RECORD_ITEMS, 250_000)
-
-
-def max_copied_items(spark: SparkSession) -> int:
-    """Number of items, such as queries, above which a user's are not copied into each group."""
-    return _positive_setting(spark, MAX_COPIED_ITEMS, 5000)
-
-
-def _positive_setting(spark: SparkSession, key: str, default: int) -> int:
-    value = int(spark.conf.get(key, str(default)))
+    value = int(spark.conf.get(MAX_TASK_ROWS, "1000000"))
     if value < 1:
-        raise ValueError(f"{key} must be at least 1, got {value}")
+        raise ValueError(f"{MAX_TASK_ROWS} must be at least 1, got {value}")
     return value

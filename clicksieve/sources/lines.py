@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.functions.text import escape_field, unescape_field
+from clicksieve.storage.scratch import materialize
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -15,6 +17,8 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "damaged",
 }
 _FAIL_FAST = {"mode": "FAILFAST"}
+# A field name that no line can hold.
+_ENVELOPE = f"envelope_{uuid.uuid4().hex[:16]}"
 
 
 class Parsed(NamedTuple):
@@ -40,14 +44,28 @@ def with_json_record(lines: DataFrame, text: Column, fields: str) -> DataFrame:
 
     A field of the wrong type is null and leaves the others intact.
     """
-    # Spark stops reading after the first object, so an envelope makes it prove it reached the end.
-    envelope = F.concat(F.lit('{"record":'), text, F.lit(',"complete":true}'))
-    schema = f"record struct<{fields}>, complete boolean, damaged string"
+    # Spark stops reading after the first object. So the text goes into a list before an end mark,
+    # which is the list's second and last item only if the text is exactly one value.
+    envelope = F.concat(F.lit(f'{{"{_ENVELOPE}":['), text, F.lit(f',{{"{_ENVELOPE}":true}}]}}'))
+    schema = f"{_ENVELOPE} array<struct<{fields}, {_ENVELOPE}: boolean>>, damaged string"
     # Behind a generator the text is parsed once, however many later filters use the fields.
     parsed = lines.select("*", F.inline(F.array(F.from_json(envelope, schema, _STRICT_JSON))))
     well_formed = F.col("damaged").isNull() | F.try_parse_json("damaged").isNotNull()
-    record = F.when(F.col("complete") & well_formed, F.col("record"))
-    return parsed.select(*lines.columns, record.alias("record"))
+    record = F.when(F.get(_ENVELOPE, 1)[_ENVELOPE] & well_formed, F.get(_ENVELOPE, 0))
+    return parsed.select(*lines.columns, record.dropFields(_ENVELOPE).alias("record"))
+
+
+def split_records(parsed: DataFrame, usable: Column, store: bool) -> Parsed:
+    """The ``usable`` rows without their ``raw_line``, and the other lines as they came.
+
+    A caller that reads both sets ``store``, so that the lines are parsed only once.
+    """
+    parsed = parsed.withColumn("usable", usable)
+    parsed = parsed.withColumn("raw_line", F.when(~F.col("usable"), F.col("raw_line")))
+    if store:
+        parsed = materialize(parsed)
+    rejects = parsed.where(~F.col("usable")).select("line_id", "raw_line")
+    return Parsed(parsed.where("usable").drop("usable", "raw_line"), rejects)
 
 
 def leading_id() -> Column:

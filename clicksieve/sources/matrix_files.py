@@ -2,68 +2,65 @@
 
 A line is ``{query, url, foc, uids: [], cols: [], rows: [], data: [], qhashes: []}``, and says that
 user ``uids[cols[i]]`` submitted query ``qhashes[rows[i]]`` ``data[i]`` times. URL 0 means no click.
-A huge matrix is split over lines that have a ``record_part`` and are each a matrix in themselves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.functions.hashing import text_id, text_ids, url_id
-from clicksieve.operators import GROUP, STORED_GROUP
-from clicksieve.operators.joins import join_on
-from clicksieve.operators.matrices import FOCUSED
-from clicksieve.operators.packing import PART, pack_matrices, with_parts
+from clicksieve.operators import STORED_GROUP
+from clicksieve.operators.joins import stack
+from clicksieve.operators.matrices import FOCUSED, REST
 from clicksieve.operators.ranking import top_rows
-from clicksieve.sources.lines import Parsed, with_json_record
+from clicksieve.sources.lines import Parsed, read_lines, split_records, with_json_record
 from clicksieve.storage.publish import write_split
 
 FOCUSED_GROUPS = "focused_groups"
 REST_GROUPS = "rest_groups"
 
 _LISTS = ("uids", "cols", "rows", "data", "qhashes")
-_FIELDS = f"query: bigint, url: bigint, {PART}: string, " + ", ".join(
-    f"{name}: array<bigint>" for name in _LISTS
-)
-
-
-def write_matrices(cells: DataFrame, groups: DataFrame, folder: str) -> None:
-    """Write each matrix to ``focused_groups`` or ``rest_groups``, by the ``kind`` in ``groups``."""
-    sizes = groups.select(*GROUP, F.col("n_cells").alias("count"))
-    packed = pack_matrices(with_parts(cells, GROUP, sizes), [*GROUP, PART])
-    records = join_on(packed, groups, GROUP).select(
-        text_id("query_text").alias("query"),
-        url_id("url").alias("url"),
+_FIELDS = "query: bigint, url: bigint, " + ", ".join(f"{name}: array<bigint>" for name in _LISTS)
+
+
+def matrix_records(matrices: DataFrame) -> DataFrame:
+    """The fields of each line, from packed matrices whose keys and labels are ids already."""
+    return matrices.select(
+        F.col("query_text").alias("query"),
+        "url",
         F.col("focusness").alias("foc"),
         "kind",
-        PART,
-        text_ids("user_ids").alias("uids"),
+        F.col("user_ids").alias("uids"),
         F.col("cell_cols").alias("cols"),
         F.col("cell_rows").alias("rows"),
         F.col("cell_submits").alias("data"),
-        text_ids("queries").alias("qhashes"),
+        F.col("queries").alias("qhashes"),
     )
+
+
+def write_matrices(matrices: DataFrame, folder: str) -> None:
+    """Write packed matrices of texts to ``focused_groups`` or ``rest_groups``, by ``kind``."""
+    keys = {"query_text": text_id("query_text"), "url": url_id("url")}
+    labels = {name: text_ids(name) for name in ("user_ids", "queries")}
+    records = matrix_records(matrices.withColumns(keys | labels))
     focused = F.col("kind") == FOCUSED
     write_split(records, focused, folder, (FOCUSED_GROUPS, REST_GROUPS), file_format="json")
 
 
-def sound_matrices(lines: DataFrame) -> Parsed:
+def sound_matrices(lines: DataFrame, store: bool = False) -> Parsed:
     """Split lines into the fields of those that are a consistent matrix, and all others."""
-    parsed = with_json_record(lines, F.col("raw_line"), _FIELDS).select("*", "record.*")
-    sound = _is_sound()
-    return Parsed(
-        parsed.where(sound).drop("raw_line", "record"), parsed.where(~sound).select(*lines.columns)
-    )
+    parsed = with_json_record(lines, F.col("raw_line"), _FIELDS)
+    return split_records(parsed.select(*lines.columns, "record.*"), _is_sound(), store)
 
 
-def parse_matrix_lines(lines: DataFrame) -> Parsed:
+def parse_matrix_lines(lines: DataFrame, store: bool = False) -> Parsed:
     """Cells ``(query_id, url_id, user_id, cell_query, submits)`` from each group's last sound line.
 
-    Positions that name the same cell add up.
+    Positions that name the same cell add up. Set ``store`` if the rejects are read as well.
     """
-    matrices, rejects = sound_matrices(lines)
-    latest = top_rows(matrices, ["query", "url", PART], [F.desc("line_id")], 1, "recency")
+    matrices, rejects = sound_matrices(lines, store)
+    latest = top_rows(matrices, ["query", "url"], [F.desc("line_id")], 1, "recency")
 
     def labelled(entry: Column) -> Column:
         return F.struct(
@@ -81,6 +78,13 @@ def parse_matrix_lines(lines: DataFrame) -> Parsed:
     return Parsed(cells.agg(F.sum("submits").alias("submits")), rejects)
 
 
+def read_filed_cells(spark: SparkSession, focused: str, rest: str) -> DataFrame:
+    """The cells in a focused and a remaining folder, each with the ``kind`` of its folder."""
+    folders = {FOCUSED: focused, REST: rest}
+    cells = {kind: parse_matrix_lines(read_lines(spark, at)).rows for kind, at in folders.items()}
+    return stack(*(rows.withColumn("kind", F.lit(kind)) for kind, rows in cells.items()))
+
+
 def _is_sound() -> Column:
     rules = [
         "query IS NOT NULL AND url IS NOT NULL",

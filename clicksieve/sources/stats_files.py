@@ -1,8 +1,7 @@
 """Per-user statistics, with 64-bit ids in place of all texts.
 
 A line is ``user TAB {js, rss, limit, queries: [], ua: [], ip: [], created, reqs, tspan}``, where
-``js`` is the share of requests *without* JavaScript. A user with overlong lists has several lines,
-each with a ``record_part``, a slice of the lists and all other fields.
+``js`` is the share of requests *without* JavaScript.
 """
 
 from __future__ import annotations
@@ -10,16 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.functions.hashing import text_id
+from clicksieve.functions.hashing import text_id, text_ids
 from clicksieve.functions.numbers import fixed_point
-from clicksieve.operators.joins import join_on
-from clicksieve.operators.packing import PART, with_parts
 from clicksieve.operators.ranking import top_rows
-from clicksieve.operators.users import pack_values
 from clicksieve.sources.lines import (
     Parsed,
     after_first_tab,
     leading_id,
+    split_records,
     with_json_record,
     write_keyed_records,
 )
@@ -29,39 +26,38 @@ AGE_DECIMALS = 2
 
 _FIELDS = (
     "js: double, rss: double, limit: double, queries: array<bigint>, ua: array<bigint>,"
-    f" ip: array<bigint>, created: bigint, reqs: bigint, tspan: double, {PART}: string"
+    " ip: array<bigint>, created: bigint, reqs: bigint, tspan: double"
 )
 
 
-def write_user_stats(rates: DataFrame, values: DataFrame, path: str) -> None:
-    """Write the results of ``user_rates`` and ``user_values``."""
-    ids = with_parts(values, ["user_id"]).withColumn("value", text_id("value"))
-    records = join_on(pack_values(ids, ["user_id", PART]), rates, ["user_id"]).select(
+def write_user_stats(stats: DataFrame, path: str) -> None:
+    """Write the rows of ``user_stats``."""
+    records = stats.select(
         text_id("user_id").alias("uid"),
         fixed_point("no_js_rate", RATE_DECIMALS).alias("js"),
         fixed_point("rss_rate", RATE_DECIMALS).alias("rss"),
         fixed_point("limit_rate", RATE_DECIMALS).alias("limit"),
-        "queries",
-        F.col("uas").alias("ua"),
-        F.col("ips").alias("ip"),
+        F.sort_array(text_ids("queries")).alias("queries"),
+        F.sort_array(text_ids("uas")).alias("ua"),
+        F.sort_array(text_ids("ips")).alias("ip"),
         "created",
         F.col("n_requests").alias("reqs"),
         fixed_point("tspan", AGE_DECIMALS).alias("tspan"),
-        PART,
     )
     write_keyed_records(records, "uid", path)
 
 
-def parse_stat_lines(lines: DataFrame) -> Parsed:
-    """The last usable line of each user, or of each part of a split record, as a typed row."""
+def parse_stat_lines(lines: DataFrame, store: bool = False) -> Parsed:
+    """The last usable line of each user as a typed row. Set ``store`` to read the rejects too."""
 
     def id_set(field: str) -> Column:
         return F.sort_array(F.array_distinct(F.array_compact(field)))
 
     parsed = with_json_record(lines.withColumn("user_id", leading_id()), after_first_tab(), _FIELDS)
     usable = F.col("user_id").isNotNull() & F.col("record").isNotNull()
-    records = parsed.where(usable).select("line_id", "user_id", "record.*")
-    stats = top_rows(records, ["user_id", PART], [F.desc("line_id")], 1, "recency").select(
+    records, rejects = split_records(parsed, usable, store)
+    records = records.select("line_id", "user_id", "record.*")
+    stats = top_rows(records, ["user_id"], [F.desc("line_id")], 1, "recency").select(
         "user_id",
         F.col("js").alias("no_js_rate"),
         F.col("rss").alias("rss_rate"),
@@ -73,4 +69,4 @@ def parse_stat_lines(lines: DataFrame) -> Parsed:
         F.col("reqs").alias("n_requests"),
         "tspan",
     )
-    return Parsed(stats, parsed.where(~usable).select(*lines.columns))
+    return Parsed(stats, rejects)

@@ -47,9 +47,13 @@ class Tables:
         """One table as it is stored."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def log(self) -> DataFrame:
+        """The search log, invalid rows included."""
+        return self.read("search_log")
+
     def requests(self) -> DataFrame:
         """The valid requests of the search log."""
-        return valid_requests(self.read("search_log"))
+        return valid_requests(self.log())
 
     def listed_members(self) -> DataFrame:
         """The distinct memberships on the watchlist."""
@@ -65,14 +69,14 @@ class Tables:
         with OwnFolder(self.spark, shared_folder(self.spark)) as scratch:
             yield restore_log_folders(self.read("log_lines"), f"{scratch.path}/logs")
 
-    def matrices(self) -> Parsed:
-        """The cells of the archived matrices."""
-        return parse_matrix_lines(self.read("matrix_lines"))
+    def matrices(self, store: bool = False) -> Parsed:
+        """The cells of the archived matrices. Set ``store`` to read the rejects too."""
+        return parse_matrix_lines(self.read("matrix_lines"), store)
 
     def dictionary(self) -> Parsed:
         """The archived dictionary, whose texts are verbatim."""
         return parse_dictionary_lines(self.read("dictionary_lines"), escaped=False)
 
-    def user_stats(self) -> Parsed:
-        """The archived user statistics."""
-        return parse_stat_lines(self.read("user_stat_lines"))
+    def user_stats(self, store: bool = False) -> Parsed:
+        """The archived user statistics. Set ``store`` to read the rejects too."""
+        return parse_stat_lines(self.read("user_stat_lines"), store)

@@ -6,11 +6,9 @@ also knows its size, so it can broadcast a small one without first shuffling the
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +24,13 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's scratch space. Only a local session falls back to a temporary folder."""
+    """This application's scratch space. Only a local session falls back to its warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(Path(tempfile.mkdtemp()).as_uri())
-        folder = context.getCheckpointDir()
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
     return f"{folder.rstrip('/')}/clicksieve-{context.applicationId}"
 
 

@@ -1,14 +1,15 @@
 """Sparing a group's broadest member changes no result."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clicksieve.operators import bots, evidence, matrices, overlap, patterns
 from clicksieve.operators.detection import Detection
-from clicksieve.settings import MAX_COPIED_ITEMS
-from tests.builders import SMALL, frame
-from tests.compare import assert_same_rows, rows_of, tuples
+from tests.builders import SMALL, frame, log, request
+from tests.compare import assert_same_rows, tuples
 
 CREW = [f"bot{number}" for number in range(30)]
 SUBMITTED = {
@@ -38,8 +39,7 @@ def submitted(spark):
     return frame(spark, "user_id string, query_text string, submits bigint", rows)
 
 
-def test_condensed_matrices(members, submitted, configure):
-    configure(MAX_COPIED_ITEMS, 5)
+def test_condensed_matrices(members, submitted):
     plain = matrices.group_cells(members, submitted)
     condensed = matrices.condensed_cells(members, submitted)
     in_crew = condensed.where("query_text = 'crew' AND user_id = 'no cookie'")
@@ -51,17 +51,36 @@ def test_condensed_matrices(members, submitted, configure):
     assert_same_rows(patterns.count_spectrum(condensed, 2), patterns.count_spectrum(plain, 2))
 
 
-def test_most_shared_values(members, submitted, configure):
+def test_a_search_names_every_query_of_the_broadest_member(spark):
+    sent = [request(user, query) for user in GROUPS["crew"] for query in SUBMITTED[user]]
+    search = bots.detect_bots(log(spark, sent), SMALL)
+    found, expected = search.analysis, bots.analyse_groups(search.analysis.cells, SMALL)
+    assert_same_rows(found.loadings, expected.loadings)
+    top = bots.top_bot_queries(found, search.bots, 100).where("query_text = 'a'")
+    assert {query for (query,) in tuples(top, "cell_query")} == {*SUBMITTED["no cookie"], "b", "c"}
+
+
+def sharers(users):
+    return Counter(query for user in users for query in SUBMITTED[user])
+
+
+def test_most_shared_values(members, submitted):
     values = submitted.selectExpr("user_id", "'ip' AS feature", "query_text AS value")
-    expected = rows_of(evidence.most_shared(members, values))
-    configure(MAX_COPIED_ITEMS, 5)
-    assert_same_rows(evidence.most_shared(members, values), expected)
+    expected = [
+        (group, *min(sharers(users).items(), key=lambda item: (-item[1], item[0])))
+        for group, users in sorted(GROUPS.items())
+    ]
+    found = evidence.most_shared(members, values)
+    assert tuples(found, "query_text", "top_value", "n_sharing") == expected
+
 
+def test_best_matching_listed_groups(members, submitted):
+    def best_match(users):
+        sizes, shared = sharers(SUBMITTED), sharers(users)
+        return min(shared, key=lambda q: (-shared[q] / (len(users) + sizes[q] - shared[q]), q))
 
-def test_best_matching_listed_groups(members, submitted, configure):
     sized = members.withColumn("n_users", F.count("*").over(Window.partitionBy("query_text")))
-    detection = Detection(sized.drop("user_id").distinct(), sized)
     listed = submitted.withColumn("url", F.lit(None).cast("string"))
-    expected = rows_of(overlap.match_groups(detection, listed))
-    configure(MAX_COPIED_ITEMS, 5)
-    assert_same_rows(overlap.match_groups(detection, listed), expected)
+    found = overlap.match_groups(Detection(sized.drop("user_id").distinct(), sized), listed)
+    expected = [(group, best_match(users)) for group, users in sorted(GROUPS.items())]
+    assert tuples(found, "query_text", "match_query") == expected

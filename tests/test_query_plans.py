@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.operators import ranking
 from clicksieve.operators.joins import join_on
-from clicksieve.operators.matrices import submitted_queries
+from clicksieve.operators.matrices import group_cells, submitted_queries
 from clicksieve.queries import detection
 from clicksieve.queries.defaults import SETTINGS
 from clicksieve.sources.tables import Tables
@@ -47,6 +47,16 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, configu
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.sum(F.col("id") / F.col("count"))))
 
 
+def test_the_cells_of_a_user_with_a_third_of_the_rows_are_spread_over_all_tasks(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    user = "if(id % 3 = 0, 'no cookie', string(id)) AS user_id"
+    submitted = spark.range(90_000).selectExpr(user, "string(id) AS query_text", "1L AS submits")
+    members = spark.range(60).selectExpr("string(id) AS query_text", "'x' AS url", user)
+    tasks = group_cells(members, submitted).select(F.spark_partition_id().alias("task"))
+    sizes = [row["count"] for row in tasks.groupBy("task").count().collect()]
+    assert sum(sizes) == 20 * 30_000 + 40 and max(sizes) < sum(sizes) / 4
+
+
 def test_top_rows_are_cut_down_before_the_shuffle(spark, final_plan):
     rows = spark.range(1000, numPartitions=4).withColumn("key", F.col("id") % 2)
     plan = final_plan(ranking.top_rows(rows, ["key"], ["id"], 100, "place"))

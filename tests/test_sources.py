@@ -2,34 +2,27 @@
 
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from clicksieve.functions.hashing import text_id, url_id
 from clicksieve.operators import matrices, packing, users
 from clicksieve.operators.dictionary import query_dictionary
 from clicksieve.operators.requests import request_flags
-from clicksieve.settings import MAX_RECORD_ITEMS
 from clicksieve.sources import dictionary_files, log_files, matrix_files, stage_files, stats_files
 from clicksieve.sources.lines import read_lines
 from clicksieve.sources.report_files import write_report
 from tests.builders import AWKWARD_TEXTS, SMALL, cells, frame, log, numbered_lines, request
-from tests.compare import assert_same_rows, rows_of, tuples, written_lines
+from tests.compare import assert_same_rows, tuples, written_lines
 
 REQUEST = {"time": 1.5, "query": "q", "user": {"id": "u"}, "result": []}
 MATRIX = {"query": 1, "url": 0, "uids": [7], "qhashes": [8], "rows": [0], "cols": [0], "data": [2]}
+TRAILERS = [',"x":1', ",{}", '],"x":[1', "]}", ","]
 
 
 def changed(record: dict, **fields) -> str:
     return json.dumps(record | fields)
 
 
-@pytest.fixture(params=[3, 1000], ids=["split records", "whole records"])
-def split(configure, request) -> bool:
-    configure(MAX_RECORD_ITEMS, request.param)
-    return request.param == 3
-
-
 def test_each_log_line_gets_the_first_reason_that_applies(spark):
     sound = json.dumps(REQUEST)
     cases = {
@@ -106,8 +99,9 @@ def test_only_the_last_sound_matrix_of_a_group_counts(spark):
         {"rows": [], "cols": [], "data": []},
     ]
     unsound = [None, json.dumps(MATRIX)[:-1], json.dumps(MATRIX) + "x"]
+    unsound += [json.dumps(MATRIX) + trailer for trailer in TRAILERS]
     unsound += [changed(MATRIX, **fault) for fault in faults]
-    lines = [json.dumps(MATRIX), changed(MATRIX, **last, foc="ignored"), *unsound]
+    lines = [changed(MATRIX, record_part=0), changed(MATRIX, **last, foc="ignored"), *unsound]
 
     parsed = matrix_files.parse_matrix_lines(numbered_lines(spark, lines))
     assert tuples(parsed.rows) == [(1, 0, biggest, 8, 7)]
@@ -133,8 +127,9 @@ def test_lines_of_files_are_ordered_by_name_and_position(spark, configure, tmp_p
 
 
 def test_statistics_come_whole_from_the_last_usable_line(spark):
-    usable = ['1\t{"js": 1, "reqs": 4}', '1\t{"rss": 0.5,\t"ip": [3, null, -1, 3]}', "2\t{}"]
+    usable = ['1\t{"js": 1, "record_part": 4}', '1\t{"rss": 0.5,\t"ip": [3, null, -1, 3]}', "2\t{}"]
     unusable = [None, '1\t{"js": 0', "1\tnull", "1\t[]", "x\t{}", "{}"]
+    unusable += ["1\t{}" + trailer for trailer in TRAILERS]
     parsed = stats_files.parse_stat_lines(numbered_lines(spark, usable + unusable))
     stats = tuples(parsed.rows, "user_id", "no_js_rate", "rss_rate", "ips")
     assert stats == [(1, None, 0.5, [-1, 3]), (2, None, None, None)]
@@ -148,7 +143,7 @@ def test_dictionary_comes_back_from_its_files(spark, tmp_path):
     assert_same_rows(entries.rows.select(*dictionary.columns), dictionary)
 
 
-def test_cells_survive_the_stage_files(spark, tmp_path, split):
+def test_cells_survive_the_stage_files(spark, tmp_path):
     groups = [(text, url) for text in AWKWARD_TEXTS[:4] for url in (None, text)]
     members = [(*group, user) for group in groups for user in AWKWARD_TEXTS]
     members = frame(spark, "query_text string, url string, user_id string", members)
@@ -165,34 +160,48 @@ def test_cells_survive_the_stage_files(spark, tmp_path, split):
 
     restored = packing.profile_cells(stage_files.read_profiles(spark, paths[3]))
     assert_same_rows(restored, matrices.group_cells(members, counts))
-    assert (len(written_lines(paths[3])) > len(AWKWARD_TEXTS)) == split
+    assert len(written_lines(paths[3])) == len(AWKWARD_TEXTS)
+
+
+def write_matrices(table, folder):
+    groups = matrices.summarise_groups(table).withColumn("kind", matrices.group_kind(SMALL))
+    matrix_files.write_matrices(packing.pack_matrices(table, groups), str(folder))
 
 
-def test_matrices_come_back_from_their_files(spark, tmp_path, split):
+def test_a_record_of_any_size_is_one_line(spark, tmp_path):
+    columns = "'u' AS user_id", "string(id) AS query_text", "2L AS submits"
+    counts = spark.range(300_000).selectExpr(*columns)
+    stage_files.write_user_queries(counts, str(tmp_path / "queries"))
+    member = frame(spark, "query_text string, url string, user_id string", [("q", None, "u")])
+    write_matrices(matrices.group_cells(member, counts), tmp_path)
+
+    (of_user,) = written_lines(tmp_path / "queries")
+    (of_group,) = written_lines(tmp_path / "rest_groups")
+    assert json.loads(of_user[2:])["submits"] == json.loads(of_group)["data"] == [2] * 300_000
+
+
+def test_matrices_come_back_from_their_files(spark, tmp_path):
     wide = {user: dict.fromkeys(AWKWARD_TEXTS[n:], n + 1) for n, user in enumerate(AWKWARD_TEXTS)}
     table = cells(spark, {"wide": wide, "narrow": {"u": {"a": 2}}})
-    groups = matrices.summarise_groups(table).withColumn("kind", matrices.group_kind(SMALL))
-    matrix_files.write_matrices(table, groups, str(tmp_path))
+    write_matrices(table, tmp_path)
 
     focused, rest = str(tmp_path / "focused_groups"), str(tmp_path / "rest_groups")
     restored = matrix_files.parse_matrix_lines(read_lines(spark, focused, rest)).rows
     ids = text_id("query_text"), url_id("url"), text_id("user_id"), text_id("cell_query")
     assert tuples(restored) == tuples(table.select(*ids, "submits"))
     assert [json.loads(line)["foc"] for line in written_lines(focused)] == [1.0]
-    assert (len(written_lines(rest)) > 1) == split
+    assert len(written_lines(rest)) == 1
 
 
-def test_statistics_come_back_from_their_files(spark, tmp_path, split):
+def test_statistics_come_back_from_their_files(spark, tmp_path):
     rows = [request("u", text, time=1000.126, ip=text) for text in AWKWARD_TEXTS[:5]]
     flagged = request_flags(log(spark, [*rows, request("u", time=5.0, js_events=1)]), "10")
-    values = users.user_values(flagged, list(users.VALUE_LISTS.values()))
-    stats_files.write_user_stats(users.user_rates(flagged), values, str(tmp_path / "out"))
+    stats_files.write_user_stats(users.user_stats(flagged), str(tmp_path / "out"))
 
     stats = stats_files.parse_stat_lines(read_lines(spark, str(tmp_path / "out"))).rows
-    assert set(tuples(stats, "no_js_rate", "n_requests", "tspan")) == {(0.833, 6, 100.13)}
+    assert tuples(stats, "no_js_rate", "n_requests", "tspan") == [(0.833, 6, 100.13)]
     ids = {name: text_id(name) for name in ("user_id", "value")}
     assert_same_rows(users.unpack_values(stats), users.user_values(flagged).withColumns(ids))
-    assert (len(rows_of(stats)) > 1) == split
 
 
 def test_report_layout(spark, tmp_path):
