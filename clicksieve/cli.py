@@ -8,16 +8,19 @@ import logging
 import tomllib
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, fields
 from typing import get_args, get_type_hints
 
 from pyspark.sql import SparkSession
 
 from clicksieve.operators.bots import CORRELATED, Score
 from clicksieve.operators.matrices import FOCUSED
+from clicksieve.operators.verdicts import user_labels
 from clicksieve.plans import analysis, reports
 from clicksieve.plans.evaluation import evaluate_run
 from clicksieve.plans.mining import STAGES, MiningRun, mine_logs
+from clicksieve.plans.purge import purge_run
+from clicksieve.plans.takeover import DatasetPaths, IdRun
 from clicksieve.queries.catalog import named_queries
 from clicksieve.queries.defaults import SETTINGS
 from clicksieve.session import build_session
@@ -65,6 +68,24 @@ def stage(spark: SparkSession, options: Namespace) -> None:
     print(json.dumps(MiningRun.open(spark, options.root).run_stage(options.name)))
 
 
+def takeover(spark: SparkSession, options: Namespace) -> None:
+    """Run stages 2 to 6, or one of them, on id-keyed files that another program wrote."""
+    given = {field.name: getattr(options, field.name) for field in fields(DatasetPaths)}
+    paths = DatasetPaths.under(options.root, **{name: at for name, at in given.items() if at})
+    run = IdRun(spark, paths, options.settings, lambda: spark.read.parquet(options.requests))
+    if options.stage:
+        run.run_stage(options.stage)
+    else:
+        run.finish()
+
+
+def purge(spark: SparkSession, options: Namespace) -> None:
+    """Publish a finished run anew without the users whose latest verdict is 'human'."""
+    cleared = user_labels(spark.read.parquet(options.reviews)).where("NOT is_bot")
+    purged = purge_run(MiningRun.open(spark, options.root), cleared, options.output)
+    print(json.dumps(purged.counts()))
+
+
 def evaluate(spark: SparkSession, options: Namespace) -> None:
     """Analyse a finished mining run and write both evidence reports into its folder."""
     flagged = evaluate_run(MiningRun.open(spark, options.root))
@@ -144,6 +165,12 @@ def _parser() -> ArgumentParser:
 
     add(stage, root).add_argument("name", choices=STAGES)
     add(evaluate, root)
+    add(purge, root | {"--reviews": "Parquet table of manual verdicts"} | output)
+
+    command = add(takeover, root | {"--requests": "Parquet table of the search log"}, defaults={})
+    command.add_argument("--stage", choices=list(STAGES)[1:], help="run only this stage")
+    for field in fields(DatasetPaths):
+        command.add_argument(f"--{field.name.replace('_', '-')}", help=f"default ROOT/{field.name}")
 
     command = add(analyse, {"--matrices": "matrix files"} | output, timeless)
     command.add_argument("--score", choices=get_args(Score), default="distance")

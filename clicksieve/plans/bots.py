@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.operators import GROUP
+from clicksieve.functions.requests import in_current_folder
+from clicksieve.operators import GROUP, MEMBERSHIP
 from clicksieve.operators.bots import CORRELATED, detect_bots
 from clicksieve.operators.evidence import EVIDENCE, group_evidence
-from clicksieve.operators.joins import flag_few_users, join_on, spread
+from clicksieve.operators.joins import flag_few_users, flag_users, join_on, spread
 from clicksieve.operators.matrices import FOCUSED, SKIPPED
-from clicksieve.operators.requests import suspect_requests
+from clicksieve.operators.requests import current_period, suspect_requests
+from clicksieve.operators.screening import screen_users
 from clicksieve.operators.users import user_rates, user_values
 from clicksieve.settings import Settings
 from clicksieve.sources.report_files import write_report
-from clicksieve.storage.publish import publish_split, publishing
+from clicksieve.storage.publish import publish_split, publish_table, publishing
 from clicksieve.storage.scratch import materialize, scratch_scope
 
 
@@ -51,6 +53,19 @@ def report_bots(requests: DataFrame, root: str, settings: Settings) -> DataFrame
     return report
 
 
+def screen_by_patterns(requests: DataFrame, root: str, settings: Settings) -> DataFrame:
+    """Publish the correlated groups' ``patterns``, and find all current users who fit one of them.
+
+    ``is_member`` and ``is_bot`` tell whom the group, and the search for bots, knew already.
+    """
+    search = detect_bots(requests, settings)
+    patterns = publish_table(search.analysis.loadings.drop("sigma"), root, "patterns")
+    submissions = current_period(requests.where(in_current_folder()), settings.cutoff)
+    members = search.detection.members.select(*MEMBERSHIP, F.lit(True).alias("is_member"))
+    fits = join_on(screen_users(patterns, submissions), members, MEMBERSHIP, "left")
+    return flag_users(fits.fillna({"is_member": False}), search.bots, "is_bot")
+
+
 def remove_bot_traffic(requests: DataFrame, root: str, settings: Settings) -> DataFrame:
     """Publish ``clean_log`` and ``removed_requests``, and return the first.
 

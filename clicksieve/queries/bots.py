@@ -37,6 +37,14 @@ def report_bots_from_logs(
     return bots.report_bots(requests, root, settings)
 
 
+def screen_users_by_saved_patterns(
+    spark: SparkSession, data_dir: str, settings: Settings = SETTINGS, output: str | None = None
+) -> DataFrame:
+    """Save the correlated groups' patterns, and find all current accounts that follow one."""
+    requests = Tables(spark, data_dir).requests()
+    return bots.screen_by_patterns(requests, output_folder(spark, output), settings)
+
+
 def remove_bot_traffic(
     spark: SparkSession, data_dir: str, settings: Settings = SETTINGS, output: str | None = None
 ) -> DataFrame:

@@ -11,9 +11,10 @@ import pytest
 from clicksieve import cli
 from clicksieve.plans import mining, stages
 from clicksieve.plans.mining import MiningRun, mine_logs
+from clicksieve.plans.purge import purge_run
 from clicksieve.queries import bots_sql
 from clicksieve.queries.mining import evaluate_mining_run
-from tests.builders import SMALL, small_campaign, write_log_folders
+from tests.builders import SMALL, small_campaign, users, write_log_folders
 from tests.compare import run_sql, tuples, written_lines
 
 TEXT_DATASETS = {
@@ -71,7 +72,8 @@ def test_groups_and_counts(spark, finished):
         ("c", "x", pytest.approx(1.386294), 4, 3, 12, 0.0, "rest"),
         ("promo", "p", pytest.approx(1.791759), 3, 1, 6, 1.0, "focused"),
     ]
-    assert run.counts() == {"n_groups": 4, "n_memberships": 16, "n_users": 8, "n_cells": 42}
+    counts = {"n_groups": 4, "n_memberships": 16, "n_invalid": 0, "n_users": 8, "n_cells": 42}
+    assert run.counts() == counts
     assert dict(tuples(run.folder.record_counts())) == TEXT_DATASETS
     assert {name: len(lines) for name, lines in contents(finished).items()} == TEXT_DATASETS
     quarantine = spark.read.parquet(str(finished / "quarantine"))
@@ -120,11 +122,36 @@ def test_running_a_stage_alone_outdates_those_that_read_it(spark, root, capsys):
         run.run_stage("matrices")
 
 
+def test_matrices_are_the_same_when_built_from_the_profile_files(spark, finished, root):
+    MiningRun.open(spark, str(root)).run_stage("matrices")
+    assert contents(root) == contents(finished)
+
+
 def test_a_run_is_not_resumed_with_other_settings(spark, logs, root):
     with pytest.raises(ValueError, match="other settings"):
         mine_logs(spark, *logs, str(root), replace(SMALL, min_kld=1.0), resume=True)
 
 
+def test_a_purge_leaves_no_trace_of_cleared_users_and_is_idempotent(spark, root, tmp_path):
+    cleared = users(spark, ["m", "f1", "f2", "f3", "unknown"])
+    once = purge_run(MiningRun.open(spark, str(root)), cleared, str(tmp_path / "once"))
+    purge_run(once, cleared, str(tmp_path / "twice"))
+
+    written = contents(tmp_path / "once")
+    assert written == contents(tmp_path / "twice")
+    assert [len(lines) for lines in written.values()] == [4, 12, 4, 4, 3, 4, 0, 3, 4]
+    assert [len(json.loads(line)["users"]) for line in written["pairs"]] == [4, 4, 4, 0]
+    assert all(json.loads(line)["rows"] == [0, 1, 2] * 4 for line in written["rest_groups"])
+    assert not (tmp_path / "once" / "requests").exists()
+
+
+def test_a_stopped_purge_leaves_only_the_earlier_run(spark, finished, root, tmp_path, monkeypatch):
+    fail_in(monkeypatch, "profiles")
+    with pytest.raises(InterruptedError):
+        purge_run(MiningRun.open(spark, str(root)), users(spark, ["m"]), str(tmp_path / "new/run"))
+    assert contents(root) == contents(finished) and not list((tmp_path / "new").rglob("part-*"))
+
+
 def test_paths_are_checked_before_anything_moves(spark, logs, tmp_path):
     history, current = logs
     with pytest.raises(FileNotFoundError):

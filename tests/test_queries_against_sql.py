@@ -2,6 +2,7 @@
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,16 @@ from clicksieve.storage.scratch import scratch_scope
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 QUERIES = named_queries()
+# These also run on the tables with nulls, repeated rows and repeated keys.
+CORE = (
+    "ingest_search_logs",
+    "extract_suspicious_pairs",
+    "build_group_matrices",
+    "compute_user_stats",
+    "detect_bots_end_to_end",
+    "report_focused_groups",
+    "report_correlated_groups",
+)
 
 
 def statement_of(name: str) -> str | None:
@@ -17,21 +28,32 @@ def statement_of(name: str) -> str | None:
     return getattr(statements, name.upper(), None)
 
 
+CASES = [(name, None) for name in QUERIES if statement_of(name)] + [(name, "odd") for name in CORE]
+
+
+def folder_of(data_dir: str, tables: str | None) -> str:
+    return str(Path(data_dir).with_name(tables)) if tables else data_dir
+
+
 @pytest.fixture(scope="module")
 def results(spark, data_dir, request):
     """Small queries mostly wait for Spark's planning, so the selected ones run side by side."""
 
-    def run(name):
+    def run(name, tables):
         with scratch_scope(spark):
-            return rows_of(QUERIES[name](spark, data_dir))
+            return rows_of(QUERIES[name](spark, folder_of(data_dir, tables)))
 
-    selected = [test for test in request.session.items if test.module is request.module]
-    names = [test.callspec.params["name"] for test in selected]
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = [test.callspec.params for test in tests]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(run, name) for name in names}
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_matches_its_statement(results, data_dir, name):
-    assert_same_rows(results[name].result(), run_sql(statement_of(name), data_dir))
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query_matches_its_statement(results, data_dir, name, tables):
+    if tables and not Path(folder_of(data_dir, tables)).exists():
+        pytest.skip(f"there are no {tables} tables")
+    expected = run_sql(statement_of(name), folder_of(data_dir, tables))
+    assert expected
+    assert_same_rows(results[name, tables].result(), expected)
