@@ -20,6 +20,8 @@ from clicksieve.storage.files import OwnFolder, unique_name
 # repeated keys in a few megabytes, whereas Snappy alone shrinks data some twenty times at most.
 _HONEST_SIZE = {"parquet.enable.dictionary": "false", "compression": "snappy"}
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -65,6 +67,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save_table(rows, scratch_path(rows.sparkSession, "table"))
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write in the block as soon as that write is done.
+
+    Otherwise they take up disk until a garbage collection happens to find them.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def with_ids(rows: DataFrame, name: str) -> DataFrame:
     """Give each row a unique 64-bit number, written down so that retried tasks cannot change it."""
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
