@@ -42,6 +42,15 @@ def fingerprint(*values: Column) -> Column:
     return F.struct(F.xxhash64(*parts).alias("high"), F.xxhash64(F.lit(1), *parts).alias("low"))
 
 
+def draw_rows(rows: DataFrame, n_rows: int, most: int) -> DataFrame:
+    """A reproducible sample of at most ``most`` of a table's ``n_rows`` rows, to fit a model on.
+
+    Rows that cannot be among the lowest hashes are left behind before any are gathered.
+    """
+    lot, share = F.xxhash64(*rows.columns), 2 * most / max(n_rows, 1)
+    return rows.where(lot <= (2 * share - 1) * 2.0**63).orderBy(lot).limit(most)
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, even if array functions refer to it per item."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

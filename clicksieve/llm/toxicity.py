@@ -31,7 +31,7 @@ from clicksieve.llm.batches import (
     scramble,
     text_chunks,
 )
-from clicksieve.llm.columns import whole_text
+from clicksieve.llm.columns import draw_rows, whole_text
 from clicksieve.llm.string_kernel import Landmarks
 from clicksieve.operators.joins import stack
 from clicksieve.storage.scratch import materialize
@@ -134,7 +134,11 @@ def train_toxicity(
         verdicts.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     )
     n_toxic, n_labels = verdicts.agg(F.count_if("toxic"), F.count("*")).first()
-    sample = _draw_sample(documents, verdicts, max_documents // 2, max_bytes // 2)
+    chosen = stack(
+        draw_rows(verdicts.where(F.col("toxic")), n_toxic, max_documents // 2),
+        draw_rows(verdicts.where(~F.col("toxic")), n_labels - n_toxic, max_documents // 2),
+    )
+    sample = _fetch_texts(documents, chosen, max_documents // 2, max_bytes // 2)
     sentences = _Sentences.of(sample["text"].combine_chunks())
     toxic = sample["toxic"].to_numpy()
     landmarks, weights, bias = _fit_machine(sentences, toxic, n_landmarks, cost)
@@ -171,14 +175,8 @@ def _prepared_text() -> Column:
     return F.replace(joined, F.lit("\n"), F.lit(". "))
 
 
-def _draw_sample(documents: DataFrame, verdicts: DataFrame, rows: int, size: int) -> pa.Table:
+def _fetch_texts(documents: DataFrame, chosen: DataFrame, rows: int, size: int) -> pa.Table:
     """Up to ``rows`` texts and ``size`` bytes of each label. No text may take over half of that."""
-
-    def of_each_label(table: DataFrame, lot: Column) -> DataFrame:
-        halves = (table.where(F.col("toxic") == label) for label in (True, False))
-        return stack(*(half.orderBy(lot).limit(rows) for half in halves))
-
-    chosen = of_each_label(verdicts, F.xxhash64("doc_id"))
     texts = materialize(
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
@@ -186,9 +184,10 @@ def _draw_sample(documents: DataFrame, verdicts: DataFrame, rows: int, size: int
         .distinct()
         .withColumns({"lot": F.sha2("text", 256), "size": F.octet_length("text")})
     )
-    sizes = of_each_label(texts.where(F.col("size") <= size // 2).drop("text"), F.col("lot"))
-    used = F.sum("size").over(Window.partitionBy("toxic").orderBy("lot"))
-    fitting = sizes.withColumn("used", used).where(F.col("used") <= size).select("toxic", "lot")
+    in_turn = Window.partitionBy("toxic").orderBy("lot")
+    fits = (F.sum("size").over(in_turn) <= size) & (F.count("*").over(in_turn) <= rows)
+    fitting = texts.where(F.col("size") <= size // 2).withColumn("fits", fits).where("fits")
+    fitting = fitting.select("toxic", "lot")
     sample = texts.join(F.broadcast(fitting), ["toxic", "lot"]).toArrow()
     return sample.sort_by([("lot", "ascending"), ("toxic", "ascending")])
 

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.llm.batches import offsets_of
+from clicksieve.llm.columns import draw_rows
 from clicksieve.operators.joins import join_on
-from clicksieve.operators.ranking import greatest, top_rows
+from clicksieve.operators.ranking import top_rows
 from clicksieve.storage.scratch import Generations, materialize, with_ids
 
 _BLOCK_QUERIES = 512
@@ -95,8 +96,8 @@ def build_index(
     An annulus is dealt into tiles of about ``tile_rows``, even if all its vectors are equal.
     """
     vectors = vectors.select("vec_id", "vector")
-    width = greatest(vectors, F.size("vector"))
-    sample = vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(sample_rows).toArrow()
+    n_rows, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
+    sample = draw_rows(vectors, n_rows, sample_rows).toArrow()
     sample = _matrix(sample["vector"].combine_chunks(), width)
     pivots, radii = _fit_pivots(sample, n_pivots, n_rings)
 
