@@ -35,16 +35,13 @@ from clicksieve.llm.columns import whole_text
 # The byte-level split pattern, over the classes of letters and of numbers.
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
 # Letters and numbers assigned after Unicode 16, which the tokenizers library takes for symbols.
-_NEWER = (
-    "[՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢"
-    "꟱꭬꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
-    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
-    "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
-    "\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
-    "\U00018d80-\U00018df2\U00018e00-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6"
-    "\U0001df1f-\U0001df24\U0001df2b-\U0001dfff\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f"
-    "\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
-)
+_NEWER_RANGES = """
+    0558 058B 058C 088F 0C5C 0CDC 208F 209D-209F A7CE A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DFFF
+    1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
 # In UTF-8, every white space character beyond ASCII begins with one of these bytes.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 # The bytes that stand for themselves in a vocabulary file; the others are numbered from U+0100.
@@ -176,9 +173,10 @@ class _Encoder:
             self._suffixes.add_word(spelling.decode("latin-1"), (token, len(spelling)))
         self._suffixes.make_automaton()
 
-        self._newer = regex.compile(_NEWER)
+        newer = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_RANGES)
+        self._newer = regex.compile(f"[{newer}]")
         self._pieces = regex.compile(_PIECES.format(L=r"\p{L}", N=r"\p{N}"))
-        older = {name: rf"[\p{{{name}}}--{_NEWER}]" for name in "LN"}
+        older = {name: rf"[\p{{{name}}}--[{newer}]]" for name in "LN"}
         self._pieces_beside_newer = regex.compile(_PIECES.format(**older), regex.VERSION1)
         added = sorted(vocabulary.added, key=len, reverse=True)
         self._added = regex.compile(f"({'|'.join(map(regex.escape, added)) or '(?!)'})")

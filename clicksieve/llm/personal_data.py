@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.llm.batches import text_chunks
@@ -158,6 +158,7 @@ _PARSERS: dict[str, tuple[list[str], Callable[[str, int, int, int], _Candidate |
 }
 KINDS = tuple(_PARSERS)
 
+_SPANS_DDL = "array<struct<kind: string, start: int, end: int>>"
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
@@ -178,7 +179,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     A null or empty text has no spans. Rows are treated on their own, whatever their id.
     """
 
-    @F.arrow_udf("array<struct<kind: string, start: int, end: int>>")
+    @F.arrow_udf(_SPANS_DDL)
     def spans(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         anchors = _anchor_automaton()
         for texts in text_chunks(arrays):
@@ -192,22 +193,26 @@ def redact(documents: DataFrame) -> DataFrame:
 
     Overlapping spans give one mark, that of the first. A null text stays null.
     """
-    text = F.make_valid_utf8(F.col("text"))
 
-    def state(done: Column, end: Column) -> Column:
-        return F.struct(done.alias("done"), end.alias("end"))
+    @F.arrow_udf(f"text string, spans {_SPANS_DDL}")
+    def redacted(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        anchors, fields = _anchor_automaton(), pa.struct({"text": pa.string(), "spans": _SPANS})
+        for texts in text_chunks(arrays):
+            scanned = ((text, _scan(text, anchors)) for text in texts.to_pylist())
+            yield pa.array([(_mask(text, spans), spans) for text, spans in scanned], fields)
 
-    def mask(sofar: Column, span: Column) -> Column:
-        before = F.substring(text, sofar["end"] + 1, span["start"] - sofar["end"])
-        marked = F.concat(sofar["done"], before, F.lit("<"), span["kind"], F.lit(">"))
-        done = F.when(span["start"] >= sofar["end"], marked).otherwise(sofar["done"])
-        return state(done, F.greatest(sofar["end"], span["end"]))
+    result = redacted(F.make_valid_utf8(whole_text()))
+    text = F.when(F.col("text").isNotNull(), result["text"])
+    return documents.withColumns({"text": text, "spans": result["spans"]})
 
-    def finish(sofar: Column) -> Column:
-        return F.concat(sofar["done"], F.substr(text, sofar["end"] + 1))
 
-    masked = F.aggregate("spans", state(F.lit(""), F.lit(0)), mask, finish)
-    return find_personal_data(documents).withColumn("text", masked)
+def _mask(text: str, spans: list[tuple[str, int, int]]) -> str:
+    pieces, done = [], 0
+    for kind, start, end in spans:
+        if start >= done:
+            pieces += [text[done:start], f"<{kind}>"]
+        done = max(done, end)
+    return "".join([*pieces, text[done:]])
 
 
 def _anchor_automaton() -> ahocorasick.Automaton:

@@ -28,7 +28,8 @@ def assert_same_as_library(spark, path, texts):
 
 def test_ids_equal_those_of_the_tokenizers_library(spark, path):
     chance = random.Random(0)
-    pieces = [*"   \n\n\t\r\x0b\x1c\x85\xa0 　​\0aeA1٣²!'<é中😀౜\U00011de0"]
+    pieces = [*"   \n\n\t\r\x0b\x1c\x85\xa0\0aeA1٣²!'<é中😀"]
+    pieces += map(chr, [0x2003, 0x3000, 0x200B, 0x0C5C, 0x11DE0])
     pieces += ["'s", "'ll", "'S", "the", "ing", "000", "....", "<|endoftext|>", "<|endof"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(5000)]
     texts += [prose(1, 50_000, 12), "a" * 100_001, "".join(chance.choices("etaoin", k=100_000))]
