@@ -59,3 +59,21 @@ FROM lists JOIN summaries USING (g)"""
 COMPUTE_USER_STATS = f"""
 WITH {_WATCHED}, {USER_STATS}
 SELECT * RENAME (signed_up AS created) FROM stats"""
+
+# The result of ``purge_cleared_users`` with texts for its ids, which DuckDB cannot compute.
+GROUPS_WITHOUT_CLEARED_USERS = f"""
+WITH {REQUESTS}, {DETECTION}, {CELLS},
+cleared AS (
+    SELECT user_id FROM review_labels WHERE verdict IN ('bot', 'human') GROUP BY user_id
+    HAVING first(verdict ORDER BY reviewed_at DESC, verdict) = 'human'),
+marked AS (
+    SELECT *, user_id NOT IN (FROM cleared) AS stays,
+           count(*) OVER (PARTITION BY g, user_id) AS breadth
+    FROM cells)
+SELECT g.query_text, g.url, count(DISTINCT user_id) FILTER (NOT stays) AS n_removed,
+       count(DISTINCT user_id) FILTER (stays) AS n_users,
+       count(DISTINCT cell_query) FILTER (stays) AS n_queries,
+       (sum(submits) FILTER (stays))::BIGINT AS traffic,
+       sum(if(stays AND breadth = 1, submits, 0)) / traffic AS focusness,
+       if(focusness > 0.9, 'focused', 'rest') AS kind
+FROM marked GROUP BY g HAVING n_users > 0"""

@@ -6,8 +6,10 @@ import math
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from clicksieve.functions.hashing import NO_CLICK_ID, hash_texts
 from clicksieve.sources.tables import SCHEMAS
 
 
@@ -22,6 +24,11 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def id_of(text: str | None) -> int:
+    """The id that run files have for a text, or for no click."""
+    return NO_CLICK_ID if text is None else hash_texts(pa.array([text]))[0].as_py()
+
+
 def written_lines(folder: Path | str) -> list[str]:
     """The lines of all text files that Spark wrote to a folder."""
     parts = sorted(Path(folder).glob("part-*"))

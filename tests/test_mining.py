@@ -12,10 +12,10 @@ from clicksieve import cli
 from clicksieve.plans import mining, stages
 from clicksieve.plans.mining import MiningRun, mine_logs
 from clicksieve.plans.purge import purge_run
-from clicksieve.queries import bots_sql
-from clicksieve.queries.mining import evaluate_mining_run
+from clicksieve.queries import bots_sql, mining_sql
+from clicksieve.queries.mining import evaluate_mining_run, purge_cleared_users
 from tests.builders import SMALL, small_campaign, users, write_log_folders
-from tests.compare import run_sql, tuples, written_lines
+from tests.compare import id_of, run_sql, tuples, written_lines
 
 TEXT_DATASETS = {
     "pairs": 4,
@@ -152,6 +152,13 @@ def test_a_stopped_purge_leaves_only_the_earlier_run(spark, finished, root, tmp_
     assert contents(root) == contents(finished) and not list((tmp_path / "new").rglob("part-*"))
 
 
+def test_the_purged_matrices_of_the_stored_log(spark, data_dir):
+    groups = (row.values() for row in run_sql(mining_sql.GROUPS_WITHOUT_CLEARED_USERS, data_dir))
+    expected = sorted((id_of(query), id_of(url), *figures) for query, url, *figures in groups)
+    assert any(n_removed for _, _, n_removed, *_ in expected)
+    assert tuples(purge_cleared_users(spark, data_dir)) == expected
+
+
 def test_paths_are_checked_before_anything_moves(spark, logs, tmp_path):
     history, current = logs
     with pytest.raises(FileNotFoundError):

@@ -2,22 +2,15 @@
 
 import json
 
-import pyarrow as pa
-
 from clicksieve import cli
-from clicksieve.functions.hashing import hash_texts
 from clicksieve.plans.takeover import DatasetPaths, IdRun
 from clicksieve.sources.matrix_files import read_filed_cells
 from tests.builders import SMALL, log, small_campaign
-from tests.compare import tuples, written_lines
+from tests.compare import id_of, tuples, written_lines
 
 LOWEST = -(2**63)
 
 
-def id_of(text: str) -> int:
-    return hash_texts(pa.array([text]))[0].as_py()
-
-
 def test_all_later_stages_follow_from_id_keyed_memberships(spark, tmp_path):
     f1, m = id_of("f1"), id_of("m")
     sound = [f'{f1}\t{{"query":{LOWEST},"url":0}}'] * 2 + [f'{m}\t{{"query":5,"url":6}}']
