@@ -65,7 +65,8 @@ def test_labels_travel_until_they_settle_or_the_job_fails(spark):
     names = spark.range(24).selectExpr("string(id) AS name").orderBy(F.xxhash64("name")).collect()
     sent = [request(f"u{n:02}", names[n + step].name) for n in range(23) for step in (0, 1)]
     found = communities.user_communities(log(spark, sent))
-    assert set(tuples(found, "community_id", "n_users", "cohesion")) == {("u00", 23, 1.0)}
+    # The queries at both ends have a single user, and so belong to no community.
+    assert set(tuples(found, "community_id", "n_users", "cohesion")) == {("u00", 23, 44 / 46)}
     with pytest.raises(RuntimeError, match="did not settle"):
         communities.user_communities(log(spark, sent), max_steps=2)
 

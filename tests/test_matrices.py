@@ -29,7 +29,8 @@ def test_focusness_is_the_traffic_share_of_one_query_users(spark):
 def test_packed_and_long_matrices_use_the_same_indices(spark, configure):
     configure(MAX_TASK_ROWS, 2)
     matrix = cells(spark, {"g": {"v": {"b": 4, "": 3}, "U": {"b": 2, "a": 1}}})
-    (packed,) = rows_of(packing.pack_matrices(matrix))
+    groups = matrices.summarise_groups(matrix).withColumn("kind", matrices.group_kind(SMALL))
+    (packed,) = rows_of(packing.pack_matrices(matrix, groups).drop("kind", "focusness"))
     assert (packed["user_ids"], packed["queries"]) == (["U", "v"], ["", "a", "b"])
     expected = [(0, 1, 1), (0, 2, 2), (1, 0, 3), (1, 2, 4)]
     lists = packed["cell_cols"], packed["cell_rows"], packed["cell_submits"]

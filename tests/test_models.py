@@ -60,7 +60,7 @@ def test_group_classifier_is_no_worse_than_the_fixed_rules(spark, data_dir, tmp_
     detected = run_sql(detection_sql.SUSPICIOUS_MEMBERS, data_dir)
     assert {group[:2] for group in groups} == {(row["query_text"], row["url"]) for row in detected}
     quality = json.loads((tmp_path / "group_model_quality.json").read_text())
-    assert quality["test_auc"] >= 0.7
+    assert quality["test_auc"] >= quality["test_auc_of_fixed_rules"]
     assert quality["test_agreement"] >= quality["test_agreement_of_fixed_rules"]
 
 
