@@ -114,7 +114,13 @@ class AddressRates(StreamJob):
 
 
 class WatchlistHits(StreamJob):
-    """Appends a hit for every request of a listed user and each group that they are listed in."""
+    """Appends a hit for every request of a listed user and each group that they are listed in.
+
+    The requests of the users with the most groups are salted, because each gives many hits.
+    """
+
+    _SALTED_USERS = 1024
+    _MAX_SALTS = 64
 
     def __init__(self, spark: SparkSession, root: str, members: DataFrame) -> None:
         super().__init__(spark, root)
@@ -122,7 +128,17 @@ class WatchlistHits(StreamJob):
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         sent = valid_requests(feed).select("user_id", "req_time", F.col("query_text").alias("sent"))
-        return {"hits": self._append_to(join_on(sent, self.members, ["user_id"]), "hits")}
+        listings = self.members.groupBy("user_id").count().orderBy(F.desc("count"), "user_id")
+        n_salts = F.least("count", F.lit(self._MAX_SALTS)).alias("n_salts")
+        hubs = F.broadcast(listings.limit(self._SALTED_USERS).select("user_id", n_salts))
+        sent, members = (
+            side.join(hubs, "user_id", "left").fillna({"n_salts": 1})
+            for side in (sent, self.members)
+        )
+        sent = sent.withColumn("salt", F.pmod(F.xxhash64("req_time", "sent"), "n_salts"))
+        members = members.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
+        hits = sent.join(members, ["user_id", "n_salts", "salt"]).drop("n_salts", "salt")
+        return {"hits": self._append_to(hits, "hits")}
 
     def hits(self) -> DataFrame:
         """Every hit, with the query that was ``sent``."""
