@@ -10,49 +10,30 @@ The kernel's gaps deal with inserted letters, and the machine is also trained on
 """
 
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicksieve.llm.batches import (
-    Memo,
-    Words,
-    chunk_ranges,
-    offsets_of,
-    owners_of,
-    phrase_hashes,
-    ranges,
-    run_starts,
-    scramble,
-    text_chunks,
-)
+from clicksieve.llm.batches import Memo, chunk_ranges, offsets_of, owners_of, text_chunks
 from clicksieve.llm.columns import draw_rows, whole_text
+from clicksieve.llm.sentences import Sentences, label_sentences
 from clicksieve.llm.string_kernel import Landmarks
+from clicksieve.llm.svm import calibrate, fit_svm, logistic
 from clicksieve.operators.joins import stack
 from clicksieve.storage.scratch import materialize
 
-_MAX_SENTENCE_WORDS = 32
 _SPACE_BETWEEN_LONE_LETTERS = r" (?<=(?<!\S)\p{L} )(?=\p{L}(?!\p{L}))"
-# The lengths of the word beginnings that can become cues.
-_STEM_LETTERS = (4, 5, 6, 7, 9, 12)
-_MIN_CUE_PRECISION = 0.6
-_MIN_CUE_EVIDENCE = 0.5
-# What a toxic text still counts for in the search for cues, after one has explained it.
-_EXPLAINED = 0.5
-_SENTENCES_PER_ROUND = 6000
+_SENTENCES_PER_FIT = 6000
 _DISGUISED_INSULTS = 1000
 _DISGUISES_EACH = 5
 # What a text's worst, second worst and third worst sentence weigh, and from which margin on.
 _RANK_WEIGHTS = np.array([1.0, 0.5, 0.25])
 _RANK_FLOORS = np.array([-1.0, -0.5, -0.5])
-_COPY_BANDS = 6
 _FITS = 3
-_MAX_NEWTON_STEPS = 200
 
 
 @dataclass(frozen=True)
@@ -67,51 +48,6 @@ class ToxicityModel:
     intercept: float
 
 
-@dataclass(frozen=True)
-class _Sentences:
-    """The distinct ``words`` of each sentence as places in ``vocabulary``, with the ``offsets``
-    between sentences and the ``bounds`` between the sentences of different texts."""
-
-    vocabulary: pa.Array
-    words: np.ndarray
-    offsets: np.ndarray
-    bounds: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "_Sentences":
-        words = Words.of(texts)
-        spellings, places = words.encode()
-        lowered = pc.utf8_lower(spellings.cast(pa.large_string()))
-        letters = pc.replace_substring_regex(lowered, r"\PL+", "").dictionary_encode()
-
-        opens = np.append(True, np.isin(words.data[words.starts[1:] - 2], list(b".!?")))
-        opens[words.bounds] = True
-        firsts = np.flatnonzero(opens)
-        opens[:-1] = (np.arange(len(places)) - firsts[owners_of(firsts)]) % _MAX_SENTENCE_WORDS == 0
-        firsts = np.flatnonzero(opens)
-        pairs = np.sort(owners_of(firsts) << 32 | letters.indices.to_numpy()[places])
-        pairs = pairs[run_starts(pairs)]
-        offsets = np.append(run_starts(pairs >> 32), len(pairs))
-        bounds = np.searchsorted(firsts, words.bounds)
-        return cls(letters.dictionary, pairs.astype(np.int32), offsets, bounds)
-
-    def sums(self, word_values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(word_values[self.words], self.offsets[:-1])
-
-    def severity(self, word_values: np.ndarray, bias: float) -> np.ndarray:
-        """For each text, how far the margins of its worst sentences rise above the harmless."""
-        margins, texts = self.sums(word_values) + bias, owners_of(self.bounds)
-        order = np.lexsort((-margins, texts))
-        ranks = np.arange(len(texts)) - self.bounds[texts]
-        top = ranks < len(_RANK_WEIGHTS)
-        excess = np.minimum(margins[order[top]], 1) - _RANK_FLOORS[ranks[top]]
-        weighted = np.maximum(excess, 0) * _RANK_WEIGHTS[ranks[top]]
-        return np.bincount(texts[top], weighted, len(self.bounds) - 1)
-
-    def words_of(self, sentences: np.ndarray) -> np.ndarray:
-        return self.words[ranges(self.offsets[sentences], np.diff(self.offsets)[sentences])]
-
-
 def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
@@ -139,12 +75,12 @@ def train_toxicity(
         draw_rows(verdicts.where(~F.col("toxic")), n_labels - n_toxic, max_documents // 2),
     )
     sample = _fetch_texts(documents, chosen, max_documents // 2, max_bytes // 2)
-    sentences = _Sentences.of(sample["text"].combine_chunks())
+    sentences = Sentences.of(sample["text"].combine_chunks())
     toxic = sample["toxic"].to_numpy()
     landmarks, weights, bias = _fit_machine(sentences, toxic, n_landmarks, cost)
-    severity = sentences.severity(landmarks.weighted_kernel(sentences.vocabulary, weights), bias)
+    severity = _severity(sentences, landmarks.weighted_kernel(sentences.vocabulary, weights), bias)
     prior = (n_toxic + 0.1) / (n_labels + 1)
-    return ToxicityModel(landmarks, weights, bias, *_calibrate(severity, toxic, prior))
+    return ToxicityModel(landmarks, weights, bias, *calibrate(severity, toxic, prior))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -161,10 +97,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
         word_values = Memo(weigh)
         for texts in text_chunks(arrays):
-            sentences = _Sentences.of(texts)
+            sentences = Sentences.of(texts)
             values = word_values(sentences.vocabulary.cast(pa.large_binary())).to_numpy()
-            severity = sentences.severity(values, model.bias)
-            yield pa.array(_logistic(model.slope * severity + model.intercept))
+            severity = _severity(sentences, values, model.bias)
+            yield pa.array(logistic(model.slope * severity + model.intercept))
 
     return documents.withColumn("score", score(_prepared_text()))
 
@@ -175,6 +111,17 @@ def _prepared_text() -> Column:
     return F.replace(joined, F.lit("\n"), F.lit(". "))
 
 
+def _severity(sentences: Sentences, word_values: np.ndarray, bias: float) -> np.ndarray:
+    """For each text, how far the margins of its worst sentences rise above the harmless."""
+    margins, texts = sentences.sums(word_values) + bias, owners_of(sentences.bounds)
+    order = np.lexsort((-margins, texts))
+    ranks = np.arange(len(texts)) - sentences.bounds[texts]
+    top = ranks < len(_RANK_WEIGHTS)
+    excess = np.minimum(margins[order[top]], 1) - _RANK_FLOORS[ranks[top]]
+    weighted = np.maximum(excess, 0) * _RANK_WEIGHTS[ranks[top]]
+    return np.bincount(texts[top], weighted, len(sentences.bounds) - 1)
+
+
 def _fetch_texts(documents: DataFrame, chosen: DataFrame, rows: int, size: int) -> pa.Table:
     """Up to ``rows`` texts and ``size`` bytes of each label. No text may take over half of that."""
     texts = materialize(
@@ -192,73 +139,13 @@ def _fetch_texts(documents: DataFrame, chosen: DataFrame, rows: int, size: int)
     return sample.sort_by([("lot", "ascending"), ("toxic", "ascending")])
 
 
-def _find_cues(sentences: _Sentences, toxic: np.ndarray) -> np.ndarray:
-    """Which words begin with a stem that explains why texts are toxic.
-
-    A stem must occur mostly in toxic texts. It is a cue if that is far beyond chance. Rarer ones
-    are taken greedily: each lowers the weight of the texts that it explains, so that their other
-    words do not qualify by accident.
-    """
-    texts = owners_of(sentences.offsets[sentences.bounds])
-    original = ~_is_near_copy(sentences)[texts]
-    texts, words = texts[original], sentences.words[original]
-    chance = (toxic[texts].sum() + 1) / (len(texts) + 2)
-    ended = pc.utf8_rpad(sentences.vocabulary, max(_STEM_LETTERS))
-    cues, stems_of, stems, holders, evidence = [], [], [], [], []
-    for n_letters in _STEM_LETTERS:
-        beginnings = pc.utf8_slice_codeunits(ended, 0, n_letters).dictionary_encode()
-        stems_of.append(beginnings.indices.to_numpy().astype(np.int64) + len(stems_of) * len(ended))
-        pairs, uses = np.unique(stems_of[-1][words] << 32 | texts, return_counts=True)
-        stem, text = pairs >> 32, pairs.astype(np.int32)
-        n_all, n_toxic = np.bincount(stem), np.bincount(stem, toxic[text])
-        precision = n_toxic / (n_all + 1)
-        precise = np.flatnonzero(precision >= max(_MIN_CUE_PRECISION, (1 + chance) / 2))
-        hits, misses, share = n_toxic[precise], (n_all - n_toxic)[precise], precision[precise]
-        surprise = hits * np.log(share / chance) + misses * np.log((1 - share) / (1 - chance))
-        cues += precise[surprise > np.log(len(ended) + 1)].tolist()
-        likely = toxic[text] & np.isin(stem, precise)
-        stems.append(stem[likely])
-        holders.append(text[likely])
-        evidence.append(np.log1p(np.minimum(uses[likely], 4)) * precision[stem[likely]] ** 2)
-
-    names, stem = np.unique(np.concatenate(stems), return_inverse=True)
-    holders, evidence = np.concatenate(holders), np.concatenate(evidence)
-    unexplained = np.ones(len(toxic))
-    while True:
-        gains = np.bincount(stem, evidence * unexplained[holders], 1)
-        if gains.max() < _MIN_CUE_EVIDENCE:
-            return np.isin(stems_of, cues).any(axis=0)
-        explained = stem == gains.argmax()
-        cues.append(names[gains.argmax()])
-        unexplained[holders[explained]] *= _EXPLAINED
-        evidence[explained] = 0
-
-
-def _is_near_copy(sentences: _Sentences) -> np.ndarray:
-    """Which texts share a pair of min-hashes with an earlier one, and so are no new evidence."""
-    offsets = sentences.offsets[sentences.bounds]
-    filled = np.flatnonzero(np.diff(offsets))
-    padded = np.append(sentences.words, [0, 0]).astype(np.uint64)
-    hashes = phrase_hashes(padded, np.arange(len(sentences.words)), 3)
-    is_copy = np.zeros(len(offsets) - 1, bool)
-    for _ in range(_COPY_BANDS):
-        other = scramble(hashes)
-        hashes = scramble(other)
-        band = sum(np.minimum.reduceat(each, offsets[filled]) for each in (hashes, other))
-        is_copy[np.delete(filled, np.unique(band, return_index=True)[1])] = True
-    return is_copy
-
-
 def _fit_machine(
-    sentences: _Sentences, toxic: np.ndarray, n_landmarks: int, cost: float
+    sentences: Sentences, toxic: np.ndarray, n_landmarks: int, cost: float
 ) -> tuple[Landmarks, np.ndarray, float]:
     """Label the sentences and fit the machine. After each fit, the clean sentences that it finds
     most toxic join the training set, and the clean words that mislead it become landmarks."""
-    text_of, n_words = owners_of(sentences.bounds), len(sentences.vocabulary)
-    is_cue = _find_cues(sentences, toxic)
-    is_whole_text = (np.diff(sentences.bounds) == 1)[text_of]
-    bad = np.flatnonzero(toxic[text_of] & (is_whole_text | (sentences.sums(is_cue) > 0)))
-    clean = np.flatnonzero(~toxic[text_of])
+    n_words = len(sentences.vocabulary)
+    bad, clean, is_cue = label_sentences(sentences, toxic)
     if not len(bad) or not len(clean):
         return Landmarks(pa.array([], pa.large_string())), np.empty(0), -1.0
 
@@ -266,8 +153,8 @@ def _fit_machine(
     typical = bad_uses / (clean_uses + 1) * np.where(is_cue, len(bad), 1)
     places = _highest(typical, n_landmarks // 2)
     chance = np.random.default_rng(0)
-    bad, hard = (chance.permutation(chosen)[:_SENTENCES_PER_ROUND] for chosen in (bad, clean))
-    insults = np.repeat(np.arange(n_words), bad_uses * (is_cue & (clean_uses == 0)))
+    bad, hard = (chance.permutation(chosen)[:_SENTENCES_PER_FIT] for chosen in (bad, clean))
+    insults = np.repeat(np.arange(n_words), bad_uses * (is_cue & (10 * clean_uses < bad_uses)))
     insults = sentences.vocabulary.take(chance.permutation(insults)[:_DISGUISED_INSULTS])
     toxic_examples = [(_disguise(insults, chance), np.arange(_DISGUISES_EACH * len(insults)))]
     toxic_examples.append((sentences, bad))
@@ -277,26 +164,26 @@ def _fit_machine(
         examples = [*toxic_examples, (sentences, hard)]
         features = np.concatenate([_features(*chosen, landmarks, whitening) for chosen in examples])
         signs = np.repeat([1.0, -1.0], [len(features) - len(hard), len(hard)])
-        plane = _fit_svm(features, signs, cost)
+        plane = fit_svm(features, signs, cost)
         weights = whitening @ plane[:-1]
         if fit < _FITS:
             values = landmarks.weighted_kernel(sentences.vocabulary, weights)
             margins = sentences.sums(values)[clean] + plane[-1] + 1
-            hard = np.union1d(hard, clean[_highest(margins, _SENTENCES_PER_ROUND)])
+            hard = np.union1d(hard, clean[_highest(margins, _SENTENCES_PER_FIT)])
             values[places] = 0
             misleading = _highest(values * np.log1p(clean_uses), n_landmarks // (2 * (_FITS - 1)))
             places = np.concatenate([places, misleading])
     return landmarks, weights, float(plane[-1])
 
 
-def _disguise(insults: pa.Array, chance: np.random.Generator) -> _Sentences:
+def _disguise(insults: pa.Array, chance: np.random.Generator) -> Sentences:
     """One-word sentences with a letter inserted into an insult, to train on as well."""
     variants = []
     for word in insults.to_pylist():
         for letter in chance.choice(list(string.ascii_lowercase), _DISGUISES_EACH):
             place = chance.integers(1, max(len(word), 2))
             variants.append(word[:place] + letter + word[place:])
-    return _Sentences.of(pa.array(variants, pa.string()))
+    return Sentences.of(pa.array(variants, pa.string()))
 
 
 def _highest(values: np.ndarray, n: int) -> np.ndarray:
@@ -306,7 +193,7 @@ def _highest(values: np.ndarray, n: int) -> np.ndarray:
 
 
 def _features(
-    sentences: _Sentences, chosen: np.ndarray, landmarks: Landmarks, whitening: np.ndarray
+    sentences: Sentences, chosen: np.ndarray, landmarks: Landmarks, whitening: np.ndarray
 ) -> np.ndarray:
     """The Nyström features of the chosen sentences, and a constant for the bias."""
     sizes = np.diff(sentences.offsets)[chosen]
@@ -316,59 +203,3 @@ def _features(
         kernel = landmarks.kernel(sentences.vocabulary.take(distinct))[places]
         features[rows, :-1] = np.add.reduceat(kernel, offsets_of(sizes[rows])[:-1]) @ whitening
     return features
-
-
-def _fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
-    """A linear machine with squared hinge loss, by Newton's method (Keerthi and DeCoste, 2005)."""
-
-    def loss(plane: np.ndarray) -> float:
-        return plane @ plane + cost * np.square(np.maximum(1 - signs * (features @ plane), 0)).sum()
-
-    def newton_step(plane: np.ndarray) -> np.ndarray:
-        inside = signs * (features @ plane) < 1
-        support = features[inside]
-        curvature = support.T @ support + np.eye(len(plane)) / cost
-        return np.linalg.solve(curvature, support.T @ signs[inside]) - plane
-
-    return _minimise(loss, newton_step, np.zeros(features.shape[1]))
-
-
-def _calibrate(severity: np.ndarray, toxic: np.ndarray, prior: float) -> np.ndarray:
-    """Slope and intercept of Platt's sigmoid, with the labels weighted back to the ``prior``."""
-    n_toxic, n_clean = toxic.sum(), (~toxic).sum()
-    flat = np.array([0, np.log(prior / (1 - prior))])
-    if not (n_toxic and n_clean and np.ptp(severity)):
-        return flat
-    inputs = np.stack([severity, np.ones(len(severity))], axis=1)
-    targets = np.where(toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
-    shares = np.where(toxic, prior / n_toxic, (1 - prior) / n_clean)
-
-    def loss(line: np.ndarray) -> float:
-        return shares @ (np.logaddexp(0, inputs @ line) - targets * (inputs @ line))
-
-    def newton_step(line: np.ndarray) -> np.ndarray:
-        fitted = _logistic(inputs @ line)
-        curvature = inputs.T * (shares * fitted * (1 - fitted)) @ inputs + 1e-12 * np.eye(2)
-        return np.linalg.solve(curvature, inputs.T @ (shares * (targets - fitted)))
-
-    return _minimise(loss, newton_step, flat)
-
-
-def _minimise(
-    loss: Callable[[np.ndarray], float],
-    newton_step: Callable[[np.ndarray], np.ndarray],
-    point: np.ndarray,
-) -> np.ndarray:
-    """Take Newton steps, halved until they help, as long as the convex loss falls."""
-    for _ in range(_MAX_NEWTON_STEPS):
-        before, step = loss(point), newton_step(point)
-        while loss(point + step) > before:
-            step /= 2
-        point = point + step
-        if loss(point) >= before * (1 - 1e-7):
-            return point
-    raise RuntimeError(f"the fit did not settle in {_MAX_NEWTON_STEPS} steps")
-
-
-def _logistic(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
