@@ -4,10 +4,11 @@
 2. PartEnum signatures travel in packed buckets, and only those that two sets share become rows.
 3. Each set drops as many of its most common signatures as it safely can. Sets that still share one
    form a candidate *group*, named after its smallest member, the *hub*.
-4. Candidates are dealt into blocks of bounded size, and two blocks that meet in a group are
-   compared exactly by a matrix product. Pairs of sets never become rows.
-5. A large group's blocks are first compared with its first block only. After that, blocks are
-   compared only where they could still join two different classes.
+4. Sets of neighbouring groups form a *pool*, which is dealt into blocks of bounded size. Two blocks
+   are compared exactly by a matrix product, so pairs of sets never become rows.
+5. Each block is first compared with itself and with the first block of its pool, which unites even
+   a huge group of close copies in linear time. After that, two blocks are compared only if they
+   meet in a group and could still join two different classes.
 
 No link is lost at any step. Shingles are compared by 64-bit hashes and whole sets by 128-bit ones.
 """
@@ -28,7 +29,7 @@ from clicksieve.llm.columns import fingerprint, unwrap_rows, whole_text, wrap_ro
 from clicksieve.llm.partenum import Entries, PartEnum, ShingleSets
 from clicksieve.operators.graph import connected_components
 from clicksieve.operators.joins import join_on, likely_matches
-from clicksieve.storage.scratch import materialize
+from clicksieve.storage.scratch import materialize, releasing_shuffles
 
 _BUCKET_SHINGLES = 1 << 20
 # A set counts as at least this large when blocks are filled, which bounds the sets in a block.
@@ -159,12 +160,10 @@ def _shared_signatures(
         for chunk in row_chunks(batches):
             yield _post(ShingleSets.of(chunk["text"], width), scheme, n_buckets)
 
-    return materialize(
-        texts.select("text")
-        .mapInArrow(post, "bucket long, postings binary, shared binary")
-        .groupBy("bucket")
-        .applyInArrow(_sift_bucket, "signature long, entry long")
-    )
+    parcels = texts.select("text").mapInArrow(post, "bucket long, postings binary, shared binary")
+    shared = parcels.groupBy("bucket").applyInArrow(_sift_bucket, "signature long, entry long")
+    with releasing_shuffles(texts.sparkSession):
+        return materialize(shared)
 
 
 def _post(sets: ShingleSets, scheme: PartEnum, n_buckets: int) -> pa.RecordBatch:
@@ -238,8 +237,7 @@ def _candidates(shared: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFram
     """The ``(hub, set)`` memberships of all groups, and their sets with a ``pool`` each.
 
     Similar sets share ``needed`` signatures, so their rarest shared one is not among the
-    ``needed - 1`` most common of either. A pool gathers sets of neighbouring groups, so that they
-    land in the same blocks.
+    ``needed - 1`` most common of either.
     """
     owners = shared.groupBy("signature").agg(
         F.count("*").alias("n_owners"), F.shiftright(F.min("entry"), 1).alias("hub")
@@ -284,19 +282,24 @@ def _link(
     """The links that were found, and the connected components of all links."""
     blocks = comparer.deal(candidates)
     meetings = materialize(members.join(blocks, "set").select("hub", "block").distinct())
-    first_blocks = meetings.groupBy("hub").agg(F.min("block").alias("block"))
-    partners = meetings if exhaustive else first_blocks
-    own = meetings.select("block", F.col("block").alias("other"))
-    across = join_on(meetings, partners.withColumnRenamed("block", "other"), ["hub"]).drop("hub")
-    links = comparer.compare(blocks, own.unionByName(across))
+    if exhaustive:
+        pairs = join_on(meetings, meetings.withColumnRenamed("block", "other"), ["hub"])
+        links = comparer.compare(blocks, pairs)
+        return links, _components(links)
+
+    first_of_pool = F.col("block").withField("part", F.lit(0).cast("long"))
+    pairs = meetings.withColumn("other", F.explode(F.array("block", first_of_pool)))
+    links = comparer.compare(blocks, pairs)
     labels = _components(links)
 
-    large = meetings.groupBy("hub").count().where(F.col("count") > 2).select("hub")
-    if exhaustive or large.isEmpty():
+    spanning = meetings.groupBy("hub").count().where(F.col("count") > 1).select("hub")
+    members = materialize(_with_class(join_on(members, spanning, ["hub"], "semi"), labels))
+    divided = members.groupBy("hub").agg((F.min("class") < F.max("class")).alias("divided"))
+    members = materialize(join_on(members, divided.where("divided"), ["hub"], "semi"))
+    if members.isEmpty():
         return links, labels
-    members = materialize(join_on(members, large, ["hub"], "semi"))
-    candidates = _with_class(candidates.join(members, "set", "semi"), labels)
-    links = links.unionByName(_link_classes(members, materialize(candidates), comparer))
+    candidates = candidates.join(members.select("set", "class").distinct(), "set")
+    links = links.unionByName(_link_classes(members.drop("class"), candidates, comparer))
     return links, _components(links)
 
 

@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from clicksieve.llm import near_duplicates
 from clicksieve.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from clicksieve.llm.partenum import PartEnum, ShingleSets
 from tests.compare import tuples
@@ -81,6 +82,22 @@ def test_sets_just_at_the_threshold_share_the_promised_signatures(threshold):
         )
 
 
+def test_a_huge_group_of_close_copies_costs_two_comparisons_per_block(spark, monkeypatch):
+    compare, compared = near_duplicates._Comparer.compare, []
+
+    def counting(self, blocks, pairs):
+        compared.append(pairs.select("block", "other").distinct().count())
+        return compare(self, blocks, pairs)
+
+    monkeypatch.setattr(near_duplicates._Comparer, "compare", counting)
+    chance = random.Random(0)
+    original = invented_words(chance, 128)
+    texts = [" ".join(edited(chance, original, 1) + [str(n)]) for n in range(10_000)]
+    found = near_duplicate_classes(documents(spark, enumerate(texts)), block_shingles=200 * 128)
+    assert set(tuples(found, "component_id", "component_size")) == {(0, 10_000)}
+    assert sum(compared) <= 2 * 51
+
+
 def test_very_long_texts_are_compared_whole(spark):
     start = prose(1, 150_000)
     texts = [start, f"{start} {prose(2, 30_000)}", f"{start} {prose(3, 45_000)}"]
