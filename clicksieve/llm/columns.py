@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+FINGERPRINT = "struct<high: long, low: long>"
 WORD = r"[^\x20\x09-\x0D]+"
 
 

@@ -15,7 +15,6 @@ No link is lost at any step. Shingles are compared by 64-bit hashes and whole se
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,22 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicksieve.functions.components import smallest_reachable
-from clicksieve.llm.batches import by_bucket, offsets_of, owners_of, raw_bytes, row_chunks
-from clicksieve.llm.columns import fingerprint, unwrap_rows, whole_text, wrap_rows
-from clicksieve.llm.partenum import Entries, PartEnum, ShingleSets
+from clicksieve.llm.batches import offsets_of, row_chunks
+from clicksieve.llm.columns import FINGERPRINT, fingerprint, unwrap_rows, whole_text, wrap_rows
+from clicksieve.llm.partenum import PartEnum, ShingleSets
+from clicksieve.llm.set_blocks import BlockComparer, block_weight
+from clicksieve.llm.signature_buckets import entry_ids, shared_signatures
 from clicksieve.operators.graph import connected_components
 from clicksieve.operators.joins import join_on, likely_matches
-from clicksieve.storage.scratch import materialize, releasing_shuffles
-
-_BUCKET_SHINGLES = 1 << 20
-# A set counts as at least this large when blocks are filled, which bounds the sets in a block.
-_LEAST_WEIGHT = 128
-_SLAB_COLUMNS = 2048
-# An entry is a set in one band. Within its bucket, 32 bits stand for a signature; a collision only
-# adds a candidate.
-_POSTING = np.dtype([("tag", "u4"), ("entry", "i8")])
-_SHARED = np.dtype([("signature", "i8"), ("entry", "i8")])
+from clicksieve.storage.scratch import materialize
 
 
 def near_duplicate_classes(
@@ -95,8 +86,8 @@ def _classify(
         .groupBy("set", "n_shingles", "entries")
         .agg(F.min(seniority).alias("leader"), F.count("*").alias("copies"))
     )
-    members, candidates = _candidates(_shared_signatures(texts, sets, width, scheme), sets)
-    comparer = _Comparer(_shingles_of(texts, candidates, width), scheme, block_shingles)
+    members, candidates = _candidates(shared_signatures(texts, sets, width, scheme), sets)
+    comparer = BlockComparer(_shingles_of(texts, candidates, width), scheme, block_shingles)
     links, labels = _link(members, candidates, comparer, count_links)
 
     sets = _with_class(sets, labels)
@@ -124,7 +115,7 @@ def _describe(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
             sets = ShingleSets.of(chunk["text"], width)
             digests, entries = sets.digests(), scheme.entries(sets.sizes)
             listed = pa.StructArray.from_arrays(
-                [_entry_ids(digests, entries), entries.needed], ["entry", "needed"]
+                [entry_ids(digests, entries), entries.needed], ["entry", "needed"]
             )
             offsets = offsets_of(np.bincount(entries.sets, minlength=len(chunk)))
             yield pa.record_batch(
@@ -139,100 +130,11 @@ def _describe(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
 
     return texts.mapInArrow(
         describe,
-        "doc_id long, key struct<high: long, low: long>, set binary, n_shingles long,"
+        f"doc_id long, key {FINGERPRINT}, set binary, n_shingles long,"
         " entries array<struct<entry: long, needed: long>>",
     )
 
 
-def _entry_ids(digests: np.ndarray, entries: Entries) -> np.ndarray:
-    return digests[entries.sets, 0] & ~1 | entries.below
-
-
-def _shared_signatures(
-    texts: DataFrame, sets: DataFrame, width: int, scheme: PartEnum
-) -> DataFrame:
-    """A stored table of ``(signature, entry)`` for the signatures of more than one entry."""
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    n_buckets = max(math.ceil(total / _BUCKET_SHINGLES), partitions)
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in row_chunks(batches):
-            yield _post(ShingleSets.of(chunk["text"], width), scheme, n_buckets)
-
-    parcels = texts.select("text").mapInArrow(post, "bucket long, postings binary, shared binary")
-    shared = parcels.groupBy("bucket").applyInArrow(_sift_bucket, "signature long, entry long")
-    with releasing_shuffles(texts.sparkSession):
-        return materialize(shared)
-
-
-def _post(sets: ShingleSets, scheme: PartEnum, n_buckets: int) -> pa.RecordBatch:
-    """Pack a chunk's signatures by bucket.
-
-    Two entries prove that a signature is shared. Further ones pass through any bucket as already
-    known, so that a signature of very many sets floods none.
-    """
-    digests, sizes = sets.digests(), np.zeros_like(sets.sizes)
-    originals = np.unique(digests, axis=0, return_index=True)[1]
-    sizes[originals] = sets.sizes[originals]
-    entries = scheme.entries(sizes)
-    hashes, owners = scheme.signatures(sets, entries)
-    signatures = ((hashes >> np.uint64(32)) % n_buckets << np.uint64(32)) | hashes.astype("u4")
-    order = np.argsort(signatures)
-    signatures, ids = signatures[order].view("i8"), _entry_ids(digests, entries)[owners[order]]
-
-    known = _is_third_or_later(signatures)
-    postings = np.rec.fromarrays([signatures.astype("u4"), ids], _POSTING).view(np.ndarray)
-    shared = np.rec.fromarrays([signatures, ids], _SHARED).view(np.ndarray)
-    parcels = [
-        (bucket, postings[rows[~known[rows]]].tobytes(), shared[rows[known[rows]]].tobytes())
-        for bucket, rows in by_bucket(np.where(known, ids % n_buckets, signatures >> 32))
-    ]
-    fields = pa.struct([("bucket", pa.int64()), ("postings", pa.binary()), ("shared", pa.binary())])
-    return pa.RecordBatch.from_struct_array(pa.array(parcels, fields))
-
-
-def _sift_bucket(
-    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The shared signatures of one bucket. Between batches it holds two entries of each at most."""
-
-    def rows(postings: np.ndarray) -> pa.RecordBatch:
-        signatures = key[0].as_py() << 32 | postings["tag"].astype("i8")
-        return pa.record_batch({"signature": signatures, "entry": postings["entry"]})
-
-    held, arrived = np.empty(0, _POSTING), []
-    for batch in batches:
-        known = raw_bytes(batch["shared"])[0].view(_SHARED)
-        yield pa.record_batch({name: known[name] for name in _SHARED.names})
-        arrived.append(raw_bytes(batch["postings"])[0].view(_POSTING))
-        if sum(map(len, arrived)) > 2 * _BUCKET_SHINGLES:
-            lone, shared = _split_shared(np.concatenate([held, *arrived]))
-            surplus = _is_third_or_later(shared["tag"])
-            yield rows(shared[surplus])
-            held, arrived = np.concatenate([lone, shared[~surplus]]), []
-    yield rows(_split_shared(np.concatenate([held, *arrived]))[1])
-
-
-def _split_shared(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct postings whose tag has one entry, and those whose tag has more, by tag."""
-    order = np.argsort(postings["tag"].astype("u8") << 32 | postings["entry"].astype("u4"))
-    tags, entries = postings["tag"][order], postings["entry"][order]
-    is_new = np.ones(len(tags), bool)
-    is_new[1:] = (tags[1:] != tags[:-1]) | (entries[1:] != entries[:-1])
-    postings, tags = postings[order[is_new]], tags[is_new]
-    twins = np.zeros(len(tags) + 1, bool)
-    twins[1:-1] = tags[1:] == tags[:-1]
-    is_shared = twins[1:] | twins[:-1]
-    return postings[~is_shared], postings[is_shared]
-
-
-def _is_third_or_later(ordered: np.ndarray) -> np.ndarray:
-    later = np.zeros(len(ordered), bool)
-    later[2:] = ordered[2:] == ordered[:-2]
-    return later
-
-
 def _candidates(shared: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``(hub, set)`` memberships of all groups, and their sets with a ``pool`` each.
 
@@ -277,7 +179,7 @@ def _shingles_of(texts: DataFrame, candidates: DataFrame, width: int) -> DataFra
 
 
 def _link(
-    members: DataFrame, candidates: DataFrame, comparer: _Comparer, exhaustive: bool
+    members: DataFrame, candidates: DataFrame, comparer: BlockComparer, exhaustive: bool
 ) -> tuple[DataFrame, DataFrame]:
     """The links that were found, and the connected components of all links."""
     blocks = comparer.deal(candidates)
@@ -303,9 +205,9 @@ def _link(
     return links, _components(links)
 
 
-def _link_classes(members: DataFrame, candidates: DataFrame, comparer: _Comparer) -> DataFrame:
+def _link_classes(members: DataFrame, candidates: DataFrame, comparer: BlockComparer) -> DataFrame:
     """Compare what a group holds outside its largest class with all of the group."""
-    weights = candidates.groupBy("class").agg(F.sum(_weight()).alias("weight"))
+    weights = candidates.groupBy("class").agg(F.sum(block_weight()).alias("weight"))
     large_class = F.when(F.col("weight") > comparer.block_shingles, F.col("class"))
     # A large class gets blocks of its own. Small ones share blocks, under the null class.
     blocks = comparer.deal(
@@ -332,70 +234,3 @@ def _components(links: DataFrame) -> DataFrame:
 def _with_class(sets: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = sets.join(labels.withColumnRenamed("node", "set"), "set", "left")
     return labelled.withColumn("class", F.coalesce("component", "set")).drop("component")
-
-
-def _weight() -> Column:
-    return F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
-
-
-class _Comparer:
-    """Deals sets into blocks of about ``block_shingles``, and compares pairs of blocks exactly."""
-
-    def __init__(self, shingles: DataFrame, scheme: PartEnum, block_shingles: int) -> None:
-        self._shingles = shingles
-        self._scheme = scheme
-        self.block_shingles = block_shingles
-
-    def deal(self, candidates: DataFrame, *kept: str) -> DataFrame:
-        """A stored table of ``(set, block)``. A block holds sets of one ``pool``."""
-        n_blocks = F.ceil(F.sum(_weight()) / self.block_shingles).alias("n_blocks")
-        block = F.struct("pool", F.pmod(F.xxhash64("set"), "n_blocks").alias("part")).alias("block")
-        pools = candidates.groupBy("pool").agg(n_blocks)
-        return materialize(join_on(candidates, pools, ["pool"]).select("set", block, *kept))
-
-    def compare(self, blocks: DataFrame, pairs: DataFrame) -> DataFrame:
-        """A stored table of ``(set, root, n)`` for the ``(block, other)`` pairs.
-
-        Within one pair of blocks, the set is linked with ``n`` documents and connected to ``root``.
-        """
-        scheme, links = self._scheme, "set binary, root binary, n long"
-        pair = F.sort_array(F.array_distinct(F.array("block", "other"))).alias("pair")
-        pairs = pairs.select(pair).distinct()
-        sides = pairs.select("pair", F.posexplode("pair").alias("side", "block"))
-        seats = join_on(blocks.select("set", "block"), sides, ["block"]).drop("block")
-        return materialize(
-            join_on(seats, self._shingles, ["set"])
-            .groupBy("pair")
-            .applyInArrow(lambda sets: _compare_blocks(sets, scheme), links)
-        )
-
-
-def _compare_blocks(seated: pa.Table, scheme: PartEnum) -> pa.Table:
-    data, offsets = raw_bytes(seated["shingles"].combine_chunks())
-    sets = ShingleSets(data.view(np.uint64), offsets // 8)
-    sides, copies = seated["side"].to_numpy(), seated["copies"].to_numpy()
-    left, right = np.flatnonzero(sides == 0), np.flatnonzero(sides == sides.max())
-    shared = _intersection_sizes(sets, left, right)
-    rows, columns = np.nonzero(scheme.similar(shared, sets.sizes[left, None], sets.sizes[right]))
-    links = np.stack([left[rows], right[columns]])
-    if not sides.any():
-        links = links[:, links[0] < links[1]]
-    n_links = np.bincount(links.ravel(), copies[links[::-1].ravel()], len(sides)).astype(np.int64)
-    roots = seated["set"].take(smallest_reachable(len(sides), links))
-    return pa.table({"set": seated["set"], "root": roots, "n": n_links}).filter(n_links > 0)
-
-
-def _intersection_sizes(sets: ShingleSets, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Multiply the 0/1 matrix of sets and shared shingles with itself, some columns at a time."""
-    order = np.argsort(sets.hashes)
-    hashes = sets.hashes[order]
-    twins = np.concatenate([[False], hashes[1:] == hashes[:-1], [False]])
-    is_shared = twins[1:] | twins[:-1]
-    owners = owners_of(sets.offsets)[order[is_shared]]
-    columns = np.cumsum(~twins[:-1][is_shared]) - 1
-    sizes = np.zeros((len(left), len(right)), np.int64)
-    for _, cells in by_bucket(columns // _SLAB_COLUMNS):
-        slab = np.zeros((len(sets.sizes), columns[cells[-1]] % _SLAB_COLUMNS + 1), np.float32)
-        slab[owners[cells], columns[cells] % _SLAB_COLUMNS] = 1
-        sizes += (slab[left] @ slab[right].T).astype(np.int64)
-    return sizes

@@ -5,9 +5,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from clicksieve.llm import near_duplicates
 from clicksieve.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from clicksieve.llm.partenum import PartEnum, ShingleSets
+from clicksieve.llm.set_blocks import BlockComparer
 from tests.compare import tuples
 from tests.llm.corpus import documents, invented_words, prose, split_words, with_bystanders
 
@@ -83,13 +83,13 @@ def test_sets_just_at_the_threshold_share_the_promised_signatures(threshold):
 
 
 def test_a_huge_group_of_close_copies_costs_two_comparisons_per_block(spark, monkeypatch):
-    compare, compared = near_duplicates._Comparer.compare, []
+    compare, compared = BlockComparer.compare, []
 
     def counting(self, blocks, pairs):
         compared.append(pairs.select("block", "other").distinct().count())
         return compare(self, blocks, pairs)
 
-    monkeypatch.setattr(near_duplicates._Comparer, "compare", counting)
+    monkeypatch.setattr(BlockComparer, "compare", counting)
     chance = random.Random(0)
     original = invented_words(chance, 128)
     texts = [" ".join(edited(chance, original, 1) + [str(n)]) for n in range(10_000)]
