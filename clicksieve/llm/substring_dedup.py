@@ -36,7 +36,7 @@ from clicksieve.llm.batches import (
 )
 from clicksieve.llm.columns import fingerprint, unwrap_rows, whole_text, wrap_rows
 from clicksieve.operators.joins import join_on
-from clicksieve.storage.scratch import materialize
+from clicksieve.storage.scratch import materialize, releasing_shuffles
 
 _MINIMISER_WORDS = 6
 _MAX_RUN_WINDOWS = 256
@@ -79,7 +79,7 @@ def remove_repeated_passages(
         for places in _count_bucket(batches, window, 2 * bucket_strings):
             yield pa.record_batch({name: places[name] for name in ("high", "low", "start", "end")})
 
-    covered = materialize(
+    covered = (
         texts.select("key.*", "text")
         .mapInArrow(pack, "bucket long, places binary, strings binary")
         .groupBy("bucket")
@@ -87,6 +87,8 @@ def remove_repeated_passages(
         .groupBy(F.struct("high", "low").alias("key"))
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("covered"))
     )
+    with releasing_shuffles(documents.sparkSession):
+        covered = materialize(covered)
 
     @F.arrow_udf(_CUT)
     def cut(arrays: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -165,7 +167,7 @@ def _pack(chunk: pa.RecordBatch, window: int, common: np.ndarray, n_buckets: int
     strings = _blank_third_copies(data[span] for span in spans)
     # A blanked string needs no counting, so any bucket can pass its place on.
     buckets = np.where(strings == b"", np.arange(len(keys), dtype=np.uint64), keys) % n_buckets
-    compress = zstandard.ZstdCompressor(level=1).compress
+    compress = zstandard.ZstdCompressor(level=3).compress
     parcels = [
         (bucket, places[rows].tobytes(), compress(b"\n".join(strings[rows])))
         for bucket, rows in by_bucket(buckets)
