@@ -161,7 +161,7 @@ class Memo:
         return values.take(places)
 
 
-def partial_sums(counts: Iterable[pa.Table], max_rows: int = 2_000_000) -> Iterator[pa.Table]:
+def partial_sums(counts: Iterable[pa.Table], max_rows: int = 750_000) -> Iterator[pa.Table]:
     """Add up the ``n`` of equal ``key`` values within a task, holding ``max_rows`` at a time."""
     held = []
     for table in chain(counts, [None]):

@@ -110,8 +110,7 @@ def train_model(
         .groupBy("word", "ending")
         .agg(F.sum("n").alias("count"))
     )
-    short = vocabulary.where(F.length("word").between(1, _MAX_HEAD_WORD_BYTES))
-    head = short.orderBy(F.desc("count"), "word").limit(head_words).toArrow()
+    head = _most_frequent(vocabulary, head_words)
     words = head["word"].combine_chunks().cast(pa.large_binary())
     lexicon = Lexicon(words, head["count"].to_numpy(), min(clustered_words, len(head)))
     clustering = cluster_units(_count_bigrams(texts, lexicon), lexicon.n_units, n_classes, rounds)
@@ -180,12 +179,13 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
         ),
         "row",
     )
-    # Decimal sums do not depend on the order of their terms, so that reruns agree to the last bit.
-    gain = F.log10(1 + F.col("count") / smoothing).cast("decimal(18, 15)")
+    # Multiples of 2^-32 add up exactly in any order, so that reruns agree.
+    gain = F.rint(F.log10(1 + F.col("count") / smoothing) * 2.0**32) / 2.0**32
+    gains = model.vocabulary.select("word", gain.alias("gain"))
     corrections = (
-        join_on(rows.select("row", F.explode("tail").alias("word")), model.vocabulary, ["word"])
+        join_on(rows.select("row", F.explode("tail").alias("word")), gains, ["word"])
         .groupBy("row")
-        .agg(F.count("*").alias("more_known"), F.sum(gain).cast("double").alias("gain"))
+        .agg(F.count("*").alias("more_known"), F.sum("gain").alias("gain"))
     )
     log_counts = F.col("log_counts") + F.coalesce("gain", F.lit(0.0))
     log_total = math.log10(model.n_tokens + smoothing * (model.n_types + 1))
@@ -229,6 +229,16 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"word": words, "ending": _ending_units(words), "n": counts})
 
 
+def _most_frequent(vocabulary: DataFrame, n: int) -> pa.Table:
+    """The ``n`` most frequent short words. A histogram first rules out the great majority."""
+    short = vocabulary.where(F.length("word").between(1, _MAX_HEAD_WORD_BYTES))
+    tier, lowest, reached = F.floor(8 * F.log2("count")), 0, 0
+    for level, n_words in sorted(short.groupBy(tier).count().collect(), reverse=True):
+        if reached < n:
+            lowest, reached = level, reached + n_words
+    return short.where(tier >= lowest).orderBy(F.desc("count"), "word").limit(n).toArrow()
+
+
 def _count_bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``(first, second, n)`` for the neighbouring units of all texts."""
     n_units, top = lexicon.n_units, np.arange(lexicon.n_clustered)
