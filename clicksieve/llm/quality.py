@@ -75,7 +75,7 @@ RULES = (
     Rule("repeated_phrases", "n_repeat_words", per="n_words", most=0.5),
     Rule("word_length", "word_chars", per="n_words", least=3, most=10),
     Rule("symbols", "n_symbols", per="n_words", most=0.1),
-    Rule("few_stop_words", "n_stop_words", per="n_words", least=0.02),
+    Rule("few_stop_words", "n_stop_words", per="n_words", least=0.01),
     Rule("repeated_lines", "n_dup_lines", per="n_lines", most=0.5),
     Rule("bullet_lines", "n_bullet_lines", per="n_lines", most=0.9),
     Rule("ellipsis_lines", "n_ellipsis_lines", per="n_lines", most=0.5),
