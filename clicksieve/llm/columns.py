@@ -40,7 +40,8 @@ def has_word(text: Column) -> Column:
 def fingerprint(*values: Column) -> Column:
     """128 bits that stand for the values in joins. They are never null, and tell nulls apart."""
     parts = [*values, *(value.isNull() for value in values)]
-    return F.struct(F.xxhash64(*parts).alias("high"), F.xxhash64(F.lit(1), *parts).alias("low"))
+    # With the very type that it has when read back, a join can reuse a partitioning by it.
+    return F.struct(F.xxhash64(*parts), F.xxhash64(F.lit(1), *parts)).cast(FINGERPRINT)
 
 
 def draw_rows(rows: DataFrame, n_rows: int, most: int) -> DataFrame:

@@ -36,7 +36,7 @@ ROWS = [
 @pytest.fixture(scope="module")
 def after(spark):
     """The rows after each stage, by the stage's name."""
-    docs = with_bystanders(frame(spark, SCHEMA, ROWS), "kept", "n_lines", "copy", "original", "ids")
+    docs = with_bystanders(frame(spark, SCHEMA, ROWS), "kept", "n_lines", "copy", "row", "ids")
     columns, results = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
