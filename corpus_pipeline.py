@@ -7,18 +7,18 @@ empty texts go in the first stage; how ids, sources and repeated rows fare is st
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.llm import bpe, line_dedup, mixing, near_duplicates, quality
-from clicksieve.llm.columns import has_word, whole_text
+from clicksieve.llm.columns import has_word, unwrap_rows, whole_text, wrap_rows
 from clicksieve.llm.queries import SOURCE_WEIGHTS, load_vocabulary, read_table
 from clicksieve.storage.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule. Each row is judged by its text alone."""
-    return quality.judge_quality(_shielded(docs, "text")).where("kept").select("original.*")
+    return _restored(quality.judge_quality(_shielded(docs)).where("kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,13 +26,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Null ids count as last. Rows equal in id and text fare alike, and texts without lines stay.
     """
-    cleaned = line_dedup.remove_repeated_lines(_shielded(docs, "doc_id", "text"))
-    row = F.col("original").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        n_chars = F.when(F.col("n_removed_lines") > 0, F.length("text"))
-        row = row.withField("n_chars", n_chars.otherwise(F.col("original.n_chars")))
-    kept = cleaned.where((F.col("n_removed_lines") == 0) | has_word(whole_text()))
-    return kept.select(row.alias("updated")).select("updated.*")
+    cleaned = line_dedup.remove_repeated_lines(_shielded(docs, "doc_id"))
+    untouched = F.col("n_removed_lines") == 0
+    n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
+    changes = {"n_chars": n_chars} if "n_chars" in docs.columns else {}
+    return _restored(cleaned.where(untouched | has_word(whole_text())), **changes)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Copies keep their id. A null source is the last source, and texts without words are not taken.
     """
     weights = mixing.cycling_weights(docs, SOURCE_WEIGHTS)
-    mixed = mixing.mix_sources(_shielded(docs, "doc_id", "source", "text"), weights)
-    return mixed.select("original.*")
+    return _restored(mixing.mix_sources(_shielded(docs, "doc_id", "source"), weights))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,5 +74,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _shielded(docs: DataFrame, *inputs: str) -> DataFrame:
-    """An operator's input columns beside the ``original`` row, which its outputs cannot replace."""
-    return docs.select(F.struct("*").alias("original"), *inputs)
+    """The text and other inputs of an operator, with the rest out of reach of its outputs."""
+    wrapped = wrap_rows(docs, **{name: F.col(name) for name in ("text", *inputs)})
+    return wrapped.withColumn("row", F.col("row").withField("text", F.lit("")))
+
+
+def _restored(rows: DataFrame, **changes: Column) -> DataFrame:
+    """The documents' own columns again, with the operator's text."""
+    return unwrap_rows(rows, text=F.col("text"), **changes)
