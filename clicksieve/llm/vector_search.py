@@ -5,12 +5,16 @@ Every vector is keyed by its nearest pivot and its distance from it. A range of
 annulus, so no score there exceeds ``(|query|^2 + largest |vector|^2 - gap^2) / 2``. A query visits
 the annuli in the order of this bound, and stops at the first that cannot reach its k-th best score.
 
-How much that prunes depends on the data: nearly everything for clustered vectors, and nothing for
-uniform noise in many dimensions. Results are exact either way.
+The pivots grow with the square root of the table, so a query reads an ever smaller share of it.
+Queries with the same nearest pivot travel in one block, because they visit much the same annuli.
+
+How much the bounds prune depends on the data: nearly everything for clustered vectors, and nothing
+for uniform noise in many dimensions. Results are exact either way.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,13 +24,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.llm.batches import offsets_of
+from clicksieve.llm.batches import by_bucket, offsets_of
 from clicksieve.llm.columns import draw_rows
-from clicksieve.operators.joins import join_on
+from clicksieve.operators.joins import deal_out, join_on
 from clicksieve.operators.ranking import top_rows
 from clicksieve.storage.scratch import Generations, materialize, with_ids
 
 _BLOCK_QUERIES = 512
+_LEAST_PIVOTS = 64
+_MOST_PIVOTS = 2048
+_SAMPLE_ROWS_PER_PIVOT = 160
+_POINTS_AT_ONCE = 2048
 _FIRST_ROUND_ANNULI = 4
 _GROWTH_PER_ROUND = 8
 _PIVOT_STEPS = 8
@@ -46,6 +54,7 @@ class Annuli:
     """The directory of an index: at most ``n_pivots * n_rings`` entries in each array."""
 
     pivots: np.ndarray
+    radii: np.ndarray
     numbers: np.ndarray
     pivot_of: np.ndarray
     inner: np.ndarray
@@ -83,33 +92,31 @@ def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     )
 
 
+def pivot_count(n_rows: int) -> int:
+    """How many pivots suit a table: 64 up to a quarter of a million rows, and 2,048 at most."""
+    return min(max(math.isqrt(n_rows) // 8, _LEAST_PIVOTS), _MOST_PIVOTS)
+
+
 def build_index(
     vectors: DataFrame,
-    n_pivots: int = 64,
+    n_pivots: int | None = None,
     n_rings: int = 4,
-    sample_rows: int = 10_000,
+    sample_rows: int = 50_000,
     tile_rows: int = 2048,
 ) -> PivotIndex:
     """Index all integer ``(vec_id, vector)`` rows. Shorter vectors count as padded with zeros.
 
     Pivots and ring radii are fitted on at most ``sample_rows`` vectors, which affects speed only.
     An annulus is dealt into tiles of about ``tile_rows``, even if all its vectors are equal.
+    ``n_pivots`` defaults to :func:`pivot_count`.
     """
     vectors = vectors.select("vec_id", "vector")
     n_rows, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
-    sample = draw_rows(vectors, n_rows, sample_rows).toArrow()
-    sample = _matrix(sample["vector"].combine_chunks(), width)
+    n_pivots = n_pivots or pivot_count(n_rows)
+    sample = draw_rows(vectors, n_rows, min(sample_rows, _SAMPLE_ROWS_PER_PIVOT * n_pivots))
+    sample = _matrix(sample.toArrow()["vector"].combine_chunks(), width)
     pivots, radii = _fit_pivots(sample, n_pivots, n_rings)
-
-    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = _matrix(batch["vector"], width).astype(float)
-            pivot, distance = _nearest(points, pivots)
-            annulus = pivot * n_rings + (distance[:, None] > radii[pivot]).sum(axis=1)
-            keys = {"annulus": annulus, "distance": distance, "square": np.square(points).sum(1)}
-            yield pa.record_batch({"vec_id": batch["vec_id"], "vector": batch["vector"], **keys})
-
-    keyed = with_ids(vectors.mapInArrow(add_keys, _KEYED), "entry")
+    keyed = with_ids(_with_keys(vectors, pivots, radii), "entry")
     directory = materialize(
         keyed.groupBy("annulus").agg(
             F.min("distance").alias("inner"),
@@ -124,7 +131,8 @@ def build_index(
         .agg(F.sort_array(F.collect_list(F.struct("vec_id", "vector"))).alias("members"))
     )
     numbers, *extents = (column.to_numpy() for column in directory.toArrow().sort_by("annulus"))
-    return PivotIndex(Annuli(pivots, numbers, numbers // n_rings, *extents), materialize(tiles))
+    annuli = Annuli(pivots, radii, numbers, numbers // n_rings, *extents)
+    return PivotIndex(annuli, materialize(tiles))
 
 
 def search(index: PivotIndex, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -137,7 +145,7 @@ def search(index: PivotIndex, queries: DataFrame, k: int = 10) -> DataFrame:
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
     spark = queries.sparkSession
-    queries = with_ids(queries.select("vec_id", "vector").distinct(), "query")
+    queries = _numbered_by_place(queries.select("vec_id", "vector").distinct(), index.annuli)
     generations = Generations(spark)
     best = spark.createDataFrame([], f"{_HITS}, rank int").limit(0)
     visited, reach = 0, _FIRST_ROUND_ANNULI
@@ -157,28 +165,49 @@ def search(index: PivotIndex, queries: DataFrame, k: int = 10) -> DataFrame:
     return best.select("query_id", "rank", "vec_id", "score")
 
 
+def _with_keys(vectors: DataFrame, pivots: np.ndarray, radii: np.ndarray) -> DataFrame:
+    """Add each vector's ``annulus``, its ``distance`` from the pivot and its squared length."""
+    width, n_rings = pivots.shape[1], radii.shape[1] + 1
+
+    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = _matrix(batch["vector"], width).astype(float)
+            pivot, distance = _nearest(points, pivots)
+            annulus = pivot * n_rings + (distance[:, None] > radii[pivot]).sum(axis=1)
+            keys = {"annulus": annulus, "distance": distance, "square": np.square(points).sum(1)}
+            yield pa.record_batch({"vec_id": batch["vec_id"], "vector": batch["vector"], **keys})
+
+    return vectors.mapInArrow(add_keys, _KEYED)
+
+
+def _numbered_by_place(queries: DataFrame, annuli: Annuli) -> DataFrame:
+    """Store the queries with a ``query`` number that runs through one annulus after the other."""
+    keyed = _with_keys(queries, annuli.pivots, annuli.radii)
+    return with_ids(keyed.orderBy("annulus", "vec_id").select("vec_id", "vector"), "query")
+
+
 def _plan_visits(queries: DataFrame, annuli: Annuli, visited: int, reach: int) -> DataFrame:
     """Send blocks of queries to their next annuli, as far as the bounds reach their floors."""
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), _BLOCK_QUERIES):
-                block = batch.slice(first, _BLOCK_QUERIES)
-                bounds = annuli.score_bounds(_matrix(block["vector"], annuli.pivots.shape[1]))
-                turn = np.argsort(np.argsort(-bounds, kind="stable"))
-                floors = block["floor"].fill_null(_NO_SCORE).to_numpy()
-                wanted = (turn >= visited) & (turn < reach) & (bounds >= floors[:, None])
-                for annulus in np.flatnonzero(wanted.any(axis=0)):
-                    visitors = block.filter(wanted[:, annulus]).to_struct_array()
-                    yield pa.record_batch(
-                        {
-                            "annulus": annuli.numbers[[annulus]],
-                            "n_tiles": annuli.n_tiles[[annulus]],
-                            "queries": pa.ListArray.from_arrays([0, len(visitors)], visitors),
-                        }
-                    )
-
-    return queries.select("query", "vec_id", "vector", "floor").mapInArrow(plan, _VISITS)
+        block = pa.concat_batches(list(batches)).select(columns)
+        bounds = annuli.score_bounds(_matrix(block["vector"], annuli.pivots.shape[1]))
+        turn = np.argsort(np.argsort(-bounds, kind="stable"))
+        floors = block["floor"].fill_null(_NO_SCORE).to_numpy()
+        wanted = (turn >= visited) & (turn < reach) & (bounds >= floors[:, None])
+        for annulus in np.flatnonzero(wanted.any(axis=0)):
+            visitors = block.filter(wanted[:, annulus]).to_struct_array()
+            yield pa.record_batch(
+                {
+                    "annulus": annuli.numbers[[annulus]],
+                    "n_tiles": annuli.n_tiles[[annulus]],
+                    "queries": pa.ListArray.from_arrays([0, len(visitors)], visitors),
+                }
+            )
+
+    columns = ["query", "vec_id", "vector", "floor"]
+    blocks = queries.selectExpr(*columns, f"query div {_BLOCK_QUERIES} AS block")
+    return deal_out(blocks, "block").groupBy("block").applyInArrow(plan, _VISITS)
 
 
 def _score_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
@@ -227,7 +256,9 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
 
 
 def _nearest(points: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pivot = np.argmin(np.square(pivots).sum(axis=1) - 2 * points @ pivots.T, axis=1)
+    squares = np.square(pivots).sum(axis=1)
+    parts = np.array_split(points, len(points) // _POINTS_AT_ONCE + 1)
+    pivot = np.concatenate([np.argmin(squares - 2 * part @ pivots.T, axis=1) for part in parts])
     return pivot, np.linalg.norm(points - pivots[pivot], axis=1)
 
 
@@ -237,7 +268,7 @@ def _fit_pivots(sample: np.ndarray, n_pivots: int, n_rings: int) -> tuple[np.nda
     pivots = points[:n_pivots]
     for _ in range(_PIVOT_STEPS):
         nearest, _ = _nearest(points, pivots)
-        pivots = np.stack([points[nearest == pivot].mean(axis=0) for pivot in np.unique(nearest)])
+        pivots = np.stack([points[rows].mean(axis=0) for _, rows in by_bucket(nearest)])
     nearest, distance = _nearest(points, pivots)
     used, shares = np.unique(nearest), np.arange(1, n_rings) / n_rings
     return pivots[used], np.stack([np.quantile(distance[nearest == p], shares) for p in used])

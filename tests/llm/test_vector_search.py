@@ -1,6 +1,7 @@
 import numpy as np
 
-from clicksieve.llm.vector_search import build_index, quantise, search
+from clicksieve.llm import vector_search
+from clicksieve.llm.vector_search import build_index, pivot_count, quantise, search
 from tests.builders import frame
 from tests.compare import tuples
 
@@ -55,3 +56,21 @@ def test_unusable_vectors_take_no_part_and_few_rows_are_all_returned(spark):
     assert tuples(search(build_index(vectors), vectors)) == [(0, 1, 1, 523264), (1, 1, 0, 523264)]
     assert search(build_index(table(spark, [])), vectors).isEmpty()
     assert search(build_index(vectors), table(spark, [])).isEmpty()
+
+
+def test_the_pivots_grow_with_the_table_up_to_a_bound():
+    assert [pivot_count(10**power) for power in (0, 5, 6, 8, 12)] == [64, 64, 125, 1250, 2048]
+
+
+def test_more_pivots_leave_less_to_read_for_many_blocks_of_queries(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "_BLOCK_QUERIES", 8)
+    points = np.random.default_rng(2).normal(size=(4000, 3))
+    points = (1000 * points / np.linalg.norm(points, axis=1, keepdims=True)).astype(int)
+    rows = list(enumerate(points.tolist()))
+    coarse, fine = (build_index(table(spark, rows), n_pivots=n) for n in (8, 128))
+    found = tuples(search(fine, table(spark, rows[::40]), k=3))
+    assert found == list(by_brute_force(rows, rows[::40], 3))
+
+    floors = np.array([[score] for _, rank, _, score in found if rank == 3])
+    before, after = ((i.annuli.score_bounds(points[::40]) >= floors).mean() for i in (coarse, fine))
+    assert after < before / 4
