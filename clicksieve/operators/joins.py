@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 # In a many-to-many join, one task matches about this many left rows of a key.
 TILE_ROWS = 256
-# A key filter has at most 2^21 rows of two numbers, however many keys it stands for.
+# A key filter has at most 2^21 blocks of six words, however many keys it stands for.
 _FILTER_BITS = 21
+_BLOCK_WORDS = 6
 
 
 def join_on(
@@ -57,15 +58,18 @@ def likely_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 def _with_maybe(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add ``maybe``, which is false only for rows that certainly match no row of ``wanted``.
 
-    Tens of millions of keys are too many to broadcast, but a Bloom filter of them has a fixed size.
-    Each key sets three bits of one 64-bit word.
+    Tens of millions of keys are too many to broadcast, but a split-block Bloom filter is bounded.
+    Each key sets one bit in every word of one block. Only blocks in use are rows, so the filter
+    grows with the keys up to its bound, where 100 million keys let some 3% of other rows pass.
     """
-    digest = f"xxhash64({', '.join(f'`{key}`' for key in wanted.columns)})"
-    word = F.expr(f"{digest} >>> {64 - _FILTER_BITS}")
-    bits = F.expr(" | ".join(f"(1L << int(({digest} >> {shift}) & 63))" for shift in (0, 6, 12)))
-    words = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits"))
-    maybe = F.col("set_bits").bitwiseAND(bits).eqNullSafe(bits).alias("maybe")
-    return rows.join(F.broadcast(words), word == F.col("word"), "left").select(*rows.columns, maybe)
+    digest = F.xxhash64(*wanted.columns).alias("key_digest")
+    block = F.shiftrightunsigned("key_digest", 64 - _FILTER_BITS)
+    bits = {f"key_word{n}": f"1L << int((key_digest >> {6 * n}) & 63)" for n in range(_BLOCK_WORDS)}
+    words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
+    blocks = wanted.select(digest).groupBy(block.alias("key_block")).agg(*words)
+    all_set = F.expr(" AND ".join(f"({word} & ({bit})) != 0" for word, bit in bits.items()))
+    probed = rows.select("*", digest).join(F.broadcast(blocks), block == F.col("key_block"), "left")
+    return probed.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias("maybe"))
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str) -> DataFrame:

@@ -22,13 +22,20 @@ def test_the_key_filter_keeps_every_match_and_little_else(spark):
     assert set(tuples(wanted)) <= likely and len(likely) < 10_050
 
 
+def test_the_key_filter_still_filters_at_the_load_of_a_hundred_million_keys(spark, monkeypatch):
+    n_keys = 100_000_000 >> (joins._FILTER_BITS - 10)
+    monkeypatch.setattr(joins, "_FILTER_BITS", 10)
+    others, wanted = numbered_users(spark, -100_000, 0), numbered_users(spark, 0, n_keys)
+    assert joins.likely_matches(others, wanted).count() < 3000
+
+
 def test_an_overfull_key_filter_changes_no_result(spark, monkeypatch):
     monkeypatch.setattr(joins, "_FILTER_BITS", 1)
-    rows, wanted = numbered_users(spark, 0, 500), numbered_users(spark, 0, 500, 10)
-    assert 50 < joins.likely_matches(rows, wanted).count() < 500
+    rows, wanted = numbered_users(spark, 0, 2000), numbered_users(spark, 0, 2000, 10)
+    assert 300 < joins.likely_matches(rows, wanted).count() < 2000
     assert tuples(joins.matching_rows(rows, wanted.union(wanted))) == tuples(wanted)
     flags = dict(tuples(joins.flag_few_users(rows, wanted, "wanted")))
-    assert flags == {str(number): number % 10 == 0 for number in range(500)}
+    assert flags == {str(number): number % 10 == 0 for number in range(2000)}
 
 
 def test_tiles_yield_every_pair_once(spark, monkeypatch):
