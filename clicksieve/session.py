@@ -24,6 +24,11 @@ SESSION_OPTIONS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Iterative jobs repeat more plan fragments than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session. A class loader per session would only make tasks compile
+    # generated code anew, and ask over the network for every name that the compiler tries.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan to its listeners after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
