@@ -105,11 +105,12 @@ def report(spark: SparkSession, options: Namespace) -> None:
     escaped = not options.verbatim_dictionary
     dictionary = parse_dictionary_lines(read_lines(spark, options.dictionary), escaped).rows
     stats = parse_stat_lines(read_lines(spark, options.user_stats)).rows
+    lookups = reports.store_lookups(dictionary, stats)
     if options.rule == FOCUSED:
         cells = parse_matrix_lines(read_lines(spark, options.groups)).rows
-        rows = reports.focused_report(cells, dictionary, stats, options.settings)
+        rows = reports.focused_report(reports.find_focused(cells, options.settings), lookups)
     else:
-        rows = reports.correlated_report(read_bot_records(spark, options.groups), dictionary, stats)
+        rows = reports.correlated_report(read_bot_records(spark, options.groups), lookups)
     reports.publish_report(rows, options.output, options.rule)
 
 

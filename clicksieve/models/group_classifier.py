@@ -99,7 +99,7 @@ def group_features(requests: DataFrame, detection: Detection, settings: Settings
     )
     intensity = F.log(F.col("cur_clicks") / F.col("n_users"))
     groups = detection.pairs.withColumn("log_clicks_per_user", intensity)
-    for part in (shapes, ages, group_evidence(members, rates, user_values(sent))):
+    for part in (shapes, ages, group_evidence(members, rates, materialize(user_values(sent)))):
         groups = join_on(groups, part, GROUP, "left")
     groups = groups.fillna({"outcome": IDLE}).fillna(0.0)
     return groups.select(*GROUP, "n_users", "outcome", *FEATURES)

@@ -28,10 +28,10 @@ from clicksieve.operators.matrices import (
     summarise_groups,
     weight_cells,
 )
-from clicksieve.operators.ranking import greatest, rank_rows, top_rows
+from clicksieve.operators.ranking import rank_rows, top_rows
 from clicksieve.operators.spectral import top_components
 from clicksieve.settings import Settings
-from clicksieve.storage.scratch import materialize
+from clicksieve.storage.scratch import materialize, materialize_measured
 
 CORRELATED = "correlated"
 UNFLAGGED = "unflagged"
@@ -54,6 +54,7 @@ class Analysis:
             it was decomposed, and the number of bots ``k`` if it is correlated.
         solved_cells: The stored cells that were decomposed, which may be condensed.
         solved_loadings: The loadings of those cells' queries in the correlated groups.
+        most_users: The number of users of the largest correlated group.
     """
 
     keys: Sequence[str]
@@ -61,6 +62,7 @@ class Analysis:
     groups: DataFrame
     solved_cells: DataFrame
     solved_loadings: DataFrame
+    most_users: int
 
     @property
     def loadings(self) -> DataFrame:
@@ -109,20 +111,25 @@ def analyse_groups(cells: DataFrame, settings: Settings, keys: Sequence[str] = G
 
     ``cells`` is read several times, so pass a stored table.
     """
-    routed = materialize(summarise_groups(cells, keys).withColumn("route", group_route(settings)))
-    eligible = join_on(cells, routed.where(F.col("route") == ELIGIBLE).select(*keys), keys, "semi")
+    is_eligible, is_correlated = F.col("route") == ELIGIBLE, F.col("outcome") == CORRELATED
+    routed = summarise_groups(cells, keys).withColumn("route", group_route(settings))
+    routed, most_cells = materialize_measured(routed, F.max(F.when(is_eligible, F.col("n_cells"))))
+    eligible = join_on(cells, routed.where(is_eligible).select(*keys), keys, "semi")
     # The leading vector of a matrix without negative entries has entries of one sign.
     loadings = materialize(
-        top_components(weight_cells(eligible), keys, rank=1, sizes=routed).select(
+        top_components(weight_cells(eligible), keys, rank=1, largest=most_cells).select(
             *keys,
             "cell_query",
             F.abs(F.col("loadings")[0]).alias("loading"),
             F.col("sigmas")[0].alias("sigma"),
         )
     )
-    groups = materialize(explained_variance(routed, loadings, keys, settings.min_variance))
-    correlated = groups.where(F.col("outcome") == CORRELATED).select(*keys)
-    return Analysis(keys, cells, groups, cells, join_on(loadings, correlated, keys, "semi"))
+    groups, most_users = materialize_measured(
+        explained_variance(routed, loadings, keys, settings.min_variance),
+        F.max(F.when(is_correlated, F.col("n_users"))),
+    )
+    loadings = join_on(loadings, groups.where(is_correlated).select(*keys), keys, "semi")
+    return Analysis(keys, cells, groups, cells, loadings, most_users)
 
 
 def explained_variance(
@@ -182,8 +189,7 @@ def rank_members(analysis: Analysis, score: Score = "distance") -> DataFrame:
     }
     order = [most_suspect_first[score], "user_id"]
     correlated = analysis.groups_with(CORRELATED)
-    largest = greatest(correlated, "n_users")
-    ranked = rank_rows(member_scores(analysis), keys, order, "rank", largest)
+    ranked = rank_rows(member_scores(analysis), keys, order, "rank", analysis.most_users)
     ranked = join_on(ranked, correlated.select(*keys, "k"), keys)
     return ranked.withColumn("selected", F.col("rank") <= F.col("k")).drop("k")
 

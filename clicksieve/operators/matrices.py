@@ -137,12 +137,14 @@ def route_groups(members: DataFrame, cells: DataFrame, settings: Settings) -> Da
     )
 
 
-def index_cells(cells: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
+def index_cells(
+    cells: DataFrame, keys: Sequence[str] = GROUP, n_cells: int | None = None
+) -> DataFrame:
     """Add ``row_index`` and ``col_index``: the sorted places of a cell's query and user, from 0.
 
-    ``cells`` is read several times, so pass a stored table.
+    ``cells`` is read several times, so pass a stored table, and its ``n_cells`` if they are known.
     """
-    indexed, n_cells = cells, cells.count()
+    indexed, n_cells = cells, cells.count() if n_cells is None else n_cells
     for label, index in (("cell_query", "row_index"), ("user_id", "col_index")):
         labels = rank_rows(cells.select(*keys, label).distinct(), keys, [label], index, n_cells)
         labels = labels.withColumn(index, (F.col(index) - 1).cast("int"))

@@ -12,7 +12,7 @@ from clicksieve.operators.joins import join_on
 from clicksieve.operators.matrices import summarise_groups, weight_cells
 from clicksieve.operators.slabs import decompose_across_tasks
 from clicksieve.operators.spectral import top_components
-from clicksieve.storage.scratch import materialize
+from clicksieve.storage.scratch import materialize, materialize_measured
 
 # Singular values below this fraction of the largest are rounding noise.
 NEGLIGIBLE = 1e-5
@@ -23,11 +23,11 @@ def count_spectrum(cells: DataFrame, min_dim: int) -> DataFrame:
     weighted = weight_cells(cells, by_submits=True)
     norms = weighted.groupBy(*GROUP).agg(F.sum("squares").alias("squared_norm"))
     matrices = summarise_groups(cells).where(F.least("n_users", "n_queries") >= min_dim)
-    matrices = materialize(join_on(matrices, norms, GROUP))
+    matrices, largest = materialize_measured(join_on(matrices, norms, GROUP), F.max("n_cells"))
     first, second = (F.max(F.col("sigmas")[index]) for index in range(2))
     eligible = join_on(weighted, matrices, GROUP, "semi")
     sigmas = (
-        top_components(eligible, GROUP, 2, VALUE_TOLERANCE, sizes=matrices)
+        top_components(eligible, GROUP, 2, VALUE_TOLERANCE, largest)
         .groupBy(*GROUP)
         .agg(first.alias("sigma1"), snap_to_zero(second, first * NEGLIGIBLE).alias("sigma2"))
     )
@@ -45,7 +45,8 @@ def count_spectrum(cells: DataFrame, min_dim: int) -> DataFrame:
 def global_loadings(requests: DataFrame, n_components: int = 5) -> DataFrame:
     """Every query's loading on the strongest components of the 0/1 matrix of all users."""
     cells = requests.select("user_id", F.col("query_text").alias("cell_query")).distinct()
-    cells = materialize(cells.withColumns({"matrix": F.lit(0).cast("long"), "weight": F.lit(1.0)}))
+    cells = cells.withColumns({"matrix": F.lit(0).cast("long"), "weight": F.lit(1.0)})
+    cells, n_cells = materialize_measured(cells, F.count("*"))
     sigma = F.col("sigmas")[F.col("index")]
     return (
         decompose_across_tasks(cells, n_components, VALUE_TOLERANCE)
@@ -54,7 +55,7 @@ def global_loadings(requests: DataFrame, n_components: int = 5) -> DataFrame:
         .select(
             (F.col("index") + 1).alias("component"),
             sigma.alias("sigma"),
-            (sigma * sigma / cells.count()).alias("variance"),
+            (sigma * sigma / n_cells).alias("variance"),
             F.col("cell_query").alias("query_text"),
             "loading",
         )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.operators.joins import join_on
 from clicksieve.settings import max_task_rows
-from clicksieve.storage.scratch import materialize, with_ids
+from clicksieve.storage.scratch import materialize_measured, with_ids
 
 Order = Sequence[Column | str]
 
@@ -39,8 +39,7 @@ def rank_rows(
     ``largest`` group saves the pass that finds one.
     """
     if keys and largest is None:
-        rows = materialize(rows)
-        largest = rows.count()
+        rows, largest = materialize_measured(rows, F.count("*"))
     if keys and largest <= max_task_rows(rows.sparkSession):
         position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return rows.withColumn(name, position.cast("bigint"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions import linalg
 from clicksieve.operators.joins import join_on
+from clicksieve.operators.ranking import greatest
 from clicksieve.operators.slabs import decompose_across_tasks
 from clicksieve.settings import max_task_rows
 from clicksieve.storage.scratch import with_ids
@@ -22,7 +23,7 @@ def top_components(
     keys: Sequence[str],
     rank: int,
     tolerance: float = linalg.VECTOR_TOLERANCE,
-    sizes: DataFrame | None = None,
+    largest: int | None = None,
 ) -> DataFrame:
     """Decompose uncentred matrices, given as ``keys``, ``cell_query``, ``user_id`` and ``weight``.
 
@@ -30,8 +31,8 @@ def top_components(
     ``sigmas`` and the query's entries of the left vectors, of either sign, in ``loadings``.
 
     A matrix of bounded size is solved by the task it is shuffled to. All larger ones are iterated
-    together across the cluster. A stored table of ``sizes``, with each matrix's ``n_cells``, saves
-    the pass that counts them.
+    together across the cluster. A caller that knows a bound on the cells of the ``largest`` matrix
+    saves the pass that looks for those.
     """
     cells = cells.select(*keys, "cell_query", "user_id", "weight")
     doubles = F.lit(None).cast("array<double>")
@@ -42,12 +43,12 @@ def top_components(
             lambda matrix: _solve_in_task(matrix, keys, rank, tolerance), result.schema
         )
 
-    if sizes is None:
-        sizes = cells.groupBy(*keys).agg(F.count("*").alias("n_cells"))
-    large = sizes.where(F.col("n_cells") > max_task_rows(cells.sparkSession))
-    if large.isEmpty():
+    sizes, limit = cells.groupBy(*keys).count(), max_task_rows(cells.sparkSession)
+    if largest is None:
+        largest = greatest(sizes, "count")
+    if largest <= limit:
         return solve_each(cells)
-    large = with_ids(large.select(*keys), "matrix")
+    large = with_ids(sizes.where(F.col("count") > limit).select(*keys), "matrix")
     solved = decompose_across_tasks(join_on(cells, large, keys).drop(*keys), rank, tolerance)
     solved = join_on(solved, large, ["matrix"]).drop("matrix")
     return solve_each(join_on(cells, large, keys, "anti")).unionByName(solved)

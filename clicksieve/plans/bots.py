@@ -14,6 +14,7 @@ from clicksieve.operators.matrices import FOCUSED, SKIPPED
 from clicksieve.operators.requests import current_period, suspect_requests
 from clicksieve.operators.screening import screen_users
 from clicksieve.operators.users import user_rates, user_values
+from clicksieve.session import side_by_side
 from clicksieve.settings import Settings
 from clicksieve.sources.report_files import write_report
 from clicksieve.storage.publish import publish_split, publish_table, publishing
@@ -26,8 +27,11 @@ def publish_bots(requests: DataFrame, root: str, settings: Settings) -> DataFram
     with scratch_scope(spark), publishing(spark, root, "bots") as staging:
         search = detect_bots(requests, settings)
         skipped = search.analysis.groups_with(SKIPPED).select(*GROUP, "n_users", "n_queries")
-        search.bots.write.parquet(f"{staging}/bots")
-        skipped.write.parquet(f"{staging}/skipped_groups")
+        side_by_side(
+            spark,
+            lambda: search.bots.write.parquet(f"{staging}/bots"),
+            lambda: skipped.write.parquet(f"{staging}/skipped_groups"),
+        )
     return spark.read.schema(search.bots.schema).parquet(f"{root}/bots")
 
 
@@ -36,7 +40,7 @@ def report_bots(requests: DataFrame, root: str, settings: Settings) -> DataFrame
     search = detect_bots(requests, settings)
     bots = materialize(search.bots)
     sent = materialize(suspect_requests(requests, bots, settings.default_limit).drop("query_text"))
-    evidence = group_evidence(bots, user_rates(sent), user_values(sent))
+    evidence = group_evidence(bots, user_rates(sent), materialize(user_values(sent)))
     report = materialize(
         join_on(evidence, search.analysis.groups, GROUP).select(
             *GROUP,

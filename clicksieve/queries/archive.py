@@ -18,6 +18,7 @@ from clicksieve.plans.analysis import (
 )
 from clicksieve.plans.ingest import publish_parsed
 from clicksieve.queries.defaults import SETTINGS, output_folder
+from clicksieve.session import side_by_side
 from clicksieve.settings import Settings
 from clicksieve.sources.bot_files import read_bot_records
 from clicksieve.sources.tables import Tables
@@ -130,9 +131,12 @@ def report_focused_groups(
 ) -> DataFrame:
     """Report shared addresses, shared agents and request features of each focused group."""
     tables = Tables(spark, data_dir)
-    report = reports.focused_report(
-        tables.matrices().rows, tables.dictionary().rows, tables.user_stats().rows, settings
+    focused, lookups = side_by_side(
+        spark,
+        lambda: reports.find_focused(tables.matrices().rows, settings),
+        lambda: reports.store_lookups(tables.dictionary().rows, tables.user_stats().rows),
     )
+    report = reports.focused_report(focused, lookups)
     return reports.publish_report(report, output_folder(spark, output), matrices.FOCUSED)
 
 
@@ -141,9 +145,12 @@ def report_correlated_groups(
 ) -> DataFrame:
     """Report the top queries of each correlated group's bots, and the evidence about them."""
     tables, root = Tables(spark, data_dir), output_folder(spark, output)
-    find_correlated_bots(tables.read("matrix_lines"), root, settings)
-    records = read_bot_records(spark, f"{root}/{BOT_GROUPS}")
-    report = reports.correlated_report(records, tables.dictionary().rows, tables.user_stats().rows)
+    _, lookups = side_by_side(
+        spark,
+        lambda: find_correlated_bots(tables.read("matrix_lines"), root, settings),
+        lambda: reports.store_lookups(tables.dictionary().rows, tables.user_stats().rows),
+    )
+    report = reports.correlated_report(read_bot_records(spark, f"{root}/{BOT_GROUPS}"), lookups)
     return reports.publish_report(report, root, bots.CORRELATED)
 
 

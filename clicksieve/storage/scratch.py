@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.session import is_local
@@ -67,6 +67,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save_table(rows, scratch_path(rows.sparkSession, "table"))
 
 
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and a count, sum or maximum taken on the way; 0 without rows."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, measure.alias("measure")))
+    return stored, seen.get["measure"] or 0
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each write in the block as soon as that write is done.

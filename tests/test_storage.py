@@ -96,3 +96,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
     assert scratch.shared_folder(named) == "hdfs:///shared/clicksieve-app1"
+
+
+def test_a_table_is_measured_while_it_is_written(spark):
+    numbers = spark.range(100).groupBy((F.col("id") % 7).alias("key")).count()
+    stored, largest = scratch.materialize_measured(numbers, F.max("count"))
+    assert (stored.count(), largest) == (7, 15)
+    nothing = numbers.join(numbers.where("count > 15").select("key"), "key")
+    for empty in (nothing, numbers.limit(0)):
+        assert scratch.materialize_measured(empty, F.max("count"))[1] == 0
