@@ -19,6 +19,7 @@ _SLAB_COLUMNS = 2048
 
 
 def block_weight() -> Column:
+    """The room that a set takes in a block."""
     return F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
 
 
