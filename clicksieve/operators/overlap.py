@@ -47,7 +47,7 @@ def botnets(detection: Detection, one_in: int = 10, hub_groups: int = HUB_GROUPS
     Two groups are linked if at least one in ``one_in`` members of the smaller is in the other.
     """
     groups = _number_groups(detection)
-    links = _links(_weighted_memberships(detection, groups), one_in, hub_groups)
+    links = spanning_links(_weighted_memberships(detection, groups), one_in, hub_groups)
     labels = connected_components(links).withColumnRenamed("node", "group")
     groups = materialize(
         join_on(groups, labels, ["group"], "left").select(
@@ -71,6 +71,18 @@ def botnets(detection: Detection, one_in: int = 10, hub_groups: int = HUB_GROUPS
     )
 
 
+def spanning_links(memberships: DataFrame, one_in: int, hub_groups: int = HUB_GROUPS) -> DataFrame:
+    """Enough ``(a, b)`` links to connect the same groups as all links do.
+
+    ``memberships`` is a stored table of :func:`distinct_sets`, with each ``group``'s ``n_users``.
+    Links to the members' largest groups unite most of a crew in linear time. After that, only
+    groups that are still apart need to be paired.
+    """
+    certain = materialize(_links_to_largest(memberships, one_in))
+    straddling = materialize(_straddling(memberships, connected_components(certain)))
+    return certain.unionByName(_links(straddling, one_in, hub_groups))
+
+
 def match_groups(detection: Detection, listed: DataFrame) -> DataFrame:
     """For each detected group, its members already listed and the listed group most like it."""
     match = ["match_query", "match_url"]
@@ -109,20 +121,50 @@ def _weighted_memberships(detection: Detection, groups: DataFrame) -> DataFrame:
     return materialize(distinct_sets(numbered, "group"))
 
 
-def _count_shared(probes: DataFrame, memberships: DataFrame) -> DataFrame:
-    """How many of each group's members in ``probes`` are also in each larger group."""
+def _count_shared(probes: DataFrame, memberships: DataFrame, *alike: str) -> DataFrame:
+    """How many of each group's members in ``probes`` are also in each larger group.
+
+    A probe meets only the memberships that agree with it in the columns ``alike``.
+    """
     smaller = probes.withColumnsRenamed({"group": "smaller", "n_users": "smaller_size"})
     larger = memberships.withColumnsRenamed({"group": "larger", "n_users": "larger_size"})
     return (
-        tiled_join(smaller, larger.drop("weight"), ["user_id"], "set_size")
+        tiled_join(smaller, larger.drop("weight"), ["user_id", *alike], "set_size")
         .where(F.array("smaller_size", "smaller") < F.array("larger_size", "larger"))
         .groupBy("smaller", "smaller_size", "larger")
         .agg(F.sum("weight").alias("n_shared"))
     )
 
 
+def _links_to_largest(memberships: DataFrame, one_in: int) -> DataFrame:
+    """The links that hold even if each member counts only towards the largest of their groups."""
+    largest = F.max(F.struct("n_users", "group"))["group"].alias("b")
+    return (
+        join_on(memberships, memberships.groupBy("user_id").agg(largest), ["user_id"])
+        .groupBy(F.col("group").alias("a"), "b", "n_users")
+        .agg(F.sum("weight").alias("n_shared"))
+        .where((F.col("a") != F.col("b")) & (one_in * F.col("n_shared") >= F.col("n_users")))
+        .select("a", "b")
+    )
+
+
+def _straddling(memberships: DataFrame, labels: DataFrame) -> DataFrame:
+    """The memberships of users in several components, ``away`` if not in the user's main one."""
+    labelled = join_on(memberships, labels.withColumnRenamed("node", "group"), ["group"], "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "group"))
+    homes = (
+        labelled.groupBy("user_id", "component")
+        .count()
+        .groupBy("user_id")
+        .agg(F.max(F.struct("count", "component")).alias("home"), F.count("*").alias("n_parts"))
+        .where(F.col("n_parts") > 1)
+    )
+    away = (F.col("component") != F.col("home.component")).alias("away")
+    return join_on(labelled, homes, ["user_id"]).select(*memberships.columns, away)
+
+
 def _links(memberships: DataFrame, one_in: int, hub_groups: int) -> DataFrame:
-    """The linked pairs of groups, found without pairing up all the groups of a hub.
+    """All links between components, found without pairing up all the groups of a hub.
 
     Where a group has too few hubs to be linked by them alone, its other members propose the
     candidates, and the hubs are then looked up for just those.
@@ -135,7 +177,9 @@ def _links(memberships: DataFrame, one_in: int, hub_groups: int) -> DataFrame:
     )
     deferred = join_on(hubs, few_hubs.select("group"), ["group"], "semi")
     probes = join_on(memberships, deferred, ["group", "user_id"], "anti")
-    candidates = materialize(_count_shared(probes, memberships))
+    # Two groups of a user's main component are connected already, so they never meet.
+    sought = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("away"))))
+    candidates = materialize(_count_shared(probes.withColumn("away", sought), memberships, "away"))
 
     in_smaller = deferred.selectExpr("`group` AS smaller", "user_id", "weight AS n_shared")
     hub_shares = join_on(candidates.drop("n_shared"), in_smaller, ["smaller"])
@@ -146,4 +190,5 @@ def _links(memberships: DataFrame, one_in: int, hub_groups: int) -> DataFrame:
         .groupBy(F.col("smaller").alias("a"), F.col("larger").alias("b"), "smaller_size")
         .agg(F.sum("n_shared").alias("n_shared"))
         .where(one_in * F.col("n_shared") >= F.col("smaller_size"))
+        .select("a", "b")
     )
