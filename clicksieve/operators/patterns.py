@@ -12,7 +12,7 @@ from clicksieve.operators.joins import join_on
 from clicksieve.operators.matrices import summarise_groups, weight_cells
 from clicksieve.operators.slabs import decompose_across_tasks
 from clicksieve.operators.spectral import top_components
-from clicksieve.storage.scratch import materialize, materialize_measured
+from clicksieve.storage.scratch import materialize_measured
 
 # Singular values below this fraction of the largest are rounding noise.
 NEGLIGIBLE = 1e-5
