@@ -3,64 +3,69 @@
     P(word | previous word) = P(class of word | class of previous word) * P(word | its class)
 
 Tokens are the words with A-Z lower-cased, and then one end token, which also precedes the first
-word. The most frequent words are clustered one by one. Rarer ones, which are too sparse for that,
-are clustered in groups by their ending, which also gives unseen words a class. Both factors are
-smoothed by adding a constant to every count, and each class has room for one unknown word.
+word. Every training word gets its class from its own contexts, in two stages. First the most
+frequent words are clustered one by one, and the others in groups by their ending. Then an exchange
+step moves each of those others from its group's class to the one that suits it best. Only unseen
+words take the class of their ending. Both factors are smoothed by adding a constant to every count,
+and each class has room for one unknown word.
 
 Every word of the training texts is counted exactly. The vocabulary stays a Spark table: tasks get
-a bounded head of it, and look the other words up by a join.
+a bounded head of it, and look the other words' counts and classes up by a join.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.llm.batches import (
     Words,
+    byte_strings,
+    chunk_ranges,
     offsets_of,
     owners_of,
     partial_sums,
     raw_bytes,
     row_chunks,
+    run_starts,
     scramble,
 )
 from clicksieve.llm.columns import whole_text
-from clicksieve.llm.word_classes import cluster_units
+from clicksieve.llm.word_classes import CONTEXTS, cluster_units, count_shards, exchange_words
 from clicksieve.operators.joins import join_on
-from clicksieve.storage.scratch import materialize, with_ids
+from clicksieve.storage.scratch import materialize, releasing_shuffles, scratch_scope, with_ids
 
 _END = 0
 _ENDINGS = 512
 _ENDING_BYTES = 3
 _MAX_HEAD_WORD_BYTES = 64
+_CHUNK_TOKENS = 1 << 19
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The most frequent words and their counts. The first ``n_clustered`` are units themselves."""
+    """The most frequent words with their counts and classes, and the classes of the endings."""
 
     words: pa.Array
     counts: np.ndarray
-    n_clustered: int
-
-    @property
-    def n_units(self) -> int:
-        """The end token, the groups by ending, and the words that are clustered singly."""
-        return 1 + _ENDINGS + self.n_clustered
+    classes: np.ndarray
+    ending_classes: np.ndarray
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The unit of each word, and its count; 0 for a word that the lexicon lacks."""
+        """Each word's class and count; its ending's class and 0 if the lexicon lacks it."""
         ranks = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
-        units = np.where(ranks < self.n_clustered, 1 + _ENDINGS + ranks, _ending_units(words))
-        return units, np.append(self.counts, 0)[ranks]
+        counts, classes = np.append(self.counts, 0)[ranks], np.append(self.classes, 0)[ranks]
+        classes[counts == 0] = self.ending_classes[_ending_units(words.filter(counts == 0))]
+        return classes, counts
 
 
 @dataclass(frozen=True)
@@ -68,9 +73,8 @@ class ClassModel:
     """A trained model.
 
     Attributes:
-        vocabulary: A stored table with the ``count`` of every ``word``.
+        vocabulary: A stored table with the ``count`` and ``class`` of every ``word``.
         lexicon: The head of the vocabulary.
-        classes: The class of each unit.
         log_transitions: log10 of the probability that a class (column) follows a class (row).
         log_masses: log10 of each class's smoothed count, the denominator of its emissions.
         smoothing: What is added to every count.
@@ -79,7 +83,6 @@ class ClassModel:
 
     vocabulary: DataFrame
     lexicon: Lexicon
-    classes: np.ndarray
     log_transitions: np.ndarray
     log_masses: np.ndarray
     smoothing: float
@@ -98,36 +101,33 @@ def train_model(
 ) -> ClassModel:
     """Learn from all rows, repeated ones as often as they occur. A null text is one end token.
 
-    ``n_classes`` includes the end token's own class. At most ``head_words`` short words are sent to
-    the tasks; beyond ``clustered_words`` that affects speed only. Without any text, all classes are
-    equally likely and every word is unknown.
+    ``n_classes`` includes the end token's own class. The ``clustered_words`` most frequent words
+    shape the classes in ``rounds`` rounds; every other word then chooses its own in one exchange
+    step. At most ``head_words`` short words are sent to the tasks, which affects speed only.
+    Without any text, all classes are equally likely and every word is unknown.
     """
     if n_classes < 2 or smoothing <= 0 or head_words < clustered_words:
         raise ValueError("need n_classes >= 2, smoothing > 0 and head_words >= clustered_words")
-    texts = documents.select(whole_text().alias("text"))
-    vocabulary = materialize(
-        texts.mapInArrow(_count_tokens, "word binary, ending long, n long")
-        .groupBy("word", "ending")
-        .agg(F.sum("n").alias("count"))
-    )
+    spark, texts = documents.sparkSession, documents.select(whole_text().alias("text"))
+    with releasing_shuffles(spark):
+        vocabulary, ending_classes = _classify_words(texts, n_classes, clustered_words, rounds)
     head = _most_frequent(vocabulary, head_words)
     words = head["word"].combine_chunks().cast(pa.large_binary())
-    lexicon = Lexicon(words, head["count"].to_numpy(), min(clustered_words, len(head)))
-    clustering = cluster_units(_count_bigrams(texts, lexicon), lexicon.n_units, n_classes, rounds)
-
-    by_ending = vocabulary.groupBy("ending").agg(F.count("*").alias("types")).toArrow()
-    types = np.zeros(lexicon.n_units, np.int64)
-    types[by_ending["ending"].to_numpy()] = by_ending["types"].to_numpy()
-    np.subtract.at(types, head["ending"].to_numpy()[: lexicon.n_clustered], 1)
-    types[1 + _ENDINGS :] = 1
-    slots = np.bincount(clustering.classes, types, n_classes) + 1
+    lexicon = Lexicon(words, head["count"].to_numpy(), head["class"].to_numpy(), ending_classes)
+    with scratch_scope(spark), releasing_shuffles(spark):
+        unnamed = texts.withColumn("doc_id", F.lit(None).cast("long"))
+        paths = _trace_paths(unnamed, vocabulary, lexicon, n_classes, smoothing)
+        transitions = _count_steps(paths, n_classes)
+
+    by_class = vocabulary.groupBy("class").agg(F.count("*").alias("types")).toArrow()
+    types = np.bincount(by_class["class"].to_numpy(), by_class["types"].to_numpy(), n_classes)
+    slots = types + 1
     slots[_END] = 1
 
-    tokens, smoothed = clustering.transitions.sum(axis=0), clustering.transitions + smoothing
+    tokens, smoothed = transitions.sum(axis=0), transitions + smoothing
     return ClassModel(
-        vocabulary=vocabulary.select("word", "count"),
+        vocabulary=vocabulary,
         lexicon=lexicon,
-        classes=clustering.classes,
         log_transitions=np.log10(smoothed / smoothed.sum(axis=1, keepdims=True)),
         log_masses=np.log10(tokens + smoothing * slots),
         smoothing=smoothing,
@@ -144,65 +144,157 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
     same smoothed word counts without classes. ``n_known`` counts the tokens seen in training.
     A null or empty text is just the end token. Rows are scored on their own, whatever their id.
     """
-    lexicon, classes = model.lexicon, model.classes
-    smoothing, n_texts = model.smoothing, model.n_texts
+    smoothing, n_texts, n_classes = model.smoothing, model.n_texts, len(model.log_masses)
     log_steps = model.log_transitions - model.log_masses
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, before, after in _steps(batches, n_classes):
+            firsts = offsets_of(rows["n_tokens"].to_numpy())[:-1]
+            sums = pa.array(np.add.reduceat(log_steps[before, after], firsts))
+            yield rows.drop_columns(["path", "fixes"]).append_column("log_steps", sums)
+
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    rows = _trace_paths(texts, model.vocabulary, model.lexicon, n_classes, smoothing).mapInArrow(
+        score, "doc_id long, n_tokens long, n_known long, log_counts double, log_steps double"
+    )
+    log_counts = F.col("log_counts") + math.log10(n_texts + smoothing)
+    log_total = math.log10(model.n_tokens + smoothing * (model.n_types + 1))
+    return rows.select(
+        "doc_id",
+        "n_tokens",
+        (F.col("n_known") + int(n_texts > 0)).alias("n_known"),
+        (log_counts - F.col("n_tokens") * log_total).alias("unigram_score"),
+        (log_counts + F.col("log_steps")).alias("score"),
+    ).withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+
+
+def _classify_words(
+    texts: DataFrame, n_classes: int, clustered_words: int, rounds: int
+) -> tuple[DataFrame, np.ndarray]:
+    """The stored ``word, count, class`` of all tokens, and the classes of the endings."""
+    totals = materialize(
+        texts.mapInArrow(_count_tokens, "word binary, n long")
+        .groupBy("word")
+        .agg(F.sum("n").alias("count"))
+    )
+    top = _most_frequent(totals, clustered_words)
+    words, counts = top["word"].combine_chunks(), top["count"].to_numpy()
+    endings, singles = np.split(np.arange(1 + _ENDINGS + len(top)), [1 + _ENDINGS])
+    units = Lexicon(words.cast(pa.large_binary()), counts, singles, endings)
+    n_units = len(endings) + len(singles)
+    clustering = cluster_units(_count_bigrams(texts, units, n_units), n_units, n_classes, rounds)
+    classes, transitions = clustering.classes, clustering.transitions
+
+    start = replace(units, classes=classes[singles], ending_classes=classes[endings])
+    settled = {
+        "word": pa.concat_arrays([words, pa.array([b""], words.type)]),
+        "count": np.append(counts, int(transitions[_END].sum())),
+        "class": np.append(start.classes, _END),
+    }
+    n_shards = count_shards(int(transitions.sum() - settled["count"].sum()))
+    moved = exchange_words(_count_contexts(texts, start, n_classes, n_shards), transitions)
+    vocabulary = moved.unionByName(texts.sparkSession.createDataFrame(pa.table(settled)))
+    return materialize(vocabulary.where(F.col("count") > 0)), start.ending_classes
+
+
+def _trace_paths(
+    texts: DataFrame, vocabulary: DataFrame, lexicon: Lexicon, n_classes: int, smoothing: float
+) -> DataFrame:
+    """``doc_id, n_tokens, n_known, log_counts, path, fixes`` for every text.
+
+    ``n_known`` and ``log_counts`` leave the end token out. ``path`` holds the classes of the tokens
+    by the lexicon, and ``fixes`` has ``place * n_classes + class`` for the known words beyond it.
+    """
+    class_type = np.min_scalar_type(n_classes)
+
+    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in row_chunks(batches):
             words = _tokens(chunk)
             distinct, places = words.encode()
-            units, counts = lexicon.look_up(distinct)
-            path = classes[np.insert(units[places], words.bounds, _END)]
-            steps = log_steps[path[:-1], path[1:]]
-            texts, in_tail = owners_of(words.bounds), (counts == 0)[places]
-            n_words, n_tail = np.diff(words.bounds), np.bincount(texts[in_tail], None, len(chunk))
-            log_counts = np.bincount(texts, np.log10(counts + smoothing)[places], len(chunk))
-            tail = distinct.take(places[in_tail]).cast(pa.binary())
+            classes, counts = lexicon.look_up(distinct)
+            path = np.insert(classes.astype(class_type)[places], words.bounds[1:], _END)
+            owners, tail = owners_of(words.bounds), np.flatnonzero((counts == 0)[places])
+            n_words, n_tail = np.diff(words.bounds), np.bincount(owners[tail], None, len(chunk))
+            log_counts = np.bincount(owners, np.log10(counts + smoothing)[places], len(chunk))
+            path_offsets = offsets_of(n_words + 1) * class_type.itemsize
+            wanted = pa.StructArray.from_arrays(
+                [distinct.take(places[tail]).cast(pa.binary()), tail - words.bounds[owners[tail]]],
+                ["word", "place"],
+            )
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
                     "n_tokens": n_words + 1,
-                    "n_known": n_words - n_tail + (n_texts > 0),
-                    "log_counts": log_counts + math.log10(n_texts + smoothing),
-                    "log_steps": np.add.reduceat(steps, offsets_of(n_words + 1)[:-1]),
-                    "tail": pa.ListArray.from_arrays(offsets_of(n_tail), tail),
+                    "n_known": n_words - n_tail,
+                    "log_counts": log_counts.astype(float),
+                    "path": byte_strings(path.view(np.uint8), path_offsets).cast(pa.binary()),
+                    "tail": pa.ListArray.from_arrays(offsets_of(n_tail), wanted),
                 }
             )
 
     # So far the words beyond the lexicon count as unknown. The join corrects those that are not.
     rows = with_ids(
-        documents.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(
-            score,
-            "doc_id long, n_tokens long, n_known long, log_counts double, log_steps double,"
-            " tail array<binary>",
+        texts.mapInArrow(
+            trace,
+            "doc_id long, n_tokens long, n_known long, log_counts double, path binary,"
+            " tail array<struct<word: binary, place: long>>",
         ),
         "row",
     )
     # Multiples of 2^-32 add up exactly in any order, so that reruns agree.
     gain = F.rint(F.log10(1 + F.col("count") / smoothing) * 2.0**32) / 2.0**32
-    gains = model.vocabulary.select("word", gain.alias("gain"))
     corrections = (
-        join_on(rows.select("row", F.explode("tail").alias("word")), gains, ["word"])
+        join_on(rows.select("row", F.inline("tail")), vocabulary, ["word"])
+        # Lists do not shrink by being collected before the shuffle.
+        .repartition("row")
         .groupBy("row")
-        .agg(F.count("*").alias("more_known"), F.sum("gain").alias("gain"))
-    )
-    log_counts = F.col("log_counts") + F.coalesce("gain", F.lit(0.0))
-    log_total = math.log10(model.n_tokens + smoothing * (model.n_types + 1))
-    return (
-        rows.drop("tail")
-        .join(corrections, "row", "left")
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-            (log_counts - F.col("n_tokens") * log_total).alias("unigram_score"),
-            (log_counts + F.col("log_steps")).alias("score"),
+        .agg(
+            F.count("*").alias("more_known"),
+            F.sum(gain).alias("gain"),
+            F.collect_list(F.col("place") * n_classes + F.col("class")).alias("fixes"),
         )
-        .withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+    )
+    return rows.join(corrections, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        (F.col("log_counts") + F.coalesce("gain", F.lit(0.0))).alias("log_counts"),
+        "path",
+        "fixes",
     )
 
 
+def _steps(
+    batches: Iterator[pa.RecordBatch], n_classes: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows of :func:`_trace_paths`, with the class before each of their tokens, and its own."""
+    for batch in batches:
+        for part in chunk_ranges(batch["n_tokens"].to_numpy(), _CHUNK_TOKENS):
+            rows = batch[part]
+            path = raw_bytes(rows["path"])[0].view(np.min_scalar_type(n_classes)).astype(np.int64)
+            firsts = offsets_of(rows["n_tokens"].to_numpy())[:-1]
+            n_fixes = pc.list_value_length(rows["fixes"]).fill_null(0).to_numpy()
+            places, classes = np.divmod(rows["fixes"].flatten().to_numpy(), n_classes)
+            path[np.repeat(firsts, n_fixes) + places] = classes
+            # Every path closes with the end token, which thus precedes the next path.
+            yield rows, np.roll(path, 1), path
+
+
+def _count_steps(paths: DataFrame, n_classes: int) -> np.ndarray:
+    """How often each class (column) follows each class (row)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(n_classes**2, np.int64)
+        for _, before, after in _steps(batches, n_classes):
+            sums += np.bincount(before * n_classes + after, None, len(sums))
+        yield pa.record_batch({"cell": np.flatnonzero(sums), "n": sums[sums > 0]})
+
+    parts = paths.mapInArrow(count, "cell long, n long")
+    sums = materialize(parts.groupBy("cell").agg(F.sum("n").alias("n"))).toArrow()
+    transitions = np.bincount(sums["cell"].to_numpy(), sums["n"].to_numpy(), n_classes**2)
+    return transitions.reshape(n_classes, n_classes)
+
+
 def _tokens(chunk: pa.RecordBatch) -> Words:
     return Words.of(pc.ascii_lower(chunk["text"]))
 
@@ -225,8 +317,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     for sums in partial_sums(map(tally, row_chunks(batches))):
         words = sums["key"].combine_chunks().cast(pa.binary())
-        counts = sums["n"].combine_chunks()
-        yield pa.record_batch({"word": words, "ending": _ending_units(words), "n": counts})
+        yield pa.record_batch({"word": words, "n": sums["n"].combine_chunks()})
 
 
 def _most_frequent(vocabulary: DataFrame, n: int) -> pa.Table:
@@ -239,15 +330,13 @@ def _most_frequent(vocabulary: DataFrame, n: int) -> pa.Table:
     return short.where(tier >= lowest).orderBy(F.desc("count"), "word").limit(n).toArrow()
 
 
-def _count_bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``(first, second, n)`` for the neighbouring units of all texts."""
-    n_units, top = lexicon.n_units, np.arange(lexicon.n_clustered)
-    clustered = Lexicon(lexicon.words.take(top), lexicon.counts[top], len(top))
+def _count_bigrams(texts: DataFrame, units: Lexicon, n_units: int) -> DataFrame:
+    """``(first, second, n)`` for the neighbouring units of all texts, each unit being a class."""
 
     def tally(chunk: pa.RecordBatch) -> pa.Table:
         words = _tokens(chunk)
         distinct, places = words.encode()
-        path = np.insert(clustered.look_up(distinct)[0][places], words.bounds, _END)
+        path = np.insert(units.look_up(distinct)[0][places], words.bounds, _END)
         keys, counts = np.unique(path[:-1] * n_units + path[1:], return_counts=True)
         return pa.table({"key": keys, "n": counts})
 
@@ -258,3 +347,45 @@ def _count_bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     sums = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     first, second = f"int(key div {n_units}) AS first", f"int(key % {n_units}) AS second"
     return sums.selectExpr(first, second, "n")
+
+
+def _count_contexts(texts: DataFrame, start: Lexicon, n_classes: int, n_shards: int) -> DataFrame:
+    """The ``CONTEXTS`` of all words that ``start`` lacks, in one row per chunk and shard."""
+    n_cells = 2 * n_classes + 1
+
+    def tally(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        words = _tokens(chunk)
+        distinct, places = words.encode()
+        classes, counts = start.look_up(distinct)
+        movers = np.flatnonzero(counts == 0)
+        spelled = distinct.take(movers).to_numpy(zero_copy_only=False)
+        shards = np.fromiter(map(xxhash.xxh32_intdigest, spelled), np.int64, len(movers)) % n_shards
+        order = np.argsort(shards)
+        movers, shards = movers[order], shards[order]
+        numbers = np.full(len(distinct), -1)
+        numbers[movers] = np.arange(len(movers))
+
+        path = np.insert(classes[places], words.bounds, _END)
+        who = np.insert(numbers[places], words.bounds, -1)
+        at = np.flatnonzero(who >= 0)
+        own = who[at]
+        before = (own * n_cells + path[at - 1])[who[at - 1] != own]
+        after = own * n_cells + n_classes + np.where(who[at + 1] == own, n_classes, path[at + 1])
+        keys, sums = np.unique(np.concatenate([before, after]), return_counts=True)
+
+        sizes, firsts = np.bincount(keys // n_cells), run_starts(shards)
+        word_bounds = np.append(firsts, len(movers))
+        by_word = partial(pa.ListArray.from_arrays, word_bounds)
+        by_cell = partial(pa.ListArray.from_arrays, offsets_of(sizes)[word_bounds])
+        return pa.record_batch(
+            {
+                "shard": shards[firsts],
+                "words": by_word(distinct.take(movers).cast(pa.binary())),
+                "classes": by_word(classes[movers].astype(np.int32)),
+                "sizes": by_word(sizes.astype(np.int32)),
+                "cells": by_cell((keys % n_cells).astype(np.int32)),
+                "counts": by_cell(sums.astype(np.int32)),
+            }
+        )
+
+    return texts.mapInArrow(lambda batches: map(tally, row_chunks(batches)), CONTEXTS)

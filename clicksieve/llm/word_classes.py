@@ -4,6 +4,9 @@ The items to cluster, *units*, are numbered from 0, and unit 0, the end of a tex
 itself. The bigram counts are stored once, in shards by unit. In a round, each shard moves some of
 its units one by one to the class that most raises the likelihood of a class bigram model. Only the
 class of each unit and the class-by-class counts travel between rounds.
+
+Words that share a unit then get an exchange step of their own, from how often they stand beside
+each class. Their counts and classes stay in Spark, so there may be any number of them.
 """
 
 from __future__ import annotations
@@ -14,10 +17,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.llm.batches import by_bucket
+from clicksieve.llm.batches import by_bucket, offsets_of, ranges, run_starts
 from clicksieve.storage.scratch import materialize
 
 # Even if every bigram occurs, a shard holds no more counts than this.
@@ -26,6 +30,14 @@ _LEAST_SHARDS = 8
 # If all units moved at once, they would chase each other between classes.
 _MOVING_SHARE = 0.6
 _LINK = np.dtype([("unit", "i4"), ("other", "i4"), ("follows", "?"), ("n", "i8")])
+_WORDS_AT_ONCE = 1024
+
+# Each word has ``sizes`` consecutive cells and counts. Of k classes, cell c stands for a neighbour
+# of class c before the word, k + c for one after it, and 2k for the word following itself.
+CONTEXTS = (
+    "shard long, words array<binary>, classes array<int>, sizes array<int>,"
+    " cells array<int>, counts array<int>"
+)
 
 
 @dataclass(frozen=True)
@@ -54,6 +66,41 @@ def cluster_units(bigrams: DataFrame, n_units: int, n_classes: int, rounds: int)
     return best
 
 
+def count_shards(n_bigrams: int) -> int:
+    """How many shards it takes to hold the counts of both sides of so many bigrams."""
+    return max(math.ceil(2 * n_bigrams / _SHARD_COUNTS), _LEAST_SHARDS)
+
+
+def exchange_words(contexts: DataFrame, transitions: np.ndarray) -> DataFrame:
+    """The ``count`` and best ``class`` of every ``word`` in the partial counts ``CONTEXTS``.
+
+    All words are weighed against the same ``transitions``, which count them in their present
+    classes. So the result does not depend on how they are sharded.
+    """
+    n_cells = 2 * len(transitions) + 1
+
+    def exchange(shard: pa.Table) -> pa.Table:
+        words = pc.list_flatten(shard["words"]).combine_chunks().dictionary_encode()
+        present, sizes, cells, counts = (
+            pc.list_flatten(shard[name]).to_numpy()
+            for name in ("classes", "sizes", "cells", "counts")
+        )
+        ids, offsets = words.indices.to_numpy(), offsets_of(sizes)
+        totals, classes = np.zeros((2, len(words.dictionary)), np.int64)
+        classes[ids] = present
+        for block, parts in by_bucket(ids // _WORDS_AT_ONCE):
+            own = slice(block * _WORDS_AT_ONCE, (block + 1) * _WORDS_AT_ONCE)
+            entries = ranges(offsets[parts], sizes[parts])
+            keys = np.repeat(ids[parts] - own.start, sizes[parts]) * n_cells + cells[entries]
+            sums = np.bincount(keys, counts[entries], len(classes[own]) * n_cells)
+            sums = sums.astype(np.int64).reshape(-1, n_cells)
+            totals[own] = sums[:, len(transitions) :].sum(axis=1)
+            classes[own] = _best_classes(sums, classes[own], transitions)
+        return pa.table({"word": words.dictionary, "count": totals, "class": classes})
+
+    return contexts.groupBy("shard").applyInArrow(exchange, "word binary, count long, class long")
+
+
 def _store_shards(bigrams: DataFrame, n_units: int) -> DataFrame:
     """Each bigram from the side of both its units, packed into one row per shard."""
 
@@ -66,7 +113,7 @@ def _store_shards(bigrams: DataFrame, n_units: int) -> DataFrame:
             F.col(unit).alias("unit"), F.col(other).alias("other"), F.lit(follows).alias("follows")
         )
 
-    n_shards = max(math.ceil(2 * n_units**2 / _SHARD_COUNTS), _LEAST_SHARDS)
+    n_shards = count_shards(n_units**2)
     both_sides = F.array(link("first", "second", True), link("second", "first", False))
     links = bigrams.select(F.inline(both_sides), "n").withColumn("shard", F.col("unit") % n_shards)
     return materialize(links.groupBy("shard").applyInArrow(pack, "links binary"))
@@ -128,6 +175,40 @@ def _move_unit(unit: int, links: np.ndarray, classes: np.ndarray, transitions: n
     add(classes[unit], 1)
 
 
+def _best_classes(contexts: np.ndarray, own: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The choice of :func:`_move_unit` for each row of cells, as if that word alone moved."""
+    n_classes, every = len(transitions), np.arange(len(own))
+    sides, loops = contexts[:, :-1].reshape(-1, 2, n_classes), contexts[:, -1]
+    before, after = sides[:, 0], sides[:, 1]
+    word, cell = np.nonzero(contexts[:, :-1])
+    n, home, (side, other) = contexts[word, cell], own[word], np.divmod(cell, n_classes)
+
+    # Rare words have most of their counts in common, so each distinct one is weighed once.
+    met = np.concatenate([transitions, transitions.T])
+    kinds, places = np.unique(n * len(met) + cell, return_inverse=True)
+    rises = _rise(met[kinds % len(met)], kinds[:, None] // len(met))[places]
+    # The row and column of a word's present class hold its own counts, which must leave first.
+    rises[np.arange(len(n)), home] = _rise(met[cell, home] - n, n)
+    inner = np.flatnonzero(other == home)
+    rest = met[cell[inner]] - sides[word[inner], 1 - side[inner]]
+    rest[np.arange(len(inner)), home[inner]] -= n[inner] + loops[word[inner]]
+    rises[inner] = _rise(rest, n[inner, None])
+    gains = np.add.reduceat(rises, run_starts(word))
+
+    # Within the new class, both sides and the loops fall into one count.
+    word, to = np.nonzero((before > 0) & (after > 0) | (loops > 0)[:, None])
+    left, right = before[word, to], after[word, to]
+    joint = left + right + loops[word]
+    within = transitions[to, to] - joint * (to == own[word])
+    gains[word, to] += _rise(within, joint) - _rise(within, left) - _rise(within, right)
+
+    masses, totals = transitions.sum(axis=1), after.sum(axis=1) + loops
+    kinds, places = np.unique(totals, return_inverse=True)
+    growth = _rise(masses, kinds[:, None])[places]
+    growth[every, own] = _rise(masses[own] - totals, totals)
+    return 1 + np.argmax((gains - 2 * growth)[:, 1:], axis=1)
+
+
 def _rise(counts: np.ndarray, extra: np.ndarray | float) -> np.ndarray:
     return _n_log_n(counts + extra) - _n_log_n(counts)
 

@@ -23,8 +23,10 @@ def tokens(text):
 
 
 def classes_of(model, words):
-    units, _ = model.lexicon.look_up(pa.array([word.encode() for word in words], pa.large_binary()))
-    return dict(zip(words, model.classes[units].tolist(), strict=True))
+    stored = {bytes(row["word"]).decode(): row["class"] for row in model.vocabulary.collect()}
+    spelled = pa.array([word.encode() for word in words], pa.large_binary())
+    guesses = model.lexicon.look_up(spelled)[0].tolist()
+    return {word: stored.get(word, guess) for word, guess in zip(words, guesses, strict=True)}
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +74,41 @@ def test_exchange_separates_the_parts_of_speech(model):
     assert not (det & noun or noun & verb or det & verb)
 
 
+@pytest.mark.parametrize("head_words", [36, 1000], ids=["joined", "sent to the tasks"])
+def test_rare_words_with_one_ending_are_told_apart_by_their_contexts(spark, training, head_words):
+    as_noun, as_verb = "det{0} {1} verb{0}".format, "det{0} noun{0} {1}".format
+    rare = [text for n in range(6) for text in (as_noun(n, "ceiling"), as_verb(n, "singing"))]
+    table = documents(spark, enumerate(training + rare))
+    model = train_model(table, n_classes=8, clustered_words=36, head_words=head_words)
+    texts = [use(7, word) for use in (as_noun, as_verb) for word in ("ceiling", "singing")]
+    found = tuples(score_texts(documents(spark, enumerate(texts)), model), "doc_id", "score")
+    noun, false_noun, false_verb, verb = (score for _, score in found)
+    assert noun > false_noun + 1 and verb > false_verb + 1
+
+
+def test_each_rare_word_takes_the_class_that_most_raises_the_likelihood(spark):
+    chance = random.Random(3)
+    words = [f"word{number}" for number in range(40)]
+    texts = [" ".join(chance.choices(words, range(1, 41), k=n % 20)) for n in range(60)]
+    table = documents(spark, enumerate(texts)).repartition(3)
+    model = train_model(table, n_classes=5, clustered_words=4, rounds=2, head_words=4)
+    stream = [END, *(token for text in texts for token in tokens(text))]
+    seen = sorted(set(stream))
+    classes, counts = model.lexicon.look_up(pa.array(map(str.encode, seen), pa.large_binary()))
+    start, final = dict(zip(seen, classes.tolist(), strict=True)), classes_of(model, seen)
+
+    def likelihood(of):
+        path = [of[token] for token in stream]
+        steps, totals = Counter(pairwise(path)), Counter(path[1:])
+        return sum(n * math.log(n / totals[a] / totals[b]) for (a, b), n in steps.items())
+
+    assert final != start
+    for word, count in zip(seen, counts, strict=True):
+        choices = [start[word]] if count or word == END else range(1, 5)
+        options = {to: likelihood(start | {word: to}) for to in choices}
+        assert options[final[word]] == pytest.approx(max(options.values()), abs=1e-8)
+
+
 def test_word_order_matters_on_unseen_text(spark, model):
     words = grammatical(random.Random(2), 100)
     table = documents(spark, [(0, " ".join(words)), (1, " ".join(words[::-1]))])
