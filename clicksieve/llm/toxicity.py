@@ -27,7 +27,6 @@ from clicksieve.operators.joins import stack
 from clicksieve.storage.scratch import materialize
 
 _SPACE_BETWEEN_LONE_LETTERS = r" (?<=(?<!\S)\p{L} )(?=\p{L}(?!\p{L}))"
-_SENTENCES_PER_FIT = 6000
 _DISGUISED_INSULTS = 1000
 _DISGUISES_EACH = 5
 # What a text's worst, second worst and third worst sentence weigh, and from which margin on.
@@ -55,6 +54,7 @@ def train_toxicity(
     max_documents: int = 8000,
     max_bytes: int = 12 << 20,
     cost: float = 0.3,
+    clean_per_fit: int = 6000,
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
@@ -62,6 +62,10 @@ def train_toxicity(
     text, half of both for each label. Texts may be single sentences. All sentences of a clean text
     are clean; of a longer toxic one, those count as toxic that hold a word typical of toxic texts.
 
+    Every toxic sentence of the sample is in every fit, with ``n_landmarks`` floats in memory. Of
+    the clean ones, the first fit takes ``clean_per_fit`` at random, and each later fit adds up to
+    as many: those of the whole sample that the previous fit found most toxic.
+
     Null ids and null labels are ignored, conflicting labels mean toxic, and equal texts count once.
     Without texts of both labels, the model gives every text the smoothed share of toxic labels.
     """
@@ -77,7 +81,7 @@ def train_toxicity(
     sample = _fetch_texts(documents, chosen, max_documents // 2, max_bytes // 2)
     sentences = Sentences.of(sample["text"].combine_chunks())
     toxic = sample["toxic"].to_numpy()
-    landmarks, weights, bias = _fit_machine(sentences, toxic, n_landmarks, cost)
+    landmarks, weights, bias = _fit_machine(sentences, toxic, n_landmarks, cost, clean_per_fit)
     severity = _severity(sentences, landmarks.weighted_kernel(sentences.vocabulary, weights), bias)
     prior = (n_toxic + 0.1) / (n_labels + 1)
     return ToxicityModel(landmarks, weights, bias, *calibrate(severity, toxic, prior))
@@ -140,7 +144,7 @@ def _fetch_texts(documents: DataFrame, chosen: DataFrame, rows: int, size: int)
 
 
 def _fit_machine(
-    sentences: Sentences, toxic: np.ndarray, n_landmarks: int, cost: float
+    sentences: Sentences, toxic: np.ndarray, n_landmarks: int, cost: float, clean_per_fit: int
 ) -> tuple[Landmarks, np.ndarray, float]:
     """Label the sentences and fit the machine. After each fit, the clean sentences that it finds
     most toxic join the training set, and the clean words that mislead it become landmarks."""
@@ -153,7 +157,7 @@ def _fit_machine(
     typical = bad_uses / (clean_uses + 1) * np.where(is_cue, len(bad), 1)
     places = _highest(typical, n_landmarks // 2)
     chance = np.random.default_rng(0)
-    bad, hard = (chance.permutation(chosen)[:_SENTENCES_PER_FIT] for chosen in (bad, clean))
+    bad, hard = chance.permutation(bad), chance.permutation(clean)[:clean_per_fit]
     insults = np.repeat(np.arange(n_words), bad_uses * (is_cue & (10 * clean_uses < bad_uses)))
     insults = sentences.vocabulary.take(chance.permutation(insults)[:_DISGUISED_INSULTS])
     toxic_examples = [(_disguise(insults, chance), np.arange(_DISGUISES_EACH * len(insults)))]
@@ -169,7 +173,7 @@ def _fit_machine(
         if fit < _FITS:
             values = landmarks.weighted_kernel(sentences.vocabulary, weights)
             margins = sentences.sums(values)[clean] + plane[-1] + 1
-            hard = np.union1d(hard, clean[_highest(margins, _SENTENCES_PER_FIT)])
+            hard = np.union1d(hard, clean[_highest(margins, clean_per_fit)])
             values[places] = 0
             misleading = _highest(values * np.log1p(clean_uses), n_landmarks // (2 * (_FITS - 1)))
             places = np.concatenate([places, misleading])

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from clicksieve.llm.string_kernel import DECAY, DEGREE, MAX_GAPS, ORDER, Landmarks
+from clicksieve.llm.svm import fit_svm
 from clicksieve.llm.toxicity import score_toxicity, train_toxicity
 from tests.builders import frame
 from tests.compare import tuples
@@ -81,6 +82,26 @@ def test_length_neither_hides_an_insult_nor_makes_one(spark, model):
     assert max(clean, *junk) < 0.3 <= toxic
 
 
+def test_every_toxic_sentence_of_the_sample_reaches_every_fit(spark, monkeypatch):
+    fitted = []
+
+    def counting_fit(features, signs, cost):
+        fitted.append(Counter(signs.tolist()))
+        return fit_svm(features, signs, cost)
+
+    monkeypatch.setattr("clicksieve.llm.toxicity.fit_svm", counting_fit)
+    texts = [(i, sentences(i, 1, *[INSULTS[i % 4]] * (i < 6500))) for i in range(7000)]
+    table = documents(spark, texts)
+    verdicts = labels(spark, [(i, int(i < 6500)) for i in range(7000)])
+    train_toxicity(table, verdicts, n_landmarks=16, max_documents=20_000)
+    # Five disguises each of a thousand insults are fitted as toxic too.
+    n_toxic = 6500 + 5 * 1000
+    assert [signs[1] for signs in fitted] == [n_toxic] * 3 and fitted[0][-1] == 500
+
+    train_toxicity(table, verdicts, n_landmarks=16, max_documents=20_000, clean_per_fit=100)
+    assert fitted[3] == {1: n_toxic, -1: 100}
+
+
 def test_odd_rows_and_columns(spark, model):
     rows = [(None, None), (1, ""), (2, "?!"), (3, "nitwit"), (3, "nitwit")]
     table = with_bystanders(documents(spark, rows), "score", "toxic")
