@@ -6,12 +6,10 @@ import re
 from collections.abc import Callable, Container, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clicksieve.storage import files
 from clicksieve.storage.publish import ATTEMPTS
-from clicksieve.storage.scratch import save_table
 
 
 class VersionedTables:
@@ -51,9 +49,9 @@ class VersionedTables:
         """A table that every commit replaces."""
         return self._read([f"{commit}/{table}" for commit in self._commits()[-1:]], schema)
 
-    def appended(self, table: str, schema: str | StructType, since: int = 0) -> DataFrame:
-        """A table that every commit adds to, from commit number ``since`` on."""
-        return self._read([f"{commit}/{table}" for commit in self._commits()[since:]], schema)
+    def appended(self, table: str, schema: str | StructType) -> DataFrame:
+        """A table that every commit adds to."""
+        return self._read([f"{commit}/{table}" for commit in self._commits()], schema)
 
     def newest_partitions(
         self, table: str, schema: str | StructType, only: Container[str] | None = None
@@ -87,52 +85,3 @@ class VersionedTables:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
         rows = reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
         return rows if folders else rows.limit(0)
-
-
-class KeyedTable:
-    """A table within ``tables`` with one row per key, of which a commit writes only the changes.
-
-    Readers take each key's newest row. Every ``fold_every``-th commit holds the whole table, which
-    bounds the number of commits that a reader opens. The ``summed`` columns hold increments, which
-    are added to the key's earlier value instead of replacing it.
-    """
-
-    def __init__(
-        self,
-        tables: VersionedTables,
-        name: str,
-        keys: Sequence[str],
-        schema: str,
-        fold_every: int = 24,
-        summed: Sequence[str] = (),
-    ) -> None:
-        self._tables = tables
-        self._name = name
-        self._keys = keys
-        self._schema = f"{schema}, version bigint"
-        self._fold_every = fold_every
-        self._summed = summed
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table as of the last commit. ``narrow`` picks keys before any row is shuffled."""
-        versions = self._row_versions()
-        return self._newest_rows(narrow(versions) if narrow else versions).drop("version")
-
-    def upsert(self, rows: DataFrame, commit: str) -> None:
-        """Insert or replace ``rows``, as part of the commit that is being written."""
-        version = len(self._tables.changes())
-        rows = rows.withColumn("version", F.lit(version).cast("bigint"))
-        if version and version % self._fold_every == 0:
-            rows = self._newest_rows(rows.unionByName(self._row_versions()))
-        save_table(rows, f"{commit}/{self._name}")
-
-    def _row_versions(self) -> DataFrame:
-        newest = max(len(self._tables.changes()) - 1, 0)
-        return self._tables.appended(self._name, self._schema, newest - newest % self._fold_every)
-
-    def _newest_rows(self, rows: DataFrame) -> DataFrame:
-        merged = (
-            (F.sum(name) if name in self._summed else F.max_by(name, "version")).alias(name)
-            for name in rows.drop(*self._keys).columns
-        )
-        return rows.groupBy(*self._keys).agg(*merged)

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clicksieve.functions.requests import in_current_folder, total_clicks
 from clicksieve.functions.times import MINUTE
+from clicksieve.operators.joins import join_on
 from clicksieve.operators.requests import request_flags, valid_requests
-from clicksieve.storage.versions import KeyedTable
+from clicksieve.storage.scratch import materialize, save_table
 from clicksieve.streaming.feed import timely_events
 from clicksieve.streaming.job import StreamJob
 
@@ -32,9 +33,6 @@ class RunningUserStats(StreamJob):
     def __init__(self, spark: SparkSession, root: str, default_limit: str) -> None:
         super().__init__(spark, root)
         self.default_limit = default_limit
-        self._table = KeyedTable(
-            self.tables, "user_stats", ["user_id"], self._SCHEMA, summed=list(self._DISTINCT)
-        )
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         flagged = request_flags(valid_requests(feed).where(in_current_folder()), self.default_limit)
@@ -60,7 +58,7 @@ class RunningUserStats(StreamJob):
 
     def result(self) -> DataFrame:
         """One row per user."""
-        return self._table.read()
+        return self.tables.newest("users", self._SCHEMA)
 
     def _upsert(self, changed: DataFrame, commit: str) -> None:
         users = changed.groupBy("user_id").agg(
@@ -69,7 +67,13 @@ class RunningUserStats(StreamJob):
             F.max("latest.req_time").alias("last_time"),
             F.max("latest.query_text").alias("last_query"),
         )
-        self._table.upsert(users, commit)
+        users, last = materialize(users), self.result()
+        earlier = last.select("user_id", F.struct(*self._DISTINCT).alias("earlier"))
+        updated = join_on(users, earlier, ["user_id"], "left").withColumns(
+            {n: F.col(n) + F.coalesce(f"earlier.{n}", F.lit(0)) for n in self._DISTINCT}
+        )
+        untouched = join_on(last, users.select("user_id"), ["user_id"], "anti")
+        save_table(untouched.unionByName(updated.drop("earlier")), f"{commit}/users")
 
 
 class UserSessions(StreamJob):

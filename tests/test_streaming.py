@@ -114,6 +114,18 @@ def test_user_statistics_survive_a_repeated_batch(spark, root, deliver):
     ]
 
 
+def test_each_commit_holds_the_whole_statistics_of_all_users(spark, root, deliver):
+    job, seen = users.RunningUserStats(spark, root, "10"), ""
+    for number, active in enumerate(["ab", "bc", "d", "a"]):
+        deliver(job, 2000 + number, *(request(user, f"query {number}") for user in active))
+        seen += active
+        newest = max(Path(root).glob("tables/[0-9]*/*/"))
+        stored = spark.read.parquet(str(newest))
+        expected = [(user, seen.count(user), seen.count(user), 1, 1) for user in sorted(set(seen))]
+        assert tuples(stored, "user_id", "n_requests", "n_queries", "n_ips", "n_uas") == expected
+    assert tuples(job.result()) == tuples(stored)
+
+
 def test_a_request_out_of_order_joins_two_sessions(spark, root, deliver):
     job = users.UserSessions(spark, root)
     early = [request(query="x", time=0.0), request(query="x", time=3600.0)]
