@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.numbers import sum_if
 from clicksieve.operators import GROUP, MEMBERSHIP
 from clicksieve.operators.fanout import copy_items, fan_out
 from clicksieve.operators.joins import join_on, stack
-from clicksieve.operators.ranking import rank_rows
+from clicksieve.operators.ranking import rank_rows, route_by_size
 from clicksieve.operators.requests import current_period, suspect_requests
 from clicksieve.settings import Settings
 from clicksieve.storage.scratch import materialize
@@ -138,15 +138,25 @@ def route_groups(members: DataFrame, cells: DataFrame, settings: Settings) -> Da
 
 
 def index_cells(
-    cells: DataFrame, keys: Sequence[str] = GROUP, n_cells: int | None = None
+    cells: DataFrame, keys: Sequence[str] = GROUP, largest: int | None = None
 ) -> DataFrame:
     """Add ``row_index`` and ``col_index``: the sorted places of a cell's query and user, from 0.
 
-    ``cells`` is read several times, so pass a stored table, and its ``n_cells`` if they are known.
+    If ``cells`` are stored, pass a bound on the number of cells of the ``largest`` matrix.
     """
-    indexed, n_cells = cells, cells.count() if n_cells is None else n_cells
-    for label, index in (("cell_query", "row_index"), ("user_id", "col_index")):
-        labels = rank_rows(cells.select(*keys, label).distinct(), keys, [label], index, n_cells)
-        labels = labels.withColumn(index, (F.col(index) - 1).cast("int"))
-        indexed = join_on(indexed, labels, [*keys, label])
-    return indexed
+    indices = {"row_index": "cell_query", "col_index": "user_id"}
+
+    def by_windows(fitting: DataFrame) -> DataFrame:
+        matrix = Window.partitionBy(*keys)
+        places = {name: F.dense_rank().over(matrix.orderBy(by)) - 1 for name, by in indices.items()}
+        return fitting.withColumns(places)
+
+    def by_labels(oversized: DataFrame) -> DataFrame:
+        indexed = oversized
+        for name, label in indices.items():
+            labels = rank_rows(oversized.select(*keys, label).distinct(), keys, [label], name)
+            labels = labels.withColumn(name, (F.col(name) - 1).cast("int"))
+            indexed = join_on(indexed, labels, [*keys, label])
+        return indexed
+
+    return route_by_size(cells, keys, by_windows, by_labels, largest)

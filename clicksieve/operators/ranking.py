@@ -1,17 +1,22 @@
-"""Number the rows of groups that may be too large for one task."""
+"""Number the rows of groups that may be too large for one task.
+
+A window sorts each group in one task. So every group is routed by its own size: those that fit a
+task go through a window, and only the others are sorted across the cluster.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.operators.joins import join_on
 from clicksieve.settings import max_task_rows
-from clicksieve.storage.scratch import materialize_measured, with_ids
+from clicksieve.storage.scratch import materialize, materialize_measured, with_ids
 
 Order = Sequence[Column | str]
+Step = Callable[[DataFrame], DataFrame]
 
 
 def greatest(rows: DataFrame, count: Column | str) -> int:
@@ -29,35 +34,57 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, n: int, name: s
     return rows.withColumn(name, position).where(F.col(name) <= n)
 
 
+def route_by_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    in_one_task: Step,
+    across_tasks: Step,
+    largest: int | None = None,
+) -> DataFrame:
+    """Apply one step to the groups that fit a task, and its equivalent to the oversized ones.
+
+    A caller with stored ``rows`` passes a bound on the size of the ``largest`` group; their number
+    will do. The groups are counted only if that bound leaves room for an oversized one.
+    """
+    if largest is None:
+        rows, largest = materialize_measured(rows, F.count("*"))
+    limit = max_task_rows(rows.sparkSession)
+    if largest <= limit:
+        return in_one_task(rows)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
+    oversized = sizes.where(F.col("group_rows") > limit).select(*keys)
+    oversized, n_oversized = materialize_measured(oversized, F.count("*"))
+    if not n_oversized:
+        return in_one_task(rows)
+    fitting, others = (join_on(rows, oversized, keys, how) for how in ("anti", "semi"))
+    return in_one_task(fitting).unionByName(across_tasks(others))
+
+
 def rank_rows(
     rows: DataFrame, keys: Sequence[str], order: Order, name: str, largest: int | None = None
 ) -> DataFrame:
     """Number all rows of each group from 1; without ``keys``, number the whole table.
 
-    A window sorts each group in one task, so it is used only if no group is too large for that.
-    Otherwise the table is sorted across the cluster. A caller that knows a bound on the size of the
-    ``largest`` group saves the pass that finds one.
+    See :func:`route_by_size` for ``largest``.
     """
-    if keys and largest is None:
-        rows, largest = materialize_measured(rows, F.count("*"))
-    if keys and largest <= max_task_rows(rows.sparkSession):
+
+    def by_window(fitting: DataFrame) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        return rows.withColumn(name, position.cast("bigint"))
-    return _rank_by_ranges(rows, keys, order, name)
+        return fitting.withColumn(name, position.cast("bigint"))
 
+    def by_ranges(oversized: DataFrame) -> DataFrame:
+        return _rank_by_ranges(oversized, keys, order, name)
 
-def _rank_by_ranges(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Cut the sorted table into ranges, and add to a row's place in its range the rows before."""
-    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    placed = with_ids(ordered.withColumn("range", F.spark_partition_id()), "place")
-    ranges = placed.groupBy(*keys, "range").agg(
-        F.min("place").alias("first_place"), F.count("*").alias("size")
-    )
-    rows_before = F.sum("size").over(Window.partitionBy(*keys).orderBy("range")) - F.col("size")
-    offsets = ranges.select(*keys, "range", (rows_before + 1 - F.col("first_place")).alias("shift"))
-    return join_on(placed, offsets, [*keys, "range"]).select(
-        *rows.columns, (F.col("place") + F.col("shift")).alias(name)
-    )
+    return route_by_size(rows, keys, by_window, by_ranges, largest) if keys else by_ranges(rows)
+
+
+def running_sum(rows: DataFrame, order: Order, weight: str, name: str) -> DataFrame:
+    """Add the sum of ``weight`` over a whole table's rows up to and including each row."""
+    placed = _place_in_ranges(rows, order)
+    within = F.sum(weight).over(Window.partitionBy("range").orderBy("place"))
+    ranges = _ranges(placed, [], F.sum(weight))
+    shifted = join_on(placed.withColumn(name, within), ranges, ["range"])
+    return shifted.select(*rows.columns, (F.col("before") + F.col(name)).alias(name))
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -70,3 +97,29 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     in_middle = (2 * F.col("position") - F.col("count")).between(0, 2)
     middle = join_on(ranked, known.groupBy(*keys).count(), keys).where(in_middle)
     return middle.groupBy(*keys).agg(F.avg(value).alias(name))
+
+
+def _rank_by_ranges(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Cut the sorted table into ranges, and add to a row's place in its range the rows before."""
+    placed = _place_in_ranges(rows, [*keys, *order])
+    rank = F.col("before") + F.col("place") - F.col("first_place") + 1
+    shifted = join_on(placed, _ranges(placed, keys, F.count("*")), [*keys, "range"])
+    return shifted.select(*rows.columns, rank.alias(name))
+
+
+def _place_in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Store the sorted rows with their ``range`` and with consecutive ``place``s within it."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return with_ids(ordered.withColumn("range", F.spark_partition_id()), "place")
+
+
+def _ranges(placed: DataFrame, keys: Sequence[str], amount: Column) -> DataFrame:
+    """Where each group begins in each range, and its ``amount`` in the ranges ``before``.
+
+    The result is stored so that Spark sees how small it is, and leaves the placed rows unshuffled.
+    """
+    ranges = placed.groupBy(*keys, "range").agg(
+        F.min("place").alias("first_place"), amount.alias("amount")
+    )
+    so_far = F.sum("amount").over(Window.partitionBy(*keys).orderBy("range"))
+    return materialize(ranges.withColumn("before", so_far - F.col("amount")).drop("amount"))

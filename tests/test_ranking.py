@@ -1,12 +1,14 @@
 import random
 import statistics
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from clicksieve.operators import ranking
+from clicksieve.operators.matrices import index_cells
 from clicksieve.settings import MAX_TASK_ROWS
-from tests.builders import AWKWARD_TEXTS, frame
+from tests.builders import AWKWARD_TEXTS, cells, frame
 from tests.compare import tuples
 
 VALUES = {
@@ -44,3 +46,52 @@ def test_a_whole_table_of_texts_is_ranked_by_code_point(spark):
     texts = frame(spark, "text string", [(text,) for text in AWKWARD_TEXTS])
     ranked = ranking.rank_rows(texts, [], ["text"], "rank")
     assert tuples(ranked, "rank", "text") == list(enumerate(sorted(AWKWARD_TEXTS), start=1))
+
+
+def test_running_sums_cross_the_ranges(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    values = sorted(VALUES["hot"])
+    weighted = frame(spark, "value bigint, weight bigint", [(v, v % 7) for v in VALUES["hot"]])
+    summed = ranking.running_sum(weighted, ["value"], "weight", "so_far")
+    expected = zip(values, accumulate(value % 7 for value in values), strict=True)
+    assert tuples(summed, "value", "so_far") == list(expected)
+
+
+@pytest.fixture
+def range_sorted(monkeypatch):
+    """The rows of each table that gets sorted across tasks."""
+    seen, place = [], ranking._place_in_ranges
+
+    def watched(rows, order):
+        seen.append(tuples(rows))
+        return place(rows, order)
+
+    monkeypatch.setattr(ranking, "_place_in_ranges", watched)
+    return seen
+
+
+def test_many_small_groups_are_not_sorted_across_tasks(spark, configure, range_sorted):
+    configure(MAX_TASK_ROWS, 10)
+    rows = spark.range(1000).withColumn("key", F.col("id") % 100)
+    ranked = ranking.rank_rows(rows, ["key"], ["id"], "rank")
+    assert tuples(ranked, "id", "rank") == [(n, n // 100 + 1) for n in range(1000)]
+    assert ranking.exact_median(rows, ["key"], "id", "median").count() == 100
+    assert not range_sorted
+
+
+def test_only_the_long_side_of_an_oversized_matrix_is_sorted_across_tasks(
+    spark, configure, range_sorted
+):
+    configure(MAX_TASK_ROWS, 10)
+    queries = [f"q{n:02}" for n in range(30)]
+    groups = {f"small {n}": {"u": {"a": 1, "b": 1}, "v": {"b": 1}} for n in range(20)}
+    groups["tall"] = {"v": dict.fromkeys(queries, 1), "w": {"q07": 1}}
+    indexed = index_cells(cells(spark, groups))
+
+    assert range_sorted == [[("tall", None, query) for query in queries]]
+    assert tuples(indexed, "query_text", "user_id", "cell_query", "col_index", "row_index") == [
+        (name, user, query, column, sorted(set().union(*matrix.values())).index(query))
+        for name, matrix in sorted(groups.items())
+        for column, user in enumerate(matrix)
+        for query in matrix[user]
+    ]
