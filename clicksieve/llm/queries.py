@@ -19,13 +19,16 @@ from clicksieve.llm import (
     mixing,
     personal_data,
     quality,
+    sharding,
     substring_dedup,
     toxicity,
     vector_search,
+    whitening,
 )
 from clicksieve.llm.columns import single_spaced, whole_text
 from clicksieve.llm.near_duplicates import near_duplicate_classes
 
+SHARD_DIMENSIONS = ("source", "lang", "n_chars")
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -151,6 +154,43 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in eight shards of equal size, by source, language and length."""
+    balance = "bytes"
+    sharded = sharding.assign_shards(read_table(spark, folder), SHARD_DIMENSIONS, 8, balance)
+    return sharded.select(
+        "doc_id",
+        "size",
+        F.crc32(whole_text()).alias("text_crc32"),
+        F.lit(balance).alias("law"),
+        "shard",
+        "slot",
+        # Every cut moves when a shard is added, so there is no such stable assignment to report.
+        F.lit(None).cast("int").alias("grown_shard"),
+        "curve_index",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's 16 leading whitened coordinates, fitted on all distinct ones."""
+    vectors = whitening.to_grid(read_table(spark, folder, "embeddings"), 64, offset=1_000_000)
+    fit_list = whitening.distinct_vectors(vectors)
+    model = whitening.fit_whitening(fit_list, n_components=16)
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    coordinates = whitening.whiten(vectors, model).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")
+    )
+    return coordinates.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(whitening.identity_error(fit_list, model)).alias("identity_error"),
+    )
+
+
 def _held_out(folds: int) -> Column:
     """Whether a row's id falls into the fold that models do not learn from; never for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)

@@ -13,14 +13,17 @@ from tokenizers import Tokenizer
 
 from clicksieve.llm import queries, queries_sql
 from clicksieve.storage.scratch import scratch_scope
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, tuples
 from tests.llm.corpus import split_words, tokenizer_path
 from tests.llm.test_language_model import tokens
 from tests.llm.test_personal_data import by_patterns
 from tests.llm.test_quality import counted_by_hand
+from tests.llm.test_sharding import assert_runs_of_the_curve
+from tests.llm.test_whitening import whitened_by_hand
 
 STATED_IN_SQL = ["near_duplicates", "nearest_vectors", "repeated_lines", "repeated_passages"]
 OTHERS = [
+    "hilbert_shards",
     "language_model_scores",
     "toxicity_scores",
     "personal_data_spans",
@@ -143,3 +146,31 @@ def test_source_mix(result_of, texts):
         per_weight += [target / (place % 3 + 1)] * (target < 3 * size)
     assert sum(targets) == pytest.approx(sum(row["size"] for row in rows))
     assert min(per_weight) == pytest.approx(max(per_weight))
+
+
+def test_hilbert_shards(result_of, texts):
+    rows = result_of("hilbert_shards")
+    for row in rows:
+        content = texts[row["doc_id"]].encode()
+        assert (row["size"], row["text_crc32"]) == (len(content) + 1, zlib.crc32(content))
+    assert_runs_of_the_curve(rows, 8, "bytes")
+    assert {(row["law"], row["shard"]) for row in rows} == {("bytes", n) for n in range(8)}
+
+
+def test_whitened_embeddings(spark, data_dir):
+    table = pq.read_table(f"{data_dir}/embeddings.parquet").sort_by("vec_id").to_pylist()
+    entries = {row["vec_id"]: np.array(row["embedding"], float) for row in table}
+    entries = {vec_id: vector for vec_id, vector in entries.items() if np.isfinite(vector).all()}
+    vectors = np.floor(64 * np.array(list(entries.values()))).astype(int) + 1_000_000
+    coordinates, shares, deviations = whitened_by_hand(vectors, 16)
+
+    rows = tuples(queries.whitened_embeddings(spark, data_dir))
+    n = len(np.unique(vectors, axis=0))
+    assert [row[:4] for row in rows] == [
+        (vec_id, component, n, deviation)
+        for vec_id, deviation in zip(entries, deviations, strict=True)
+        for component in range(1, 17)
+    ]
+    whitened, explained, errors = np.array([row[4:] for row in rows]).T.reshape(3, -1, 16)
+    assert np.allclose(whitened, coordinates, atol=1e-9) and np.allclose(explained, shares)
+    assert len(np.unique(errors)) == 1 and errors.max() < 1e-12
