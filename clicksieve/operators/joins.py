@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 # In a many-to-many join, one task matches about this many left rows of a key.
 TILE_ROWS = 256
-# A key filter has at most 2^21 blocks of six words, however many keys it stands for.
+# A key filter has ten bits for each key, within 2^12 to 2^21 blocks of six words. It is broadcast
+# in pages of eight blocks, which takes 1.5 bytes a key and 120 MB at the very most.
+_BITS_PER_KEY = 10
+_FEWEST_BLOCKS = 1 << 12
 _FILTER_BITS = 21
 _BLOCK_WORDS = 6
+_PAGE_BLOCKS = 8
 
 
 def join_on(
@@ -59,17 +63,45 @@ def _with_maybe(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add ``maybe``, which is false only for rows that certainly match no row of ``wanted``.
 
     Tens of millions of keys are too many to broadcast, but a split-block Bloom filter is bounded.
-    Each key sets one bit in every word of one block. Only blocks in use are rows, so the filter
-    grows with the keys up to its bound, where 100 million keys let some 3% of other rows pass.
+    Each key sets one bit in every word of one block. About 1% of other rows pass until the filter
+    reaches its bound, and some 3% at 100 million keys. Spark's own runtime filter does not apply:
+    it is built only from a small side with a selective predicate.
     """
-    digest = F.xxhash64(*wanted.columns).alias("key_digest")
-    block = F.shiftrightunsigned("key_digest", 64 - _FILTER_BITS)
-    bits = {f"key_word{n}": f"1L << int((key_digest >> {6 * n}) & 63)" for n in range(_BLOCK_WORDS)}
-    words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
-    blocks = wanted.select(digest).groupBy(block.alias("key_block")).agg(*words)
-    all_set = F.expr(" AND ".join(f"({word} & ({bit})) != 0" for word, bit in bits.items()))
-    probed = rows.select("*", digest).join(F.broadcast(blocks), block == F.col("key_block"), "left")
-    return probed.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias("maybe"))
+    needed = F.greatest(F.count("*") * _BITS_PER_KEY / (64 * _BLOCK_WORDS), F.lit(_FEWEST_BLOCKS))
+    n_blocks = wanted.agg(F.least(F.ceil(needed), F.lit(1 << _FILTER_BITS))).scalar()
+    probed = _with_block(rows, wanted.columns, n_blocks)
+    probed = probed.join(F.broadcast(_filter_pages(wanted, n_blocks)), "key_page", "left")
+    all_set = " AND ".join(
+        f"(key_words[key_block * {_BLOCK_WORDS} + {n}] & {_key_bit(n)}) != 0"
+        for n in range(_BLOCK_WORDS)
+    )
+    return probed.select(*rows.columns, F.expr(f"coalesce({all_set}, false) AS maybe"))
+
+
+def _filter_pages(wanted: DataFrame, n_blocks: Column) -> DataFrame:
+    """The pages of the filter that hold a key, each with the ``key_words`` of all its blocks."""
+    bits = (f"{_key_bit(n)} AS bit{n}" for n in range(_BLOCK_WORDS))
+    keys = _with_block(wanted, wanted.columns, n_blocks).selectExpr("key_page", "key_block", *bits)
+    words = ", ".join(
+        f"bit_or(if(key_block = {block}, bit{n}, 0L))"
+        for block in range(_PAGE_BLOCKS)
+        for n in range(_BLOCK_WORDS)
+    )
+    return keys.groupBy("key_page").agg(F.expr(f"array({words}) AS key_words"))
+
+
+def _with_block(rows: DataFrame, keys: Sequence[str], n_blocks: Column) -> DataFrame:
+    """Add the keys' digest, and the page and the block within it that its upper bits select."""
+    block = F.shiftrightunsigned("key_digest", 6 * _BLOCK_WORDS) % n_blocks
+    return rows.select("*", F.xxhash64(*keys).alias("key_digest")).select(
+        "*",
+        F.floor(block / _PAGE_BLOCKS).alias("key_page"),
+        (block % _PAGE_BLOCKS).cast("int").alias("key_block"),
+    )
+
+
+def _key_bit(word: int) -> str:
+    return f"(1L << int((key_digest >> {6 * word}) & 63))"
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str) -> DataFrame:

@@ -29,6 +29,15 @@ def test_the_key_filter_still_filters_at_the_load_of_a_hundred_million_keys(spar
     assert joins.likely_matches(others, wanted).count() < 3000
 
 
+def test_the_key_filter_grows_with_its_keys_and_is_packed(spark, monkeypatch):
+    built, build = [], joins._filter_pages
+    monkeypatch.setattr(joins, "_filter_pages", lambda *of: built.append(build(*of)) or built[-1])
+    for n_keys in (200_000, 800_000):
+        others, wanted = numbered_users(spark, -100_000, 0), numbered_users(spark, 0, n_keys)
+        assert joins.likely_matches(others, wanted).count() < 1500
+        assert 1.2 < built[-1].toArrow().nbytes / n_keys < 1.4
+
+
 def test_an_overfull_key_filter_changes_no_result(spark, monkeypatch):
     monkeypatch.setattr(joins, "_FILTER_BITS", 1)
     rows, wanted = numbered_users(spark, 0, 2000), numbered_users(spark, 0, 2000, 10)
