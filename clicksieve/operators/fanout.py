@@ -14,15 +14,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.operators.joins import TILE_ROWS, join_on, tiled_join
-from clicksieve.operators.ranking import top_rows
+from clicksieve.operators.joins import TILE_ROWS, join_on, stack, tiled_join
+from clicksieve.operators.ranking import greatest, top_rows
+from clicksieve.settings import max_task_rows
 from clicksieve.storage.scratch import materialize
 
 
 class FanOut(NamedTuple):
     """The items of each group's members, less those that only its ``broadest`` member has.
 
-    ``broadest`` names the member with the most items of each group, ties to the smallest id.
+    ``broadest`` names the member with the most items of each group, ties to the smallest id. It is
+    empty if all items were copied, because no user's copies are too many for one task.
     """
 
     rows: DataFrame
@@ -51,6 +53,8 @@ def fan_out(
 ) -> FanOut:
     """Join ``members`` with a stored table of ``items``, one per ``user_id`` and ``label``."""
     members = members.select(*keys, "user_id")
+    if _most_copies(members, items) <= max_task_rows(members.sparkSession):
+        return FanOut(join_on(members, items, ["user_id"]), members.limit(0))
     sized = join_on(members, items.groupBy("user_id").count(), ["user_id"])
     broadest = top_rows(sized, keys, [F.desc("count"), "user_id"], 1, "place").drop("count")
     ranked = materialize(join_on(sized.drop("count"), broadest, members.columns, "left"))
@@ -58,3 +62,10 @@ def fan_out(
     copied = materialize(copy_items(ranked.where(F.isnull("place")).drop("place"), items))
     in_question = join_on(copied.select(*keys, *label).distinct(), broadest, keys)
     return FanOut(copied.unionByName(join_on(in_question, items, ["user_id", *label])), broadest)
+
+
+def _most_copies(members: DataFrame, items: DataFrame) -> int:
+    """The greatest product of a user's groups and items."""
+    sides = members.selectExpr("user_id", "1 AS group"), items.selectExpr("user_id", "1 AS item")
+    copies = (F.count("group") * F.count("item")).alias("n_copies")
+    return greatest(stack(*sides).groupBy("user_id").agg(copies), "n_copies")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clicksieve.operators import bots, evidence, matrices, overlap, patterns
+from clicksieve.operators import bots, evidence, fanout, matrices, overlap, patterns
 from clicksieve.operators.detection import Detection
 from tests.builders import SMALL, frame, log, request
 from tests.compare import assert_same_rows, tuples
@@ -27,6 +27,12 @@ GROUPS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def small_tasks(monkeypatch):
+    """Let the copies of the cookieless user be too many for one task."""
+    monkeypatch.setattr(fanout, "max_task_rows", lambda _: 50)
+
+
 @pytest.fixture
 def members(spark):
     rows = [(group, None, user) for group, users in GROUPS.items() for user in users]
@@ -51,6 +57,12 @@ def test_condensed_matrices(members, submitted):
     assert_same_rows(patterns.count_spectrum(condensed, 2), patterns.count_spectrum(plain, 2))
 
 
+def test_nobody_is_spared_while_every_users_copies_fit_a_task(members, submitted, monkeypatch):
+    monkeypatch.setattr(fanout, "max_task_rows", lambda _: 3 * 22)
+    plain = matrices.group_cells(members, submitted)
+    assert_same_rows(matrices.condensed_cells(members, submitted).select(*plain.columns), plain)
+
+
 def test_a_search_names_every_query_of_the_broadest_member(spark):
     sent = [request(user, query) for user in GROUPS["crew"] for query in SUBMITTED[user]]
     search = bots.detect_bots(log(spark, sent), SMALL)
