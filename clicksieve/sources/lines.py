@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.functions.text import escape_field, unescape_field
+from clicksieve.operators.joins import matching_rows
 from clicksieve.storage.scratch import materialize
 
 _STRICT_JSON = {
@@ -39,6 +40,13 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     return lines.select(position.alias("line_id"), F.col("value").alias("raw_line"))
 
 
+def count_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row with ``n_lines``. The files are read from comma to comma, so no list is held."""
+    line_ends = F.regexp_count("value", F.lit("\n"))
+    pieces = spark.read.text(path, lineSep=",")
+    return pieces.agg(F.coalesce(F.sum(line_ends), F.lit(0)).alias("n_lines"))
+
+
 def with_json_record(lines: DataFrame, text: Column, fields: str) -> DataFrame:
     """Add the struct ``record``: null unless ``text`` is one strict JSON object and nothing else.
 
@@ -73,6 +81,15 @@ def leading_id() -> Column:
     return F.regexp_extract("raw_line", r"\A(-?[0-9]+)\t", 1).try_cast("bigint")
 
 
+def lines_of(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """The lines that begin with one of the ``ids``, a table of one column.
+
+    Nothing else of a line is parsed, and nearly all others are dropped before any shuffle.
+    """
+    keyed = lines.withColumn("leading_id", leading_id())
+    return matching_rows(keyed, ids.toDF("leading_id")).drop("leading_id")
+
+
 def after_first_tab() -> Column:
     """All of ``raw_line`` after its first tab."""
     return F.substr("raw_line", F.instr("raw_line", "\t") + 1)
