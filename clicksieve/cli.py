@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from clicksieve.operators.bots import CORRELATED, Score
 from clicksieve.operators.matrices import FOCUSED
 from clicksieve.operators.verdicts import user_labels
-from clicksieve.plans import analysis, reports
+from clicksieve.plans import analysis, periods, reports
 from clicksieve.plans.evaluation import evaluate_run
 from clicksieve.plans.mining import STAGES, MiningRun, mine_logs
 from clicksieve.plans.purge import purge_run
@@ -26,10 +26,8 @@ from clicksieve.queries.defaults import SETTINGS
 from clicksieve.session import build_session
 from clicksieve.settings import Settings
 from clicksieve.sources.bot_files import read_bot_records
-from clicksieve.sources.dictionary_files import parse_dictionary_lines
 from clicksieve.sources.lines import read_lines
 from clicksieve.sources.matrix_files import parse_matrix_lines
-from clicksieve.sources.stats_files import parse_stat_lines
 from clicksieve.storage.publish import publish_table
 from clicksieve.storage.scratch import scratch_scope
 
@@ -63,9 +61,26 @@ def mine(spark: SparkSession, options: Namespace) -> None:
     print(json.dumps(run.counts()))
 
 
+def period(spark: SparkSession, options: Namespace) -> None:
+    """Mine the period that a file describes with its settings, inputs and paths."""
+    run = periods.mine_period(spark, periods.RunConfig.load(spark, options.config), options.resume)
+    print(json.dumps(run.counts()))
+
+
+def roll(spark: SparkSession, options: Namespace) -> None:
+    """Describe and mine the next period, keep the old run, and write the groups' changes."""
+    config = periods.RunConfig.load(spark, options.config)
+    config = config.next_period(options.cutoff, options.current, options.until)
+    config.save(spark, options.next_config)
+    old, new = periods.roll_period(spark, config)
+    changes = publish_table(periods.compare_runs(old, new), new.root, "group_changes")
+    print(json.dumps({"backup": old.root, **dict(changes.groupBy("status").count().collect())}))
+
+
 def stage(spark: SparkSession, options: Namespace) -> None:
     """Run one stage of a mining run again, from the files of the earlier ones."""
-    print(json.dumps(MiningRun.open(spark, options.root).run_stage(options.name)))
+    run = MiningRun.open(spark, options.root, options.from_exports)
+    print(json.dumps(run.run_stage(options.name)))
 
 
 def takeover(spark: SparkSession, options: Namespace) -> None:
@@ -95,17 +110,15 @@ def evaluate(spark: SparkSession, options: Namespace) -> None:
 def analyse(spark: SparkSession, options: Namespace) -> None:
     """Find the correlated groups and their bots in any matrix files."""
     lines = read_lines(spark, options.matrices)
-    found, _ = analysis.find_correlated_bots(lines, options.output, options.settings, options.score)
+    found, _ = analysis.find_bots_in_lines(lines, options.output, options.settings, options.score)
     if options.save_components:
         analysis.save_components(found, options.output)
 
 
 def report(spark: SparkSession, options: Namespace) -> None:
     """Write one evidence report from any matrix or bot files, dictionary and user statistics."""
-    escaped = not options.verbatim_dictionary
-    dictionary = parse_dictionary_lines(read_lines(spark, options.dictionary), escaped).rows
-    stats = parse_stat_lines(read_lines(spark, options.user_stats)).rows
-    lookups = reports.store_lookups(dictionary, stats)
+    lines = read_lines(spark, options.dictionary), read_lines(spark, options.user_stats)
+    lookups = reports.Lookups.in_lines(*lines, escaped=not options.verbatim_dictionary)
     if options.rule == FOCUSED:
         cells = parse_matrix_lines(read_lines(spark, options.groups)).rows
         rows = reports.focused_report(reports.find_focused(cells, options.settings), lookups)
@@ -164,7 +177,19 @@ def _parser() -> ArgumentParser:
     command = add(mine, logs | output, defaults={})
     command.add_argument("--resume", action="store_true", help="continue a run that stopped")
 
-    add(stage, root).add_argument("name", choices=STAGES)
+    config = {"--config": "TOML file with the settings, [inputs] and [paths] of a run"}
+    command = add(period, config)
+    command.add_argument("--resume", action="store_true", help="continue a run that stopped")
+
+    command = add(roll, config | {"--next-config": "new file that describes the next period"})
+    command.add_argument("--cutoff", type=float, required=True, help="start of the next period")
+    command.add_argument("--current", nargs="+", default=(), help="its folders of raw logs")
+    command.add_argument("--until", type=float, help="its end, if the input is a table")
+
+    command = add(stage, root)
+    command.add_argument("name", choices=STAGES)
+    command.add_argument("--from-exports", action="store_true", help="read line files, not tables")
+
     add(evaluate, root)
     add(purge, root | {"--reviews": "Parquet table of manual verdicts"} | output)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,13 @@ RATES = {"no_js_rate": "no_js", "rss_rate": "has_rss", "limit_rate": "odd_limit"
 VALUE_LISTS = {"queries": "query_text", "uas": "ua", "ips": "ip"}
 
 
+class UserStats(NamedTuple):
+    """Users' statistics as long tables: the rows of :func:`user_rates` and :func:`user_values`."""
+
+    rates: DataFrame
+    values: DataFrame
+
+
 def rate_columns() -> list[Column]:
     """Aggregates for the share of requests with each flag, among those where it is known."""
     return [F.avg(F.col(flag).cast("int")).alias(rate) for rate, flag in RATES.items()]
@@ -41,16 +49,6 @@ def user_values(flagged: DataFrame, features: Sequence[str] = ("ip", "ua")) -> D
     return values.where(F.col("value").isNotNull()).distinct()
 
 
-def pack_values(values: DataFrame) -> DataFrame:
-    """Gather rows of :func:`user_values` into the sorted lists ``queries``, ``uas`` and ``ips``."""
-
-    def gather(feature: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(F.col("feature") == feature, F.col("value"))))
-
-    lists = (gather(feature).alias(name) for name, feature in VALUE_LISTS.items())
-    return values.groupBy("user_id").agg(*lists)
-
-
 def unpack_values(stats: DataFrame) -> DataFrame:
     """The addresses and agents in stored statistics, as rows like those of :func:`user_values`."""
     lists = stats.select("user_id", F.col("ips").alias("ip"), F.col("uas").alias("ua"))
@@ -58,8 +56,6 @@ def unpack_values(stats: DataFrame) -> DataFrame:
     return lists.select("user_id", "feature", F.explode("values").alias("value"))
 
 
-def user_stats(flagged: DataFrame) -> DataFrame:
-    """Each user's rates and account age together with their lists of distinct values."""
-    lists = pack_values(user_values(flagged, list(VALUE_LISTS.values())))
-    stats = user_rates(flagged).join(lists, "user_id")
-    return stats.select("user_id", "n_requests", *RATES, *VALUE_LISTS, "created", "tspan")
+def user_stats(flagged: DataFrame) -> UserStats:
+    """Each user's rates and account age, and their distinct queries, agents and addresses."""
+    return UserStats(user_rates(flagged), user_values(flagged, list(VALUE_LISTS.values())))

@@ -10,7 +10,7 @@ from clicksieve.operators.joins import spread
 from clicksieve.operators.requests import with_status
 from clicksieve.session import side_by_side
 from clicksieve.sources.lines import Parsed
-from clicksieve.sources.log_files import parse_log_lines, read_log_lines
+from clicksieve.sources.log_files import Folders, parse_log_lines, read_log_lines
 from clicksieve.sources.tables import REQUEST_SCHEMA
 from clicksieve.storage.publish import publish_split, publishing
 
@@ -18,8 +18,8 @@ REQUESTS = "requests"
 QUARANTINE = "quarantine"
 
 
-def ingest_logs(spark: SparkSession, history: str, current: str, root: str) -> Parsed:
-    """Parse two folders of JSON lines, once, into ``root/requests`` and ``root/quarantine``."""
+def ingest_logs(spark: SparkSession, history: Folders, current: Folders, root: str) -> Parsed:
+    """Parse both periods' JSON lines, once, into ``root/requests`` and ``root/quarantine``."""
     return _publish(parse_log_lines(read_log_lines(spark, history, current)), root)
 
 

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.operators import GROUP
-from clicksieve.operators.joins import join_on, stack
-from clicksieve.plans import stages
+from clicksieve.operators.joins import join_on
+from clicksieve.operators.users import UserStats
+from clicksieve.plans import datasets, stages
+from clicksieve.plans.datasets import Paths, RunFolder
 from clicksieve.plans.mining import STAGES, MiningRun
-from clicksieve.plans.stages import Counts, RunFolder
-from clicksieve.sources import dictionary_files, stage_files, stats_files
+from clicksieve.plans.stages import Counts
+from clicksieve.sources.dictionary_files import dictionary_entries
 from clicksieve.storage import files
 from clicksieve.storage.publish import ATTEMPTS
 from clicksieve.storage.scratch import materialize, save_table, scratch_scope
@@ -29,31 +31,28 @@ def purge_run(run: MiningRun, cleared: DataFrame, target: str) -> MiningRun:
         raise FileExistsError(target)
 
     def remaining(rows: DataFrame) -> DataFrame:
-        return rows.join(cleared, "user_id", "anti")
+        return join_on(rows, cleared, ["user_id"], "anti")
 
-    def write_pairs(_: RunFolder, output: str) -> Counts:
-        members = materialize(remaining(old.memberships()))
-        pairs = join_on(old.pair_scores(), members.groupBy(*GROUP).count(), GROUP, "left")
+    def write_pairs(_: RunFolder, output: Paths) -> Counts:
+        members = materialize(remaining(old.table(datasets.MEMBERS)))
+        sizes = members.groupBy(*GROUP).count()
+        pairs = join_on(old.table(datasets.PAIR_SCORES), sizes, GROUP, "left")
         pairs = pairs.withColumn("n_users", F.coalesce("count", F.lit(0))).drop("count")
-        pairs = save_table(pairs, f"{output}/{stages.PAIR_SCORES}")
-        stage_files.write_pairs(pairs, members, f"{output}/{stages.PAIRS}")
-        stage_files.write_memberships(members, f"{output}/{stages.MEMBERSHIPS}")
+        stages.save_pairs(pairs, members, output)
         return {}
 
-    def write_queries(_: RunFolder, output: str) -> Counts:
-        submitted = remaining(old.user_queries()).select("user_id", F.inline("queries"))
-        stage_files.write_user_queries(submitted, f"{output}/{stages.USER_QUERIES}")
+    def write_queries(new: RunFolder, output: Paths) -> Counts:
+        submitted = remaining(old.table(datasets.SUBMISSIONS))
         # A user's statistics name all that they submitted.
-        of_users = remaining(old.user_summary()).select(F.explode("queries").alias("query_text"))
-        needed = stack(of_users, remaining(old.memberships()).select("query_text")).distinct()
-        entries = dictionary_files.dictionary_entries(old.lines(stages.DICTIONARY), escaped=True)
-        kept = entries.rows.join(needed, "query_text", "semi")
-        dictionary_files.write_dictionary(kept, f"{output}/{stages.DICTIONARY}")
+        of_users = remaining(old.table(datasets.USER_VALUES)).where("feature = 'query_text'")
+        needed = new.table(datasets.MEMBERS).select("query_text").union(of_users.select("value"))
+        entries = dictionary_entries(old.lines(datasets.DICTIONARY), escaped=True).rows
+        kept = entries.join(needed.distinct(), "query_text", "semi")
+        stages.export_queries(save_table(submitted, output[datasets.SUBMISSIONS]), kept, output)
         return {}
 
-    def write_statistics(_: RunFolder, output: str) -> Counts:
-        stats = save_table(remaining(old.user_summary()), f"{output}/{stages.USER_SUMMARY}")
-        stats_files.write_user_stats(stats, f"{output}/{stages.USER_STATS}")
+    def write_statistics(_: RunFolder, output: Paths) -> Counts:
+        stages.save_stats(UserStats(*map(remaining, old.user_stats())), output)
         return {}
 
     writers = {"pairs": write_pairs, "user_queries": write_queries, "statistics": write_statistics}

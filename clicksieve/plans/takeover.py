@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.hashing import text_id
 from clicksieve.functions.requests import in_current_folder
-from clicksieve.operators import matrices, packing, users
+from clicksieve.operators import GROUP, matrices, users
 from clicksieve.operators.dictionary import query_dictionary
 from clicksieve.operators.joins import matching_rows
 from clicksieve.operators.requests import request_flags, valid_requests
@@ -19,9 +19,9 @@ from clicksieve.session import side_by_side
 from clicksieve.settings import Settings
 from clicksieve.sources import dictionary_files, id_files, matrix_files, stage_files, stats_files
 from clicksieve.sources.lines import Parsed, read_lines, write_records
-from clicksieve.storage import files
-from clicksieve.storage.publish import publishing
-from clicksieve.storage.scratch import materialize, scratch_scope
+from clicksieve.sources.stage_files import unpack
+from clicksieve.storage.publish import publishing_at
+from clicksieve.storage.scratch import materialize, materialize_measured, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -57,55 +57,80 @@ class IdRun:
     log: Callable[[], DataFrame]
 
     def finish(self) -> None:
-        """Run all five stages, starting from the memberships."""
-        for names in (["user_groups"], ["user_queries", "statistics"], ["profiles"], ["matrices"]):
-            side_by_side(self.spark, *(partial(self.run_stage, name) for name in names))
+        """Run all five stages, starting from the memberships.
 
-    def run_stage(self, name: str) -> None:
-        """Run one stage, named as in a mining run, and replace its earlier output."""
-        stages = {
-            "user_groups": self._group_users,
-            "user_queries": self._count_queries,
-            "profiles": self._join_profiles,
-            "matrices": self._build_matrices,
-            "statistics": self._summarise_users,
-        }
+        The log is encoded and filtered once. The stages hand long tables on and read none of the
+        lists that they export, so users and groups may have any size.
+        """
         with scratch_scope(self.spark):
-            stages[name](partial(self._read, name))
-
-    def _group_users(self, read: Callable[[str], DataFrame]) -> None:
-        self._publish(self.paths.user_groups, stage_files.write_user_groups, read("memberships"))
+            members = materialize(self._read("user_groups", "memberships"))
+            sent = self._requests_of(members)
+            submitted, *_ = side_by_side(
+                self.spark,
+                lambda: self._count_queries(sent),
+                lambda: self._summarise_users(sent),
+                lambda: self._group_users(members),
+            )
+            side_by_side(
+                self.spark,
+                lambda: self._join_profiles(members, submitted),
+                lambda: self._build_matrices(members, submitted),
+            )
 
-    def _count_queries(self, read: Callable[[str], DataFrame]) -> None:
-        sent = self._requests_of(read("user_groups"))
+    def run_stage(self, name: str) -> None:
+        """Run one stage, named as in a mining run, from files, and replace its earlier output."""
+        read = partial(self._read, name)
+        with scratch_scope(self.spark):
+            match name:
+                case "user_groups":
+                    self._group_users(read("memberships"))
+                case "user_queries":
+                    self._count_queries(self._requests_of(read("user_groups")))
+                case "profiles":
+                    groups, queries = read("user_groups"), read("user_queries")
+                    self._join_profiles(unpack(groups, "targets"), unpack(queries, "queries"))
+                case "matrices":
+                    profiles = materialize(read("profiles"))
+                    self._build_matrices(unpack(profiles, "targets"), unpack(profiles, "queries"))
+                case "statistics":
+                    self._summarise_users(self._requests_of(read("user_groups")))
+                case _:
+                    raise ValueError(f"there is no stage {name!r} after the first")
+
+    def _group_users(self, members: DataFrame) -> None:
+        self._publish(self.paths.user_groups, stage_files.write_user_groups, members)
+
+    def _count_queries(self, sent: DataFrame) -> DataFrame:
         counts = materialize(matrices.user_query_counts(sent, self.settings.cutoff))
-        encoded = counts.withColumns({name: text_id(name) for name in ("user_id", "query_text")})
-        dictionary = query_dictionary(counts)
+        ids = {name: text_id(name) for name in ("user_id", "query_text")}
+        submitted, dictionary = materialize(counts.withColumns(ids)), query_dictionary(counts)
         self._publish(self.paths.dictionary, dictionary_files.write_dictionary, dictionary)
-        self._publish(self.paths.user_queries, stage_files.write_user_queries, encoded)
+        self._publish(self.paths.user_queries, stage_files.write_user_queries, submitted)
+        return submitted
 
-    def _join_profiles(self, read: Callable[[str], DataFrame]) -> None:
-        profiles = packing.user_profiles(read("user_groups"), read("user_queries"))
-        self._publish(self.paths.profiles, stage_files.write_profiles, profiles)
+    def _join_profiles(self, members: DataFrame, submitted: DataFrame) -> None:
+        self._publish(self.paths.profiles, stage_files.write_profiles, members, submitted)
 
-    def _build_matrices(self, read: Callable[[str], DataFrame]) -> None:
-        cells = materialize(packing.profile_cells(materialize(read("profiles"))))
+    def _build_matrices(self, members: DataFrame, submitted: DataFrame) -> None:
+        cells, size = materialize_measured(matrices.group_cells(members, submitted), F.count("*"))
         groups = matrices.summarise_groups(cells)
         groups = groups.withColumn("kind", matrices.group_kind(self.settings))
-        records = materialize(matrix_files.matrix_records(packing.pack_matrices(cells, groups)))
-        folders = self.paths.focused_groups, self.paths.rest_groups
-        for kind, path in zip((matrices.FOCUSED, matrices.REST), folders, strict=True):
-            self._publish(path, write_records, records.where(F.col("kind") == kind))
-
-    def _summarise_users(self, read: Callable[[str], DataFrame]) -> None:
-        stats = users.user_stats(materialize(self._requests_of(read("user_groups"))))
+        indexed = materialize(matrices.index_cells(cells, GROUP, size))
+        folders = {"focused": self.paths.focused_groups, "rest": self.paths.rest_groups}
+        with publishing_at(self.spark, folders) as drafts:
+            matrix_files.write_matrices(indexed, groups, **drafts)
+
+    def _summarise_users(self, sent: DataFrame) -> None:
+        rates, values = users.user_stats(sent)
+        stats = users.UserStats(rates, materialize(values))
         self._publish(self.paths.user_stats, stats_files.write_user_stats, stats)
 
     def _requests_of(self, suspects: DataFrame) -> DataFrame:
         current = valid_requests(self.log()).where(in_current_folder())
         flagged = request_flags(current, self.settings.default_limit)
+        encoded = flagged.withColumn("uid", text_id("user_id"))
         wanted = suspects.select(F.col("user_id").alias("uid"))
-        return matching_rows(flagged.withColumn("uid", text_id("user_id")), wanted).drop("uid")
+        return materialize(matching_rows(encoded, wanted).drop("uid"))
 
     def _read(self, stage: str, dataset: str) -> DataFrame:
         """The sound records of a dataset. Its other lines go to ``rejects/<stage>/<dataset>``."""
@@ -119,7 +144,6 @@ class IdRun:
         self._publish(f"{self.paths.rejects}/{stage}/{dataset}", write_records, rejects)
         return rows
 
-    def _publish(self, path: str, write: Callable[[DataFrame, str], None], rows: DataFrame) -> None:
-        parent, _, name = files.qualified(self.spark, path).rpartition("/")
-        with publishing(self.spark, parent, name) as staging:
-            write(rows, f"{staging}/{name}")
+    def _publish(self, path: str, write: Callable[..., None], *content: object) -> None:
+        with publishing_at(self.spark, {"dataset": path}) as drafts:
+            write(*content, drafts["dataset"])

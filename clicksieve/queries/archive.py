@@ -13,15 +13,15 @@ from clicksieve.plans import reports
 from clicksieve.plans.analysis import (
     BOT_GROUPS,
     analyse_matrix_lines,
-    find_correlated_bots,
+    find_bots_in_lines,
     save_components,
 )
 from clicksieve.plans.ingest import publish_parsed
 from clicksieve.queries.defaults import SETTINGS, output_folder
-from clicksieve.session import side_by_side
 from clicksieve.settings import Settings
 from clicksieve.sources.bot_files import read_bot_records
 from clicksieve.sources.tables import Tables
+from clicksieve.storage.scratch import materialize
 
 _ID_NAMES = {"user_id": "uid", "cell_query": "cell_query_id"}
 
@@ -94,9 +94,9 @@ def detect_correlated_bots(
 ) -> DataFrame:
     """Flag the stored groups that one pattern explains, and pick the users who follow it."""
     lines = Tables(spark, data_dir).read("matrix_lines")
-    analysis, chosen = find_correlated_bots(lines, output_folder(spark, output), settings)
-    groups = analysis.groups.select(*STORED_GROUP, "focusness", "variance", "k")
-    return join_on(chosen, groups, STORED_GROUP).withColumnsRenamed(_ID_NAMES)
+    _, found = find_bots_in_lines(lines, output_folder(spark, output), settings)
+    groups = found.groups.select(*STORED_GROUP, "focusness", "variance", "k")
+    return join_on(found.bots, groups, STORED_GROUP).withColumnsRenamed(_ID_NAMES)
 
 
 def select_bots_by_count_gap(
@@ -115,7 +115,8 @@ def top_bot_queries(spark: SparkSession, data_dir: str, settings: Settings = SET
     """List the queries that each correlated group's bots sent most, with their texts."""
     analysis = _analyse(spark, data_dir, settings)
     top = bots.top_bot_queries(analysis, bots.select_bots(analysis), settings.top_queries)
-    dictionary = Tables(spark, data_dir).dictionary().rows
+    top = materialize(top)
+    dictionary = _lookups(Tables(spark, data_dir)).texts_of(top.select("cell_query"))
     return decode_queries(top, dictionary, "cell_query", "cell_query_text").select(
         *STORED_GROUP,
         "query_rank",
@@ -131,12 +132,8 @@ def report_focused_groups(
 ) -> DataFrame:
     """Report shared addresses, shared agents and request features of each focused group."""
     tables = Tables(spark, data_dir)
-    focused, lookups = side_by_side(
-        spark,
-        lambda: reports.find_focused(tables.matrices().rows, settings),
-        lambda: reports.store_lookups(tables.dictionary().rows, tables.user_stats().rows),
-    )
-    report = reports.focused_report(focused, lookups)
+    focused = reports.find_focused(tables.matrices().rows, settings)
+    report = reports.focused_report(focused, _lookups(tables))
     return reports.publish_report(report, output_folder(spark, output), matrices.FOCUSED)
 
 
@@ -145,14 +142,16 @@ def report_correlated_groups(
 ) -> DataFrame:
     """Report the top queries of each correlated group's bots, and the evidence about them."""
     tables, root = Tables(spark, data_dir), output_folder(spark, output)
-    _, lookups = side_by_side(
-        spark,
-        lambda: find_correlated_bots(tables.read("matrix_lines"), root, settings),
-        lambda: reports.store_lookups(tables.dictionary().rows, tables.user_stats().rows),
-    )
-    report = reports.correlated_report(read_bot_records(spark, f"{root}/{BOT_GROUPS}"), lookups)
+    find_bots_in_lines(tables.read("matrix_lines"), root, settings)
+    records = read_bot_records(spark, f"{root}/{BOT_GROUPS}")
+    report = reports.correlated_report(records, _lookups(tables))
     return reports.publish_report(report, root, bots.CORRELATED)
 
 
+def _lookups(tables: Tables) -> reports.Lookups:
+    lines = tables.read("dictionary_lines"), tables.read("user_stat_lines")
+    return reports.Lookups.in_lines(*lines, escaped=False)
+
+
 def _analyse(spark: SparkSession, data_dir: str, settings: Settings) -> bots.Analysis:
     return analyse_matrix_lines(Tables(spark, data_dir).read("matrix_lines"), settings)

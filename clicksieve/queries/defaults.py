@@ -10,6 +10,8 @@ from clicksieve.settings import Settings
 from clicksieve.storage.scratch import scratch_path
 
 SETTINGS = Settings(cutoff=1412114400, min_users=100)
+# Where the period after the current one begins, three days later.
+NEXT_CUTOFF = 1412373600
 # When a run's members go on the watchlist.
 LISTING_TIME = int(datetime(2014, 10, 9, tzinfo=UTC).timestamp())
 # Verdicts from this time on are held out of training.

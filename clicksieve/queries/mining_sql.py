@@ -2,9 +2,11 @@
 
 from clicksieve.queries.shared_sql import (
     CELLS,
+    CUTOFF,
     DETECTION,
     GROUPS,
     LISTED,
+    REQUEST_STATUS,
     REQUESTS,
     REQUESTS_FROM_LINES,
     USER_STATS,
@@ -77,3 +79,28 @@ SELECT g.query_text, g.url, count(DISTINCT user_id) FILTER (NOT stays) AS n_remo
        sum(if(stays AND breadth = 1, submits, 0)) / traffic AS focusness,
        if(focusness > 0.9, 'focused', 'rest') AS kind
 FROM marked GROUP BY g HAVING n_users > 0"""
+
+
+def _matrix_users(cutoff: int, until: str) -> str:
+    """Each matrix's kind and users, in a run whose folders follow from its cutoff alone."""
+    mining = f"{DETECTION}, {CELLS}, {GROUPS}".replace(str(CUTOFF), str(cutoff))
+    return f"""
+    WITH requests AS (
+        SELECT * REPLACE (if(req_time >= {cutoff}, 'current', 'history') AS folder)
+        FROM search_log WHERE {REQUEST_STATUS} = 'valid' AND req_time < {until}), {mining}
+    SELECT g, user_id, if(focusness > 0.9, 'focused', 'rest') AS kind
+    FROM group_users JOIN summaries USING (g)"""
+
+
+# The result of ``roll_mining_period``, likewise with texts for its ids.
+GROUPS_OF_TWO_PERIODS = f"""
+WITH earlier AS ({_matrix_users(CUTOFF, "1412373600")}),
+later AS ({_matrix_users(1412373600, "'infinity'")})
+SELECT g.query_text, g.url,
+       CASE WHEN count(l.kind) = 0 THEN 'ended' WHEN count(e.kind) = 0 THEN 'new'
+            ELSE 'continuing' END AS status,
+       max(e.kind) AS old_kind, max(l.kind) AS new_kind,
+       count(e.kind) AS old_users, count(l.kind) AS new_users,
+       count(e.kind || l.kind) AS n_stayed,
+       count(*) FILTER (e.kind IS NULL AND user_id IN (SELECT user_id FROM earlier)) AS n_moved
+FROM earlier e FULL JOIN later l USING (g, user_id) GROUP BY 1, 2"""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions.text import escape_field, unescape_field
-from clicksieve.sources.lines import Parsed, after_first_tab, leading_id
+from clicksieve.operators.ranking import top_rows
+from clicksieve.sources.lines import Parsed, after_first_tab, leading_id, lines_of
 
 
 def write_dictionary(dictionary: DataFrame, path: str) -> None:
@@ -39,3 +40,10 @@ def parse_dictionary_lines(lines: DataFrame, escaped: bool) -> Parsed:
         )
     )
     return Parsed(dictionary, rejects)
+
+
+def texts_of_queries(lines: DataFrame, ids: DataFrame, escaped: bool) -> DataFrame:
+    """The ``query_id`` and ``query_text`` of those ``ids`` that the dictionary knows."""
+    entries = dictionary_entries(lines_of(lines, ids), escaped).rows
+    latest = top_rows(entries, ["query_id"], [F.desc("line_id")], 1, "recency")
+    return latest.select("query_id", "query_text")

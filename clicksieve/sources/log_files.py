@@ -9,6 +9,8 @@ from clicksieve.functions.requests import CURRENT, HISTORY, VALID, request_statu
 from clicksieve.sources.lines import with_json_record
 from clicksieve.storage import files
 
+Folders = str | list[str]
+
 UNPARSABLE = "unparsable"
 
 # The fields of a log line. Scalars are read as text, because logs quote numbers at will.
@@ -29,8 +31,8 @@ def label_lines(text: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def read_log_lines(spark: SparkSession, history: str, current: str) -> DataFrame:
-    """All lines of both folders, repeats included."""
+def read_log_lines(spark: SparkSession, history: Folders, current: Folders) -> DataFrame:
+    """All lines in the folders of both periods, repeats included."""
     earlier = label_lines(spark.read.text(history, recursiveFileLookup=True), HISTORY)
     later = label_lines(spark.read.text(current, recursiveFileLookup=True), CURRENT)
     return earlier.unionByName(later)

@@ -9,43 +9,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.functions.hashing import text_id, text_ids, url_id
-from clicksieve.operators import STORED_GROUP
+from clicksieve.functions.hashing import text_id, url_id
+from clicksieve.operators import GROUP, STORED_GROUP
 from clicksieve.operators.joins import stack
 from clicksieve.operators.matrices import FOCUSED, REST
 from clicksieve.operators.ranking import top_rows
+from clicksieve.sources.fragments import Lists, cut_records, write_fragments
 from clicksieve.sources.lines import Parsed, read_lines, split_records, with_json_record
-from clicksieve.storage.publish import write_split
-
-FOCUSED_GROUPS = "focused_groups"
-REST_GROUPS = "rest_groups"
 
 _LISTS = ("uids", "cols", "rows", "data", "qhashes")
 _FIELDS = "query: bigint, url: bigint, " + ", ".join(f"{name}: array<bigint>" for name in _LISTS)
 
 
-def matrix_records(matrices: DataFrame) -> DataFrame:
-    """The fields of each line, from packed matrices whose keys and labels are ids already."""
-    return matrices.select(
-        F.col("query_text").alias("query"),
-        "url",
-        F.col("focusness").alias("foc"),
-        "kind",
-        F.col("user_ids").alias("uids"),
-        F.col("cell_cols").alias("cols"),
-        F.col("cell_rows").alias("rows"),
-        F.col("cell_submits").alias("data"),
-        F.col("queries").alias("qhashes"),
-    )
+def write_matrices(indexed_cells: DataFrame, groups: DataFrame, focused: str, rest: str) -> None:
+    """Write each matrix of stored cells to the folder of its ``kind``, as given in ``groups``.
 
+    Keys and labels that are texts are encoded, and those that are ids already stay as they are.
+    """
+    has_texts = dict(indexed_cells.dtypes)["user_id"] == "string"
+    id_of, url_id_of = (text_id, url_id) if has_texts else (F.col, F.col)
 
-def write_matrices(matrices: DataFrame, folder: str) -> None:
-    """Write packed matrices of texts to ``focused_groups`` or ``rest_groups``, by ``kind``."""
-    keys = {"query_text": text_id("query_text"), "url": url_id("url")}
-    labels = {name: text_ids(name) for name in ("user_ids", "queries")}
-    records = matrix_records(matrices.withColumns(keys | labels))
-    focused = F.col("kind") == FOCUSED
-    write_split(records, focused, folder, (FOCUSED_GROUPS, REST_GROUPS), file_format="json")
+    def labels(name: str, label: str, index: str) -> Lists:
+        distinct = indexed_cells.select(*GROUP, label, index).distinct()
+        return Lists(distinct, [index], {name: id_of(label)})
+
+    coordinates = {"cols": "col_index", "rows": "row_index", "data": "submits"}
+    fields = [
+        id_of("query_text").alias("query"),
+        url_id_of("url").alias("url"),
+        F.col("focusness").alias("foc"),
+        F.col("kind"),
+        labels("uids", "user_id", "col_index"),
+        Lists(indexed_cells, ["col_index", "row_index"], coordinates),
+        labels("qhashes", "cell_query", "row_index"),
+    ]
+    fragments = cut_records(groups, GROUP, fields, route=F.col("kind") != FOCUSED)
+    write_fragments(fragments, focused, rest)
 
 
 def sound_matrices(lines: DataFrame, store: bool = False) -> Parsed:

@@ -9,17 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.functions.hashing import text_id, text_ids
+from clicksieve.functions.hashing import text_id
 from clicksieve.functions.numbers import fixed_point
 from clicksieve.operators.ranking import top_rows
+from clicksieve.operators.users import RATES, UserStats, unpack_values
+from clicksieve.sources.fragments import Lists, cut_records, write_fragments
 from clicksieve.sources.lines import (
     Parsed,
     after_first_tab,
     leading_id,
+    lines_of,
     split_records,
     with_json_record,
-    write_keyed_records,
 )
+from clicksieve.storage.scratch import materialize
 
 RATE_DECIMALS = 3
 AGE_DECIMALS = 2
@@ -30,21 +33,25 @@ _FIELDS = (
 )
 
 
-def write_user_stats(stats: DataFrame, path: str) -> None:
-    """Write the rows of ``user_stats``."""
-    records = stats.select(
-        text_id("user_id").alias("uid"),
+def write_user_stats(stats: UserStats, path: str) -> None:
+    """Write stored statistics of users, with the ids of each list in ascending order."""
+
+    def id_list(name: str, feature: str) -> Lists:
+        values = stats.values.where(F.col("feature") == feature)
+        return Lists(values.withColumn("value", text_id("value")), ["value"], {name: "value"})
+
+    fields = [
         fixed_point("no_js_rate", RATE_DECIMALS).alias("js"),
         fixed_point("rss_rate", RATE_DECIMALS).alias("rss"),
         fixed_point("limit_rate", RATE_DECIMALS).alias("limit"),
-        F.sort_array(text_ids("queries")).alias("queries"),
-        F.sort_array(text_ids("uas")).alias("ua"),
-        F.sort_array(text_ids("ips")).alias("ip"),
-        "created",
+        id_list("queries", "query_text"),
+        id_list("ua", "ua"),
+        id_list("ip", "ip"),
+        F.col("created"),
         F.col("n_requests").alias("reqs"),
         fixed_point("tspan", AGE_DECIMALS).alias("tspan"),
-    )
-    write_keyed_records(records, "uid", path)
+    ]
+    write_fragments(cut_records(stats.rates, ["user_id"], fields, text_id("user_id")), path)
 
 
 def parse_stat_lines(lines: DataFrame, store: bool = False) -> Parsed:
@@ -70,3 +77,10 @@ def parse_stat_lines(lines: DataFrame, store: bool = False) -> Parsed:
         "tspan",
     )
     return Parsed(stats, rejects)
+
+
+def stats_of_users(lines: DataFrame, users: DataFrame) -> UserStats:
+    """The rates, addresses and agents of some users. Only their lines are parsed, and only once."""
+    parsed = parse_stat_lines(lines_of(lines, users)).rows
+    stored = materialize(parsed.select("user_id", *RATES, "ips", "uas"))
+    return UserStats(stored.select("user_id", *RATES), unpack_values(stored))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +37,26 @@ def publishing(spark: SparkSession, root: str, job: str, last: str | None = None
             files.move(spark, f"{attempt.path}/{name}", f"{root}/{name}")
 
 
+@contextmanager
+def publishing_at(spark: SparkSession, targets: Mapping[str, str]) -> Iterator[dict[str, str]]:
+    """:func:`publishing` for outputs that each have a path of their own, on any file system.
+
+    Yields a draft path for each name. The last target is present only while all others are in
+    place.
+    """
+    places = {name: files.qualified(spark, at).rpartition("/") for name, at in targets.items()}
+    with ExitStack() as scope:
+        folders: dict[str, str] = {}
+        for parent, _, entry in reversed(places.values()):
+            if parent not in folders:
+                folders[parent] = scope.enter_context(publishing(spark, parent, entry, last=entry))
+        yield {name: f"{folders[parent]}/{entry}" for name, (parent, _, entry) in places.items()}
+        parent, _, last = list(places.values())[-1]
+        if files.exists(spark, f"{parent}/{last}"):
+            withdrawn = f"{parent}/{REPLACED}/{files.unique_name()}/{last}"
+            files.move(spark, f"{parent}/{last}", withdrawn)
+
+
 def publish_table(rows: DataFrame, root: str, name: str, *partition_by: str) -> DataFrame:
     """Publish ``rows`` as the Parquet table ``root/name`` and return them as read back."""
     spark = rows.sparkSession
@@ -51,19 +71,18 @@ def write_split(
     folder: str,
     names: tuple[str, str],
     partition_by: Sequence[str] = (),
-    file_format: str = "parquet",
 ) -> None:
     """Write two tables in one pass: rows that meet ``condition``, and all others."""
     spark = rows.sparkSession
     routed = rows.withColumn("route", F.when(condition, names[0]).otherwise(names[1]))
     with files.OwnFolder(spark, folder) as both:
-        routed.write.partitionBy("route", *partition_by).save(f"{both.path}/rows", file_format)
+        routed.write.partitionBy("route", *partition_by).parquet(f"{both.path}/rows")
         for name in names:
             written = f"{both.path}/rows/route={name}"
             if files.exists(spark, written):
                 files.move(spark, written, f"{folder}/{name}")
             else:
-                rows.limit(0).write.save(f"{folder}/{name}", file_format)
+                rows.limit(0).write.parquet(f"{folder}/{name}")
 
 
 def publish_split(

@@ -31,7 +31,7 @@ def id_of(text: str | None) -> int:
 
 def written_lines(folder: Path | str) -> list[str]:
     """The lines of all text files that Spark wrote to a folder."""
-    parts = sorted(Path(folder).glob("part-*"))
+    parts = sorted(Path(str(folder).removeprefix("file:")).glob("part-*"))
     return [line.decode() for part in parts for line in part.read_bytes().splitlines()]
 
 

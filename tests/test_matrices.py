@@ -30,12 +30,13 @@ def test_packed_and_long_matrices_use_the_same_indices(spark, configure):
     configure(MAX_TASK_ROWS, 2)
     matrix = cells(spark, {"g": {"v": {"b": 4, "": 3}, "U": {"b": 2, "a": 1}}})
     groups = matrices.summarise_groups(matrix).withColumn("kind", matrices.group_kind(SMALL))
-    (packed,) = rows_of(packing.pack_matrices(matrix, groups).drop("kind", "focusness"))
+    indexed = matrices.index_cells(matrix)
+    (packed,) = rows_of(packing.pack_matrices(indexed, groups).drop("kind", "focusness"))
     assert (packed["user_ids"], packed["queries"]) == (["U", "v"], ["", "a", "b"])
     expected = [(0, 1, 1), (0, 2, 2), (1, 0, 3), (1, 2, 4)]
     lists = packed["cell_cols"], packed["cell_rows"], packed["cell_submits"]
     assert list(zip(*lists, strict=True)) == expected
-    assert tuples(matrices.index_cells(matrix), "col_index", "row_index", "submits") == expected
+    assert tuples(indexed, "col_index", "row_index", "submits") == expected
 
 
 def test_user_statistics_skip_what_the_log_does_not_tell(spark):
@@ -47,7 +48,7 @@ def test_user_statistics_skip_what_the_log_does_not_tell(spark):
         request("b", time=-50.0, created=-80, ip=None, js_events=None, page_limit=None),
         request("c", created=None),
     ]
-    assert tuples(users.user_stats(request_flags(log(spark, rows), "10"))) == [
+    assert tuples(packing.pack_stats(users.user_stats(request_flags(log(spark, rows), "10")))) == [
         ("a", 4, 0.5, 0.25, 0.25, ["x", "y"], ["", "browser"], ["A", "B"], 600, 700.0),
         ("b", 1, None, 0.0, None, ["q"], [""], [], -80, 80.0),
         ("c", 1, 1.0, 0.0, 0.0, ["q"], [""], ["A"], None, None),

@@ -9,11 +9,12 @@ from pathlib import Path
 import pytest
 
 from clicksieve import cli
-from clicksieve.plans import mining, stages
+from clicksieve.plans import datasets, mining
 from clicksieve.plans.mining import MiningRun, mine_logs
 from clicksieve.plans.purge import purge_run
 from clicksieve.queries import bots_sql, mining_sql
 from clicksieve.queries.mining import evaluate_mining_run, purge_cleared_users
+from clicksieve.sources.matrix_files import read_filed_cells
 from tests.builders import SMALL, small_campaign, users, write_log_folders
 from tests.compare import id_of, run_sql, tuples, written_lines
 
@@ -105,7 +106,7 @@ def test_a_stopped_run_resumes_to_the_same_output(spark, logs, finished, root, m
     assert contents(backup) == contents(finished)
     before = MiningRun.open(spark, str(root)).finished()
     assert list(before) == ["pairs", "user_groups", "user_queries"]
-    assert not list(root.rglob(f"{stages.PROFILES}/part-*"))
+    assert not list(root.rglob(f"{datasets.PROFILES}/part-*"))
 
     after = mine_logs(spark, *logs, str(root), SMALL, resume=True).finished()
     assert {name: after[name] for name in before} == before
@@ -123,10 +124,26 @@ def test_running_a_stage_alone_outdates_those_that_read_it(spark, root, capsys):
 
 
 def test_matrices_are_the_same_when_built_from_the_profile_files(spark, finished, root):
-    MiningRun.open(spark, str(root)).run_stage("matrices")
+    run = MiningRun.open(spark, str(root), from_exports=True)
+    run.run_stages("user_groups", "profiles", "matrices")
     assert contents(root) == contents(finished)
 
 
+def test_the_exported_matrices_are_the_stored_cells(spark, finished):
+    run = MiningRun.open(spark, str(finished)).folder
+    cells = tuples(run.table(datasets.CELLS).drop("row_index", "col_index"))
+    filed = read_filed_cells(spark, str(finished / "focused_groups"), str(finished / "rest_groups"))
+    assert tuples(filed.drop("kind")) == sorted((*map(id_of, texts), n) for *texts, n in cells)
+
+
+def test_the_tables_of_a_run_are_as_declared_and_hold_no_lists(spark, finished):
+    run = MiningRun.open(spark, str(finished)).folder
+    for name in datasets.TABLES:
+        stored = dict(spark.read.parquet(run.paths[name]).dtypes)
+        assert stored == dict(run.table(name).dtypes)
+        assert set(stored.values()) <= {"string", "int", "bigint", "double"}
+
+
 def test_a_run_is_not_resumed_with_other_settings(spark, logs, root):
     with pytest.raises(ValueError, match="other settings"):
         mine_logs(spark, *logs, str(root), replace(SMALL, min_kld=1.0), resume=True)

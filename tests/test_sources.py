@@ -5,12 +5,13 @@ import json
 from pyspark.sql import functions as F
 
 from clicksieve.functions.hashing import text_id, url_id
-from clicksieve.operators import matrices, packing, users
+from clicksieve.operators import matrices, users
 from clicksieve.operators.dictionary import query_dictionary
 from clicksieve.operators.requests import request_flags
 from clicksieve.sources import dictionary_files, log_files, matrix_files, stage_files, stats_files
 from clicksieve.sources.lines import read_lines
 from clicksieve.sources.report_files import write_report
+from clicksieve.sources.stage_files import unpack
 from tests.builders import AWKWARD_TEXTS, SMALL, cells, frame, log, numbered_lines, request
 from tests.compare import assert_same_rows, tuples, written_lines
 
@@ -154,18 +155,20 @@ def test_cells_survive_the_stage_files(spark, tmp_path):
     stage_files.write_memberships(members, paths[0])
     stage_files.write_user_groups(stage_files.read_memberships(spark, paths[0]), paths[1])
     stage_files.write_user_queries(counts, paths[2])
-    targets = stage_files.read_user_groups(spark, paths[1])
-    queries = stage_files.read_user_queries(spark, paths[2])
-    stage_files.write_profiles(packing.user_profiles(targets, queries), paths[3])
+    targets = unpack(stage_files.read_user_groups(spark, paths[1]), "targets")
+    queries = unpack(stage_files.read_user_queries(spark, paths[2]), "queries")
+    stage_files.write_profiles(targets, queries, paths[3])
 
-    restored = packing.profile_cells(stage_files.read_profiles(spark, paths[3]))
+    profiles = stage_files.read_profiles(spark, paths[3])
+    restored = matrices.group_cells(unpack(profiles, "targets"), unpack(profiles, "queries"))
     assert_same_rows(restored, matrices.group_cells(members, counts))
     assert len(written_lines(paths[3])) == len(AWKWARD_TEXTS)
 
 
 def write_matrices(table, folder):
     groups = matrices.summarise_groups(table).withColumn("kind", matrices.group_kind(SMALL))
-    matrix_files.write_matrices(packing.pack_matrices(table, groups), str(folder))
+    folders = str(folder / "focused_groups"), str(folder / "rest_groups")
+    matrix_files.write_matrices(matrices.index_cells(table), groups, *folders)
 
 
 def test_a_record_of_any_size_is_one_line(spark, tmp_path):

@@ -3,6 +3,8 @@
 import json
 
 from clicksieve import cli
+from clicksieve.plans.datasets import EXPORTS
+from clicksieve.plans.mining import STAGES
 from clicksieve.plans.takeover import DatasetPaths, IdRun
 from clicksieve.sources.matrix_files import read_filed_cells
 from tests.builders import SMALL, log, small_campaign
@@ -43,3 +45,20 @@ def test_matrices_can_be_built_alone_from_foreign_profiles(spark, tmp_path):
     IdRun(spark, paths, SMALL, lambda: log(spark, [])).run_stage("matrices")
     cells = read_filed_cells(spark, paths.focused_groups, paths.rest_groups)
     assert tuples(cells) == [(2, 0, 1, 3, 4, "focused")]
+
+
+def test_stages_run_one_by_one_write_the_same_files_as_a_whole_run(spark, tmp_path):
+    groups = {"f1": 1, "m": 2, "s1": 2, "never seen": 2}
+    lines = [f'{id_of(user)}\t{{"query":{group},"url":0}}' for user, group in groups.items()]
+    (tmp_path / "theirs").write_text("\n".join(lines))
+
+    def run_in(name: str) -> IdRun:
+        paths = DatasetPaths.under(str(tmp_path / name), memberships=str(tmp_path / "theirs"))
+        return IdRun(spark, paths, SMALL, lambda: log(spark, small_campaign()))
+
+    run_in("whole").finish()
+    for stage in list(STAGES)[1:]:
+        run_in("alone").run_stage(stage)
+    for name in EXPORTS[2:]:
+        whole, alone = (sorted(written_lines(tmp_path / run / name)) for run in ("whole", "alone"))
+        assert whole and whole == alone
