@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.functions.requests import total_clicks
 from clicksieve.operators import traffic, verdicts
+from clicksieve.operators.blocklist import address_blocklist
 from clicksieve.operators.bots import detect_bots
 from clicksieve.operators.clicks import click_observations
 from clicksieve.operators.detection import detect_groups
+from clicksieve.operators.explanations import explain_verdicts
 from clicksieve.operators.requests import current_period
 from clicksieve.plans import bots
 from clicksieve.plans.ingest import ingest_logs
@@ -55,6 +57,23 @@ def remove_bot_traffic(
     return kept.select("user_id", "query_text", "req_time", "ip", "folder", n_clicks)
 
 
+def build_address_blocklist(
+    spark: SparkSession, data_dir: str, settings: Settings = SETTINGS, output: str | None = None
+) -> DataFrame:
+    """Write the fewest network prefixes that block the bots' addresses and no other user's."""
+    requests = Tables(spark, data_dir).requests()
+    prefixes = address_blocklist(requests, detect_bots(requests, settings).bots)
+    return publish_table(prefixes, output_folder(spark, output), "blocklist")
+
+
+def explain_user_verdicts(
+    spark: SparkSession, data_dir: str, settings: Settings = SETTINGS
+) -> DataFrame:
+    """Say for every account why it was or was not called a bot, to answer appeals."""
+    requests = Tables(spark, data_dir).requests()
+    return explain_verdicts(requests, detect_bots(requests, settings), settings)
+
+
 def displaced_top_results(
     spark: SparkSession, data_dir: str, settings: Settings = SETTINGS
 ) -> DataFrame:

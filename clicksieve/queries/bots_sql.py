@@ -73,3 +73,34 @@ SELECT user_set, count(user_id) AS n_users, count(*) FILTER (verdict = 'bot') AS
 FROM (SELECT unnest(['suspect', 'focused', 'correlated', 'any_rule']) AS user_set)
 LEFT JOIN user_sets USING (user_set) LEFT JOIN verdicts USING (user_id)
 GROUP BY user_set"""
+
+EXPLAIN_USER_VERDICTS = f"""
+WITH RECURSIVE {REQUESTS}, {BOTS},
+clickers AS (
+    SELECT DISTINCT {{query_text: query_text, url: url}} AS g, user_id FROM observations
+    WHERE req_time >= {CUTOFF}),
+steps AS (
+    SELECT user_id, g,
+           CASE WHEN kld <= 0.05 THEN 1 WHEN crowd <= 100 THEN 2 WHEN NOT (p > q OR c > h) THEN 3
+                WHEN user_id NOT IN (SELECT user_id FROM submitted) THEN 4
+                WHEN focusness <= 0.9 AND least(n_users, n_distinct_queries) < 3 THEN 5
+                WHEN focusness <= 0.9 AND k IS NULL THEN 6
+                WHEN rule IS NULL THEN 7 ELSE 8 END AS step
+    FROM clickers
+    JOIN (SELECT {{query_text: query_text, url: url}} AS g, kld, n_users AS crowd, p, q, c, h
+          FROM scored) USING (g)
+    LEFT JOIN summaries USING (g) LEFT JOIN (SELECT g, k FROM correlated) USING (g)
+    LEFT JOIN bots USING (g, user_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id ORDER BY step DESC, g.query_text, g.url NULLS FIRST) = 1)
+SELECT user_id,
+       coalesce(['ordinary_query', 'few_users', 'not_growing', 'no_submissions', 'small_matrix',
+                 'no_pattern', 'not_chosen', 'bot'][step], 'no_observations') AS outcome,
+       g.query_text, g.url
+FROM (SELECT DISTINCT user_id FROM requests) LEFT JOIN steps USING (user_id)"""
+
+# What a blocklist is made from: who used which address how often, and whether they are a bot.
+ADDRESS_USES = f"""
+WITH RECURSIVE {REQUESTS}, {BOTS}
+SELECT ip, user_id, user_id IN (SELECT user_id FROM bots) AS is_bot, count(*) AS n_requests
+FROM requests GROUP BY ALL"""

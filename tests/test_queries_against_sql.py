@@ -18,6 +18,7 @@ CORE = (
     "build_group_matrices",
     "compute_user_stats",
     "detect_bots_end_to_end",
+    "explain_user_verdicts",
     "report_focused_groups",
     "report_correlated_groups",
 )
