@@ -90,9 +90,14 @@ class OwnFolder:
         """Where the folder lies."""
         return self._path
 
-    def remove(self) -> None:
-        """Remove the folder with whatever is still in it."""
-        file_system, location = _locate(self._spark, self._path)
+    def move_to(self, target: str) -> None:
+        """Rename the folder to a path that does not exist yet."""
+        move(self._spark, self._path, target)
+        self._path = target
+
+    def remove(self, entry: str = "") -> None:
+        """Remove the folder with whatever is still in it, or only one ``entry`` of it."""
+        file_system, location = _locate(self._spark, f"{self._path}/{entry}")
         file_system.delete(location, True)
 
     def __enter__(self) -> Self:

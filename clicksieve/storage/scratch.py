@@ -6,6 +6,7 @@ also knows its size, so it can broadcast a small one without first shuffling the
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -74,6 +75,15 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, i
     return stored, seen.get["measure"] or 0
 
 
+def in_stable_order(rows: DataFrame) -> DataFrame:
+    """Rows that a retried task is sure to meet in the same order as its first attempt did.
+
+    Files give that as they are. What comes out of a shuffle or an RDD is stored first.
+    """
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return materialize(rows) if re.search(r"\b(Exchange|ExistingRDD)\b", plan) else rows
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each write in the block as soon as that write is done.

@@ -23,9 +23,10 @@ class VersionedTables:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
+        self._own: dict[str, files.OwnFolder] = {}
 
     def changes(self) -> list[str]:
-        """The ids of the changes applied so far, oldest first."""
+        """The ids of the changes applied so far and not retired, oldest first."""
         return [commit.partition("-")[2] for commit in self._commits()]
 
     def apply(self, change_id: str, write: Callable[[str], None]) -> bool:
@@ -35,16 +36,40 @@ class VersionedTables:
         """
         if not re.fullmatch(r"[\w.-]+", change_id, re.ASCII):
             raise ValueError(f"a change id holds letters, digits and ._- only, got {change_id!r}")
-        applied = self.changes()
-        if change_id in applied:
+        earlier = self._commits()
+        if change_id in self.changes():
             return False
+        commit = f"{int(earlier[-1][:10]) + 1 if earlier else 0:010d}-{change_id}"
         with files.OwnFolder(self.spark, f"{self.root}/{ATTEMPTS}") as attempt:
-            write(attempt.path)
-            if self.changes() != applied:
+            draft = files.OwnFolder(self.spark, attempt.path)
+            write(draft.path)
+            if self._commits() != earlier:
                 raise RuntimeError(f"another writer changed {self.root} during {change_id}")
-            files.move(self.spark, attempt.path, f"{self.root}/{len(applied):010d}-{change_id}")
+            draft.move_to(f"{self.root}/{commit}")
+        self._own[commit] = draft
         return True
 
+    def retire(self, replaced: Sequence[str], partitioned: Sequence[str]) -> None:
+        """Remove this object's own copies of tables and partitions that later commits superseded.
+
+        The tables as of the commit before the last stay whole, for readers that are under way.
+        Commits that another writer made are left alone. A commit that is left empty goes as well,
+        so this suits writers that can only ever repeat their last change.
+        """
+        if not (replaced or partitioned):
+            return
+        commits = self._commits()[:-1]
+        held = {commit: self._parts_of(commit, partitioned) for commit in commits}
+        holder = {part: commit for commit in commits for part in held[commit]}
+        tables = {*replaced, *partitioned}
+        for commit in self._own.keys() & commits:
+            stale = [p for p in held[commit] if holder[p] != commit and p.split("/")[0] in tables]
+            if stale == held[commit]:
+                self._own.pop(commit).remove()
+            else:
+                for part in stale:
+                    self._own[commit].remove(part)
+
     def newest(self, table: str, schema: str | StructType) -> DataFrame:
         """A table that every commit replaces."""
         return self._read([f"{commit}/{table}" for commit in self._commits()[-1:]], schema)
@@ -77,6 +102,17 @@ class VersionedTables:
             if only is None or partition in only
         ]
 
+    def _parts_of(self, commit: str, partitioned: Container[str]) -> list[str]:
+        """A commit's tables, with the ``partitioned`` ones listed partition by partition."""
+        folder, parts = f"{self.root}/{commit}", []
+        for table in files.list_names(self.spark, folder):
+            if table in partitioned:
+                partitions = files.list_names(self.spark, f"{folder}/{table}")
+                parts += [f"{table}/{partition}" for partition in partitions]
+            else:
+                parts.append(table)
+        return parts
+
     def _commits(self) -> list[str]:
         names = files.list_names(self.spark, self.root)
         return [name for name in names if re.match(r"\d{10}-", name)]

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicksieve.storage import files, scratch
-from clicksieve.storage.publish import publish_split, publishing
+from clicksieve.storage.publish import publish_split, publishing, publishing_at
 from clicksieve.storage.versions import VersionedTables
 from tests.builders import frame
 from tests.compare import tuples
@@ -93,3 +93,51 @@ def test_a_table_is_measured_while_it_is_written(spark):
     nothing = numbers.join(numbers.where("count > 15").select("key"), "key")
     for empty in (nothing, numbers.limit(0)):
         assert scratch.materialize_measured(empty, F.max("count"))[1] == 0
+
+
+def test_the_last_of_scattered_outputs_is_absent_while_others_move(spark, tmp_path, monkeypatch):
+    targets = {"data": str(tmp_path / "far/data"), "record": str(tmp_path / "near/record")}
+
+    def publish(text: str) -> None:
+        with publishing_at(spark, targets) as drafts:
+            for draft in drafts.values():
+                files.write_note(spark, draft, text)
+
+    def watched_move(spark, source, target):
+        if "/far/" in target:
+            record_present.append(Path(targets["record"]).exists())
+        move(spark, source, target)
+
+    publish("old")
+    record_present, move = [], files.move
+    monkeypatch.setattr(files, "move", watched_move)
+    publish("new")
+    assert record_present == [False, False]
+    assert [Path(target).read_text() for target in targets.values()] == ["new", "new"]
+
+
+def test_a_writer_retires_only_its_own_superseded_tables(spark, tmp_path):
+    def write(folder: str) -> None:
+        for part in ("state", "log", f"users/bucket={number % 2}"):
+            files.write_note(spark, f"{folder}/{part}/{number}", "")
+
+    for numbers in (range(2), range(2, 8)):
+        tables = VersionedTables(spark, str(tmp_path))
+        for number in numbers:
+            tables.apply(str(number), write)
+            tables.retire(["state"], ["users"])
+
+    def kept(pattern: str) -> list[int]:
+        return sorted(int(note.name) for note in tmp_path.glob(f"*/{pattern}/[0-9]"))
+
+    assert kept("state") == [0, 1, 6, 7] and kept("users/*") == [0, 1, 5, 6, 7]
+    assert kept("log") == list(range(8))
+
+
+def test_only_rows_from_a_shuffle_are_stored_for_a_stable_order(spark):
+    stored = scratch.materialize(spark.range(10))
+    scan = stored.join(F.broadcast(spark.range(5)), "id")
+    assert scratch.in_stable_order(scan) is scan
+    steadied = scratch.in_stable_order(stored.repartition(3))
+    assert tuples(steadied) == tuples(stored)
+    assert not set(steadied.inputFiles()) & set(stored.inputFiles())
