@@ -8,11 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clicksieve.functions.numbers import sum_if
 from clicksieve.functions.requests import is_current
-from clicksieve.functions.times import DAY, MINUTE, bucket_start
+from clicksieve.functions.times import DAY, HOUR, MINUTE, bucket_start
 from clicksieve.operators import GROUP
 from clicksieve.operators.joins import join_on
 from clicksieve.operators.requests import valid_requests
-from clicksieve.streaming.feed import HEARTBEAT, timely_events
+from clicksieve.streaming.feed import HEARTBEAT, event_window, timely_events, window_start
 from clicksieve.streaming.job import StreamJob
 
 
@@ -46,10 +46,10 @@ class QuerySurges(StreamJob):
         live = feed.where(is_current(self.cutoff) | (F.col("folder") == HEARTBEAT))
         hours = (
             timely_events(live)
-            .groupBy("query_text", F.window("event_time", "1 hour"))
+            .groupBy("query_text", event_window(HOUR, HOUR))
             .agg(F.count("query_text").alias("n_requests"))
             .where(F.col("n_requests") >= self.min_requests)
-            .select("query_text", F.unix_seconds("window.start").alias("hour_start"), "n_requests")
+            .select("query_text", window_start().alias("hour_start"), "n_requests")
         )
         ratio = self.history_hours * F.col("n_requests") / (F.col("hist_requests") + 1)
         alerts = (
@@ -89,7 +89,7 @@ class AddressRates(StreamJob):
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         located = feed.where(F.col("ip").isNotNull() | (F.col("folder") == HEARTBEAT))
         facets = F.posexplode(F.array("user_id", "query_text")).alias("facet", "value")
-        window = F.window("event_time", f"{self.width} seconds", f"{self.slide} seconds")
+        window = event_window(self.width, self.slide)
         of_user = F.col("facet") == 0
         alerts = (
             timely_events(located)
@@ -103,7 +103,7 @@ class AddressRates(StreamJob):
                 F.count_if(~of_user).alias("n_queries"),
             )
             .where(F.col("n_requests") > self.max_requests)
-            .withColumn("window_start", F.unix_seconds("window.start"))
+            .withColumn("window_start", window_start())
         )
         return {"alerts": self._append_to(alerts.drop("window"), "alerts")}
 

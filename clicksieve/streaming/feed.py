@@ -7,17 +7,21 @@ all earlier rows have landed; it lets windows close when traffic pauses or the l
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clicksieve.functions.requests import CURRENT, HISTORY, MAX_DELAY, is_timely, is_valid
+from clicksieve.functions.times import DAY
 from clicksieve.sources.log_files import label_lines
 from clicksieve.sources.tables import SCHEMAS
 
 HEARTBEAT = "heartbeat"
 # A backlog is worked off in batches of about this many bytes of files, the oldest files first.
 BATCH_BYTES = 64 << 30
+# Spark's watermark starts at 1970 and drops all before. So event time runs ahead of request time by
+# the seconds of 2,000 years.
+EVENT_TIME_SHIFT = 730_485 * DAY
 
 
 def table_feed(
@@ -62,11 +66,31 @@ def timely_events(feed: DataFrame) -> DataFrame:
     one more second to make that bound inclusive, the watermark never drops a timely request.
     """
     is_heartbeat = F.col("folder") == HEARTBEAT
-    # One more microsecond keeps even time 0 after Spark's initial watermark.
-    micros = F.round(F.col("req_time") * 1e6).cast("long")
-    request_time = F.timestamp_micros(F.when(micros == 0, 1).otherwise(micros))
+    request_micros = F.round(F.col("req_time") * 1e6).cast("long")
+    micros = F.when(is_heartbeat, F.unix_micros("arrived")).otherwise(request_micros)
     return (
         feed.where(is_heartbeat | (is_valid() & is_timely()))
-        .withColumn("event_time", F.when(is_heartbeat, F.col("arrived")).otherwise(request_time))
+        .withColumn("event_time", F.timestamp_micros(micros + EVENT_TIME_SHIFT * 10**6))
         .withWatermark("event_time", f"{MAX_DELAY + 1} seconds")
     )
+
+
+def event_window(width: int, slide: int) -> Column:
+    """Windows of ``width`` seconds that start where request time is a multiple of ``slide``."""
+    spans = (f"{seconds} seconds" for seconds in (width, slide, EVENT_TIME_SHIFT % slide))
+    return F.window("event_time", *spans)
+
+
+def window_start() -> Column:
+    """The request time, in epoch seconds, at which an :func:`event_window` starts."""
+    return F.unix_seconds("window.start") - EVENT_TIME_SHIFT
+
+
+def batch_time() -> Column:
+    """The time of the batch that reads a row. It stays the same if the batch is repeated."""
+    return F.current_timestamp()
+
+
+def is_new(batch: str) -> Column:
+    """Aggregate over :func:`batch_time`: whether this batch created the entry that it changes."""
+    return F.min(batch) == F.max(batch)

@@ -3,22 +3,35 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from clicksieve.operators.joins import join_on, stack
 from clicksieve.storage import files
-from clicksieve.storage.scratch import scratch_scope
+from clicksieve.storage.scratch import save_table, scratch_scope
 from clicksieve.storage.versions import VersionedTables
 
+# The number of partitions of an upserted table. Stored tables depend on it.
+_BUCKETS = 16
+
 
 class StreamJob(ABC):
     """A job whose checkpoints and outputs lie under ``root``.
 
     Starting it again on the same root continues where it stopped, losing and doubling nothing.
+
+    Attributes:
+        replaced: The tables that every batch writes anew.
+        upserted: The tables of which a batch rewrites the partitions that it touches. Of both
+            kinds, a running job keeps two copies and removes the older ones that it wrote.
     """
 
+    replaced: tuple[str, ...] = ()
+    upserted: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
@@ -71,5 +84,28 @@ class StreamJob(ABC):
                 if not self.tables.apply(f"batch-{batch_id}", lambda folder: write(batch, folder)):
                     # Spark saves a batch's state only as the batch is read, even if it is a repeat.
                     batch.write.format("noop").mode("append").save()
+            self.tables.retire(self.replaced, self.upserted)
 
         return rows.writeStream.foreachBatch(commit)
+
+    def _upsert(
+        self,
+        commit: str,
+        table: str,
+        schema: str,
+        keys: Sequence[str],
+        changes: DataFrame,
+        merge: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Rewrite the partitions that stored ``changes`` touch, and return all their rows.
+
+        The first key decides a row's partition. ``merge`` makes one row of each changed key's
+        earlier row, if there is one, and its changes.
+        """
+        bucket = F.pmod(F.xxhash64(keys[0]), _BUCKETS).alias("bucket")
+        touched = {f"bucket={number}" for (number,) in changes.select(bucket).distinct().collect()}
+        stored = self.tables.newest_partitions(table, schema, touched)
+        earlier, unchanged = (join_on(stored, changes, keys, how) for how in ("semi", "anti"))
+        merged = merge(stack(earlier, changes)).select("*", bucket).hint("rebalance", "bucket")
+        rows = stack(unchanged.select("*", bucket), merged)
+        return save_table(rows, f"{commit}/{table}", "bucket").drop("bucket")

@@ -2,137 +2,87 @@
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
-from itertools import chain
-from operator import itemgetter
-
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from clicksieve.functions.numbers import sum_if
 from clicksieve.functions.requests import is_current
-from clicksieve.operators import MEMBERSHIP
+from clicksieve.operators import GROUP, MEMBERSHIP
 from clicksieve.operators.clicks import click_observations
-from clicksieve.operators.divergence import suspicious_pairs
-from clicksieve.operators.joins import stack
+from clicksieve.operators.divergence import QUERY, suspicious_pairs
+from clicksieve.operators.joins import join_on
 from clicksieve.operators.requests import valid_requests
 from clicksieve.settings import Settings
 from clicksieve.storage.scratch import materialize
+from clicksieve.streaming.feed import batch_time, is_new
 from clicksieve.streaming.job import StreamJob
 
 _KEY = "query_text string, url string"
-_BIN = "struct<url: string, hist_clicks: long, cur_clicks: long, n_users: long, crowded_at: long>"
+_BINS = f"{_KEY}, hist_clicks bigint, cur_clicks bigint, n_users bigint, crowded_at timestamp"
 _PAIRS = f"{_KEY}, kld double, n_users bigint, cur_clicks bigint, crowded_at timestamp"
+_CLICKS = ("hist_clicks", "cur_clicks")
 
 
 class PairAlerts(StreamJob):
     """After each batch, the suspicious pairs of everything delivered so far.
 
-    Spark's state store holds one small entry per pair and current user, which makes the user count
-    exact, and one click histogram per query, because a click on one result changes the score of all
-    its results. A batch reads only the entries that it touches, and scores only the touched queries
-    that have a crowded result. ``crowded_at`` is the arrival that gave a pair enough users.
+    One streaming aggregate keeps a small entry for each pair's clicks, and one for each of its
+    current users, which makes the user count exact. A click on one result changes the score of all
+    results of its query. So the changed pairs are upserted into the table ``bins``, from which the
+    touched queries are scored anew. ``crowded_at`` is the arrival that gave a pair enough users.
     """
 
+    replaced = ("pairs",)
+    upserted = ("bins",)
+
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         super().__init__(spark, root)
         self.settings = settings
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        crowd, current = self.settings.min_users + 1, is_current(self.settings.cutoff)
-        observations = click_observations(valid_requests(feed), "arrived")
-        clicks = observations.select(
-            "query_text",
-            "url",
-            F.when(~current, F.col("n_clicks")).alias("hist_clicks"),
-            F.when(current, F.col("n_clicks")).alias("cur_clicks"),
-            F.when(current, F.col("user_id")).alias("user_id"),
-            F.unix_micros("arrived").alias("arrived"),
-        )
-        newcomers = observations.where(current).select(*MEMBERSHIP).dropDuplicates()
-        changes = stack(clicks, newcomers.select("query_text", "url", F.lit(1).alias("n_users")))
-        histograms = (
-            changes.fillna(0)
-            .mapInArrow(lambda batches: _combine(batches, crowd), "query_text string, bins string")
-            .groupBy("query_text")
-            .applyInPandasWithState(
-                lambda key, batches, state: _accumulate(key, batches, state, crowd),
-                outputStructType="query_text string, bins string",
-                stateStructType="bins string",
-                outputMode="update",
-                timeoutConf=GroupStateTimeout.NoTimeout,
+        current = is_current(self.settings.cutoff)
+        # The entry of the pair itself has a null user.
+        users = F.array_distinct(F.array(F.lit(None), F.when(current, F.col("user_id"))))
+        changed = (
+            click_observations(valid_requests(feed), "arrived")
+            .withColumns({"user_id": F.explode(users), "batch": batch_time()})
+            .groupBy(*MEMBERSHIP)
+            .agg(
+                sum_if(~current, "n_clicks").alias("hist_clicks"),
+                sum_if(current, "n_clicks").alias("cur_clicks"),
+                F.min("arrived").alias("arrived"),
+                is_new("batch").alias("is_new"),
             )
         )
-        bins = histograms.select("query_text", F.inline(F.from_json("bins", f"array<{_BIN}>")))
-        bins = bins.withColumn("crowded_at", F.timestamp_micros("crowded_at"))
-        return {"pairs": self._commit_batches(bins, self._rescore).outputMode("update")}
+        return {"pairs": self._commit_batches(changed, self._rescore).outputMode("update")}
 
     def result(self) -> DataFrame:
         """The pairs that are suspicious now. One that no longer qualifies has no row."""
         return self.tables.newest("pairs", _PAIRS)
 
-    def _rescore(self, bins: DataFrame, commit: str) -> None:
-        bins = materialize(bins)
-        untouched = self.result().join(bins, "query_text", "anti")
-        rescored = suspicious_pairs(bins, self.settings).select(*untouched.columns)
-        untouched.unionByName(rescored).write.parquet(f"{commit}/pairs")
-
-
-@dataclass
-class _Bin:
-    """The counts of one result, and when its first users arrived, until they make a crowd."""
-
-    url: str | None
-    hist_clicks: int = 0
-    cur_clicks: int = 0
-    n_users: int = 0
-    arrivals: dict[str, int] = field(default_factory=dict)
-    crowded_at: int | None = None
-
-
-def _merge(parts: Iterable[_Bin], crowd: int) -> list[_Bin]:
-    """Add up the parts of one query's bins, keeping the ``crowd`` earliest users of each."""
-    bins: dict[str | None, _Bin] = {}
-    for part in parts:
-        total = bins.setdefault(part.url, part)
-        if total is not part:
-            total.hist_clicks += part.hist_clicks
-            total.cur_clicks += part.cur_clicks
-            total.n_users += part.n_users
-            for user, arrived in part.arrivals.items():
-                total.arrivals[user] = min(arrived, total.arrivals.get(user, arrived))
-            if len(total.arrivals) > 2 * crowd:
-                total.arrivals = dict(sorted(total.arrivals.items(), key=itemgetter(1))[:crowd])
-    return list(bins.values())
-
-
-def _combine(batches: Iterator[pa.RecordBatch], crowd: int) -> Iterator[pa.RecordBatch]:
-    """Reduce changes to one row per query before the shuffle, which tames a very busy query."""
-    for batch in batches:
-        parts, changes = defaultdict(list), zip(*batch.to_pydict().values(), strict=True)
-        for query, url, hist, cur, user, arrived, new in changes:
-            parts[query].append(_Bin(url, hist, cur, new, {} if user is None else {user: arrived}))
-        merged = [json.dumps(_merge(own, crowd), default=vars) for own in parts.values()]
-        yield pa.record_batch({"query_text": list(parts), "bins": merged})
-
-
-def _accumulate(
-    key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState, crowd: int
-) -> Iterator[pd.DataFrame]:
-    """Update a query's histogram, and pass it on if any of its results is crowded."""
-    packed = chain(state.getOption or (), (bins for batch in batches for bins in batch["bins"]))
-    bins = _merge((_Bin(**part) for parts in packed for part in json.loads(parts)), crowd)
-    for total in bins:
-        if total.n_users >= crowd:
-            if total.crowded_at is None:
-                total.crowded_at = sorted(total.arrivals.values())[crowd - 1]
-            total.arrivals = {}
-    state.update((json.dumps(bins, default=vars),))
-    if any(total.n_users >= crowd for total in bins):
-        yield pd.DataFrame({"query_text": [key[0]], "bins": [state.get[0]]})
+    def _rescore(self, changed: DataFrame, commit: str) -> None:
+        changes = materialize(
+            changed.where(F.isnull("user_id") | F.col("is_new"))
+            .groupBy(*GROUP, "arrived")
+            .agg(*(F.max(of).alias(of) for of in _CLICKS), F.count("user_id").alias("n_users"))
+        )
+        bins = self._upsert(commit, "bins", _BINS, GROUP, changes, self._merge)
+        queries = changes.select(*QUERY).distinct()
+        rescored = suspicious_pairs(join_on(bins, queries, QUERY, "semi"), self.settings)
+        untouched = join_on(self.result(), queries, QUERY, "anti")
+        untouched.unionByName(rescored.select(*untouched.columns)).write.parquet(f"{commit}/pairs")
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        """Clicks come as running totals, and users as those who are new at each arrival."""
+        in_turn = Window.partitionBy(*GROUP).orderBy(F.asc_nulls_first("arrived"))
+        is_crowded = F.sum("n_users").over(in_turn) > self.settings.min_users
+        return (
+            rows.withColumn("crowded_by", F.when(is_crowded, F.col("arrived")))
+            .groupBy(*GROUP)
+            .agg(
+                *(F.max(name).alias(name) for name in _CLICKS),
+                F.sum("n_users").alias("n_users"),
+                F.coalesce(F.min("crowded_at"), F.min("crowded_by")).alias("crowded_at"),
+            )
+        )

@@ -8,10 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clicksieve.functions.requests import in_current_folder, total_clicks
 from clicksieve.functions.times import MINUTE
-from clicksieve.operators.joins import join_on
 from clicksieve.operators.requests import request_flags, valid_requests
 from clicksieve.storage.scratch import materialize, save_table
-from clicksieve.streaming.feed import timely_events
+from clicksieve.streaming.feed import batch_time, is_new, timely_events
 from clicksieve.streaming.job import StreamJob
 
 
@@ -23,6 +22,8 @@ class RunningUserStats(StreamJob):
     user's activity, and all are reduced before the shuffle.
     """
 
+    upserted = ("users",)
+
     _DISTINCT = {"n_queries": "query_text", "n_ips": "ip", "n_uas": "ua"}
     _FLAGS = {"n_no_js": "no_js", "n_rss": "has_rss", "n_odd_limit": "odd_limit"}
     _SCHEMA = (
@@ -39,14 +40,13 @@ class RunningUserStats(StreamJob):
         facets = F.map_from_arrays(
             F.lit(["totals", *self._DISTINCT]), F.array(F.lit(""), *self._DISTINCT.values())
         )
-        # Within a stream this is the batch's time, which stays the same if the batch is repeated.
-        batch = F.current_timestamp().alias("batch")
         changed = (
-            flagged.select("*", batch, F.explode(facets).alias("facet", "value"))
+            flagged.select("*", F.explode(facets).alias("facet", "value"))
+            .withColumn("batch", batch_time())
             .where(F.col("value").isNotNull())
             .groupBy("user_id", "facet", "value")
             .agg(
-                (F.min("batch") == F.max("batch")).alias("is_new"),
+                is_new("batch").alias("is_new"),
                 F.count("*").alias("n_requests"),
                 *(F.count_if(flag).alias(name) for name, flag in self._FLAGS.items()),
                 F.max(F.when(F.col("facet") == "totals", F.struct("req_time", "query_text"))).alias(
@@ -54,35 +54,42 @@ class RunningUserStats(StreamJob):
                 ),
             )
         )
-        return {"user_stats": self._commit_batches(changed, self._upsert).outputMode("update")}
+        return {"user_stats": self._commit_batches(changed, self._update).outputMode("update")}
 
     def result(self) -> DataFrame:
         """One row per user."""
-        return self.tables.newest("users", self._SCHEMA)
+        return self.tables.newest_partitions("users", self._SCHEMA)
 
-    def _upsert(self, changed: DataFrame, commit: str) -> None:
+    def _update(self, changed: DataFrame, commit: str) -> None:
         users = changed.groupBy("user_id").agg(
             *(F.max(total).alias(total) for total in ("n_requests", *self._FLAGS)),
             *(F.count_if(F.col("is_new") & (F.col("facet") == n)).alias(n) for n in self._DISTINCT),
+            F.max("latest").alias("latest"),
+        )
+        self._upsert(commit, "users", self._SCHEMA, ["user_id"], materialize(users), self._merge)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        """Totals and the latest request come from the state, and distinct values as new ones."""
+        return rows.groupBy("user_id").agg(
+            *(F.max(total).alias(total) for total in ("n_requests", *self._FLAGS)),
+            *(F.sum(count).alias(count) for count in self._DISTINCT),
             F.max("latest.req_time").alias("last_time"),
             F.max("latest.query_text").alias("last_query"),
         )
-        users, last = materialize(users), self.result()
-        earlier = last.select("user_id", F.struct(*self._DISTINCT).alias("earlier"))
-        updated = join_on(users, earlier, ["user_id"], "left").withColumns(
-            {n: F.col(n) + F.coalesce(f"earlier.{n}", F.lit(0)) for n in self._DISTINCT}
-        )
-        untouched = join_on(last, users.select("user_id"), ["user_id"], "anti")
-        save_table(untouched.unionByName(updated.drop("earlier")), f"{commit}/users")
 
 
 class UserSessions(StreamJob):
     """Cuts each user's timely requests into sessions at pauses of more than ``gap`` seconds.
 
-    An open session is one entry of Spark's state: its counts, and a 16-byte digest of each distinct
-    query. The watermark writes it out and forgets it once no timely request can extend it.
+    An open session is one small entry of Spark's state, and so is each *run* of one query within
+    it. The watermark closes and forgets both, and a run no later than its session. Closed runs wait
+    as rows of the table ``open_queries`` until their session closes and counts them. So no entry
+    grows, even in the endless session of the cookieless account.
     """
 
+    replaced = ("open_queries",)
+
+    _RUNS = "user_id string, query binary, seen_at double"
     _SESSIONS = (
         "user_id string, start_time double, end_time double,"
         " n_requests bigint, n_queries bigint, n_clicks bigint, n_no_js bigint"
@@ -93,22 +100,38 @@ class UserSessions(StreamJob):
         self.gap = gap
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        queries = F.collect_set(F.unhex(F.md5("query_text")))
-        sessions = (
+        # The entry of the session itself has a null query.
+        queries = F.array_distinct(F.array(F.lit(None), F.unhex(F.md5("query_text"))))
+        closed = (
             timely_events(feed)
-            .groupBy("user_id", F.session_window("event_time", f"{self.gap} seconds"))
+            .withColumn("query", F.explode(queries))
+            .groupBy("user_id", "query", F.session_window("event_time", f"{self.gap} seconds"))
             .agg(
                 F.min("req_time").alias("start_time"),
                 F.max("req_time").alias("end_time"),
                 F.count("req_time").alias("n_requests"),
-                F.size(queries).cast("long").alias("n_queries"),
                 F.sum(total_clicks()).alias("n_clicks"),
                 F.count_if(F.col("js_events") == 0).alias("n_no_js"),
             )
         )
-        of_requests = sessions.where(F.col("n_requests") > 0).drop("session_window")
-        return {"sessions": self._append_to(of_requests, "sessions")}
+        of_requests = closed.where(F.col("n_requests") > 0).drop("session_window")
+        return {"sessions": self._commit_batches(of_requests, self._close)}
 
     def result(self) -> DataFrame:
         """The sessions that no timely request can extend any more."""
-        return self._appended("sessions", self._SESSIONS)
+        return self.tables.appended("sessions", self._SESSIONS)
+
+    def _close(self, closed: DataFrame, commit: str) -> None:
+        closed, session = materialize(closed), ["user_id", "start_time"]
+        sessions = closed.where(F.isnull("query")).drop("query")
+        runs = closed.dropna(subset="query").select("user_id", "query", "start_time")
+        runs = self.tables.newest("open_queries", self._RUNS).union(runs)
+        spans = sessions.selectExpr("user_id AS owner", "start_time", "end_time")
+        within = F.expr("user_id <=> owner AND seen_at BETWEEN start_time AND end_time")
+        # A user's runs that are left over all belong to their earliest open session.
+        distinct = runs.join(spans, within, "left").groupBy(*session, "query")
+        distinct = materialize(distinct.agg(F.min("seen_at").alias("seen_at")))
+        counts = distinct.groupBy(*session).agg(F.count("*").alias("n_queries"))
+        sessions.join(counts, session).write.parquet(f"{commit}/sessions")
+        waiting = distinct.where(F.isnull("start_time")).drop("start_time")
+        save_table(waiting, f"{commit}/open_queries")

@@ -114,16 +114,50 @@ def test_user_statistics_survive_a_repeated_batch(spark, root, deliver):
     ]
 
 
-def test_each_commit_holds_the_whole_statistics_of_all_users(spark, root, deliver):
+def test_a_batch_rewrites_only_the_partitions_of_its_users(spark, root, deliver):
     job, seen = users.RunningUserStats(spark, root, "10"), ""
-    for number, active in enumerate(["ab", "bc", "d", "a"]):
+    for number, active in enumerate(["ab", "bcefghijkl", "d", "a"]):
         deliver(job, 2000 + number, *(request(user, f"query {number}") for user in active))
         seen += active
-        newest = max(Path(root).glob("tables/[0-9]*/*/"))
-        stored = spark.read.parquet(str(newest))
         expected = [(user, seen.count(user), seen.count(user), 1, 1) for user in sorted(set(seen))]
-        assert tuples(stored, "user_id", "n_requests", "n_queries", "n_ips", "n_uas") == expected
-    assert tuples(job.result()) == tuples(stored)
+        counts = "n_requests", "n_queries", "n_ips", "n_uas"
+        assert tuples(job.result(), "user_id", *counts) == expected
+        newest = max(Path(root).glob("tables/[0-9]*"))
+        assert len(list(newest.glob("users/bucket=*"))) <= len(active)
+
+
+def test_fifty_batches_leave_two_copies_of_the_statistics(spark, root, tmp_path):
+    job, landing = users.RunningUserStats(spark, root, "10"), str(tmp_path / "landing")
+    rows = log(spark, (request(f"u{number % 3}", f"q{number}") for number in range(50)))
+    rows.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(landing)
+    (query,) = job.catch_up(feed.table_feed(spark, landing, batch_bytes=1))
+
+    assert query.lastProgress.batchId == 49
+    assert tuples(job.result(), "user_id", "n_queries") == [("u0", 17), ("u1", 17), ("u2", 16)]
+    stored = spark.read.parquet(f"{root}/tables", recursiveFileLookup=True)
+    assert stored.count() <= 2 * 3 and len(job.tables.changes()) <= 4
+
+
+def test_an_endless_session_keeps_its_queries_as_rows_outside_the_state(spark, root, deliver):
+    job, entries = users.UserSessions(spark, root, gap=2 * MAX_DELAY), []
+    for step in range(1, 5):
+        time = 2.0 * MAX_DELAY * step
+        rows = (request(query=f"q{number}", time=time) for number in range(9 * step, 9 * step + 10))
+        entries.append(deliver(job, time, *rows))
+        if step == 3:
+            lose_last_commit(root)
+    assert job.result().isEmpty() and entries[1] == entries[2] == entries[3]
+
+    deliver(job, 99 * MAX_DELAY, heartbeat())
+    assert tuples(job.result(), "n_requests", "n_queries") == [(40, 37)]
+    assert job.tables.newest("open_queries", "user_id string").isEmpty()
+
+
+def test_timely_requests_from_before_1970_count(spark, root, deliver):
+    job = alerts.AddressRates(spark, root, max_requests=1, width=77, slide=77)
+    deliver(job, -1e9, request(time=-1e9), request(time=-1e9 - 0.5))
+    deliver(job, 0, heartbeat())
+    assert tuples(job.result(), "window_start", "n_requests") == [(-(10**9) // 77 * 77, 2)]
 
 
 def test_a_request_out_of_order_joins_two_sessions(spark, root, deliver):
