@@ -50,8 +50,13 @@ def flag_few_users(log: DataFrame, users: DataFrame, name: str) -> DataFrame:
 
 
 def matching_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of a huge table that agree with some row of ``wanted`` in all its columns."""
-    return join_on(likely_matches(rows, wanted), wanted.distinct(), wanted.columns, "semi")
+    """The rows of a huge table that agree with some row of ``wanted`` in all its columns.
+
+    Unless Spark knows ``wanted`` to be small enough to broadcast, a key filter goes first.
+    """
+    if not _is_broadcastable(wanted):
+        rows, wanted = likely_matches(rows, wanted), wanted.distinct()
+    return join_on(rows, wanted, wanted.columns, "semi")
 
 
 def likely_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -59,6 +64,12 @@ def likely_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return _with_maybe(rows, wanted).where("maybe").drop("maybe")
 
 
+def _is_broadcastable(table: DataFrame) -> bool:
+    """Whether the size that Spark plans with is within the session's threshold. Runs no job."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def _with_maybe(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add ``maybe``, which is false only for rows that certainly match no row of ``wanted``.
 

@@ -38,7 +38,14 @@ def test_the_key_filter_grows_with_its_keys_and_is_packed(spark, monkeypatch):
         assert 1.2 < built[-1].toArrow().nbytes / n_keys < 1.4
 
 
-def test_an_overfull_key_filter_changes_no_result(spark, monkeypatch):
+def test_the_key_filter_is_built_only_for_keys_that_are_too_many_to_broadcast(spark, capsys):
+    for n_keys, is_filtered in ((1000, False), (30_000_000, True)):
+        joins.matching_rows(spark.range(10**9), spark.range(n_keys)).explain()
+        assert ("key_words" in capsys.readouterr().out) == is_filtered
+
+
+def test_an_overfull_key_filter_changes_no_result(spark, monkeypatch, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(joins, "_FILTER_BITS", 1)
     rows, wanted = numbered_users(spark, 0, 2000), numbered_users(spark, 0, 2000, 10)
     assert 300 < joins.likely_matches(rows, wanted).count() < 2000
