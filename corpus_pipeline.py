@@ -3,6 +3,9 @@
 Each stage takes a session, the documents that the stage before kept, and the folder of tables. All
 but the last return the columns of the documents, with ``n_chars`` kept true to the text. Null and
 empty texts go in the first stage; how ids, sources and repeated rows fare is stated by each stage.
+
+Every stage reads texts whole however long they are, gives an empty table for an empty one, and
+passes further columns on untouched, even if they are named like an operator's own.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by 80% of common 5-word shingles.
 
-    Null ids count as last, and of repeated rows one stays.
+    Null ids count as last, and of repeated rows one stays. Null and empty texts link with nothing.
     """
     return near_duplicates.drop_near_duplicates(docs, width=5, threshold=0.8)
 
