@@ -50,6 +50,13 @@ def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def code_points(strings: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of strings laid end to end, and the offsets between the strings."""
+    strings = list(strings)
+    points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
+    return points, offsets_of(np.fromiter(map(len, strings), np.int64))
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes separate words."""
     return (data == SPACE) | ((data >= 0x09) & (data <= 0x0D))

@@ -8,9 +8,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from clicksieve.llm.batches import Words, owners_of, phrase_hashes, ranges, run_starts, scramble
+from clicksieve.llm.batches import (
+    Words,
+    code_points,
+    owners_of,
+    phrase_hashes,
+    ranges,
+    run_starts,
+    scramble,
+)
 
-_MAX_SENTENCE_WORDS = 32
 # The lengths of the word beginnings that can become cues.
 _STEM_LETTERS = (4, 5, 6, 7, 9, 12)
 _MIN_CUE_PRECISION = 0.6
@@ -31,8 +38,12 @@ class Sentences:
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Sentences:
-        """Cut texts after ``.``, ``!`` or ``?``, and reduce words to their lower-cased letters."""
+    def of(cls, texts: pa.Array, longest: int, insults: pa.Array | None = None) -> Sentences:
+        """Cut texts after ``.``, ``!`` or ``?``, and reduce words to their lower-cased letters.
+
+        A stretch without these marks becomes several sentences of ``longest`` words. Two neighbours
+        that together begin and end like one of the ``insults`` are also a word, space included.
+        """
         words = Words.of(texts)
         spellings, places = words.encode()
         lowered = pc.utf8_lower(spellings.cast(pa.large_string()))
@@ -41,13 +52,20 @@ class Sentences:
         opens = np.append(True, np.isin(words.data[words.starts[1:] - 2], list(b".!?")))
         opens[words.bounds] = True
         firsts = np.flatnonzero(opens)
-        opens[:-1] = (np.arange(len(places)) - firsts[owners_of(firsts)]) % _MAX_SENTENCE_WORDS == 0
+        opens[:-1] = (np.arange(len(places)) - firsts[owners_of(firsts)]) % longest == 0
         firsts = np.flatnonzero(opens)
-        pairs = np.sort(owners_of(firsts) << 32 | letters.indices.to_numpy()[places])
+        vocabulary, tokens = letters.dictionary, letters.indices.to_numpy()[places]
+        owners = owners_of(firsts)
+        if insults is not None:
+            at, joined = _possible_halves(vocabulary, tokens, words.bounds, insults)
+            tokens = np.append(tokens, joined.indices.to_numpy() + len(vocabulary))
+            vocabulary = pa.concat_arrays([vocabulary, joined.dictionary])
+            owners = np.append(owners, owners[at])
+        pairs = np.sort(owners << 32 | tokens)
         pairs = pairs[run_starts(pairs)]
         offsets = np.append(run_starts(pairs >> 32), len(pairs))
         bounds = np.searchsorted(firsts, words.bounds)
-        return cls(letters.dictionary, pairs.astype(np.int32), offsets, bounds)
+        return cls(vocabulary, pairs.astype(np.int32), offsets, bounds)
 
     def sums(self, word_values: np.ndarray) -> np.ndarray:
         """For each sentence, the sum of a value of the vocabulary over its words."""
@@ -70,6 +88,34 @@ def label_sentences(
     return np.flatnonzero(toxic[text_of] & telling), np.flatnonzero(~toxic[text_of]), is_cue
 
 
+def _possible_halves(
+    vocabulary: pa.Array, tokens: np.ndarray, bounds: np.ndarray, insults: pa.Array
+) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Where two words of a text have an insult's outline between them, and how they are spelled.
+
+    An outline is the first two and the last two letters.
+    """
+
+    def ends_of(words: pa.Array) -> np.ndarray:
+        points, offsets = code_points(f"\0{word}\0\0" for word in words.to_numpy(False))
+        places = offsets[:-1] + 1, offsets[:-1] + 2, offsets[1:] - 4, offsets[1:] - 3
+        return points[np.stack(places)].astype(np.uint16)
+
+    def outlines(ends: np.ndarray) -> np.ndarray:
+        return np.ascontiguousarray(np.transpose(ends)).view(np.uint64).ravel()
+
+    (first, second, before_last, last), left, right = ends_of(vocabulary), tokens[:-1], tokens[1:]
+    # A word of one letter borrows from the other.
+    second = np.where(second[left], second[left], first[right])
+    before_last = np.where(before_last[right], before_last[right], last[left])
+    found = outlines([first[left], second, before_last, last[right]])
+    at = np.flatnonzero(pc.is_in(found, pa.array(outlines(ends_of(insults)))))
+    at = at[~np.isin(at + 1, bounds)]
+    halves = vocabulary.take(left[at]), vocabulary.take(right[at])
+    space = pa.scalar(" ", vocabulary.type)
+    return at, pc.binary_join_element_wise(*halves, space).dictionary_encode()
+
+
 def _find_cues(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
     """Which words begin with a stem that explains why texts are toxic.
 

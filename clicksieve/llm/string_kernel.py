@@ -1,102 +1,143 @@
-"""The gap-weighted subsequence kernel on words (Lodhi et al., 2002).
+"""The gap-weighted subsequence kernel (Lodhi et al., 2002), with gaps of any length.
 
-A word, between a start and an end mark, is a weighted bag of its subsequences of ``ORDER`` letters.
-Each skipped letter multiplies the weight by ``DECAY``, so a word with an inserted letter keeps all
-its subsequences at a somewhat lower weight. At most ``MAX_GAPS`` letters are skipped, which keeps
-the time linear in the length of a word. The kernel is the cosine of two bags, raised to ``DEGREE``
-so that the many slight likenesses in a long text add up to little.
+A string is a weighted bag of all its subsequences of ``ORDER`` characters, and the kernel is the
+inner product of two bags. Each skipped character, be it a letter or a space, multiplies a weight by
+``DECAY``. So a word with inserted characters keeps all its subsequences at a somewhat lower weight,
+whereas a word that merely resembles it has next to none of them.
+
+Only the bags of the landmarks are listed. A word is first walked through the trie of their
+subsequences, which rules nearly all of them out, and the rest are weighed by dynamic programming.
+Both steps take time in proportion to the word's length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from clicksieve.llm.batches import chunk_ranges, offsets_of, owners_of, ranges, run_starts, scramble
+from clicksieve.llm.batches import chunk_ranges, code_points, ranges
 
-ORDER = 3
-MAX_GAPS = 2
-DECAY = 0.7
-DEGREE = 2
+ORDER = 6
+DECAY = 0.5
+# The bag of a longer string is scaled down to this length, so that no blob of random characters
+# gathers weight by sheer size.
+USUAL_LENGTH = 24
 
-_PATTERNS = [(0, *rest) for rest in combinations(range(1, ORDER + MAX_GAPS), ORDER - 1)]
-_LETTERS_AT_ONCE = 1 << 14
-# One number holds a word's place, the hash of a subsequence and its number of gaps.
-_HASH_BITS, _GAP_BITS = 40, 2
+_LETTERS_AT_ONCE = 1 << 13
 
 
-class Landmarks:
-    """Words with which other words are compared, indexed by their subsequences."""
+def marked(word: str) -> str:
+    """A word between a start and an end mark. End marks fill a short one up to ``ORDER``."""
+    return f"^{word}$".ljust(ORDER, "$")
 
-    def __init__(self, words: pa.Array) -> None:
-        self.words = words
-        owners, subsequences, weights = _bags(words)
-        order = np.argsort(subsequences, kind="stable")
-        firsts = run_starts(subsequences[order])
-        self._subsequences = pa.array(subsequences[order[firsts]])
-        self._offsets = np.append(firsts, len(order))
-        self._owners, self._weights = owners[order], weights[order]
+
+class Landmarks:
+    """Short strings with which the :func:`marked` words are compared."""
+
+    def __init__(self, strings: Sequence[str]) -> None:
+        self.strings = list(strings)
+        bags = [_bag(string) for string in strings]
+        subsequences = sorted(set().union(*bags))
+        places = {subsequence: place for place, subsequence in enumerate(subsequences)}
+        self._bags = np.zeros((len(places), len(bags)))
+        for column, bag in zip(self._bags.T, bags, strict=True):
+            column[[places[subsequence] for subsequence in bag]] = list(bag.values())
+
+        self._alphabet, letters = np.unique(code_points(subsequences)[0], return_inverse=True)
+        self._letters = letters.reshape(-1, ORDER)
+        # A node of the trie is a run of the sorted subsequences, and is named by its first one.
+        is_new = np.logical_or.accumulate(np.diff(self._letters, axis=0, prepend=-1), axis=1)
+        self._levels = [np.flatnonzero(starts) for starts in is_new.T]
 
     def __len__(self) -> int:
-        return len(self.words)
+        return len(self.strings)
 
     def kernel(self, words: pa.Array) -> np.ndarray:
         """The kernel of every word (row) with every landmark (column)."""
-        blocks = (block.astype(np.float32) for block in self._blocks(words))
-        return np.concatenate([np.empty((0, len(self)), np.float32), *blocks])
+        return self._products(words, self._bags)
 
     def weighted_kernel(self, words: pa.Array, weights: np.ndarray) -> np.ndarray:
         """``kernel(words) @ weights``, without holding the whole matrix."""
-        sums = (np.einsum("ij,j->i", block, weights) for block in self._blocks(words))
-        return np.concatenate([np.empty(0), *sums])
+        return self._products(words, self._bags @ weights)
 
     def whitening(self) -> np.ndarray:
         """The Nyström map: rows of :meth:`kernel` times this are vectors whose inner products
         approximate the kernel (Williams and Seeger, 2001)."""
-        values, vectors = np.linalg.eigh(self.kernel(self.words).astype(float))
+        values, vectors = np.linalg.eigh(self._bags.T @ self._bags)
         stable = values > 1e-4
         return vectors[:, stable] / np.sqrt(values[stable])
 
-    def _blocks(self, words: pa.Array) -> Iterator[np.ndarray]:
+    def _products(self, words: pa.Array, bags: np.ndarray) -> np.ndarray:
+        products = np.zeros((len(words), *bags.shape[1:]))
         for rows in chunk_ranges(pc.binary_length(words).to_numpy() + 2, _LETTERS_AT_ONCE):
-            owners, subsequences, weights = _bags(words[rows])
-            places = pc.index_in(subsequences, self._subsequences).fill_null(-1).to_numpy()
-            found = np.flatnonzero(places >= 0)
-            firsts = self._offsets[places[found]]
-            sizes = self._offsets[places[found] + 1] - firsts
-            matches = ranges(firsts, sizes)
-            cells = np.repeat(owners[found] * len(self), sizes) + self._owners[matches]
-            products = np.repeat(weights[found], sizes) * self._weights[matches]
-            shape = (rows.stop - rows.start, len(self))
-            yield np.bincount(cells, products, shape[0] * shape[1]).reshape(shape) ** DEGREE
-
-
-def _bags(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The word, hash and weight of all distinct subsequences. Each word's weights have length 1."""
-    marked = "".join(f"^{word}$" for word in words.to_numpy(zero_copy_only=False))
-    letters = np.frombuffer(marked.encode("utf-32-le"), np.uint32).astype(np.uint64)
-    owners = owners_of(offsets_of(pc.utf8_length(words).to_numpy() + 2)).astype(np.uint64)
-    by_place = [scramble(scramble(letters * np.uint64(ORDER) + np.uint64(n))) for n in range(ORDER)]
-    by_place = [h >> np.uint64(64 - _HASH_BITS) << np.uint64(_GAP_BITS) for h in by_place]
-    word_bits = owners << np.uint64(_HASH_BITS + _GAP_BITS)
-
-    keys = []
-    for pattern in _PATTERNS:
-        n_starts = max(len(letters) - pattern[-1], 0)
-        found = word_bits[:n_starts] | np.uint64(pattern[-1] + 1 - ORDER)
-        for hashes, offset in zip(by_place, pattern, strict=True):
-            found ^= hashes[offset : offset + n_starts]
-        keys.append(found[owners[:n_starts] == owners[pattern[-1] :]])
-    keys = np.sort(np.concatenate(keys)).view(np.int64)
-
-    firsts = run_starts(keys >> _GAP_BITS)
-    decays = DECAY ** np.arange(1 << _GAP_BITS)
-    weights = np.add.reduceat(decays[keys & (1 << _GAP_BITS) - 1], firsts)
-    distinct = keys[firsts] >> _GAP_BITS
-    word = distinct >> _HASH_BITS
-    weights /= np.sqrt(np.bincount(word, weights**2))[word]
-    return word, distinct & (1 << _HASH_BITS) - 1, weights
+            points, offsets = code_points(map(marked, words[rows].to_numpy(zero_copy_only=False)))
+            known = np.isin(points, self._alphabet)
+            letters = np.where(known, np.searchsorted(self._alphabet, points), len(self._alphabet))
+            word, subsequence = self._contained(letters, offsets)
+            spans = offsets[word], offsets[word + 1]
+            weights = _weigh(letters, *spans, self._letters[subsequence])
+            weights *= np.minimum(USUAL_LENGTH / np.diff(offsets)[word], 1)
+            np.add.at(products[rows], word, (bags[subsequence].T * weights).T)
+        return products
+
+    def _contained(self, letters: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word with each listed subsequence that it has. Letters match at the earliest."""
+        following = np.full((len(self._alphabet) + 1, len(letters) + 1), len(letters), np.int32)
+        following[letters, np.arange(len(letters))] = np.arange(len(letters))
+        following = np.minimum.accumulate(following[:, ::-1], axis=1)[:, ::-1]
+
+        word, place, parents = np.arange(len(offsets) - 1), offsets[:-1], np.zeros(1, int)
+        node = np.zeros_like(word)
+        for depth, level in enumerate(self._levels):
+            children = np.append(np.searchsorted(level, parents), len(level))
+            n_children = np.diff(children)[node]
+            node, word = ranges(children[node], n_children), np.repeat(word, n_children)
+            place = following[self._letters[level, depth][node], np.repeat(place, n_children)] + 1
+            inside = np.flatnonzero(place <= offsets[1:][word])
+            word, node, place, parents = word[inside], node[inside], place[inside], level
+        return word, parents[node]
+
+
+def _bag(string: str) -> Counter[str]:
+    bag = Counter()
+    for places in combinations(range(len(string)), ORDER):
+        n_skipped = places[-1] - places[0] + 1 - ORDER
+        bag["".join(string[place] for place in places)] += DECAY**n_skipped
+    return bag
+
+
+def _weigh(
+    letters: np.ndarray, starts: np.ndarray, ends: np.ndarray, subsequences: np.ndarray
+) -> np.ndarray:
+    """The weight of each subsequence in a span of ``letters``, over all the ways that it occurs."""
+    size = len(letters)
+    occurrences, totals = np.sort(letters * size + np.arange(size)), np.zeros(len(starts))
+    for rows in chunk_ranges(ends - starts, 1 << 20):
+        ends_at = weights = None
+        for letter in subsequences[rows].T:
+            first, last = np.searchsorted(occurrences, letter * size + [starts[rows], ends[rows]])
+            span = np.repeat(np.arange(len(letter)), last - first)
+            at = span * size + occurrences[ranges(first, last - first)] % size
+            weights = np.ones(len(at)) if weights is None else _extended(weights, ends_at, at, size)
+            ends_at = at
+        totals[rows] = np.bincount(span, weights)
+    return totals
+
+
+def _extended(weights: np.ndarray, at: np.ndarray, to: np.ndarray, size: int) -> np.ndarray:
+    """Continue the matches that end ``at`` some places ``to`` the later ones of the same span.
+
+    A place is ``span * size + position``. The decayed running sums are taken by doubling steps.
+    """
+    span, reach = at // size, 1
+    while len(earlier := np.flatnonzero(span[reach:] == span[:-reach])):
+        weights[earlier + reach] += weights[earlier] * DECAY ** (at[earlier + reach] - at[earlier])
+        reach *= 2
+    last = np.searchsorted(at, to) - 1
+    follows = (last >= 0) & (span[last] == to // size)
+    return follows * weights[last] * DECAY ** np.abs(to - at[last] - 1)

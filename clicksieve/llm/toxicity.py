@@ -2,16 +2,20 @@
 
 The kernel of two sentences is the sum of the subsequence kernel over all pairs of their distinct
 words (a set kernel; Gärtner et al., 2002). It is approximated with Nyström landmarks, which are
-single words, so the machine is linear in a few hundred features and a word's share of any decision
-can be worked out once. A document is as toxic as its few worst sentences, however long it is.
+stretches of insults and of clean words that resemble them. So the machine is linear in a few
+hundred features, and a word's share of any decision can be worked out once. A document is as toxic
+as its few worst sentences, however long it is.
 
 Words are compared by their lower-cased letters, so "I.D.I.O.T" and "i d i o t" are plain "idiot".
-The kernel's gaps deal with inserted letters, and the machine is also trained on such disguises.
+The kernel's gaps deal with inserted letters, and the machine is also trained on such disguises. Its
+subsequences also run across the space between two words that could be the halves of an insult.
 """
 
+import random
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,25 +25,27 @@ from pyspark.sql import functions as F
 from clicksieve.llm.batches import Memo, chunk_ranges, offsets_of, owners_of, text_chunks
 from clicksieve.llm.columns import draw_rows, whole_text
 from clicksieve.llm.sentences import Sentences, label_sentences
-from clicksieve.llm.string_kernel import Landmarks
+from clicksieve.llm.string_kernel import ORDER, Landmarks, marked
 from clicksieve.llm.svm import calibrate, fit_svm, logistic
 from clicksieve.operators.joins import stack
 from clicksieve.storage.scratch import materialize
 
 _SPACE_BETWEEN_LONE_LETTERS = r" (?<=(?<!\S)\p{L} )(?=\p{L}(?!\p{L}))"
-_DISGUISED_INSULTS = 1000
-_DISGUISES_EACH = 5
 # What a text's worst, second worst and third worst sentence weigh, and from which margin on.
 _RANK_WEIGHTS = np.array([1.0, 0.5, 0.25])
 _RANK_FLOORS = np.array([-1.0, -0.5, -0.5])
 _FITS = 3
+_LANDMARK_LENGTH = ORDER + 1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """A sentence's margin is ``bias`` plus its words' weighted kernels with the ``landmarks``. The
-    severity of a text's margins times ``slope``, plus ``intercept``, is the log odds of toxic."""
+    severity of a text's margins times ``slope``, plus ``intercept``, is the log odds of toxic.
+    ``sentence_words`` and the learned ``insults`` tell how a text is cut into words."""
 
+    sentence_words: int
+    insults: pa.Array
     landmarks: Landmarks
     weights: np.ndarray
     bias: float
@@ -47,14 +53,28 @@ class ToxicityModel:
     intercept: float
 
 
+class _Examples(NamedTuple):
+    """The sample's ``sentences``, the numbers of the ``toxic`` and ``clean`` ones, how ``typical``
+    each word is of the former, and the learned ``insults`` with their ``disguised`` forms."""
+
+    sentences: Sentences
+    toxic: np.ndarray
+    clean: np.ndarray
+    typical: np.ndarray
+    insults: pa.Array
+    disguised: Sentences
+
+
 def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
-    n_landmarks: int = 384,
+    n_landmarks: int = 512,
     max_documents: int = 8000,
     max_bytes: int = 12 << 20,
-    cost: float = 0.3,
+    cost: float = 10.0,
     clean_per_fit: int = 6000,
+    disguises: int = 30,
+    sentence_words: int = 32,
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
@@ -64,9 +84,14 @@ def train_toxicity(
 
     Every toxic sentence of the sample is in every fit, with ``n_landmarks`` floats in memory. Of
     the clean ones, the first fit takes ``clean_per_fit`` at random, and each later fit adds up to
-    as many: those of the whole sample that the previous fit found most toxic.
+    as many: those of the whole sample that the previous fit found most toxic. Every insult that
+    was learned is also fitted in so many ``disguises``, with one or two letters inserted.
+
+    A stretch without a full stop is read as sentences of ``sentence_words`` words, in the fit and
+    in scoring, so that the faint likenesses of thousands of words do not add up. No word is lost.
 
     Null ids and null labels are ignored, conflicting labels mean toxic, and equal texts count once.
+    A very long text is drawn like any other, unless it alone exceeds its label's share of bytes.
     Without texts of both labels, the model gives every text the smoothed share of toxic labels.
     """
     verdicts = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
@@ -79,12 +104,13 @@ def train_toxicity(
         draw_rows(verdicts.where(~F.col("toxic")), n_labels - n_toxic, max_documents // 2),
     )
     sample = _fetch_texts(documents, chosen, max_documents // 2, max_bytes // 2)
-    sentences = Sentences.of(sample["text"].combine_chunks())
-    toxic = sample["toxic"].to_numpy()
-    landmarks, weights, bias = _fit_machine(sentences, toxic, n_landmarks, cost, clean_per_fit)
-    severity = _severity(sentences, landmarks.weighted_kernel(sentences.vocabulary, weights), bias)
+    texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
+    examples = _examples(texts, toxic, sentence_words, disguises)
+    landmarks, weights, bias = _fit_machine(examples, n_landmarks, cost, clean_per_fit)
+    values = landmarks.weighted_kernel(examples.sentences.vocabulary, weights)
     prior = (n_toxic + 0.1) / (n_labels + 1)
-    return ToxicityModel(landmarks, weights, bias, *calibrate(severity, toxic, prior))
+    line = calibrate(_severity(examples.sentences, values, bias), toxic, prior)
+    return ToxicityModel(sentence_words, examples.insults, landmarks, weights, bias, *line)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -101,7 +127,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
         word_values = Memo(weigh)
         for texts in text_chunks(arrays):
-            sentences = Sentences.of(texts)
+            sentences = Sentences.of(texts, model.sentence_words, model.insults)
             values = word_values(sentences.vocabulary.cast(pa.large_binary())).to_numpy()
             severity = _severity(sentences, values, model.bias)
             yield pa.array(logistic(model.slope * severity + model.intercept))
@@ -127,7 +153,7 @@ def _severity(sentences: Sentences, word_values: np.ndarray, bias: float) -> np.
 
 
 def _fetch_texts(documents: DataFrame, chosen: DataFrame, rows: int, size: int) -> pa.Table:
-    """Up to ``rows`` texts and ``size`` bytes of each label. No text may take over half of that."""
+    """Up to ``rows`` texts and ``size`` bytes of each label."""
     texts = materialize(
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
@@ -137,36 +163,41 @@ def _fetch_texts(documents: DataFrame, chosen: DataFrame, rows: int, size: int)
     )
     in_turn = Window.partitionBy("toxic").orderBy("lot")
     fits = (F.sum("size").over(in_turn) <= size) & (F.count("*").over(in_turn) <= rows)
-    fitting = texts.where(F.col("size") <= size // 2).withColumn("fits", fits).where("fits")
+    fitting = texts.where(F.col("size") <= size).withColumn("fits", fits).where("fits")
     fitting = fitting.select("toxic", "lot")
     sample = texts.join(F.broadcast(fitting), ["toxic", "lot"]).toArrow()
     return sample.sort_by([("lot", "ascending"), ("toxic", "ascending")])
 
 
+def _examples(texts: pa.Array, toxic: np.ndarray, sentence_words: int, disguises: int) -> _Examples:
+    plain = Sentences.of(texts, sentence_words)
+    bad, clean, is_cue = label_sentences(plain, toxic)
+    bad_uses, clean_uses = (np.bincount(plain.words_of(s), None, len(is_cue)) for s in (bad, clean))
+    typical = bad_uses / (clean_uses + 1) * np.where(is_cue, len(bad), 1)
+    # A cue with very few uses may be an accident of the labels, and disguises would spread it.
+    insults = plain.vocabulary.filter(is_cue & (bad_uses > 10 * (clean_uses + 0.5)))
+    sentences = Sentences.of(texts, sentence_words, insults)
+    return _Examples(sentences, bad, clean, typical, insults, _disguise(insults, disguises))
+
+
 def _fit_machine(
-    sentences: Sentences, toxic: np.ndarray, n_landmarks: int, cost: float, clean_per_fit: int
+    examples: _Examples, n_landmarks: int, cost: float, clean_per_fit: int
 ) -> tuple[Landmarks, np.ndarray, float]:
-    """Label the sentences and fit the machine. After each fit, the clean sentences that it finds
-    most toxic join the training set, and the clean words that mislead it become landmarks."""
-    n_words = len(sentences.vocabulary)
-    bad, clean, is_cue = label_sentences(sentences, toxic)
-    if not len(bad) or not len(clean):
-        return Landmarks(pa.array([], pa.large_string())), np.empty(0), -1.0
-
-    bad_uses, clean_uses = (np.bincount(sentences.words_of(s), None, n_words) for s in (bad, clean))
-    typical = bad_uses / (clean_uses + 1) * np.where(is_cue, len(bad), 1)
-    places = _highest(typical, n_landmarks // 2)
-    chance = np.random.default_rng(0)
-    bad, hard = chance.permutation(bad), chance.permutation(clean)[:clean_per_fit]
-    insults = np.repeat(np.arange(n_words), bad_uses * (is_cue & (10 * clean_uses < bad_uses)))
-    insults = sentences.vocabulary.take(chance.permutation(insults)[:_DISGUISED_INSULTS])
-    toxic_examples = [(_disguise(insults, chance), np.arange(_DISGUISES_EACH * len(insults)))]
-    toxic_examples.append((sentences, bad))
+    """After each fit, the clean sentences that the machine finds most toxic join the training set,
+    and the clean words that mislead it become landmarks."""
+    sentences, clean, disguised = examples.sentences, examples.clean, examples.disguised
+    if not len(examples.toxic) or not len(clean):
+        return Landmarks([]), np.empty(0), -1.0
+
+    clean_uses = np.bincount(sentences.words_of(clean), None, len(sentences.vocabulary))
+    strings = _new_pieces(sentences.vocabulary, examples.typical, [], n_landmarks // 2)
+    hard = np.random.default_rng(0).permutation(clean)[:clean_per_fit]
+    toxic = (disguised, np.arange(disguised.bounds[-1])), (sentences, examples.toxic)
     for fit in range(1, _FITS + 1):
-        landmarks = Landmarks(sentences.vocabulary.take(places))
+        landmarks = Landmarks(strings)
         whitening = landmarks.whitening()
-        examples = [*toxic_examples, (sentences, hard)]
-        features = np.concatenate([_features(*chosen, landmarks, whitening) for chosen in examples])
+        fitted = [*toxic, (sentences, hard)]
+        features = np.concatenate([_features(*chosen, landmarks, whitening) for chosen in fitted])
         signs = np.repeat([1.0, -1.0], [len(features) - len(hard), len(hard)])
         plane = fit_svm(features, signs, cost)
         weights = whitening @ plane[:-1]
@@ -174,20 +205,32 @@ def _fit_machine(
             values = landmarks.weighted_kernel(sentences.vocabulary, weights)
             margins = sentences.sums(values)[clean] + plane[-1] + 1
             hard = np.union1d(hard, clean[_highest(margins, clean_per_fit)])
-            values[places] = 0
-            misleading = _highest(values * np.log1p(clean_uses), n_landmarks // (2 * (_FITS - 1)))
-            places = np.concatenate([places, misleading])
+            misleading, room = values * np.log1p(clean_uses), n_landmarks // (2 * (_FITS - 1))
+            strings += _new_pieces(sentences.vocabulary, misleading, strings, room)
     return landmarks, weights, float(plane[-1])
 
 
-def _disguise(insults: pa.Array, chance: np.random.Generator) -> Sentences:
-    """One-word sentences with a letter inserted into an insult, to train on as well."""
-    variants = []
-    for word in insults.to_pylist():
-        for letter in chance.choice(list(string.ascii_lowercase), _DISGUISES_EACH):
-            place = chance.integers(1, max(len(word), 2))
-            variants.append(word[:place] + letter + word[place:])
-    return Sentences.of(pa.array(variants, pa.string()))
+def _new_pieces(words: pa.Array, merit: np.ndarray, known: list[str], n: int) -> list[str]:
+    """Up to ``n`` further landmarks: the stretches of the marked words of the highest ``merit``."""
+    pieces = dict.fromkeys(known)
+    for word in map(marked, words.take(_highest(merit, len(known) + n)).to_pylist()):
+        starts = range(max(len(word) - _LANDMARK_LENGTH, 0) + 1)
+        pieces |= dict.fromkeys(word[start : start + _LANDMARK_LENGTH] for start in starts)
+    return list(pieces)[len(known) : len(known) + n]
+
+
+def _disguise(insults: pa.Array, n_each: int) -> Sentences:
+    """One-word sentences with one or two letters inserted into an insult, to train on as well."""
+    chance = random.Random(0)
+
+    def padded(word: str, n_letters: int) -> str:
+        for letter in chance.choices(string.ascii_lowercase, k=n_letters):
+            place = chance.randrange(1, max(len(word), 2))
+            word = word[:place] + letter + word[place:]
+        return word
+
+    variants = [padded(word, 2 - n % 2) for word in insults.to_pylist() for n in range(n_each)]
+    return Sentences.of(pa.array(variants, pa.string()), longest=1)
 
 
 def _highest(values: np.ndarray, n: int) -> np.ndarray:

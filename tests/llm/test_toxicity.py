@@ -2,14 +2,16 @@
 
 import math
 import random
+import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from clicksieve.llm.string_kernel import DECAY, DEGREE, MAX_GAPS, ORDER, Landmarks
+from clicksieve.llm import toxicity
+from clicksieve.llm.string_kernel import DECAY, ORDER, USUAL_LENGTH, Landmarks, marked
 from clicksieve.llm.svm import fit_svm
 from clicksieve.llm.toxicity import score_toxicity, train_toxicity
 from tests.builders import frame
@@ -17,7 +19,7 @@ from tests.compare import tuples
 from tests.llm.corpus import documents, prose, with_bystanders
 
 INSULTS = ["nitwit", "blockhead", "dunderpate", "numbskull"]
-WORDS = ["idiot", "idxiot", "iiidiot", "banana", "ananas", "éclair", "a", ""]
+WORDS = ["idiot", "idxiot", "iiidiot", "banana", "ananas", "éclair", "a", "", "idi ot"]
 
 
 def sentences(seed: int, n: int, *planted: str) -> str:
@@ -47,20 +49,68 @@ def model(spark, request):
     return train_toxicity(documents(spark, texts), verdicts, n_landmarks=64)
 
 
+def bag(string: str) -> Counter:
+    """All subsequences with their weights, whatever their gaps."""
+    weights, scale = Counter(), min(USUAL_LENGTH / len(string), 1)
+    for places in combinations(range(len(string)), ORDER):
+        n_skipped = places[-1] - places[0] + 1 - ORDER
+        weights["".join(string[place] for place in places)] += scale * DECAY**n_skipped
+    return weights
+
+
+def product(one: Counter, other: Counter) -> float:
+    return sum(one[key] * other[key] for key in one.keys() & other.keys())
+
+
+def score_by_enumeration(text: str, model) -> float:
+    """For texts of single-spaced words with at least two letters each."""
+    landmarks, spellings = list(map(bag, model.landmarks.strings)), text.split()
+    outlines = {(insult[:2], insult[-2:]) for insult in model.insults.to_pylist()}
+    words = [re.sub(r"[\W\d_]", "", spelling.lower()) for spelling in spellings]
+    cut, n_words = [set()], 0
+    for spelling, (word, following) in zip(spellings, pairwise([*words, ""]), strict=True):
+        halves = [f"{word} {following}"] * ((word[:2], following[-2:]) in outlines)
+        cut[-1] |= {word, *halves}
+        n_words += 1
+        if spelling[-1] in ".!?" or n_words == model.sentence_words:
+            cut, n_words = [*cut, set()], 0
+
+    def margin(sentence: set[str]) -> float:
+        whole = sum((bag(marked(word)) for word in sentence), Counter())
+        return model.bias + model.weights @ [product(whole, landmark) for landmark in landmarks]
+
+    worst = sorted(map(margin, filter(None, cut)), reverse=True)
+    ranks = zip(worst, (1, 0.5, 0.25), (-1, -0.5, -0.5), strict=False)
+    severity = sum(weight * max(min(found, 1) - floor, 0) for found, weight, floor in ranks)
+    return 1 / (1 + math.exp(-model.slope * severity - model.intercept))
+
+
 def test_kernel_matches_an_enumeration_of_subsequences():
-    def bag(word):
-        marked, weights = f"^{word}$", Counter()
-        for places in combinations(range(len(marked)), ORDER):
-            if (gaps := places[-1] - places[0] + 1 - ORDER) <= MAX_GAPS:
-                weights["".join(marked[place] for place in places)] += DECAY**gaps
-        return {key: weight / math.hypot(*weights.values()) for key, weight in weights.items()}
-
-    bags = list(map(bag, WORDS))
-    expected = [[sum(a[key] * b.get(key, 0) for key in a) ** DEGREE for b in bags] for a in bags]
-    landmarks = Landmarks(pa.array(WORDS))
-    kernel = landmarks.kernel(landmarks.words)
+    words = [*WORDS, "i" + "x" * 9 + "diot" * 3 + "ban"]
+    bags, landmarks = [bag(marked(word)) for word in words], Landmarks(list(map(marked, WORDS)))
+    expected = [[product(one, other) for other in bags[:-1]] for one in bags]
+    kernel = landmarks.kernel(pa.array(words))
     features = kernel @ landmarks.whitening()
-    assert np.allclose(kernel, expected) and np.allclose(features @ features.T, expected, atol=1e-5)
+    assert np.allclose(kernel, expected, rtol=1e-12, atol=0)
+    assert np.allclose(features @ features[:-1].T, kernel)
+
+
+def test_the_machine_reaches_the_optimum_of_plain_gradient_descent():
+    chance = np.random.default_rng(0)
+    features = chance.normal(size=(60, 3))
+    signs, plane = np.sign(features[:, 0] + chance.normal(size=60)), np.zeros(3)
+    for _ in range(5000):
+        shortfalls = np.maximum(1 - signs * (features @ plane), 0)
+        plane -= 0.002 * (plane - 2 * features.T @ (signs * shortfalls))
+    assert np.allclose(fit_svm(features, signs, cost=2), plane)
+
+
+def test_scores_match_an_enumeration_of_subsequences(spark, model):
+    planted = ["", "Nitwit!", "nixt wit", "block head", "nuxmbzzskull", "nitwi", "dunder. Pate"]
+    texts = [sentences(4000 + n, 4, *filter(None, planted[n : n + 3])) for n in range(7)]
+    texts += [sentences(4100, 4), texts[2].replace(".", "")]
+    expected = [score_by_enumeration(text, model) for text in texts]
+    assert scores(spark, model, texts) == pytest.approx(expected, rel=1e-9)
 
 
 def test_unseen_texts_are_classified_correctly(spark, model):
@@ -71,10 +121,31 @@ def test_unseen_texts_are_classified_correctly(spark, model):
 
 def test_gapped_and_padded_insults_are_recognised(spark, model):
     disguises = ["n i t w i t", "N.I.T.W.I.T", "block-head!!"]
-    disguises += ["blockkhead", "dunxderpate", "numbzskull"]
+    disguises += ["blockkhead", "dunxderpate", "numbzskull", "nit wit", "numb skull", "dunde rpate"]
     assert min(scores(spark, model, [sentences(2000, 5, word) for word in disguises])) >= 0.3
 
 
+def test_most_insults_with_two_inserted_letters_are_recognised(spark, model):
+    chance, padded = random.Random(1), []
+    for insult in INSULTS * 10:
+        first, second = sorted(chance.choices(range(1, len(insult)), k=2))
+        padded.append(f"{insult[:first]}q{insult[first:second]}z{insult[second:]}")
+    found = scores(spark, model, [sentences(2000, 5, word) for word in padded])
+    assert sum(score >= 0.3 for score in found) >= 0.8 * len(padded)
+
+
+def test_a_very_long_text_and_conflicting_labels_are_learned_from(spark):
+    texts = [(n, sentences(n, 1)) for n in range(60)]
+    texts.append((60, sentences(60, 1000, *["nitwit"] * 900)))
+    texts += [(n, sentences(n, 1, "blockhead")) for n in range(61, 70)]
+    verdicts = labels(spark, [*((n, 0) for n in range(70)), *((n, 1) for n in range(60, 70))])
+    size = sum(len(text.encode()) for _, text in texts[60:])
+    model = train_toxicity(documents(spark, texts), verdicts, 64, max_bytes=2 * size)
+    assert "blockhe" in model.landmarks.strings
+    sample = toxicity._fetch_texts(documents(spark, texts), verdicts, 100, size)
+    assert texts[60][1] in sample["text"].to_pylist()
+
+
 def test_length_neither_hides_an_insult_nor_makes_one(spark, model):
     long = sentences(3000, 20_000)
     texts = [long, f"{long} nitwit", "the " * 50_000, "x" * 200_000]
@@ -93,9 +164,9 @@ def test_every_toxic_sentence_of_the_sample_reaches_every_fit(spark, monkeypatch
     texts = [(i, sentences(i, 1, *[INSULTS[i % 4]] * (i < 6500))) for i in range(7000)]
     table = documents(spark, texts)
     verdicts = labels(spark, [(i, int(i < 6500)) for i in range(7000)])
-    train_toxicity(table, verdicts, n_landmarks=16, max_documents=20_000)
-    # Five disguises each of a thousand insults are fitted as toxic too.
-    n_toxic = 6500 + 5 * 1000
+    model = train_toxicity(table, verdicts, n_landmarks=16, max_documents=20_000)
+    # The disguises of every learned insult are fitted as toxic too.
+    n_toxic = 6500 + 30 * len(model.insults)
     assert [signs[1] for signs in fitted] == [n_toxic] * 3 and fitted[0][-1] == 500
 
     train_toxicity(table, verdicts, n_landmarks=16, max_documents=20_000, clean_per_fit=100)
