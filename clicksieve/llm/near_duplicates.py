@@ -9,6 +9,8 @@
 5. Each block is first compared with itself and with the first block of its pool, which unites even
    a huge group of close copies in linear time. After that, two blocks are compared only if they
    meet in a group and could still join two different classes.
+6. A pool that still has very many classes, as the pages of one template do, is first split into
+   small groups by how its sets differ from their common core.
 
 No link is lost at any step. Shingles are compared by 64-bit hashes and whole sets by 128-bit ones.
 """
@@ -27,9 +29,10 @@ from clicksieve.llm.columns import FINGERPRINT, fingerprint, unwrap_rows, whole_
 from clicksieve.llm.partenum import PartEnum, ShingleSets
 from clicksieve.llm.set_blocks import BlockComparer, block_weight
 from clicksieve.llm.signature_buckets import entry_ids, shared_signatures
+from clicksieve.llm.templates import split_crowds
 from clicksieve.operators.graph import connected_components
 from clicksieve.operators.joins import join_on, likely_matches
-from clicksieve.storage.scratch import materialize
+from clicksieve.storage.scratch import in_stable_order, materialize
 
 
 def near_duplicate_classes(
@@ -76,9 +79,8 @@ def _classify(
     if width < 1:
         raise ValueError(f"width must be at least 1, got {width}")
     scheme = PartEnum(threshold)
-    texts = documents.select(
-        F.col("doc_id").cast("long"), _row_key().alias("key"), whole_text().alias("text")
-    )
+    columns = F.col("doc_id").cast("long"), _row_key().alias("key"), whole_text().alias("text")
+    texts = in_stable_order(documents.select(*columns))
     rows = materialize(_describe(texts, width, scheme))
     seniority = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key")
     sets = materialize(
@@ -200,31 +202,40 @@ def _link(
     members = materialize(join_on(members, divided.where("divided"), ["hub"], "semi"))
     if members.isEmpty():
         return links, labels
-    candidates = candidates.join(members.select("set", "class").distinct(), "set")
-    links = links.unionByName(_link_classes(members.drop("class"), candidates, comparer))
+    candidates = materialize(candidates.join(members.select("set", "class").distinct(), "set"))
+    if split := split_crowds(candidates, comparer):
+        seats = _deal_by_class(split.seats, comparer, "hub")
+        blocks = seats.select("set", "block").distinct()
+        links = links.unionByName(comparer.compare(blocks, _pairs_across_classes(seats)))
+        # No link within a split pool is left to find, so from here on it counts as one class.
+        settled = split.pools.withColumn("settled", F.col("pool").cast("string").cast("binary"))
+        candidates = join_on(candidates, settled, ["pool"], "left")
+        candidates = candidates.withColumn("class", F.coalesce("settled", "class"))
+    blocks = _deal_by_class(candidates, comparer)
+    pairs = _pairs_across_classes(members.drop("class").join(blocks, "set"))
+    links = links.unionByName(comparer.compare(blocks, pairs))
     return links, _components(links)
 
 
-def _link_classes(members: DataFrame, candidates: DataFrame, comparer: BlockComparer) -> DataFrame:
-    """Compare what a group holds outside its largest class with all of the group."""
-    weights = candidates.groupBy("class").agg(F.sum(block_weight()).alias("weight"))
+def _deal_by_class(candidates: DataFrame, comparer: BlockComparer, *within: str) -> DataFrame:
+    """A large class gets blocks of its own. Small ones share blocks, under the null class."""
+    keys = ["class", *within]
+    weights = candidates.groupBy(*keys).agg(F.sum(block_weight()).alias("weight"))
     large_class = F.when(F.col("weight") > comparer.block_shingles, F.col("class"))
-    # A large class gets blocks of its own. Small ones share blocks, under the null class.
-    blocks = comparer.deal(
-        join_on(candidates, weights, ["class"]).withColumns(
-            {"class": large_class, "pool": F.xxhash64("pool", large_class)}
-        ),
-        "class",
-    )
-    meetings = materialize(members.join(blocks, "set").select("hub", "block", "class").distinct())
+    parted = {"class": large_class, "pool": F.xxhash64("pool", large_class)}
+    return comparer.deal(join_on(candidates, weights, keys).withColumns(parted), *keys)
+
+
+def _pairs_across_classes(seats: DataFrame) -> DataFrame:
+    """The blocks that a group holds outside its largest class, each with all its other blocks."""
+    meetings = materialize(seats.select("hub", "block", "class").distinct())
     extents = meetings.where(F.col("class").isNotNull()).groupBy("hub", "class").count()
     main = extents.groupBy("hub").agg(F.max(F.struct("count", "class"))["class"].alias("class"))
     outside = join_on(meetings, main, ["hub", "class"], "anti")
     others = meetings.withColumnsRenamed({"block": "other", "class": "other_class"})
-    pairs = join_on(others, outside, ["hub"]).where(
+    return join_on(others, outside, ["hub"]).where(
         F.coalesce(F.col("class") != F.col("other_class"), F.lit(True))
     )
-    return comparer.compare(blocks, pairs)
 
 
 def _components(links: DataFrame) -> DataFrame:

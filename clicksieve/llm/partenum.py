@@ -96,6 +96,7 @@ class PartEnum:
         ratio = Fraction(threshold).limit_denominator(10_000)
         if not 0 < ratio <= 1:
             raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
+        self.ratio = ratio
         self._part, self._whole = ratio.numerator, ratio.denominator
         tops = [0]
         while tops[-1] < _LARGEST_SET:

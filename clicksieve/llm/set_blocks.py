@@ -27,8 +27,8 @@ class BlockComparer:
     """Deals sets into blocks of about ``block_shingles``, and compares pairs of blocks exactly."""
 
     def __init__(self, shingles: DataFrame, scheme: PartEnum, block_shingles: int) -> None:
-        self._shingles = shingles
-        self._scheme = scheme
+        self.shingles = shingles
+        self.scheme = scheme
         self.block_shingles = block_shingles
 
     def deal(self, candidates: DataFrame, *kept: str) -> DataFrame:
@@ -43,13 +43,13 @@ class BlockComparer:
 
         Within one pair of blocks, the set is linked with ``n`` documents and connected to ``root``.
         """
-        scheme, links = self._scheme, "set binary, root binary, n long"
+        scheme, links = self.scheme, "set binary, root binary, n long"
         pair = F.sort_array(F.array_distinct(F.array("block", "other"))).alias("pair")
         pairs = pairs.select(pair).distinct()
         sides = pairs.select("pair", F.posexplode("pair").alias("side", "block"))
         seats = join_on(blocks.select("set", "block"), sides, ["block"]).drop("block")
         return materialize(
-            join_on(seats, self._shingles, ["set"])
+            join_on(seats, self.shingles, ["set"])
             .groupBy("pair")
             .applyInArrow(lambda sets: _compare_blocks(sets, scheme), links)
         )

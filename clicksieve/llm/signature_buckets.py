@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.llm.batches import by_bucket, raw_bytes, row_chunks
+from clicksieve.llm.batches import byte_strings, raw_bytes, row_chunks, run_starts
 from clicksieve.llm.partenum import Entries, PartEnum, ShingleSets
 from clicksieve.storage.scratch import materialize, releasing_shuffles
 
@@ -60,14 +60,18 @@ def _post(sets: ShingleSets, scheme: PartEnum, n_buckets: int) -> pa.RecordBatch
     signatures, ids = signatures[order].view("i8"), entry_ids(digests, entries)[owners[order]]
 
     known = _is_third_or_later(signatures)
-    postings = np.rec.fromarrays([signatures.astype("u4"), ids], _POSTING).view(np.ndarray)
-    shared = np.rec.fromarrays([signatures, ids], _SHARED).view(np.ndarray)
-    parcels = [
-        (bucket, postings[rows[~known[rows]]].tobytes(), shared[rows[known[rows]]].tobytes())
-        for bucket, rows in by_bucket(np.where(known, ids % n_buckets, signatures >> 32))
-    ]
-    fields = pa.struct([("bucket", pa.int64()), ("postings", pa.binary()), ("shared", pa.binary())])
-    return pa.RecordBatch.from_struct_array(pa.array(parcels, fields))
+    buckets = np.where(known, ids % n_buckets, signatures >> 32)
+    order = np.argsort(buckets, kind="stable")
+    in_use = buckets[order[run_starts(buckets[order])]]
+
+    def parcels(layout: np.dtype, chosen: np.ndarray) -> pa.Array:
+        rows = order[chosen[order]]
+        records = np.rec.fromarrays([signatures[rows].astype(layout[0]), ids[rows]], layout)
+        offsets = np.append(np.searchsorted(buckets[rows], in_use), len(rows)) * layout.itemsize
+        return byte_strings(np.frombuffer(records, np.uint8), offsets).cast(pa.binary())
+
+    postings, shared = parcels(_POSTING, ~known), parcels(_SHARED, known)
+    return pa.record_batch({"bucket": in_use, "postings": postings, "shared": shared})
 
 
 def _sift_bucket(

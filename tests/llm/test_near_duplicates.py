@@ -82,14 +82,53 @@ def test_sets_just_at_the_threshold_share_the_promised_signatures(threshold):
         )
 
 
-def test_a_huge_group_of_close_copies_costs_two_comparisons_per_block(spark, monkeypatch):
-    compare, compared = BlockComparer.compare, []
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs of blocks in each comparison."""
+    compare, counts = BlockComparer.compare, []
 
     def counting(self, blocks, pairs):
-        compared.append(pairs.select("block", "other").distinct().count())
+        counts.append(pairs.select("block", "other").distinct().count())
         return compare(self, blocks, pairs)
 
     monkeypatch.setattr(BlockComparer, "compare", counting)
+    return counts
+
+
+def pages(n: int, n_fields: list[int], seed: int = 0) -> list[str]:
+    """A template of 200 words, with some words replaced in each page."""
+    chance, texts = random.Random(seed), []
+    for page in range(n):
+        fields = chance.sample(range(200), chance.choice(n_fields))
+        texts.append(" ".join(f"{page}:{i}" if i in fields else f"w{seed}.{i}" for i in range(200)))
+    return texts
+
+
+def test_splitting_templates_loses_no_link(spark, compared):
+    texts = pages(900, [4]) + pages(700, [1, 3, *[4, 5, 6] * 30], seed=1) + pages(1, [0], seed=1)
+    found = near_duplicate_classes(documents(spark, enumerate(texts)), 4, 0.85, False, 2000)
+    expected = [row[:-1] for row in by_comparing_all_pairs(texts, 4, 0.85)]
+    assert tuples(found) == expected and len(compared) == 3
+
+
+def test_the_pages_of_a_template_are_not_all_compared(spark, compared):
+    work = []
+    for n in (8000, 16_000):
+        near_duplicate_classes(documents(spark, enumerate(pages(n, [4]))), 4, 0.85)
+        work.append(sum(compared[1:]))
+        compared.clear()
+    assert work[1] <= 2.5 * work[0] and work[1] < 49 * 49 / 5
+
+
+def test_null_and_repeated_ids_from_a_shuffle_are_documents_like_others(spark):
+    text, other = prose(1, 100), prose(2, 100)
+    rows = [(None, text), (7, f"{text} more"), (7, "same id"), (None, other), (None, other)]
+    found = near_duplicate_classes(documents(spark, rows).repartition(3))
+    expected = [(None, None, 2), (None, None, 2), (None, 7, 2), (7, 7, 1), (7, 7, 2)]
+    assert tuples(found, "doc_id", "component_id", "component_size") == expected
+
+
+def test_a_huge_group_of_close_copies_costs_two_comparisons_per_block(spark, compared):
     chance = random.Random(0)
     original = invented_words(chance, 128)
     texts = [" ".join(edited(chance, original, 1) + [str(n)]) for n in range(10_000)]
