@@ -111,7 +111,7 @@ def train_model(
     spark, texts = documents.sparkSession, documents.select(whole_text().alias("text"))
     with releasing_shuffles(spark):
         vocabulary, ending_classes = _classify_words(texts, n_classes, clustered_words, rounds)
-    head = _most_frequent(vocabulary, head_words)
+    head = _most_frequent(vocabulary.where(F.length("word") <= _MAX_HEAD_WORD_BYTES), head_words)
     words = head["word"].combine_chunks().cast(pa.large_binary())
     lexicon = Lexicon(words, head["count"].to_numpy(), head["class"].to_numpy(), ending_classes)
     with scratch_scope(spark), releasing_shuffles(spark):
@@ -321,13 +321,13 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _most_frequent(vocabulary: DataFrame, n: int) -> pa.Table:
-    """The ``n`` most frequent short words. A histogram first rules out the great majority."""
-    short = vocabulary.where(F.length("word").between(1, _MAX_HEAD_WORD_BYTES))
+    """The ``n`` most frequent words. A histogram first rules out the great majority."""
+    words = vocabulary.where(F.length("word") > 0)
     tier, lowest, reached = F.floor(8 * F.log2("count")), 0, 0
-    for level, n_words in sorted(short.groupBy(tier).count().collect(), reverse=True):
+    for level, n_words in sorted(words.groupBy(tier).count().collect(), reverse=True):
         if reached < n:
             lowest, reached = level, reached + n_words
-    return short.where(tier >= lowest).orderBy(F.desc("count"), "word").limit(n).toArrow()
+    return words.where(tier >= lowest).orderBy(F.desc("count"), "word").limit(n).toArrow()
 
 
 def _count_bigrams(texts: DataFrame, units: Lexicon, n_units: int) -> DataFrame:

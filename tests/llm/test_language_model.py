@@ -6,6 +6,7 @@ from itertools import pairwise
 import pyarrow as pa
 import pytest
 
+from clicksieve.llm import language_model
 from clicksieve.llm.language_model import score_texts, train_model
 from tests.compare import tuples
 from tests.llm.corpus import documents, invented_words, split_words, with_bystanders
@@ -130,3 +131,15 @@ def test_a_model_of_no_texts_knows_no_token(spark):
     model = train_model(documents(spark, []), n_classes=10, rounds=1)
     found = tuples(score_texts(documents(spark, [(1, "a b")]), model))
     assert found == [pytest.approx((1, 3, 0, 0.0, -3.0, 10.0))]
+
+
+def test_a_frequent_word_of_any_length_shapes_the_classes(spark, monkeypatch):
+    def watched(texts, units, n_units):
+        clustered.extend(units.words.to_pylist())
+        return count_bigrams(texts, units, n_units)
+
+    clustered, count_bigrams, long = [], language_model._count_bigrams, "long" * 100
+    monkeypatch.setattr(language_model, "_count_bigrams", watched)
+    table = documents(spark, [(n, f"{long} a {long} b {long} a") for n in range(3)])
+    scores = score_texts(table, train_model(table, n_classes=3, clustered_words=2))
+    assert clustered == [long.encode(), b"a"] and set(tuples(scores, "n_known")) == {(7,)}
