@@ -36,7 +36,7 @@ from clicksieve.llm.batches import (
 )
 from clicksieve.llm.columns import fingerprint, unwrap_rows, whole_text, wrap_rows
 from clicksieve.operators.joins import join_on
-from clicksieve.storage.scratch import materialize, releasing_shuffles
+from clicksieve.storage.scratch import in_stable_order, materialize, releasing_shuffles
 
 _MINIMISER_WORDS = 6
 _MAX_RUN_WINDOWS = 256
@@ -69,7 +69,7 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError(f"window must be at least 1, got {window}")
     identity = fingerprint(F.col("doc_id"), F.col("text"))
-    texts = documents.select(identity.alias("key"), whole_text().alias("text"))
+    texts = in_stable_order(documents.select(identity.alias("key"), whole_text().alias("text")))
     n_buckets, common = _plan_buckets(texts.select("text"), window, bucket_strings)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
