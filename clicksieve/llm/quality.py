@@ -93,7 +93,8 @@ def judge_quality(
       equal to an earlier line.
 
     A null or empty text has zero of everything, and so is too short. Rows are judged on their own,
-    whatever their id. Time is n log n in the length of a text.
+    whatever their id. Time is n log n in the length of a text. The default ``stop_words`` cover
+    four languages; prose in any other breaks ``few_stop_words`` unless you pass its own.
     """
 
     def verdict(counts: Column) -> Column:

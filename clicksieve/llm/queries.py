@@ -69,6 +69,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in _BASIC_KINDS),
         F.sha2(listed(of_kinds(*_BASIC_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 

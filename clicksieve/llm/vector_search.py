@@ -83,7 +83,8 @@ class PivotIndex:
 def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``(vec_id, vector)`` with ``floor(scale * x)`` for each component of ``embedding``.
 
-    Rows without an id or a vector, or with a null or non-finite component, are left out.
+    Rows without an id or a vector, or with a null or non-finite component, are left out, and so
+    are all other columns. A component too large for exact scores makes :func:`search` fail.
     """
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))

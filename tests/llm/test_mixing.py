@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
@@ -33,6 +34,39 @@ def test_the_excess_of_small_sources_is_shared_again_and_again(spark):
     assert tuples(plan.where("source > 'a'"), "doc_id", "copies") == [(2, 3), (3, 3), (4, 0)]
 
 
+def pivotal_outcomes(fractions: list[Fraction], sizes: list[int]) -> Counter:
+    """The exact odds of each result of sequential pivotal rounding, in the order given."""
+    unsettled = [n for n, fraction in enumerate(fractions) if 0 < fraction < 1][:2]
+    if not unsettled:
+        return Counter({tuple(map(int, fractions)): Fraction(1)})
+    steps = {n: Fraction(sign, sizes[n]) for n, sign in zip(unsettled, (1, -1), strict=False)}
+    limits = [sorted((end - fractions[n]) / step for end in (0, 1)) for n, step in steps.items()]
+    down, up = max(low for low, _ in limits), min(high for _, high in limits)
+    outcomes = Counter()
+    for moved, odds in ((up, down / (down - up)), (down, up / (up - down))):
+        after = [fraction + moved * steps.get(n, 0) for n, fraction in enumerate(fractions)]
+        outcomes.update({end: odds * of for end, of in pivotal_outcomes(after, sizes).items()})
+    return outcomes
+
+
+def test_many_equal_sources_are_rounded_with_the_odds_of_the_sequential_method(spark):
+    sizes, n_sources = [7, 5, 3, 2], 1500
+    rows = [(n, f"s{source}", size) for source in range(n_sources) for n, size in enumerate(sizes)]
+    table = sourced(spark, rows)
+    plan = mixing.plan_mix(table, mixing.cycling_weights(table, (1,)), share=0.4)
+    copies = [copies for *_, copies in tuples(plan, "source", "doc_id", "copies")]
+    found = Counter(tuple(copies[first : first + 4]) for first in range(0, len(copies), 4))
+    expected = pivotal_outcomes([Fraction(2, 5)] * 4, sizes)
+    assert found.keys() == expected.keys()
+    assert all(abs(found[outcome] / n_sources - odds) < 0.04 for outcome, odds in expected.items())
+
+
+def test_a_very_long_text_counts_with_all_its_words(spark):
+    table = sourced(spark, [(1, "a", 1_000_000), (2, "b", 10)])
+    plan = mixing.plan_mix(table, weighted(spark, a=1, b=1))
+    assert tuples(plan, "size", "target") == [(10, 30), (1_000_000, 999_980)]
+
+
 def test_a_deep_tree_meets_targets_without_bias_whatever_the_partitioning(spark):
     chance = random.Random(0)
     rows = [(i, "hot" if i % 10 else "cold", chance.choice([2, 7, 40])) for i in range(9000)]

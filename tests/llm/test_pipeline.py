@@ -76,6 +76,13 @@ def test_the_tokens_spell_the_mixed_texts(after):
     assert sorted(decoded) == sorted(row["text"] for row in after["source_mix"])
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_later_stages_take_null_empty_and_very_long_texts(spark, name, stage):
+    rows = [document(1, None), document(2, ""), document(3, prose(3, 100_000, 20))]
+    kept = ids(rows_of(stage(spark, frame(spark, SCHEMA, rows), "").select("doc_id")))
+    assert kept == Counter([3] if name == "source_mix" else [1, 2, 3])
+
+
 def test_a_run_on_an_empty_table(spark, tmp_path):
     frame(spark, SCHEMA, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert tuples(corpus_pipeline.run(spark, str(tmp_path))) == []

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from clicksieve.llm import vector_search
 from clicksieve.llm.vector_search import build_index, pivot_count, quantise, search
@@ -58,6 +59,14 @@ def test_unusable_vectors_take_no_part_and_few_rows_are_all_returned(spark):
     assert search(build_index(vectors), table(spark, [])).isEmpty()
 
 
+def test_other_columns_go_and_a_component_beyond_exact_scores_is_refused(spark):
+    rows = [(0, [3e20, 0.0], "other"), (1, [1.0, 1.0], "other")]
+    vectors = quantise(frame(spark, "vec_id long, embedding array<float>, vector string", rows))
+    assert vectors.dtypes == [("vec_id", "bigint"), ("vector", "array<bigint>")]
+    with pytest.raises(Exception, match="do not fit 64 bits"):
+        search(build_index(vectors), vectors).collect()
+
+
 def test_the_pivots_grow_with_the_table_up_to_a_bound():
     assert [pivot_count(10**power) for power in (0, 5, 6, 8, 12)] == [64, 64, 125, 1250, 2048]
 
