@@ -16,6 +16,9 @@ from clicksieve.storage.scratch import materialize
 
 PAIR_COLUMNS = (*GROUP, "kld", "n_users", "rel_change", "abs_change", "cur_clicks")
 
+# Counting the crowded bins would take another scan. Beyond so many, their filter lets more pass.
+_CROWDED_BINS = 30_000_000
+
 
 @dataclass(frozen=True)
 class Detection:
@@ -40,7 +43,7 @@ def detect_groups(requests: DataFrame, settings: Settings, **per_member: Column)
     histogram = click_histogram(tallies)
     crowded = histogram.where(F.col("n_users") > settings.min_users).select(*GROUP)
     pairs = suspicious_pairs(histogram, settings).select(*PAIR_COLUMNS)
-    found = materialize(join_on(likely_matches(tallies, crowded), pairs, GROUP))
+    found = materialize(join_on(likely_matches(tallies, crowded, _CROWDED_BINS), pairs, GROUP))
     members = found.where(F.col("user_id").isNotNull())
     return Detection(
         pairs=found.select(*PAIR_COLUMNS).distinct(),

@@ -59,9 +59,12 @@ def matching_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return join_on(rows, wanted, wanted.columns, "semi")
 
 
-def likely_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All of :func:`matching_rows` and a few more, found without shuffling ``rows``."""
-    return _with_maybe(rows, wanted).where("maybe").drop("maybe")
+def likely_matches(rows: DataFrame, wanted: DataFrame, n_keys: int | None = None) -> DataFrame:
+    """All of :func:`matching_rows` and a few more, found without shuffling ``rows``.
+
+    ``wanted`` is counted, unless ``n_keys`` tells how many to allow for.
+    """
+    return _with_maybe(rows, wanted, n_keys).where("maybe").drop("maybe")
 
 
 def _is_broadcastable(table: DataFrame) -> bool:
@@ -70,7 +73,7 @@ def _is_broadcastable(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def _with_maybe(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def _with_maybe(rows: DataFrame, wanted: DataFrame, n_keys: int | None = None) -> DataFrame:
     """Add ``maybe``, which is false only for rows that certainly match no row of ``wanted``.
 
     Tens of millions of keys are too many to broadcast, but a split-block Bloom filter is bounded.
@@ -78,8 +81,8 @@ def _with_maybe(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     reaches its bound, and some 3% at 100 million keys. Spark's own runtime filter does not apply:
     it is built only from a small side with a selective predicate.
     """
-    needed = F.greatest(F.count("*") * _BITS_PER_KEY / (64 * _BLOCK_WORDS), F.lit(_FEWEST_BLOCKS))
-    n_blocks = wanted.agg(F.least(F.ceil(needed), F.lit(1 << _FILTER_BITS))).scalar()
+    n_bits = (wanted.count() if n_keys is None else n_keys) * _BITS_PER_KEY
+    n_blocks = min(max(n_bits // (64 * _BLOCK_WORDS), _FEWEST_BLOCKS), 1 << _FILTER_BITS)
     probed = _with_block(rows, wanted.columns, n_blocks)
     probed = probed.join(F.broadcast(_filter_pages(wanted, n_blocks)), "key_page", "left")
     all_set = " AND ".join(
@@ -89,7 +92,7 @@ def _with_maybe(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return probed.select(*rows.columns, F.expr(f"coalesce({all_set}, false) AS maybe"))
 
 
-def _filter_pages(wanted: DataFrame, n_blocks: Column) -> DataFrame:
+def _filter_pages(wanted: DataFrame, n_blocks: int) -> DataFrame:
     """The pages of the filter that hold a key, each with the ``key_words`` of all its blocks."""
     bits = (f"{_key_bit(n)} AS bit{n}" for n in range(_BLOCK_WORDS))
     keys = _with_block(wanted, wanted.columns, n_blocks).selectExpr("key_page", "key_block", *bits)
@@ -101,13 +104,15 @@ def _filter_pages(wanted: DataFrame, n_blocks: Column) -> DataFrame:
     return keys.groupBy("key_page").agg(F.expr(f"array({words}) AS key_words"))
 
 
-def _with_block(rows: DataFrame, keys: Sequence[str], n_blocks: Column) -> DataFrame:
+def _with_block(rows: DataFrame, keys: Sequence[str], n_blocks: int) -> DataFrame:
     """Add the keys' digest, and the page and the block within it that its upper bits select."""
-    block = F.shiftrightunsigned("key_digest", 6 * _BLOCK_WORDS) % n_blocks
+    block = F.shiftrightunsigned("key_digest", 6 * _BLOCK_WORDS) * n_blocks
+    block = F.shiftright(block, 64 - 6 * _BLOCK_WORDS)
+    # A division could be null. Spark would infer a filter from that, and not share shuffles below.
     return rows.select("*", F.xxhash64(*keys).alias("key_digest")).select(
         "*",
-        F.floor(block / _PAGE_BLOCKS).alias("key_page"),
-        (block % _PAGE_BLOCKS).cast("int").alias("key_block"),
+        F.shiftright(block, _PAGE_BLOCKS.bit_length() - 1).alias("key_page"),
+        block.bitwiseAND(_PAGE_BLOCKS - 1).cast("int").alias("key_block"),
     )
 
 

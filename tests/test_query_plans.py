@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicksieve.operators import ranking
+from clicksieve.operators.detection import detect_groups
 from clicksieve.operators.joins import join_on
 from clicksieve.operators.matrices import group_cells, submitted_queries
 from clicksieve.queries import detection
@@ -31,6 +32,19 @@ def test_scoring_scans_the_log_once_and_only_the_columns_it_needs(spark, data_di
     assert "lambdafunction" not in plan and "Python" not in plan
 
 
+def test_detection_shares_one_scan_between_scores_filter_and_members(spark, data_dir):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    requests = Tables(spark, data_dir).requests()
+    detect_groups(requests.mapInArrow(counted, requests.schema), SETTINGS)
+    assert rows_read.value == requests.count()
+
+
 def test_the_folder_and_the_cutoff_reach_the_scan(spark, data_dir, final_plan):
     tables = Tables(spark, data_dir)
     plan = final_plan(submitted_queries(tables.requests(), tables.listed_users(), SETTINGS))
