@@ -22,6 +22,9 @@ SESSION_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Merging sessions before the shuffle keeps one very busy user from flooding a task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Every sort and aggregate of a task takes whole pages, by default of up to 64 MB however few
+    # rows it has. A task can hold 8,192 of these, which is 32 GB.
+    "spark.buffer.pageSize": "4000k",
     # Iterative jobs repeat more plan fragments than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No job adds classes to its session. A class loader per session would only make tasks compile
