@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,40 @@ def marked(word: str) -> str:
     return f"^{word}$".ljust(ORDER, "$")
 
 
+class Kernel(NamedTuple):
+    """The kernel of some words with some landmarks, as terms that add up, sorted by word.
+
+    Nearly all of it is zero, and is not held.
+    """
+
+    n_words: int
+    n_landmarks: int
+    words: np.ndarray
+    landmarks: np.ndarray
+    values: np.ndarray
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """Each word's weighted sum over the landmarks."""
+        sums = np.bincount(self.words, self.values * weights[self.landmarks], self.n_words)
+        return sums.astype(float, copy=False)
+
+    def sums(self, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """A matrix with the summed rows of each run of ``words``, for runs of these ``sizes``."""
+        first, last = (np.searchsorted(self.words, words, side) for side in ("left", "right"))
+        terms, runs = ranges(first, last - first), np.repeat(np.arange(len(sizes)), sizes)
+        cells = np.repeat(runs, last - first) * self.n_landmarks + self.landmarks[terms]
+        sums = np.bincount(cells, self.values[terms], len(sizes) * self.n_landmarks)
+        return sums.reshape(len(sizes), self.n_landmarks)
+
+    def beside(self, other: Kernel) -> Kernel:
+        """The kernel of the same words with these landmarks and then the other's."""
+        words = np.append(self.words, other.words)
+        landmarks = np.append(self.landmarks, other.landmarks + self.n_landmarks)
+        order = np.argsort(words, kind="stable")
+        terms = words[order], landmarks[order], np.append(self.values, other.values)[order]
+        return Kernel(self.n_words, self.n_landmarks + other.n_landmarks, *terms)
+
+
 class Landmarks:
     """Short strings with which the :func:`marked` words are compared."""
 
@@ -47,6 +82,7 @@ class Landmarks:
         self._bags = np.zeros((len(places), len(bags)))
         for column, bag in zip(self._bags.T, bags, strict=True):
             column[[places[subsequence] for subsequence in bag]] = list(bag.values())
+        self._held = np.nonzero(self._bags)
 
         self._alphabet, letters = np.unique(code_points(subsequences)[0], return_inverse=True)
         self._letters = letters.reshape(-1, ORDER)
@@ -57,13 +93,17 @@ class Landmarks:
     def __len__(self) -> int:
         return len(self.strings)
 
-    def kernel(self, words: pa.Array) -> np.ndarray:
-        """The kernel of every word (row) with every landmark (column)."""
-        return self._products(words, self._bags)
-
-    def weighted_kernel(self, words: pa.Array, weights: np.ndarray) -> np.ndarray:
-        """``kernel(words) @ weights``, without holding the whole matrix."""
-        return self._products(words, self._bags @ weights)
+    def kernel(self, words: pa.Array) -> Kernel:
+        """The kernel of every word with every landmark."""
+        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        for rows in chunk_ranges(pc.binary_length(words).to_numpy() + 2, _LETTERS_AT_ONCE):
+            word, subsequence, weight = self._bags_of(words[rows])
+            found.append((word + rows.start, subsequence, weight))
+        word, subsequence, weight = map(np.concatenate, zip(*found, strict=True))
+        first, last = (np.searchsorted(self._held[0], subsequence, of) for of in ("left", "right"))
+        cells = tuple(axis[ranges(first, last - first)] for axis in self._held)
+        word, weight = np.repeat(word, last - first), np.repeat(weight, last - first)
+        return Kernel(len(words), len(self), word, cells[1], weight * self._bags[cells])
 
     def whitening(self) -> np.ndarray:
         """The Nyström map: rows of :meth:`kernel` times this are vectors whose inner products
@@ -72,21 +112,17 @@ class Landmarks:
         stable = values > 1e-4
         return vectors[:, stable] / np.sqrt(values[stable])
 
-    def _products(self, words: pa.Array, bags: np.ndarray) -> np.ndarray:
-        products = np.zeros((len(words), *bags.shape[1:]))
-        for rows in chunk_ranges(pc.binary_length(words).to_numpy() + 2, _LETTERS_AT_ONCE):
-            points, offsets = code_points(map(marked, words[rows].to_numpy(zero_copy_only=False)))
-            known = np.isin(points, self._alphabet)
-            letters = np.where(known, np.searchsorted(self._alphabet, points), len(self._alphabet))
-            word, subsequence = self._contained(letters, offsets)
-            spans = offsets[word], offsets[word + 1]
-            weights = _weigh(letters, *spans, self._letters[subsequence])
-            weights *= np.minimum(USUAL_LENGTH / np.diff(offsets)[word], 1)
-            np.add.at(products[rows], word, (bags[subsequence].T * weights).T)
-        return products
+    def _bags_of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word with each of the landmarks' subsequences that it has, and its weight."""
+        points, offsets = code_points(map(marked, words.to_numpy(zero_copy_only=False)))
+        known = np.isin(points, self._alphabet)
+        letters = np.where(known, np.searchsorted(self._alphabet, points), len(self._alphabet))
+        word, subsequence = self._contained(letters, offsets)
+        weight = _weigh(letters, offsets[word], offsets[word + 1], self._letters[subsequence])
+        return word, subsequence, weight * np.minimum(USUAL_LENGTH / np.diff(offsets)[word], 1)
 
     def _contained(self, letters: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word with each listed subsequence that it has. Letters match at the earliest."""
+        """Walk all words through the trie, matching each letter at its earliest place."""
         following = np.full((len(self._alphabet) + 1, len(letters) + 1), len(letters), np.int32)
         following[letters, np.arange(len(letters))] = np.arange(len(letters))
         following = np.minimum.accumulate(following[:, ::-1], axis=1)[:, ::-1]

@@ -16,11 +16,17 @@ def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
         return plane @ plane + cost * np.square(np.maximum(1 - signs * (features @ plane), 0)).sum()
 
     def newton_step(plane: np.ndarray) -> np.ndarray:
-        inside = signs * (features @ plane) < 1
-        support = features[inside]
-        curvature = support.T @ support + np.eye(len(plane)) / cost
-        return np.linalg.solve(curvature, support.T @ signs[inside]) - plane
-
+        # Only the examples that enter or leave the margin change the sums, a few at a time.
+        change = (signs * (features @ plane) < 1) - inside
+        inside[:] += change
+        for rows in np.array_split(np.flatnonzero(change), 1 + np.count_nonzero(change) // 512):
+            signed = features[rows].T * change[rows]
+            curvature[:] += signed @ features[rows]
+            pull[:] += signed @ signs[rows]
+        return np.linalg.solve(curvature, pull) - plane
+
+    inside, pull = np.zeros(len(signs)), np.zeros(features.shape[1])
+    curvature = np.eye(features.shape[1]) / cost
     return _minimise(loss, newton_step, np.zeros(features.shape[1]))
 
 

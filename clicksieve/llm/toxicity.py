@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from clicksieve.llm.batches import Memo, chunk_ranges, offsets_of, owners_of, text_chunks
 from clicksieve.llm.columns import draw_rows, whole_text
 from clicksieve.llm.sentences import Sentences, label_sentences
-from clicksieve.llm.string_kernel import ORDER, Landmarks, marked
+from clicksieve.llm.string_kernel import ORDER, Kernel, Landmarks, marked
 from clicksieve.llm.svm import calibrate, fit_svm, logistic
 from clicksieve.operators.joins import stack
 from clicksieve.storage.scratch import materialize
@@ -62,7 +62,7 @@ class _Examples(NamedTuple):
     clean: np.ndarray
     typical: np.ndarray
     insults: pa.Array
-    disguised: Sentences
+    disguised: pa.Array
 
 
 def train_toxicity(
@@ -106,8 +106,7 @@ def train_toxicity(
     sample = _fetch_texts(documents, chosen, max_documents // 2, max_bytes // 2)
     texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
     examples = _examples(texts, toxic, sentence_words, disguises)
-    landmarks, weights, bias = _fit_machine(examples, n_landmarks, cost, clean_per_fit)
-    values = landmarks.weighted_kernel(examples.sentences.vocabulary, weights)
+    landmarks, weights, bias, values = _fit_machine(examples, n_landmarks, cost, clean_per_fit)
     prior = (n_toxic + 0.1) / (n_labels + 1)
     line = calibrate(_severity(examples.sentences, values, bias), toxic, prior)
     return ToxicityModel(sentence_words, examples.insults, landmarks, weights, bias, *line)
@@ -123,7 +122,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         def weigh(words: pa.Array) -> pa.Array:
             spelled = words.cast(pa.large_string())
-            return pa.array(model.landmarks.weighted_kernel(spelled, model.weights))
+            return pa.array(model.landmarks.kernel(spelled).times(model.weights))
 
         word_values = Memo(weigh)
         for texts in text_chunks(arrays):
@@ -182,32 +181,41 @@ def _examples(texts: pa.Array, toxic: np.ndarray, sentence_words: int, disguises
 
 def _fit_machine(
     examples: _Examples, n_landmarks: int, cost: float, clean_per_fit: int
-) -> tuple[Landmarks, np.ndarray, float]:
-    """After each fit, the clean sentences that the machine finds most toxic join the training set,
-    and the clean words that mislead it become landmarks."""
-    sentences, clean, disguised = examples.sentences, examples.clean, examples.disguised
+) -> tuple[Landmarks, np.ndarray, float, np.ndarray]:
+    """The landmarks, their weights, the bias, and what each word of the sample adds to a margin.
+
+    After each fit, the clean sentences that the machine finds most toxic join the training set, and
+    the clean words that mislead it give further landmarks.
+    """
+    sentences, clean = examples.sentences, examples.clean
+    n_words = len(sentences.vocabulary)
     if not len(examples.toxic) or not len(clean):
-        return Landmarks([]), np.empty(0), -1.0
+        return Landmarks([]), np.empty(0), -1.0, np.zeros(n_words)
 
-    clean_uses = np.bincount(sentences.words_of(clean), None, len(sentences.vocabulary))
-    strings = _new_pieces(sentences.vocabulary, examples.typical, [], n_landmarks // 2)
+    vocabulary = pa.concat_arrays([sentences.vocabulary, examples.disguised])
+    clean_uses = np.bincount(sentences.words_of(clean), None, len(vocabulary))
+    strings = _new_pieces(vocabulary, examples.typical, [], n_landmarks // 2)
+    kernel = Landmarks(strings).kernel(vocabulary)
     hard = np.random.default_rng(0).permutation(clean)[:clean_per_fit]
-    toxic = (disguised, np.arange(disguised.bounds[-1])), (sentences, examples.toxic)
     for fit in range(1, _FITS + 1):
+        # Each disguise is a toxic sentence of one word.
+        chosen, disguises = np.append(examples.toxic, hard), np.arange(n_words, len(vocabulary))
+        words = np.append(disguises, sentences.words_of(chosen))
+        sizes = np.append(np.ones_like(disguises), np.diff(sentences.offsets)[chosen])
+        signs = np.repeat([1.0, -1.0], [len(sizes) - len(hard), len(hard)])
         landmarks = Landmarks(strings)
         whitening = landmarks.whitening()
-        fitted = [*toxic, (sentences, hard)]
-        features = np.concatenate([_features(*chosen, landmarks, whitening) for chosen in fitted])
-        signs = np.repeat([1.0, -1.0], [len(features) - len(hard), len(hard)])
-        plane = fit_svm(features, signs, cost)
+        plane = fit_svm(_features(kernel, words, sizes, whitening), signs, cost)
         weights = whitening @ plane[:-1]
+        values = kernel.times(weights)
         if fit < _FITS:
-            values = landmarks.weighted_kernel(sentences.vocabulary, weights)
             margins = sentences.sums(values)[clean] + plane[-1] + 1
             hard = np.union1d(hard, clean[_highest(margins, clean_per_fit)])
             misleading, room = values * np.log1p(clean_uses), n_landmarks // (2 * (_FITS - 1))
-            strings += _new_pieces(sentences.vocabulary, misleading, strings, room)
-    return landmarks, weights, float(plane[-1])
+            further = _new_pieces(vocabulary, misleading, strings, room)
+            kernel = kernel.beside(Landmarks(further).kernel(vocabulary))
+            strings = strings + further
+    return landmarks, weights, float(plane[-1]), values
 
 
 def _new_pieces(words: pa.Array, merit: np.ndarray, known: list[str], n: int) -> list[str]:
@@ -219,8 +227,8 @@ def _new_pieces(words: pa.Array, merit: np.ndarray, known: list[str], n: int) ->
     return list(pieces)[len(known) : len(known) + n]
 
 
-def _disguise(insults: pa.Array, n_each: int) -> Sentences:
-    """One-word sentences with one or two letters inserted into an insult, to train on as well."""
+def _disguise(insults: pa.Array, n_each: int) -> pa.Array:
+    """The insults with one or two letters inserted, to train on as well."""
     chance = random.Random(0)
 
     def padded(word: str, n_letters: int) -> str:
@@ -230,7 +238,7 @@ def _disguise(insults: pa.Array, n_each: int) -> Sentences:
         return word
 
     variants = [padded(word, 2 - n % 2) for word in insults.to_pylist() for n in range(n_each)]
-    return Sentences.of(pa.array(variants, pa.string()), longest=1)
+    return pa.array(variants, insults.type)
 
 
 def _highest(values: np.ndarray, n: int) -> np.ndarray:
@@ -240,13 +248,11 @@ def _highest(values: np.ndarray, n: int) -> np.ndarray:
 
 
 def _features(
-    sentences: Sentences, chosen: np.ndarray, landmarks: Landmarks, whitening: np.ndarray
+    kernel: Kernel, words: np.ndarray, sizes: np.ndarray, whitening: np.ndarray
 ) -> np.ndarray:
-    """The Nyström features of the chosen sentences, and a constant for the bias."""
-    sizes = np.diff(sentences.offsets)[chosen]
-    features = np.ones((len(chosen), whitening.shape[1] + 1))
-    for rows in chunk_ranges(sizes, 1 << 13):
-        distinct, places = np.unique(sentences.words_of(chosen[rows]), return_inverse=True)
-        kernel = landmarks.kernel(sentences.vocabulary.take(distinct))[places]
-        features[rows, :-1] = np.add.reduceat(kernel, offsets_of(sizes[rows])[:-1]) @ whitening
+    """The Nyström features of sentences of these ``sizes``, and a constant for the bias."""
+    features, offsets = np.ones((len(sizes), whitening.shape[1] + 1)), offsets_of(sizes)
+    for rows in chunk_ranges(np.ones_like(sizes), 512):
+        own = words[offsets[rows.start] : offsets[rows.stop]]
+        features[rows, :-1] = kernel.sums(own, sizes[rows]) @ whitening
     return features

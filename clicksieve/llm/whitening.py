@@ -69,8 +69,7 @@ def to_grid(embeddings: DataFrame, scale: float, offset: int = 0) -> DataFrame:
         scaled = entry.cast("double") * scale
         return F.when(F.abs(scaled + offset) < LARGEST_ENTRY, F.floor(scaled) + offset)
 
-    # Behind a generator the vector is computed once, and not again for the filter.
-    gridded = wrap_rows(embeddings, vector=F.explode(F.array(F.transform("embedding", on_grid))))
+    gridded = wrap_rows(embeddings, vector=_once(F.transform("embedding", on_grid)))
     return unwrap_rows(gridded.where(_is_whole()), vector=F.col("vector"))
 
 
@@ -122,7 +121,7 @@ def whiten(vectors: DataFrame, model: Whitening) -> DataFrame:
         return pa.StructArray.from_arrays(fields, ["whitened", "deviation"])
 
     fitting = vectors.where(_is_whole() & (F.size("vector") == len(model.sums)))
-    measured, found = wrap_rows(fitting, found=measure("vector")), F.col("found")
+    measured, found = wrap_rows(fitting, found=_once(measure("vector"))), F.col("found")
     return unwrap_rows(measured, whitened=found["whitened"], deviation=found["deviation"])
 
 
@@ -147,8 +146,14 @@ def identity_error(fit_list: DataFrame, model: Whitening) -> float:
     return float(np.abs(covariance - np.eye(size)).max())
 
 
+def _once(value: Column) -> Column:
+    """Behind a generator a value is computed once, and not again for every later filter on it."""
+    return F.explode(F.array(value))
+
+
 def _is_whole() -> Column:
-    return F.forall("vector", F.isnotnull)
+    """Whether the vector has no null entry. If it has, a fruitless search in it gives null."""
+    return ~F.array_contains("vector", F.lit(-(2**63)))
 
 
 def _centre(n: int, sums: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:

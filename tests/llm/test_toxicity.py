@@ -89,7 +89,7 @@ def test_kernel_matches_an_enumeration_of_subsequences():
     words = [*WORDS, "i" + "x" * 9 + "diot" * 3 + "ban"]
     bags, landmarks = [bag(marked(word)) for word in words], Landmarks(list(map(marked, WORDS)))
     expected = [[product(one, other) for other in bags[:-1]] for one in bags]
-    kernel = landmarks.kernel(pa.array(words))
+    kernel = landmarks.kernel(pa.array(words)).sums(np.arange(len(words)), np.ones(len(words), int))
     features = kernel @ landmarks.whitening()
     assert np.allclose(kernel, expected, rtol=1e-12, atol=0)
     assert np.allclose(features @ features[:-1].T, kernel)
