@@ -219,3 +219,22 @@ def test_report_layout(spark, tmp_path):
         "rss feature avg null",
         "-" * 40,
     ]
+
+
+def test_numbers_in_text_fields_get_their_shortest_spelling(spark):
+    spellings = {
+        "7": "7",
+        "true": "true",
+        "10.0": "10.0",
+        "1.50": "1.5",
+        "1e3": "1000.0",
+        "0.0001": "1.0E-4",
+        "12345678.5": "1.23456785E7",
+        '"1.50"': "1.50",
+    }
+    line = '{{"time": 1, "query": {0}, "user": {{"id": {0}}}, "result": [], "limit": {0}}}'
+    lines = frame(spark, "given string, raw_line string", [(n, line.format(n)) for n in spellings])
+    parsed = log_files.parse_log_lines(lines).select("given", "query_text", "user_id", "page_limit")
+    assert {given: set(texts) for given, *texts in parsed.collect()} == {
+        given: {text} for given, text in spellings.items()
+    }
