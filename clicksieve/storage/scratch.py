@@ -10,6 +10,8 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ _HONEST_SIZE = {"parquet.enable.dictionary": "false", "compression": "snappy"}
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_release_lock = Lock()
+_release_settings: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -88,15 +92,18 @@ def in_stable_order(rows: DataFrame) -> DataFrame:
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each write in the block as soon as that write is done.
 
-    Otherwise they take up disk until a garbage collection happens to find them.
+    Otherwise they take up disk until a garbage collection happens to find them. Spark offers this
+    only for a whole session, so it holds for concurrent jobs too, until the last open block ends.
     """
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    with _release_lock:
+        earlier = _release_settings.setdefault(spark, [])
+        earlier.append(spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         yield
     finally:
-        if before != "true":
-            spark.conf.set(_RELEASE_SHUFFLES, before)
+        with _release_lock:
+            spark.conf.set(_RELEASE_SHUFFLES, earlier.pop())
 
 
 def with_ids(rows: DataFrame, name: str) -> DataFrame:

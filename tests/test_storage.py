@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -141,3 +142,13 @@ def test_only_rows_from_a_shuffle_are_stored_for_a_stable_order(spark):
     steadied = scratch.in_stable_order(stored.repartition(3))
     assert tuples(steadied) == tuples(stored)
     assert not set(steadied.inputFiles()) & set(stored.inputFiles())
+
+
+def test_shuffles_are_released_until_the_last_of_overlapping_jobs_ends(spark, configure):
+    configure(scratch._RELEASE_SHUFFLES, "false")
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(scratch.releasing_shuffles(spark))
+        second.enter_context(scratch.releasing_shuffles(spark))
+        first.close()
+        assert spark.conf.get(scratch._RELEASE_SHUFFLES) == "true"
+    assert spark.conf.get(scratch._RELEASE_SHUFFLES) == "false"
