@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.llm.batches import (
@@ -42,7 +42,14 @@ from clicksieve.llm.batches import (
 from clicksieve.llm.columns import whole_text
 from clicksieve.llm.word_classes import CONTEXTS, cluster_units, count_shards, exchange_words
 from clicksieve.operators.joins import join_on
-from clicksieve.storage.scratch import materialize, releasing_shuffles, scratch_scope, with_ids
+from clicksieve.storage.scratch import (
+    materialize,
+    releasing_shuffles,
+    save_table,
+    scratch_path,
+    scratch_scope,
+    with_ids,
+)
 
 _END = 0
 _ENDINGS = 512
@@ -91,15 +98,19 @@ class ClassModel:
     n_types: int
 
 
-def train_model(
+def train_and_score(
     documents: DataFrame,
+    is_training: Column,
     n_classes: int = 64,
     clustered_words: int = 4096,
     rounds: int = 10,
     smoothing: float = 1.0,
     head_words: int = 1 << 18,
-) -> ClassModel:
-    """Learn from all rows, repeated ones as often as they occur. A null text is one end token.
+) -> tuple[ClassModel, DataFrame]:
+    """Learn from the rows where ``is_training`` is true, and :func:`score_texts` of all rows.
+
+    Both need the class of every token, so each text is traced through the vocabulary only once.
+    Repeated rows count as often as they occur, and a null text is one end token.
 
     ``n_classes`` includes the end token's own class. The ``clustered_words`` most frequent words
     shape the classes in ``rounds`` rounds; every other word then chooses its own in one exchange
@@ -108,16 +119,17 @@ def train_model(
     """
     if n_classes < 2 or smoothing <= 0 or head_words < clustered_words:
         raise ValueError("need n_classes >= 2, smoothing > 0 and head_words >= clustered_words")
-    spark, texts = documents.sparkSession, documents.select(whole_text().alias("text"))
+    spark, texts = documents.sparkSession, _texts(documents, is_training)
+    training = texts.where("is_training").select("text")
     with releasing_shuffles(spark):
-        vocabulary, ending_classes = _classify_words(texts, n_classes, clustered_words, rounds)
+        vocabulary, ending_classes = _classify_words(training, n_classes, clustered_words, rounds)
     head = _most_frequent(vocabulary.where(F.length("word") <= _MAX_HEAD_WORD_BYTES), head_words)
     words = head["word"].combine_chunks().cast(pa.large_binary())
     lexicon = Lexicon(words, head["count"].to_numpy(), head["class"].to_numpy(), ending_classes)
+    lasting = scratch_path(spark, "paths")
     with scratch_scope(spark), releasing_shuffles(spark):
-        unnamed = texts.withColumn("doc_id", F.lit(None).cast("long"))
-        paths = _trace_paths(unnamed, vocabulary, lexicon, n_classes, smoothing)
-        transitions = _count_steps(paths, n_classes)
+        paths = save_table(_trace_paths(texts, vocabulary, lexicon, n_classes, smoothing), lasting)
+    transitions = _count_steps(paths.where("is_training"), n_classes)
 
     by_class = vocabulary.groupBy("class").agg(F.count("*").alias("types")).toArrow()
     types = np.bincount(by_class["class"].to_numpy(), by_class["types"].to_numpy(), n_classes)
@@ -125,7 +137,7 @@ def train_model(
     slots[_END] = 1
 
     tokens, smoothed = transitions.sum(axis=0), transitions + smoothing
-    return ClassModel(
+    model = ClassModel(
         vocabulary=vocabulary,
         lexicon=lexicon,
         log_transitions=np.log10(smoothed / smoothed.sum(axis=1, keepdims=True)),
@@ -135,6 +147,13 @@ def train_model(
         n_tokens=int(tokens.sum()),
         n_types=int(types.sum()),
     )
+    return model, _score_paths(paths, model)
+
+
+def train_model(documents: DataFrame, **options: float) -> ClassModel:
+    """Learn from all rows, with the ``options`` of :func:`train_and_score`. Ids are not needed."""
+    unnamed = documents.select("text", F.lit(None).alias("doc_id"))
+    return train_and_score(unnamed, F.lit(True), **options)[0]
 
 
 def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
@@ -144,6 +163,17 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
     same smoothed word counts without classes. ``n_known`` counts the tokens seen in training.
     A null or empty text is just the end token. Rows are scored on their own, whatever their id.
     """
+    texts, n_classes = _texts(documents, F.lit(False)), len(model.log_masses)
+    paths = _trace_paths(texts, model.vocabulary, model.lexicon, n_classes, model.smoothing)
+    return _score_paths(paths, model)
+
+
+def _texts(documents: DataFrame, is_training: Column) -> DataFrame:
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text(), is_training)
+    return texts.toDF("doc_id", "text", "is_training")
+
+
+def _score_paths(paths: DataFrame, model: ClassModel) -> DataFrame:
     smoothing, n_texts, n_classes = model.smoothing, model.n_texts, len(model.log_masses)
     log_steps = model.log_transitions - model.log_masses
 
@@ -153,8 +183,7 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
             sums = pa.array(np.add.reduceat(log_steps[before, after], firsts))
             yield rows.drop_columns(["path", "fixes"]).append_column("log_steps", sums)
 
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    rows = _trace_paths(texts, model.vocabulary, model.lexicon, n_classes, smoothing).mapInArrow(
+    rows = paths.drop("is_training").mapInArrow(
         score, "doc_id long, n_tokens long, n_known long, log_counts double, log_steps double"
     )
     log_counts = F.col("log_counts") + math.log10(n_texts + smoothing)
@@ -200,7 +229,7 @@ def _classify_words(
 def _trace_paths(
     texts: DataFrame, vocabulary: DataFrame, lexicon: Lexicon, n_classes: int, smoothing: float
 ) -> DataFrame:
-    """``doc_id, n_tokens, n_known, log_counts, path, fixes`` for every text.
+    """``doc_id, is_training, n_tokens, n_known, log_counts, path, fixes`` for every text.
 
     ``n_known`` and ``log_counts`` leave the end token out. ``path`` holds the classes of the tokens
     by the lexicon, and ``fixes`` has ``place * n_classes + class`` for the known words beyond it.
@@ -224,6 +253,7 @@ def _trace_paths(
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
+                    "is_training": chunk["is_training"],
                     "n_tokens": n_words + 1,
                     "n_known": n_words - n_tail,
                     "log_counts": log_counts.astype(float),
@@ -236,8 +266,8 @@ def _trace_paths(
     rows = with_ids(
         texts.mapInArrow(
             trace,
-            "doc_id long, n_tokens long, n_known long, log_counts double, path binary,"
-            " tail array<struct<word: binary, place: long>>",
+            "doc_id long, is_training boolean, n_tokens long, n_known long, log_counts double,"
+            " path binary, tail array<struct<word: binary, place: long>>",
         ),
         "row",
     )
@@ -256,6 +286,7 @@ def _trace_paths(
     )
     return rows.join(corrections, "row", "left").select(
         "doc_id",
+        "is_training",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         (F.col("log_counts") + F.coalesce("gain", F.lit(0.0))).alias("log_counts"),

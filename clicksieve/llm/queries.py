@@ -115,8 +115,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability, by a model of six sevenths of the documents."""
     documents, held_out = read_table(spark, folder), _held_out(folds=7)
-    model = language_model.train_model(documents.where(~held_out), smoothing=1.0)
-    return language_model.score_texts(documents, model).select(
+    model, scores = language_model.train_and_score(documents, ~held_out, smoothing=1.0)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -5,9 +5,10 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from clicksieve.llm import language_model
-from clicksieve.llm.language_model import score_texts, train_model
+from clicksieve.llm.language_model import score_texts, train_and_score, train_model
 from tests.compare import tuples
 from tests.llm.corpus import documents, invented_words, split_words, with_bystanders
 
@@ -70,6 +71,17 @@ def test_scores_match_the_formulas_with_plain_counts(spark, training, model):
     assert (model.n_tokens, model.n_types) == (counts.total(), len(counts))
 
 
+def test_one_trace_gives_the_scores_of_training_and_scoring_apart(spark, training, model):
+    held_out = [(None, "never seen det1"), (None, None), *[(-1, training[2])] * 2]
+    table = with_bystanders(documents(spark, [*enumerate(training), *held_out]), "is_training")
+    options = {"n_classes": 8, "clustered_words": 36, "smoothing": 0.5, "head_words": 50}
+    learned, scores = train_and_score(table, F.col("doc_id") >= 0, **options)
+    apart = score_texts(table, model)
+    found, expected = (tuples(rows.fillna({"doc_id": -2})) for rows in (scores, apart))
+    assert found == [pytest.approx(row, rel=1e-12) for row in expected]
+    assert (learned.n_tokens, learned.n_types) == (model.n_tokens, model.n_types)
+
+
 def test_exchange_separates_the_parts_of_speech(model):
     det, noun, verb = (set(classes_of(model, kind).values()) for kind in KINDS)
     assert not (det & noun or noun & verb or det & verb)
