@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from clicksieve.session import build_session
 from clicksieve.storage.scratch import scratch_scope
+from tests.losses import losing_shuffles
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -51,3 +54,11 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def machine_lost_in(spark: SparkSession, configure: Callable, tmp_path: Path) -> Callable:
+    """:func:`losing_shuffles`, in a session whose stages have more tasks than can run at once."""
+    configure("spark.sql.shuffle.partitions", 2 * spark.sparkContext.defaultParallelism)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return partial(losing_shuffles, spark, tmp_path)
