@@ -12,6 +12,7 @@ contexts, is replaced by the hash of the whole window.
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.llm.batches import (
     Words,
-    by_bucket,
+    byte_strings,
     chunk_ranges,
     locate_words,
     offsets_of,
@@ -167,13 +168,18 @@ def _pack(chunk: pa.RecordBatch, window: int, common: np.ndarray, n_buckets: int
     strings = _blank_third_copies(data[span] for span in spans)
     # A blanked string needs no counting, so any bucket can pass its place on.
     buckets = np.where(strings == b"", np.arange(len(keys), dtype=np.uint64), keys) % n_buckets
-    compress = zstandard.ZstdCompressor(level=3).compress
-    parcels = [
-        (bucket, places[rows].tobytes(), compress(b"\n".join(strings[rows])))
-        for bucket, rows in by_bucket(buckets)
-    ]
-    fields = pa.struct([("bucket", pa.int64()), ("places", pa.binary()), ("strings", pa.binary())])
-    return pa.RecordBatch.from_struct_array(pa.array(parcels, fields))
+    order = np.argsort(buckets, kind="stable")
+    bounds = np.append(run_starts(buckets[order]), len(order))
+    strings, compress = strings[order].tolist(), zstandard.ZstdCompressor(level=3).compress
+    parcels = [compress(b"\n".join(strings[first:end])) for first, end in pairwise(bounds.tolist())]
+    packed_places = byte_strings(places[order].view(np.uint8), bounds * _PLACE.itemsize)
+    return pa.record_batch(
+        {
+            "bucket": buckets[order[bounds[:-1]]].astype(np.int64),
+            "places": packed_places.cast(pa.binary()),
+            "strings": pa.array(parcels, pa.binary()),
+        }
+    )
 
 
 def _blank_third_copies(strings: Iterable[bytes]) -> np.ndarray:
