@@ -26,8 +26,8 @@ from clicksieve.queries.defaults import SETTINGS
 from clicksieve.session import build_session
 from clicksieve.settings import Settings
 from clicksieve.sources.bot_files import read_bot_records
-from clicksieve.sources.lines import read_lines
-from clicksieve.sources.matrix_files import parse_matrix_lines
+from clicksieve.sources.long_lines import read_any_lines
+from clicksieve.sources.matrix_files import read_matrices
 from clicksieve.storage.publish import publish_table
 from clicksieve.storage.scratch import scratch_scope
 
@@ -109,18 +109,20 @@ def evaluate(spark: SparkSession, options: Namespace) -> None:
 
 def analyse(spark: SparkSession, options: Namespace) -> None:
     """Find the correlated groups and their bots in any matrix files."""
-    lines = read_lines(spark, options.matrices)
-    found, _ = analysis.find_bots_in_lines(lines, options.output, options.settings, options.score)
+    lines, long = read_any_lines(spark, options.matrices)
+    found, _ = analysis.find_bots_in_lines(
+        lines, options.output, options.settings, options.score, long
+    )
     if options.save_components:
         analysis.save_components(found, options.output)
 
 
 def report(spark: SparkSession, options: Namespace) -> None:
     """Write one evidence report from any matrix or bot files, dictionary and user statistics."""
-    lines = read_lines(spark, options.dictionary), read_lines(spark, options.user_stats)
-    lookups = reports.Lookups.in_lines(*lines, escaped=not options.verbatim_dictionary)
+    paths = options.dictionary, options.user_stats
+    lookups = reports.Lookups.in_files(spark, *paths, escaped=not options.verbatim_dictionary)
     if options.rule == FOCUSED:
-        cells = parse_matrix_lines(read_lines(spark, options.groups)).rows
+        cells = read_matrices(spark, options.groups)
         rows = reports.focused_report(reports.find_focused(cells, options.settings), lookups)
     else:
         rows = reports.correlated_report(read_bot_records(spark, options.groups), lookups)

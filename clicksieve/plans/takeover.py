@@ -18,7 +18,8 @@ from clicksieve.operators.requests import request_flags, valid_requests
 from clicksieve.session import side_by_side
 from clicksieve.settings import Settings
 from clicksieve.sources import dictionary_files, id_files, matrix_files, stage_files, stats_files
-from clicksieve.sources.lines import Parsed, read_lines, write_records
+from clicksieve.sources.lines import read_lines, write_records
+from clicksieve.sources.long_lines import read_any_lines
 from clicksieve.sources.stage_files import unpack
 from clicksieve.storage.publish import publishing_at
 from clicksieve.storage.scratch import materialize, materialize_measured, scratch_scope
@@ -134,13 +135,16 @@ class IdRun:
 
     def _read(self, stage: str, dataset: str) -> DataFrame:
         """The sound records of a dataset. Its other lines go to ``rejects/<stage>/<dataset>``."""
-        parsers: dict[str, Callable[[DataFrame], Parsed]] = {
-            "memberships": id_files.parse_memberships,
+        path = getattr(self.paths, dataset)
+        parsers = {
             "user_groups": partial(id_files.parse_user_lists, name="targets"),
             "user_queries": partial(id_files.parse_user_lists, name="queries"),
             "profiles": id_files.parse_profiles,
         }
-        rows, rejects = parsers[dataset](read_lines(self.spark, getattr(self.paths, dataset)))
+        if dataset == "memberships":
+            rows, rejects = id_files.parse_memberships(read_lines(self.spark, path))
+        else:
+            rows, rejects = parsers[dataset](*read_any_lines(self.spark, path))
         self._publish(f"{self.paths.rejects}/{stage}/{dataset}", write_records, rejects)
         return rows
 

@@ -54,7 +54,7 @@ class Settings:
 
 
 def max_task_rows(spark: SparkSession) -> int:
-    """Most rows of one group's matrix or ranking that a single task may take on.
+    """Most rows of one group's matrix, ranking or line that a single task may take on.
 
     Anything larger is spread over the cluster. The limit changes speed, never results.
     """

@@ -2,7 +2,8 @@
 
 The layouts are those of :mod:`clicksieve.sources.stage_files`, whose writers take ids as well. Ids
 keep the column names of the texts that they stand for, and URL 0 means no click. Unlike the
-library's own files, these may hold damaged lines, which the readers set aside.
+library's own files, these may hold damaged lines, which the readers set aside. A line
+too long for one task yields several rows, each with a page of the user's lists.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from clicksieve.sources.lines import (
     split_records,
     with_json_record,
 )
+from clicksieve.sources.long_lines import LongLines, Records, parse_records
 
 # Each list of a record, with the aligned lists in the file and the names of their items.
 _LISTS = {
@@ -29,41 +31,44 @@ _LISTS = {
 
 def parse_memberships(lines: DataFrame) -> Parsed:
     """The distinct ``(query_text, url, user_id)`` of ``uid TAB {query, url}`` lines."""
-    parsed = _keyed_records(lines, "query: bigint, url: bigint")
+    keyed = lines.withColumn("user_id", leading_id())
+    parsed = with_json_record(keyed, after_first_tab(), "query: bigint, url: bigint")
     complete = F.expr("user_id IS NOT NULL AND record.query IS NOT NULL AND record.url IS NOT NULL")
     rows, rejects = split_records(parsed, complete, store=True)
     return Parsed(rows.select("record.*", "user_id").toDF(*GROUP, "user_id").distinct(), rejects)
 
 
-def parse_user_lists(lines: DataFrame, name: str) -> Parsed:
+def parse_user_lists(lines: DataFrame, long: LongLines | None, name: str) -> Parsed:
     """Each user's ``targets`` or ``queries``, from their last sound ``uid TAB JSON`` line."""
-    return _last_records(_keyed_records(lines, _fields(name)), name)
+    records = parse_records(lines, long, after_first_tab(), _fields(name), _lists(name))
+    return _last_records(records, leading_id(), name)
 
 
-def parse_profiles(lines: DataFrame) -> Parsed:
+def parse_profiles(lines: DataFrame, long: LongLines | None) -> Parsed:
     """Each user's ``targets`` and ``queries``, from their last sound JSON line."""
-    parsed = with_json_record(lines, F.col("raw_line"), f"uid: bigint, {_fields(*_LISTS)}")
-    return _last_records(parsed.withColumn("user_id", F.col("record.uid")), *_LISTS)
+    fields = f"uid: bigint, {_fields(*_LISTS)}"
+    records = parse_records(lines, long, F.col("raw_line"), fields, _lists(*_LISTS))
+    return _last_records(records, F.col("record.uid"), *_LISTS)
 
 
-def _fields(*names: str) -> str:
-    return ", ".join(f"{field}: array<bigint>" for name in names for field in _LISTS[name])
+def _lists(*names: str) -> list[str]:
+    return [field for name in names for field in _LISTS[name]]
 
 
-def _keyed_records(lines: DataFrame, fields: str) -> DataFrame:
-    return with_json_record(lines.withColumn("user_id", leading_id()), after_first_tab(), fields)
+def _fields(*names: str) -> str:
+    return ", ".join(f"{field}: array<bigint>" for field in _lists(*names))
 
 
-def _last_records(parsed: DataFrame, *names: str) -> Parsed:
+def _last_records(records: Records, user_id: Column, *names: str) -> Parsed:
     def zipped(name: str) -> Column:
         items = ", ".join(f"{item}: bigint" for item in _LISTS[name].values())
-        return F.arrays_zip(*lists[name]).cast(f"array<struct<{items}>>").alias(name)
+        return F.arrays_zip(*_LISTS[name]).cast(f"array<struct<{items}>>").alias(name)
 
-    lists = {name: [F.col("record")[field] for field in _LISTS[name]] for name in names}
     sound = F.col("user_id").isNotNull()
-    for left, right in lists.values():
-        sound &= F.array_size(left) == F.array_size(right)
+    for left, right in map(_lists, names):
+        sound &= records.size(left) == records.size(right)
         sound &= F.forall(F.concat(left, right), lambda item: item.isNotNull())
-    rows, rejects = split_records(parsed, sound.eqNullSafe(True), store=True)
+    fields = records.rows.select("*", user_id.alias("user_id"), "record.*").drop("record")
+    rows, rejects = split_records(fields, sound.eqNullSafe(True), store=True)
     last = top_rows(rows, ["user_id"], [F.desc("line_id")], 1, "recency")
-    return Parsed(last.select("user_id", *map(zipped, names)), rejects)
+    return Parsed(records.paged(last).select("user_id", *map(zipped, names)), rejects)

@@ -31,12 +31,16 @@ class Parsed(NamedTuple):
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """Text files as ``raw_line`` rows, with a ``line_id`` that sorts by file name and position."""
+    return number_lines(spark.read.text(list(paths)))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """The rows of :func:`read_lines`, from a scan of text files."""
     position = F.struct(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
     )
-    lines = spark.read.text(list(paths))
     return lines.select(position.alias("line_id"), F.col("value").alias("raw_line"))
 
 

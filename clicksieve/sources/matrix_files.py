@@ -6,16 +6,21 @@ user ``uids[cols[i]]`` submitted query ``qhashes[rows[i]]`` ``data[i]`` times. U
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.functions.hashing import text_id, url_id
 from clicksieve.operators import GROUP, STORED_GROUP
-from clicksieve.operators.joins import stack
+from clicksieve.operators.joins import join_on, stack
 from clicksieve.operators.matrices import FOCUSED, REST
 from clicksieve.operators.ranking import top_rows
 from clicksieve.sources.fragments import Lists, cut_records, write_fragments
-from clicksieve.sources.lines import Parsed, read_lines, split_records, with_json_record
+from clicksieve.sources.lines import Parsed, split_records
+from clicksieve.sources.long_lines import LongLines, Records, parse_records, read_any_lines
+from clicksieve.storage.scratch import materialize
 
 _LISTS = ("uids", "cols", "rows", "data", "qhashes")
 _FIELDS = "query: bigint, url: bigint, " + ", ".join(f"{name}: array<bigint>" for name in _LISTS)
@@ -47,20 +52,40 @@ def write_matrices(indexed_cells: DataFrame, groups: DataFrame, focused: str, re
     write_fragments(fragments, focused, rest)
 
 
-def sound_matrices(lines: DataFrame, store: bool = False) -> Parsed:
-    """Split lines into the fields of those that are a consistent matrix, and all others."""
-    parsed = with_json_record(lines, F.col("raw_line"), _FIELDS)
-    return split_records(parsed.select(*lines.columns, "record.*"), _is_sound(), store)
-
-
-def parse_matrix_lines(lines: DataFrame, store: bool = False) -> Parsed:
+def parse_matrix_lines(
+    lines: DataFrame, long: LongLines | None = None, store: bool = False
+) -> Parsed:
     """Cells ``(query_id, url_id, user_id, cell_query, submits)`` from each group's last sound line.
 
-    Positions that name the same cell add up. Set ``store`` if the rejects are read as well.
+    Positions that name the same cell add up. Set ``store`` if the rejects are read as well. A
+    ``long`` line appears among them by its outline.
     """
-    matrices, rejects = sound_matrices(lines, store)
-    latest = top_rows(matrices, ["query", "url"], [F.desc("line_id")], 1, "recency")
+    records = parse_records(lines, long, F.col("raw_line"), _FIELDS, _LISTS)
+    fields = records.rows.select("*", "record.*").drop("record")
+    fields = fields.withColumnsRenamed({"query": "query_id", "url": "url_id"})
+    matrices, rejects = split_records(fields, _is_sound(records), store)
+    latest = top_rows(matrices, STORED_GROUP, [F.desc("line_id")], 1, "recency")
+    if long is None:
+        cells = _cells_of_rows(latest)
+    else:
+        pages, whole = records.paged(latest), F.isnull("sizes")
+        cells = stack(_cells_of_rows(pages.where(whole)), _cells_of_pages(pages.where(~whole)))
+    cells = cells.groupBy(*STORED_GROUP, "user_id", "cell_query")
+    return Parsed(cells.agg(F.sum("submits").alias("submits")), rejects)
 
+
+def read_matrices(spark: SparkSession, path: str) -> DataFrame:
+    """The cells of :func:`parse_matrix_lines`, from files whose matrices may have any size."""
+    return parse_matrix_lines(*read_any_lines(spark, path)).rows
+
+
+def read_filed_cells(spark: SparkSession, focused: str, rest: str) -> DataFrame:
+    """The cells in a focused and a remaining folder, each with the ``kind`` of its folder."""
+    cells = {FOCUSED: read_matrices(spark, focused), REST: read_matrices(spark, rest)}
+    return stack(*(rows.withColumn("kind", F.lit(kind)) for kind, rows in cells.items()))
+
+
+def _cells_of_rows(matrices: DataFrame) -> DataFrame:
     def labelled(entry: Column) -> Column:
         return F.struct(
             F.get("uids", entry["cols"].cast("int")).alias("user_id"),
@@ -68,29 +93,30 @@ def parse_matrix_lines(lines: DataFrame, store: bool = False) -> Parsed:
             entry["data"].alias("submits"),
         )
 
-    cells = latest.select(
-        F.col("query").alias("query_id"),
-        F.col("url").alias("url_id"),
-        F.inline(F.transform(F.arrays_zip("rows", "cols", "data"), labelled)),
-    )
-    cells = cells.groupBy(*STORED_GROUP, "user_id", "cell_query")
-    return Parsed(cells.agg(F.sum("submits").alias("submits")), rejects)
+    entries = F.arrays_zip("rows", "cols", "data")
+    return matrices.select(*STORED_GROUP, F.inline(F.transform(entries, labelled)))
 
 
-def read_filed_cells(spark: SparkSession, focused: str, rest: str) -> DataFrame:
-    """The cells in a focused and a remaining folder, each with the ``kind`` of its folder."""
-    folders = {FOCUSED: focused, REST: rest}
-    cells = {kind: parse_matrix_lines(read_lines(spark, at)).rows for kind, at in folders.items()}
-    return stack(*(rows.withColumn("kind", F.lit(kind)) for kind, rows in cells.items()))
+def _cells_of_pages(pages: DataFrame) -> DataFrame:
+    """A cell's labels may lie on any page of its matrix, so they are found by joins."""
+    cells = pages.select(*STORED_GROUP, F.inline(F.arrays_zip("rows", "cols", "data")))
+    for index, labels, name in (("cols", "uids", "user_id"), ("rows", "qhashes", "cell_query")):
+        listed = pages.select(*STORED_GROUP, "first", F.posexplode(labels).alias("place", name))
+        listed = listed.selectExpr(*STORED_GROUP, f"first + place AS `{index}`", name)
+        cells = join_on(cells, materialize(listed), [*STORED_GROUP, index])
+    return cells.select(*STORED_GROUP, "user_id", "cell_query", F.col("data").alias("submits"))
+
 
+def _is_sound(records: Records) -> Column:
+    def indexes(index: str, labels: str) -> Column:
+        within = (F.array_min(index) >= 0) & (F.array_max(index) < records.size(labels))
+        return within & (records.size(index) == records.size("data"))
 
-def _is_sound() -> Column:
     rules = [
-        "query IS NOT NULL AND url IS NOT NULL",
-        *(f"forall(`{name}`, item -> item IS NOT NULL)" for name in _LISTS),
-        "array_size(`rows`) = array_size(data) AND array_size(cols) = array_size(data)",
-        "array_min(`rows`) >= 0 AND array_max(`rows`) < array_size(qhashes)",
-        "array_min(cols) >= 0 AND array_max(cols) < array_size(uids)",
-        "array_min(data) > 0",
+        F.expr("query_id IS NOT NULL AND url_id IS NOT NULL"),
+        *(F.expr(f"forall(`{name}`, item -> item IS NOT NULL)") for name in _LISTS),
+        indexes("rows", "qhashes"),
+        indexes("cols", "uids"),
+        F.array_min("data") > 0,
     ]
-    return F.expr(" AND ".join(rules)).eqNullSafe(True)
+    return reduce(and_, rules).eqNullSafe(True)

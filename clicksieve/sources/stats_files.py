@@ -14,14 +14,8 @@ from clicksieve.functions.numbers import fixed_point
 from clicksieve.operators.ranking import top_rows
 from clicksieve.operators.users import RATES, UserStats, unpack_values
 from clicksieve.sources.fragments import Lists, cut_records, write_fragments
-from clicksieve.sources.lines import (
-    Parsed,
-    after_first_tab,
-    leading_id,
-    lines_of,
-    split_records,
-    with_json_record,
-)
+from clicksieve.sources.lines import Parsed, after_first_tab, leading_id, lines_of, split_records
+from clicksieve.sources.long_lines import LongLines, Records, parse_records
 from clicksieve.storage.scratch import materialize
 
 RATE_DECIMALS = 3
@@ -56,15 +50,36 @@ def write_user_stats(stats: UserStats, path: str) -> None:
 
 def parse_stat_lines(lines: DataFrame, store: bool = False) -> Parsed:
     """The last usable line of each user as a typed row. Set ``store`` to read the rejects too."""
+    latest, rejects = _last_records(_records(lines, None), store)
+    return Parsed(_typed(latest), rejects)
+
+
+def stats_of_users(lines: DataFrame, users: DataFrame, long: LongLines | None = None) -> UserStats:
+    """The rates, addresses and agents of some users. Only their lines are parsed, and only once."""
+    long = long and long._replace(outlines=lines_of(long.outlines, users))
+    records = _records(lines_of(lines, users), long)
+    pages = _typed(records.paged(_last_records(records, store=False).rows))
+    stored = materialize(pages.select("user_id", *RATES, "ips", "uas"))
+    rates, values = stored.select("user_id", *RATES), unpack_values(stored)
+    return UserStats(rates.distinct(), values.distinct()) if long else UserStats(rates, values)
+
+
+def _records(lines: DataFrame, long: LongLines | None) -> Records:
+    return parse_records(lines, long, after_first_tab(), _FIELDS, ["ip", "ua"])
+
 
+def _last_records(records: Records, store: bool) -> Parsed:
+    usable = F.col("user_id").isNotNull() & F.col("record").isNotNull()
+    rows, rejects = split_records(records.rows.withColumn("user_id", leading_id()), usable, store)
+    fields = rows.select("*", "record.*").drop("record")
+    return Parsed(top_rows(fields, ["user_id"], [F.desc("line_id")], 1, "recency"), rejects)
+
+
+def _typed(records: DataFrame) -> DataFrame:
     def id_set(field: str) -> Column:
         return F.sort_array(F.array_distinct(F.array_compact(field)))
 
-    parsed = with_json_record(lines.withColumn("user_id", leading_id()), after_first_tab(), _FIELDS)
-    usable = F.col("user_id").isNotNull() & F.col("record").isNotNull()
-    records, rejects = split_records(parsed, usable, store)
-    records = records.select("line_id", "user_id", "record.*")
-    stats = top_rows(records, ["user_id"], [F.desc("line_id")], 1, "recency").select(
+    return records.select(
         "user_id",
         F.col("js").alias("no_js_rate"),
         F.col("rss").alias("rss_rate"),
@@ -76,11 +91,3 @@ def parse_stat_lines(lines: DataFrame, store: bool = False) -> Parsed:
         F.col("reqs").alias("n_requests"),
         "tspan",
     )
-    return Parsed(stats, rejects)
-
-
-def stats_of_users(lines: DataFrame, users: DataFrame) -> UserStats:
-    """The rates, addresses and agents of some users. Only their lines are parsed, and only once."""
-    parsed = parse_stat_lines(lines_of(lines, users)).rows
-    stored = materialize(parsed.select("user_id", *RATES, "ips", "uas"))
-    return UserStats(stored.select("user_id", *RATES), unpack_values(stored))

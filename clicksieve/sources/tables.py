@@ -75,7 +75,7 @@ class Tables:
 
     def matrices(self, store: bool = False) -> Parsed:
         """The cells of the archived matrices. Set ``store`` to read the rejects too."""
-        return parse_matrix_lines(self.read("matrix_lines"), store)
+        return parse_matrix_lines(self.read("matrix_lines"), store=store)
 
     def dictionary(self) -> Parsed:
         """The archived dictionary, whose texts are verbatim."""

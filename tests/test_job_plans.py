@@ -11,7 +11,7 @@ from clicksieve.plans import reports
 from clicksieve.plans.mining import mine_logs
 from clicksieve.plans.takeover import DatasetPaths, IdRun
 from clicksieve.queries.mining import list_user_queries
-from clicksieve.sources import dictionary_files, stats_files
+from clicksieve.sources import dictionary_files, long_lines
 from clicksieve.sources.bot_files import BotRecords
 from tests.builders import SMALL, frame, log, numbered_lines, small_campaign, write_log_folders
 from tests.compare import id_of, tuples
@@ -72,7 +72,7 @@ def test_a_report_parses_only_the_lines_of_its_users_and_queries(spark, monkeypa
         parse = getattr(module, parser)
         monkeypatch.setattr(module, parser, counting)
 
-    count_lines_into(stats_files, "with_json_record")
+    count_lines_into(long_lines, "with_json_record")
     count_lines_into(dictionary_files, "dictionary_entries")
     # Every made-up user and query has two lines, of which the later one counts.
     stats = [f"{n % 500}\t{json.dumps({'js': n // 500, 'ip': [n % 2]})}" for n in range(1000)]
