@@ -24,7 +24,9 @@ from clicksieve.settings import max_task_rows
 from clicksieve.sources.lines import number_lines, with_json_record
 from clicksieve.storage.scratch import materialize
 
-_PAGE_ITEMS = 10_000
+_SLICE_ITEMS = 10_000
+# Spark reads Parquet thousands of rows at a time, so the lists of stored rows must be short.
+_PAGE_ITEMS = 250
 _FILE = "_metadata.file_path"
 
 
@@ -34,7 +36,7 @@ class LongLines(NamedTuple):
     Attributes:
         outlines: Each ``line_id`` with its outline as ``raw_line``, and with a ``marked_line`` that
             has the mark ``[number,length]`` in place of each run.
-        runs: The ``items`` that each ``mark`` stands for.
+        runs: The ``items`` that each ``mark`` stands for, a page at a time from ``offset`` on.
     """
 
     outlines: DataFrame
@@ -80,11 +82,12 @@ def read_any_lines(spark: SparkSession, *paths: str) -> tuple[DataFrame, LongLin
     whole = number_lines(spark.read.text(list(paths)).where(~is_long))
     if not long_files:
         return whole, None
-    slices = materialize(_slices(pieces.where(is_long), min(limit, _PAGE_ITEMS)))
+    slices = materialize(_slices(pieces.where(is_long), min(limit, _SLICE_ITEMS)))
     names = spark.createDataFrame(pa.table({"name": long_files}))
-    outlines = materialize(_outlines(slices, names.withColumn("file", F.xxhash64("name"))))
+    names = names.withColumn("file", F.xxhash64("name"))
+    outlines = materialize(_outlines(slices.where(F.col("offset") == 0), names))
     is_whole = F.col("raw_line") == F.col("marked_line")
-    runs = slices.where("mark IS NOT NULL").select("mark", "items")
+    runs = slices.where("mark IS NOT NULL").select("mark", "offset", "items")
     whole = whole.unionByName(outlines.where(is_whole).drop("marked_line"))
     return whole, LongLines(outlines.where(~is_whole), runs)
 
@@ -132,7 +135,7 @@ def _files_with_long_lines(pieces: DataFrame, limit: int) -> list[str]:
 
 
 def _slices(pieces: DataFrame, most: int) -> DataFrame:
-    """The ``text`` of each slice in its outline. Only runs have a ``mark`` and ``items``."""
+    """The ``text`` of each slice in its outline. A run has a ``mark``, and a row for each page."""
     placed = pieces.select(
         F.xxhash64(_FILE).alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -146,12 +149,15 @@ def _slices(pieces: DataFrame, most: int) -> DataFrame:
     slices = slices.withColumn("items", F.when(text.rlike(r"\A[-0-9, ]+\z"), listed))
     is_run = F.array_size("items") == F.col("length")
     extremes = F.format_string("%d,%d", F.array_min("items"), F.array_max("items"))
-    return slices.withColumns(
+    slices = slices.withColumns(
         {
             "text": F.when(is_run, extremes).otherwise(text),
             "mark": F.when(is_run, F.format_string("[%d,%d]", "row", "length")),
         }
     )
+    offsets = F.expr(f"sequence(0L, if(mark IS NULL, 0L, length - 1), {_PAGE_ITEMS}L)")
+    on_page = F.slice("items", F.col("offset").cast("int") + 1, _PAGE_ITEMS)
+    return slices.withColumn("offset", F.explode(offsets)).withColumn("items", on_page)
 
 
 def _join_pieces(most: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +211,8 @@ def _pages(heads: DataFrame, runs: DataFrame, lists: Sequence[str]) -> DataFrame
     marks = materialize(marks.withColumn("start", so_far - length))
     is_run = F.col("mark").startswith("[").eqNullSafe(True)
     singles = marks.where(~is_run).withColumn("items", F.array(F.col("mark").try_cast("bigint")))
-    stretches = stack(singles, runs.join(marks.where(is_run), "mark"))
+    placed = runs.join(marks.where(is_run), "mark")
+    stretches = stack(singles, placed.withColumn("start", F.col("start") + F.col("offset")))
 
     firsts = f"sequence(start - start % {page_items}, start + size(items) - 1, {page_items}L)"
     skipped = "greatest(first - start, 0)"

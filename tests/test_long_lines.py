@@ -69,6 +69,12 @@ def test_no_row_holds_more_than_a_page_of_a_line_that_many_tasks_read(spark, wri
     ]
 
 
+def test_runs_that_span_several_pages_keep_their_places(spark, write, configure):
+    configure(MAX_TASK_ROWS, 700)
+    large = matrix(1, n_cells=6000, n_labels=2000)
+    assert tuples(matrix_files.read_matrices(spark, write(a=json.dumps(large)))) == cells_of(large)
+
+
 def test_files_of_short_lines_are_read_as_they_are(spark, write):
     path = write(a="1,2,3\n" * 100, empty="")
     lines, long = read_any_lines(spark, path)
