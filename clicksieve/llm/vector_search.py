@@ -6,7 +6,8 @@ annulus, so no score there exceeds ``(|query|^2 + largest |vector|^2 - gap^2) /
 the annuli in the order of this bound, and stops at the first that cannot reach its k-th best score.
 
 The pivots grow with the square root of the table, so a query reads an ever smaller share of it.
-Queries with the same nearest pivot travel in one block, because they visit much the same annuli.
+The annuli are cut into *tiles*, and neighbouring tiles share a *shelf*. A query travels once to a
+shelf, however many of its tiles it visits, and a task holds one shelf and one *band* of queries.
 
 How much the bounds prune depends on the data: nearly everything for clustered vectors, and nothing
 for uniform noise in many dimensions. Results are exact either way.
@@ -26,11 +27,16 @@ from pyspark.sql import functions as F
 
 from clicksieve.llm.batches import by_bucket, offsets_of
 from clicksieve.llm.columns import draw_rows
-from clicksieve.operators.joins import deal_out, join_on
+from clicksieve.operators.joins import deal_out
 from clicksieve.operators.ranking import top_rows
-from clicksieve.storage.scratch import Generations, materialize, with_ids
+from clicksieve.storage.scratch import Generations, with_ids
 
 _BLOCK_QUERIES = 512
+# A shelf holds about so many vector components at most, and so does a band of queries.
+_TASK_COMPONENTS = 1 << 22
+# The tiles that a query visits on a shelf are the bits of a long.
+_MOST_SHELF_TILES = 63
+_SHELVES_PER_CORE = 4
 _LEAST_PIVOTS = 64
 _MOST_PIVOTS = 2048
 _SAMPLE_ROWS_PER_PIVOT = 160
@@ -42,10 +48,7 @@ _PIVOT_STEPS = 8
 _SLACK = 1e-9
 _NO_SCORE = np.iinfo(np.int64).min
 _KEYED = "vec_id long, vector array<long>, annulus long, distance double, square double"
-_VISITS = (
-    "annulus long, n_tiles long,"
-    " queries array<struct<query: long, vec_id: long, vector: array<long>, floor: long>>"
-)
+_VISITS = "shelf long, slots long, query long, vec_id long, vector array<long>, floor long"
 _HITS = "query long, query_id long, vec_id long, score long"
 
 
@@ -74,10 +77,14 @@ class Annuli:
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The directory, and a stored table of ``(annulus, tile, members)`` that holds every vector."""
+    """The directory, and the stored ``(tile, vec_id, vector)`` of every vector.
+
+    The tiles are numbered from 0 through one annulus after the other, ``shelf_tiles`` to a shelf.
+    """
 
     annuli: Annuli
     tiles: DataFrame
+    shelf_tiles: int
 
 
 def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -118,22 +125,24 @@ def build_index(
     sample = _matrix(sample.toArrow()["vector"].combine_chunks(), width)
     pivots, radii = _fit_pivots(sample, n_pivots, n_rings)
     keyed = with_ids(_with_keys(vectors, pivots, radii), "entry")
-    directory = materialize(
-        keyed.groupBy("annulus").agg(
-            F.min("distance").alias("inner"),
-            F.max("distance").alias("outer"),
-            F.max("square").alias("largest_square"),
-            F.ceil(F.count("*") / tile_rows).alias("n_tiles"),
-        )
-    )
-    tiles = (
-        keyed.join(F.broadcast(directory.select("annulus", "n_tiles")), "annulus")
-        .groupBy("annulus", F.pmod(F.xxhash64("entry"), "n_tiles").alias("tile"))
-        .agg(F.sort_array(F.collect_list(F.struct("vec_id", "vector"))).alias("members"))
+    directory = keyed.groupBy("annulus").agg(
+        F.min("distance").alias("inner"),
+        F.max("distance").alias("outer"),
+        F.max("square").alias("largest_square"),
+        F.ceil(F.count("*") / tile_rows).alias("n_tiles"),
     )
     numbers, *extents = (column.to_numpy() for column in directory.toArrow().sort_by("annulus"))
     annuli = Annuli(pivots, radii, numbers, numbers // n_rings, *extents)
-    return PivotIndex(annuli, materialize(tiles))
+    spark, firsts = vectors.sparkSession, offsets_of(annuli.n_tiles)
+    places = pa.table({"annulus": numbers, "first_tile": firsts[:-1], "n_tiles": annuli.n_tiles})
+    tile = (F.col("first_tile") + F.pmod(F.xxhash64("entry"), "n_tiles")).alias("tile")
+    placed = keyed.join(F.broadcast(spark.createDataFrame(places)), "annulus")
+    shelf_tiles = min(
+        _MOST_SHELF_TILES,
+        _TASK_COMPONENTS // (tile_rows * max(width, 1)),
+        int(firsts[-1]) // (_SHELVES_PER_CORE * spark.sparkContext.defaultParallelism),
+    )
+    return PivotIndex(annuli, placed.select(tile, "vec_id", "vector"), max(shelf_tiles, 1))
 
 
 def search(index: PivotIndex, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -147,19 +156,14 @@ def search(index: PivotIndex, queries: DataFrame, k: int = 10) -> DataFrame:
         raise ValueError(f"k must be at least 1, got {k}")
     spark = queries.sparkSession
     queries = _numbered_by_place(queries.select("vec_id", "vector").distinct(), index.annuli)
+    n_bands = queries.count() * max(index.annuli.pivots.shape[1], 1) // _TASK_COMPONENTS + 1
     generations = Generations(spark)
     best = spark.createDataFrame([], f"{_HITS}, rank int").limit(0)
     visited, reach = 0, _FIRST_ROUND_ANNULI
     while visited < len(index.annuli.numbers):
         floors = best.where(F.col("rank") == k).select("query", F.col("score").alias("floor"))
-        visits = _plan_visits(queries.join(floors, "query", "left"), index.annuli, visited, reach)
-        visits = visits.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-        hits = (
-            join_on(visits, index.tiles, ["annulus", "tile"])
-            .select("queries", "members")
-            .mapInArrow(lambda batches: _score_tiles(batches, k), _HITS)
-        )
-        found = hits.unionByName(best.drop("rank"))
+        visits = _plan_visits(queries.join(floors, "query", "left"), index, visited, reach)
+        found = _pay_visits(visits, index, n_bands, k).unionByName(best.drop("rank"))
         best = top_rows(found, ["query"], [F.desc("score"), "vec_id"], k, "rank")
         best = generations.advance(best)
         visited, reach = reach, reach * _GROWTH_PER_ROUND
@@ -187,8 +191,13 @@ def _numbered_by_place(queries: DataFrame, annuli: Annuli) -> DataFrame:
     return with_ids(keyed.orderBy("annulus", "vec_id").select("vec_id", "vector"), "query")
 
 
-def _plan_visits(queries: DataFrame, annuli: Annuli, visited: int, reach: int) -> DataFrame:
-    """Send blocks of queries to their next annuli, as far as the bounds reach their floors."""
+def _plan_visits(queries: DataFrame, index: PivotIndex, visited: int, reach: int) -> DataFrame:
+    """Send queries to the shelves of their next annuli, as far as the bounds reach their floors.
+
+    The bits of ``slots`` tell which tiles of the shelf a query visits.
+    """
+    annuli, shelf_tiles = index.annuli, index.shelf_tiles
+    firsts = offsets_of(annuli.n_tiles)
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = pa.concat_batches(list(batches)).select(columns)
@@ -196,45 +205,79 @@ def _plan_visits(queries: DataFrame, annuli: Annuli, visited: int, reach: int) -
         turn = np.argsort(np.argsort(-bounds, kind="stable"))
         floors = block["floor"].fill_null(_NO_SCORE).to_numpy()
         wanted = (turn >= visited) & (turn < reach) & (bounds >= floors[:, None])
-        for annulus in np.flatnonzero(wanted.any(axis=0)):
-            visitors = block.filter(wanted[:, annulus]).to_struct_array()
-            yield pa.record_batch(
-                {
-                    "annulus": annuli.numbers[[annulus]],
-                    "n_tiles": annuli.n_tiles[[annulus]],
-                    "queries": pa.ListArray.from_arrays([0, len(visitors)], visitors),
-                }
-            )
+        for shelf, first in enumerate(range(0, firsts[-1], shelf_tiles)):
+            tiles = np.arange(first, min(first + shelf_tiles, firsts[-1]))
+            slots = wanted[:, np.searchsorted(firsts, tiles, "right") - 1] @ (1 << (tiles - first))
+            if len(rows := np.flatnonzero(slots)):
+                place = {"shelf": np.full(len(rows), shelf), "slots": slots[rows]}
+                yield pa.record_batch(place | {name: block[name].take(rows) for name in columns})
 
     columns = ["query", "vec_id", "vector", "floor"]
     blocks = queries.selectExpr(*columns, f"query div {_BLOCK_QUERIES} AS block")
     return deal_out(blocks, "block").groupBy("block").applyInArrow(plan, _VISITS)
 
 
-def _score_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """The best ``k`` of a tile for each visiting query, if they reach its floor."""
-    for batch in batches:
-        for block, tile in zip(batch["queries"], batch["members"], strict=True):
-            queries, members = (pa.RecordBatch.from_struct_array(s.values) for s in (block, tile))
-            query_ids, ids = queries["vec_id"].to_numpy(), members["vec_id"].to_numpy()
-            width = pc.max(pc.list_value_length(members["vector"])).as_py()
-            scores = _products(_matrix(queries["vector"], width), _matrix(members["vector"], width))
-            floors = queries["floor"].fill_null(_NO_SCORE).to_numpy()
-            scores[(query_ids[:, None] == ids) | (scores < floors[:, None])] = _NO_SCORE
-
-            last = max(len(ids) - k, 0)
-            least = np.partition(scores, last, axis=1)[:, [last]]
-            above, tied = scores > least, (scores == least) & (least > _NO_SCORE)
-            room = k - above.sum(axis=1, keepdims=True)
-            rows, columns = np.nonzero(above | (tied & (tied.cumsum(axis=1) <= room)))
-            yield pa.record_batch(
-                {
-                    "query": queries["query"].take(rows),
-                    "query_id": query_ids[rows],
-                    "vec_id": ids[columns],
-                    "score": scores[rows, columns],
-                }
-            )
+def _pay_visits(visits: DataFrame, index: PivotIndex, n_bands: int, k: int) -> DataFrame:
+    """The best ``k`` of a shelf for each visiting query, if they reach its floor.
+
+    This must not be a join: Spark takes the visits to be as small as the queries that they come
+    from, and would gather them all in the driver for a broadcast.
+    """
+    visits = visits.withColumn("band", F.pmod(F.xxhash64("query"), F.lit(n_bands)))
+    tiles = index.tiles.selectExpr(
+        f"tile div {index.shelf_tiles} AS shelf",
+        f"tile % {index.shelf_tiles} AS slot",
+        f"explode(sequence(0L, {n_bands - 1}L)) AS band",
+        "vec_id",
+        "vector",
+    )
+    place = ("shelf", "band")
+    visitors, shelves = (deal_out(side, *place).groupBy(*place) for side in (visits, tiles))
+    both = visitors.cogroup(shelves)
+    return both.applyInArrow(lambda band, shelf: _score_shelf(band, shelf, k), _HITS)
+
+
+def _score_shelf(visits: pa.Table, tiles: pa.Table, k: int) -> pa.Table:
+    """Score tile after tile, raising the floor of each query that has found ``k`` vectors."""
+    if not len(visits) or not len(tiles):
+        return pa.table({})
+    tiles = tiles.sort_by([("slot", "ascending"), ("vec_id", "ascending")])
+    sizes, slot_of = pc.list_value_length(tiles["vector"]).to_numpy(), tiles["slot"].to_numpy()
+    queries = _matrix(visits["vector"].combine_chunks(), sizes.max())
+    query_ids, slots = visits["vec_id"].to_numpy(), visits["slots"].to_numpy()
+    floors = visits["floor"].fill_null(_NO_SCORE).to_numpy().copy()
+
+    best = np.empty((3, 0), np.int64)
+    for slot in np.unique(slot_of):
+        if not len(visitors := np.flatnonzero(slots & (1 << slot))):
+            continue
+        start, end = np.searchsorted(slot_of, [slot, slot + 1])
+        ids, width = tiles["vec_id"][start:end].to_numpy(), sizes[start:end].max()
+        points, found = _matrix(tiles["vector"][start:end].combine_chunks(), width), [best]
+        for block in np.array_split(visitors, math.ceil(len(visitors) / _BLOCK_QUERIES)):
+            scores = _products(queries[block, :width], points)
+            hopeful = scores.max(axis=1) >= floors[block]
+            block, scores = block[hopeful], scores[hopeful]
+            scores[(query_ids[block, None] == ids) | (scores < floors[block, None])] = _NO_SCORE
+            rows, columns = _highest(scores, k)
+            found.append(np.stack([block[rows], ids[columns], scores[rows, columns]]))
+        best = np.hstack(found)
+        best = best[:, np.lexsort((best[1], -best[2], best[0]))]
+        ranks = np.arange(1, best.shape[1] + 1) - np.searchsorted(best[0], best[0])
+        floors[best[0, ranks == k]] = best[2, ranks == k]
+        best = best[:, ranks <= k]
+    rows, ids, scores = best
+    asking = {"query": visits["query"].take(rows), "query_id": query_ids[rows]}
+    return pa.table(asking | {"vec_id": ids, "score": scores})
+
+
+def _highest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of each row's ``k`` highest scores, ties to the first columns."""
+    last = max(scores.shape[1] - k, 0)
+    least = np.partition(scores, last, axis=1)[:, [last]]
+    above, tied = scores > least, (scores == least) & (least > _NO_SCORE)
+    room = k - above.sum(axis=1, keepdims=True)
+    return np.nonzero(above | (tied & (tied.cumsum(axis=1) <= room)))
 
 
 def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -83,3 +83,29 @@ def test_more_pivots_leave_less_to_read_for_many_blocks_of_queries(spark, monkey
     floors = np.array([[score] for _, rank, _, score in found if rank == 3])
     before, after = ((i.annuli.score_bounds(points[::40]) >= floors).mean() for i in (coarse, fine))
     assert after < before / 4
+
+
+def test_the_copies_of_the_queries_are_never_broadcast(spark, monkeypatch):
+    broadcast, advance = [], vector_search.Generations.advance
+
+    def note_broadcasts(generations, state):
+        nodes = [state._jdf.queryExecution().executedPlan().initialPlan()]
+        for node in nodes:
+            nodes += [node.children().apply(n) for n in range(node.children().size())]
+        broadcast.extend(n.toString() for n in nodes if n.nodeName() == "BroadcastExchange")
+        return advance(generations, state)
+
+    monkeypatch.setattr(vector_search.Generations, "advance", note_broadcasts)
+    rows = list(enumerate(np.random.default_rng(3).integers(-99, 99, (2000, 32)).tolist()))
+    found = tuples(search(build_index(table(spark, rows), n_pivots=2), table(spark, rows[:3])))
+    assert found == list(by_brute_force(rows, rows[:3], 10))
+    assert not [plan for plan in broadcast if "FlatMapGroupsInArrow" in plan]
+
+
+def test_queries_in_many_bands_meet_shelves_of_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "_TASK_COMPONENTS", 100)
+    rows = list(enumerate(np.random.default_rng(4).integers(-2, 3, (4000, 4)).tolist()))
+    index = build_index(table(spark, rows), n_pivots=4, tile_rows=4)
+    assert index.shelf_tiles > 1
+    found = tuples(search(index, table(spark, rows[::50]), k=6))
+    assert found == list(by_brute_force(rows, rows[::50], 6))
