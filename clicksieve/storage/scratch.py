@@ -24,6 +24,7 @@ from clicksieve.storage.files import OwnFolder, unique_name
 _HONEST_SIZE = {"parquet.enable.dictionary": "false", "compression": "snappy"}
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MOST_OPEN_FILES = 8
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _release_lock = Lock()
@@ -67,6 +68,20 @@ def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def write_divided(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write a new Parquet table of a few partitions, with each row going straight to its file.
+
+    Spark would first gather and sort all rows of a task, so as to have one file open at a time.
+    Here it does that only in a task that meets too many partitions.
+    """
+    # The setting goes into a copy of the session: changing it breaks writes that are under way.
+    spark = rows.sparkSession
+    copy = spark._jsparkSession.cloneSession()
+    copy.conf().set("spark.sql.maxConcurrentOutputFileWriters", str(_MOST_OPEN_FILES))
+    in_copy = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(copy, rows._jdf.logicalPlan())
+    DataFrame(in_copy, spark).write.partitionBy(*partition_by).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table."""
     return save_table(rows, scratch_path(rows.sparkSession, "table"))

@@ -9,7 +9,7 @@ from clicksieve.functions.times import DAY, epoch_seconds
 from clicksieve.operators.joins import spread, stack
 from clicksieve.session import is_local
 from clicksieve.storage import files
-from clicksieve.storage.scratch import shared_folder
+from clicksieve.storage.scratch import shared_folder, write_divided
 from clicksieve.streaming.feed import heartbeat, table_feed
 from clicksieve.streaming.job import StreamJob
 
@@ -45,7 +45,7 @@ def _deliver(job: StreamJob, rows: DataFrame, order: Column, bounds: list[float]
     delivery = sum(((order > bound).cast("int") for bound in bounds), F.lit(0))
     with files.OwnFolder(spark, shared_folder(spark)) as scratch:
         waiting, landing = f"{scratch.path}/waiting", f"{scratch.path}/landing"
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+        write_divided(rows.withColumn("delivery", delivery), waiting, "delivery")
         for number in range(len(bounds) + 1):
             files.make_folder(spark, f"{waiting}/delivery={number}")
             files.move(spark, f"{waiting}/delivery={number}", f"{landing}/{number}")

@@ -19,7 +19,8 @@ class RunningUserStats(StreamJob):
 
     The state has one entry for a user's totals, and one for each of their distinct queries,
     addresses and agents, which is counted in the batch that creates it. So no entry grows with a
-    user's activity, and all are reduced before the shuffle.
+    user's activity, and all are reduced before the shuffle. They hold numbers only, since Spark
+    would sort all requests of a task for an aggregate that holds a text.
     """
 
     upserted = ("users",)
@@ -49,9 +50,7 @@ class RunningUserStats(StreamJob):
                 is_new("batch").alias("is_new"),
                 F.count("*").alias("n_requests"),
                 *(F.count_if(flag).alias(name) for name, flag in self._FLAGS.items()),
-                F.max(F.when(F.col("facet") == "totals", F.struct("req_time", "query_text"))).alias(
-                    "latest"
-                ),
+                F.max("req_time").alias("last_time"),
             )
         )
         return {"user_stats": self._commit_batches(changed, self._update).outputMode("update")}
@@ -61,20 +60,25 @@ class RunningUserStats(StreamJob):
         return self.tables.newest_partitions("users", self._SCHEMA)
 
     def _update(self, changed: DataFrame, commit: str) -> None:
+        sent = F.struct("last_time", F.col("value").alias("last_query"))
         users = changed.groupBy("user_id").agg(
             *(F.max(total).alias(total) for total in ("n_requests", *self._FLAGS)),
             *(F.count_if(F.col("is_new") & (F.col("facet") == n)).alias(n) for n in self._DISTINCT),
-            F.max("latest").alias("latest"),
+            F.max(F.when(F.col("facet") == "n_queries", sent)).alias("latest"),
         )
         self._upsert(commit, "users", self._SCHEMA, ["user_id"], materialize(users), self._merge)
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        """Totals and the latest request come from the state, and distinct values as new ones."""
+        """Totals come from the state, and distinct values as new ones.
+
+        The latest of the changed queries may be older than the stored one, if it came late.
+        """
+        latest = F.max(F.coalesce("latest", F.struct("last_time", "last_query")))
         return rows.groupBy("user_id").agg(
             *(F.max(total).alias(total) for total in ("n_requests", *self._FLAGS)),
             *(F.sum(count).alias(count) for count in self._DISTINCT),
-            F.max("latest.req_time").alias("last_time"),
-            F.max("latest.query_text").alias("last_query"),
+            latest["last_time"].alias("last_time"),
+            latest["last_query"].alias("last_query"),
         )
 
 

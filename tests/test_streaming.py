@@ -232,3 +232,14 @@ def test_a_replay_gives_the_same_hits_in_any_number_of_deliveries(spark, root, d
     assert tuples(replay.replay_requests(job, rows, deliveries)) == expected
     with pytest.raises(ValueError, match="has run before"):
         replay.replay_requests(job, rows)
+
+
+def test_user_statistics_are_reduced_without_sorting_the_requests(spark, root, tmp_path, capsys):
+    job, landing = users.RunningUserStats(spark, root, "10"), str(tmp_path / "landing")
+    for delivery in ({"m": 1500.0, "b": 1500.0}, {"z": 1200.0, "c": 1500.0}):
+        rows = log(spark, [request(query=query, time=time) for query, time in delivery.items()])
+        rows.write.parquet(landing, mode="append")
+        job.catch_up(feed.table_feed(spark, landing))[0].explain()
+        assert tuples(job.result(), "last_time", "last_query") == [(1500.0, "m")]
+    plans = capsys.readouterr().out
+    assert "HashAggregate" in plans and "Sort" not in plans
