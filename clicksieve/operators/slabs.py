@@ -2,7 +2,10 @@
 
 The rows of a matrix are dealt into *slabs*, and so are its columns. The cells are partitioned once
 by the slab of their row and once by that of their column, a crowded slab in several *chunks*. They
-stay there: a step of the block iteration moves only pieces of vectors between the slabs.
+stay there, and so does the basis: a step of the block iteration moves only pieces of vectors.
+
+A slab of columns that is a single chunk does both halves of a product itself. It is sent the
+entries of the rows that it touches, once per row, and sends back as many.
 """
 
 from __future__ import annotations
@@ -13,19 +16,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clicksieve.functions import linalg
 from clicksieve.operators.joins import join_on, stack
 from clicksieve.session import side_by_side
-from clicksieve.storage.scratch import Generations, materialize, with_ids
+from clicksieve.storage.scratch import Generations, materialize, save_in_buckets, with_ids
 
 SLAB_ROWS = 8192
 CHUNK_CELLS = 500_000
 
 _LEAST_SLABS = 4
-_CHUNK = ("matrix", "slab", "chunk")
+_BUCKET_SLABS = 16
+_SLAB = ["matrix", "slab"]
+_CHUNK = (*_SLAB, "chunk")
 # The entries of some vectors for the rows or columns ``ids``, on their way to a slab.
 _PIECE = "matrix long, slab long, n_chunks long, ids binary, entries binary"
 _STATE = f"{_PIECE}, basis binary, image binary, products binary"
@@ -38,25 +43,28 @@ def decompose_across_tasks(cells: DataFrame, rank: int, tolerance: float) -> Dat
 
     ``matrix`` is a long. ``cells`` is read several times, so pass a stored table.
     """
+    # Slabs of columns hold no basis. They fill half a chunk, so that few of them need a second.
     rows, columns = side_by_side(
-        cells.sparkSession, partial(_deal, cells, "cell_query"), partial(_deal, cells, "user_id")
+        cells.sparkSession,
+        partial(_deal, cells, "cell_query", F.count("*") / SLAB_ROWS),
+        partial(_deal, cells, "user_id", 2 * F.sum("count") / CHUNK_CELLS),
     )
     for label, places in (("cell_query", rows), ("user_id", columns)):
         place = F.struct("id", "slab", "n_chunks").alias(f"{label}_place")
         cells = join_on(cells, places.select("matrix", label, place), ["matrix", label]).drop(label)
     cells = materialize(cells)
     with (
-        _partitioned(cells, "cell_query_place", "user_id_place") as by_row,
+        _partitioned(_outward(cells), "cell_query_place", "user_id_place") as by_row,
         _partitioned(cells, "user_id_place", "cell_query_place") as by_column,
     ):
         solved = _iterate(rows, by_row, by_column, rank, tolerance)
     return solved.join(rows, "id").select("matrix", "cell_query", "loadings", "sigmas")
 
 
-def _deal(cells: DataFrame, label: str) -> DataFrame:
+def _deal(cells: DataFrame, label: str, n_slabs: Column) -> DataFrame:
     """Give each row or column an ``id`` and a ``slab``, with the ``n_chunks`` of that slab."""
     lines = cells.groupBy("matrix", label).count()
-    n_slabs = F.greatest(F.ceil(F.count("*") / SLAB_ROWS), F.lit(_LEAST_SLABS)).alias("n_slabs")
+    n_slabs = F.greatest(F.ceil(n_slabs), F.lit(_LEAST_SLABS)).alias("n_slabs")
     lines = join_on(lines, lines.groupBy("matrix").agg(n_slabs), ["matrix"])
     lines = lines.withColumn("slab", F.pmod(F.xxhash64(label), "n_slabs"))
     n_chunks = F.ceil(F.sum("count") / CHUNK_CELLS).alias("n_chunks")
@@ -64,6 +72,17 @@ def _deal(cells: DataFrame, label: str) -> DataFrame:
     return with_ids(join_on(lines, slabs, ["matrix", "slab"]), "id")
 
 
+def _outward(cells: DataFrame) -> DataFrame:
+    """The cells that lead from rows to slabs of columns.
+
+    A row's cells in a slab of one chunk are replaced by one that hands its entries on unchanged.
+    """
+    is_whole = F.col("user_id_place.n_chunks") == 1
+    itself = F.col("user_id_place").withField("id", F.col("cell_query_place.id"))
+    handed = cells.where(is_whole).withColumns({"user_id_place": itself, "weight": F.lit(1.0)})
+    return materialize(handed.distinct().unionByName(cells.where(~is_whole)))
+
+
 @contextmanager
 def _partitioned(cells: DataFrame, near: str, far: str) -> Iterator[DataFrame]:
     """The cells by chunk of their ``near`` side, cached. A lost part is read again."""
@@ -88,38 +107,46 @@ def _iterate(
     rows: DataFrame, by_row: DataFrame, by_column: DataFrame, rank: int, tolerance: float
 ) -> DataFrame:
     """Run the block iteration until every matrix has converged; each leaves as soon as it has."""
-    states, steps = Generations(rows.sparkSession), Generations(rows.sparkSession)
-    slabs = rows.groupBy("matrix", "slab").applyInArrow(lambda slab: _start(slab, rank), _STATE)
-    finished = []
+    spark = rows.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_slabs = rows.count() // SLAB_ROWS
+    n_buckets = max(min(most, n_slabs), n_slabs // _BUCKET_SLABS, _LEAST_SLABS)
+    states = Generations(spark, partial(save_in_buckets, n_buckets=n_buckets, keys=_SLAB))
+    steps = Generations(spark)
+    start = rows.groupBy(*_SLAB).applyInArrow(lambda slab: _start(slab, rank), _STATE)
+    slabs = searches = states.advance(start)
+    finished, turns = [], []
     for step in range(linalg.MAX_STEPS):
-        pieces = _multiply(by_column, _multiply(by_row, slabs))
-        both = slabs.groupBy("matrix", "slab").cogroup(pieces.groupBy("matrix", "slab"))
+        news = stack(_multiply(by_column, _multiply(by_row, searches), back=True), *turns)
+        both = slabs.groupBy(*_SLAB).cogroup(news.repartition(n_buckets, *_SLAB).groupBy(*_SLAB))
         slabs = states.advance(both.applyInArrow(_measure, _STATE))
 
         progress = Observation()
         plans = _plan_steps(slabs, rank, tolerance, step).observe(
             progress, F.count_if("converged").alias("converged"), F.count("*").alias("all")
         )
-        slabs = join_on(slabs, steps.advance(plans), ["matrix"])
+        planned = join_on(slabs, steps.advance(plans), ["matrix"])
         n_converged, n_matrices = progress.get["converged"], progress.get["all"]
         if n_converged or not n_matrices:
-            solved = slabs.where("converged").mapInArrow(partial(_results, rank), _SOLVED)
+            solved = planned.where("converged").mapInArrow(partial(_results, rank), _SOLVED)
             finished.append(materialize(solved))
         if n_converged == n_matrices:
             return stack(*finished)
-        slabs = slabs.where(~F.col("converged")).mapInArrow(_turn, _STATE)
+        going_on = planned.where(~F.col("converged"))
+        searches = going_on.mapInArrow(_search, _STATE)
+        turns = [going_on.select(*_SLAB, "eigenvalues", "turn")]
     raise ArithmeticError(f"some matrices did not converge in {linalg.MAX_STEPS} steps")
 
 
-def _multiply(cells: DataFrame, pieces: DataFrame) -> DataFrame:
+def _multiply(cells: DataFrame, pieces: DataFrame, back: bool = False) -> DataFrame:
     """Multiply vectors over one side of the cells into pieces of vectors over the other side."""
     chunk = F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)).alias("chunk")
-    pieces = pieces.select("matrix", "slab", chunk, "ids", "entries")
+    pieces = pieces.select("matrix", "slab", chunk, "n_chunks", "ids", "entries")
     both = cells.groupBy(*_CHUNK).cogroup(pieces.groupBy(*_CHUNK))
-    return both.applyInArrow(_multiply_chunk, _PIECE)
+    return both.applyInArrow(lambda left, right: _multiply_chunk(left, right, back), _PIECE)
 
 
-def _multiply_chunk(cells: pa.Table, pieces: pa.Table) -> pa.Table:
+def _multiply_chunk(cells: pa.Table, pieces: pa.Table, back: bool) -> pa.Table:
     if not len(cells) or not len(pieces):
         return pa.table({})
     ids, vectors = _add_pieces(pieces)
@@ -127,6 +154,8 @@ def _multiply_chunk(cells: pa.Table, pieces: pa.Table) -> pa.Table:
     near, far, slabs, n_chunks, weights = (
         cells[name].to_numpy() for name in ("id", "far_id", "far_slab", "far_n_chunks", "weight")
     )
+    if back and pieces["n_chunks"][0].as_py() == 1:
+        ids, vectors = _add_up(near, weights[:, None] * vectors[np.searchsorted(ids, far)])
     firsts = np.flatnonzero(np.diff(far, prepend=-1))
     sums = np.add.reduceat(weights[:, None] * vectors[np.searchsorted(ids, near)], firsts)
     cuts = np.flatnonzero(np.diff(slabs[firsts], prepend=-1))
@@ -145,6 +174,10 @@ def _add_pieces(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The sorted ids that the pieces name, and for each the sum of its entries."""
     ids = np.frombuffer(b"".join(pieces["ids"].to_pylist()), np.int64)
     entries = np.frombuffer(b"".join(pieces["entries"].to_pylist())).reshape(len(ids), -1)
+    return _add_up(ids, entries)
+
+
+def _add_up(ids: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     distinct, places = np.unique(ids, return_inverse=True)
     return distinct, np.column_stack([np.bincount(places, column) for column in entries.T])
 
@@ -181,26 +214,41 @@ def _start(rows: pa.Table, rank: int) -> pa.Table:
     return pa.table(_state(slab, entries=search, basis=basis, image=image))
 
 
-def _measure(state: pa.Table, pieces: pa.Table) -> pa.Table:
-    """Extend a slab's basis by its search directions, and its image by their products."""
-    (slab,) = state.to_pylist()
-    basis = np.hstack([_block(slab, "basis"), _block(slab, "entries")])
-    image = np.hstack([_block(slab, "image"), _add_pieces(pieces)[1]])
+def _measure(state: pa.Table, news: pa.Table) -> pa.Table:
+    """Extend a slab's kept basis by its search directions, and its image by their products.
+
+    ``news`` holds the pieces of those products and, after the first step, the turn that tells what
+    to keep. A slab without any belongs to a matrix that has converged.
+    """
+    if not len(news):
+        return pa.table({})
+    (slab,), is_turn = state.to_pylist(), np.asarray(news["ids"].is_null())
+    if is_turn.any():
+        (turn,) = news.filter(is_turn).select(["eigenvalues", "turn"]).to_pylist()
+        basis, image, search = _take_step(slab | turn)
+    else:
+        basis, image, search = (_block(slab, name) for name in ("basis", "image", "entries"))
+    basis = np.hstack([basis, search])
+    image = np.hstack([image, _add_pieces(news.filter(~is_turn))[1]])
     products = linalg.inner_products(basis, image)
     return pa.table(_state(slab, basis=basis, image=image, products=products))
 
 
+def _take_step(slab: dict) -> tuple[np.ndarray, ...]:
+    basis, values = _block(slab, "basis"), np.frombuffer(slab["eigenvalues"])
+    turn = np.frombuffer(slab["turn"]).reshape(basis.shape[1], -1)
+    return linalg.take_step(basis, _block(slab, "image"), values, turn)
+
+
 def _stepped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, tuple[np.ndarray, ...]]]:
     for slab in (slab for batch in batches for slab in batch.to_pylist()):
-        basis, values = _block(slab, "basis"), np.frombuffer(slab["eigenvalues"])
-        turn = np.frombuffer(slab["turn"]).reshape(basis.shape[1], -1)
-        yield slab, linalg.take_step(basis, _block(slab, "image"), values, turn)
+        yield slab, _take_step(slab)
 
 
-def _turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the best of each basis, with the next search directions as ``entries``."""
-    for slab, (basis, image, search) in _stepped(batches):
-        yield _state(slab, entries=search, basis=basis, image=image)
+def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The next search directions of each slab, as ``entries``."""
+    for slab, (_, _, search) in _stepped(batches):
+        yield _state(slab, entries=search)
 
 
 def _results(rank: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,17 +7,18 @@ also knows its size, so it can broadcast a small one without first shuffling the
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
+from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.session import is_local
-from clicksieve.storage.files import OwnFolder, unique_name
+from clicksieve.storage.files import OwnFolder, qualified, unique_name
 
 # Spark decides on a broadcast by file size. Dictionary encoding can hide millions of rows with long
 # repeated keys in a few megabytes, whereas Snappy alone shrinks data some twenty times at most.
@@ -68,6 +69,20 @@ def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def save_in_buckets(rows: DataFrame, path: str, n_buckets: int, keys: list[str]) -> DataFrame:
+    """Like :func:`save_table`, for rows that are to be grouped by ``keys`` without a shuffle.
+
+    Spark knows buckets only of named tables, so the table has a name until it is opened.
+    """
+    spark, name = rows.sparkSession, f"clicksieve_{uuid4().hex}"
+    writer = rows.write.format("parquet").options(**_HONEST_SIZE, path=qualified(spark, path))
+    writer.bucketBy(n_buckets, keys).saveAsTable(name)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def write_divided(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write a new Parquet table of a few partitions, with each row going straight to its file.
 
@@ -129,15 +144,18 @@ def with_ids(rows: DataFrame, name: str) -> DataFrame:
 class Generations:
     """The successive states of an iteration, of which only the newest takes up space."""
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(
+        self, spark: SparkSession, save: Callable[[DataFrame, str], DataFrame] = save_table
+    ) -> None:
         self._spark = spark
+        self._save = save
         self._parent = scratch_path(spark, "generations")
         self._newest: OwnFolder | None = None
 
     def advance(self, state: DataFrame) -> DataFrame:
         """Write the next state. The previous one cannot be read afterwards."""
         previous, self._newest = self._newest, OwnFolder(self._spark, self._parent)
-        stored = save_table(state, f"{self._newest.path}/state")
+        stored = self._save(state, f"{self._newest.path}/state")
         if previous:
             previous.remove()
         return stored

@@ -10,8 +10,10 @@ from clicksieve.operators import GROUP, slabs, spectral
 from clicksieve.operators.matrices import weight_cells
 from clicksieve.queries import accounts, archive, archive_sql, shared_sql, watchlist, watchlist_sql
 from clicksieve.settings import MAX_TASK_ROWS
+from clicksieve.storage.scratch import materialize
 from tests.builders import cells
 from tests.compare import rows_of, run_sql
+from tests.costs import measuring
 
 
 def sparse(n_rows: int, n_cols: int, density: float) -> np.ndarray:
@@ -149,3 +151,19 @@ def test_global_components(spark, data_dir):
         assert row["sigma"] == pytest.approx(np.sqrt(eigenvalue), rel=1e-10)
         assert row["variance"] == pytest.approx(eigenvalue / matrix.sum(), rel=1e-10)
         assert vector[queries.index(row["top_query"])] >= 0.999 * vector.max()
+
+
+def test_the_basis_is_never_shuffled(spark, monkeypatch, tmp_path):
+    steps, plan = [], slabs._plan_steps
+    monkeypatch.setattr(slabs, "_plan_steps", lambda *of: steps.append(of) or plan(*of))
+    n_rows, rank = 6000, 5
+    labels = "0L AS matrix", "id div 2 AS cell_query", "id % 2 AS user_id"
+    table = materialize(spark.range(2 * n_rows).selectExpr(*labels, "2 + sin(id) AS weight"))
+    with measuring(spark, tmp_path) as costs:
+        solved = slabs.decompose_across_tasks(table, rank, linalg.VALUE_TOLERANCE)
+
+    matrix = 2 + np.sin(np.arange(2 * n_rows)).reshape(n_rows, 2)
+    assert solved.first().sigmas[:2] == pytest.approx(np.linalg.svd(matrix, compute_uv=False))
+    block = 8 * n_rows * (rank + linalg.GUARD_VECTORS)
+    assert costs.shuffled() / block / len(steps) < 6.5
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
