@@ -67,6 +67,12 @@ def likely_matches(rows: DataFrame, wanted: DataFrame, n_keys: int | None = None
     return _with_maybe(rows, wanted, n_keys).where("maybe").drop("maybe")
 
 
+def split_likely_matches(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`likely_matches`, and all other rows."""
+    marked = _with_maybe(rows, wanted)
+    return marked.where("maybe").drop("maybe"), marked.where("NOT maybe").drop("maybe")
+
+
 def _is_broadcastable(table: DataFrame) -> bool:
     """Whether the size that Spark plans with is within the session's threshold. Runs no job."""
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()

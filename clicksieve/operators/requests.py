@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from clicksieve.functions import requests as request
 from clicksieve.functions.hashing import text_id, text_ids
 from clicksieve.functions.times import DAY, bucket_start, utc_date
-from clicksieve.operators.joins import matching_rows
+from clicksieve.operators.joins import matching_rows, split_likely_matches
+from clicksieve.storage.scratch import materialize
 
 # What a request is, as opposed to where and when its row was delivered.
 REQUEST_FIELDS = (
@@ -87,12 +88,21 @@ def delivery_audit(log: DataFrame, cutoff: float) -> DataFrame:
 
 
 def distinct_requests(requests: DataFrame, cutoff: float) -> DataFrame:
-    """One row per request however often it was delivered, with its true day and period."""
+    """One row per request however often it was delivered, with its true day and period.
+
+    Copies have the same hash, so only rows whose hash repeats are shuffled and compared field by
+    field. ``requests`` is read several times, so pass a stored table.
+    """
+    hashed = requests.select(*REQUEST_FIELDS, "arrived", F.xxhash64(*REQUEST_FIELDS).alias("hash"))
+    repeated = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"))
+    alike, single = split_likely_matches(hashed, repeated)
+    merged = alike.groupBy(*REQUEST_FIELDS).agg(
+        F.min("arrived").alias("first_arrived"), F.count("*").alias("n_copies")
+    )
+    single = single.selectExpr(*REQUEST_FIELDS, "arrived AS first_arrived", "1L AS n_copies")
     period = F.when(request.is_current(cutoff), request.CURRENT).otherwise(request.HISTORY)
-    return (
-        requests.groupBy(*REQUEST_FIELDS)
-        .agg(F.min("arrived").alias("first_arrived"), F.count("*").alias("n_copies"))
-        .withColumns({"period": period, "day_start": bucket_start("req_time", DAY)})
+    return merged.unionByName(single).withColumns(
+        {"period": period, "day_start": bucket_start("req_time", DAY)}
     )
 
 

@@ -1,8 +1,11 @@
+import random
+
 from clicksieve.functions.times import DAY
 from clicksieve.plans import upkeep
 from clicksieve.sources.tables import SCHEMAS
 from tests.builders import CUTOFF, at, frame, log, request
 from tests.compare import tuples
+from tests.costs import measuring
 
 
 def test_late_rows_update_only_their_day_and_users_count_once(spark, tmp_path):
@@ -47,3 +50,12 @@ def test_compacting_again_replaces_the_table(spark, tmp_path):
     for _ in range(2):
         compacted = upkeep.compact_log(rows, str(tmp_path), CUTOFF)
         assert tuples(compacted, "day_start", "n_copies") == [(-DAY, 1), (0, 2)]
+
+
+def test_compacting_shuffles_a_request_without_copies_only_once(spark, tmp_path):
+    rows = [request(ua=random.Random(n).randbytes(2000).hex()) for n in range(500)]
+    rows.append(rows[0] | {"arrived": at(1500), "folder": "history"})
+    with measuring(spark, tmp_path) as costs:
+        compacted = upkeep.compact_log(log(spark, rows), str(tmp_path), CUTOFF)
+    assert tuples(compacted, "n_copies", "first_arrived") == [(1, at(2000))] * 499 + [(2, at(1500))]
+    assert costs.shuffled() < 1.5 * sum(len(row["ua"]) for row in rows)
