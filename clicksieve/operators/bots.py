@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -64,7 +65,7 @@ class Analysis:
     solved_loadings: DataFrame
     most_users: int
 
-    @property
+    @cached_property
     def loadings(self) -> DataFrame:
         """Each query's weight in the pattern of each correlated group."""
         if self.cells is self.solved_cells:
@@ -75,6 +76,10 @@ class Analysis:
         pooled = join_on(condensed, self.solved_loadings, label).select(
             *self.keys, "user_id", (F.col("loading") / F.sqrt("span")).alias("loading"), "sigma"
         )
+        # With one stored row per group, the cells of all other groups go before any shuffle.
+        pooled, n_pooled = materialize_measured(pooled, F.count("*"))
+        if not n_pooled:
+            return named
         own = join_on(self.cells, pooled, [*self.keys, "user_id"]).select(*named.columns)
         return named.unionByName(join_on(own, named, label, "anti"))
 

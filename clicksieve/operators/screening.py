@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from clicksieve.operators import GROUP, MEMBERSHIP
 from clicksieve.operators.bots import DECIMALS
 from clicksieve.operators.fanout import copy_items
-from clicksieve.operators.joins import join_on, tiled_join
-from clicksieve.storage.scratch import materialize
+from clicksieve.operators.joins import join_on, matching_rows, tiled_join
+from clicksieve.storage.scratch import materialize, with_ids
 
 
 def screen_users(patterns: DataFrame, submissions: DataFrame, min_fit: float = 0.6) -> DataFrame:
@@ -21,43 +21,52 @@ def screen_users(patterns: DataFrame, submissions: DataFrame, min_fit: float = 0
     A fit is at most the squared loadings of the user's queries, so a fitting user has sent one of
     any queries that carry ``1 - min_fit`` of a pattern. Only the senders of the rarest such queries
     are scored: a popular query, which is part of every pattern, pairs nobody up.
+
+    Patterns and queries go by numbers wherever they are copied for each candidate.
     """
     sent = submissions.select("user_id", F.col("query_text").alias("cell_query")).distinct()
+    sent, groups = materialize(sent), with_ids(patterns.select(*GROUP).distinct(), "pattern")
     audiences = sent.groupBy("cell_query").agg(F.count("*").alias("audience"))
+    known = patterns.select("cell_query").distinct()
+    queries = with_ids(join_on(audiences, known, ["cell_query"], "semi"), "query")
+    patterns = join_on(join_on(patterns, groups, GROUP), queries, ["cell_query"])
+    patterns = materialize(patterns.select("pattern", "query", "audience", "loading"))
     breadths = sent.groupBy("user_id").agg(F.count("*").alias("n_queries"))
-    sent = materialize(join_on(join_on(sent, audiences, ["cell_query"]), breadths, ["user_id"]))
+    numbered = join_on(sent, queries, ["cell_query"]).drop("cell_query")
+    sent = materialize(join_on(numbered, breadths, ["user_id"]))
 
-    telling = _telling_queries(patterns, sent.select("cell_query", "audience").distinct(), min_fit)
-    candidates = (
-        tiled_join(sent, telling, ["cell_query"], "audience")
+    telling = materialize(_telling_queries(patterns, min_fit))
+    candidates = materialize(
+        tiled_join(matching_rows(sent, telling.select("query")), telling, ["query"], "audience")
         .where(F.pow("total_loading", 2) > min_fit * F.col("n_queries"))
-        .select(*MEMBERSHIP, "n_queries")
+        .select("pattern", "user_id", "n_queries")
         .distinct()
     )
-    cells = copy_items(candidates, sent.select("user_id", "cell_query"))
+    items = matching_rows(sent.select("user_id", "query"), candidates.select("user_id"))
     # Decimal sums do not depend on their order, so users with the same queries get the same fit.
     projection = F.sum(F.col("loading").cast("decimal(32,17)")).cast("double")
-    return (
-        join_on(cells, patterns, [*GROUP, "cell_query"])
-        .groupBy(*MEMBERSHIP, "n_queries")
+    fits = (
+        join_on(copy_items(candidates, items), patterns, ["pattern", "query"])
+        .groupBy("pattern", "user_id", "n_queries")
         .agg((F.pow(projection, 2) / F.col("n_queries")).alias("fit"))
         .where(F.round("fit", DECIMALS) > min_fit)
     )
+    return join_on(fits, groups, ["pattern"]).select(*MEMBERSHIP, "n_queries", "fit")
 
 
-def _telling_queries(patterns: DataFrame, audiences: DataFrame, min_fit: float) -> DataFrame:
+def _telling_queries(patterns: DataFrame, min_fit: float) -> DataFrame:
     """Queries that carry ``1 - min_fit`` of each pattern, by fewest users for what they carry."""
     tier = F.floor(F.log2("audience") - 2 * F.log2("loading"))
-    tiered = join_on(patterns.where(F.col("loading") > 0), audiences, ["cell_query"])
-    tiered = tiered.withColumn("tier", tier)
-    tiers = tiered.groupBy(*GROUP, "tier").agg(
+    tiered = patterns.where(F.col("loading") > 0).withColumn("tier", tier)
+    tiers = tiered.groupBy("pattern", "tier").agg(
         F.sum(F.pow("loading", 2)).alias("mass"), F.sum("loading").alias("sum")
     )
-    pattern = Window.partitionBy(*GROUP)
+    pattern = Window.partitionBy("pattern")
     needed = tiers.select(
-        *GROUP,
+        "pattern",
         "tier",
         F.sum("sum").over(pattern).alias("total_loading"),
         F.sum("mass").over(pattern.orderBy(F.desc("tier"))).alias("mass_from_here"),
     ).where(F.col("mass_from_here") > min_fit)
-    return join_on(tiered, needed, [*GROUP, "tier"])
+    telling = join_on(tiered, materialize(needed), ["pattern", "tier"])
+    return telling.select("pattern", "query", "audience", "total_loading")

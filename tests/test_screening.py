@@ -2,8 +2,11 @@ from collections import defaultdict
 
 import numpy as np
 
+from clicksieve.operators.screening import screen_users
 from clicksieve.queries import bots, bots_sql, detection_sql, shared_sql
-from tests.compare import assert_same_rows, run_sql
+from tests.builders import frame
+from tests.compare import assert_same_rows, run_sql, tuples
+from tests.costs import measuring
 
 
 def test_screening_matches_a_dense_fit_of_every_user_to_every_pattern(spark, data_dir):
@@ -32,3 +35,16 @@ def test_screening_matches_a_dense_fit_of_every_user_to_every_pattern(spark, dat
     found = bots.screen_users_by_saved_patterns(spark, data_dir)
     assert expected
     assert_same_rows(found, [dict(zip(names, row, strict=True)) for row in expected])
+
+
+def test_the_name_of_a_pattern_is_not_shuffled_for_each_candidate(spark, tmp_path):
+    name = np.random.default_rng(0).bytes(50_000).hex()
+    schema = "query_text string, url string, cell_query string, loading double"
+    patterns = frame(spark, schema, [(name, None, query, 0.5) for query in "abcd"])
+    sent = [(f"bot {n}", query) for n in range(100) for query in "abcd"]
+    sent += [("near", query) for query in "abcdz"] + [("far", query) for query in "axyz"]
+    submissions = frame(spark, "user_id string, query_text string", sent)
+    with measuring(spark, tmp_path) as costs:
+        fits = tuples(screen_users(patterns, submissions), "n_queries", "fit", "query_text")
+    assert fits == [(4, 1.0, name)] * 100 + [(5, 0.8, name)]
+    assert costs.shuffled() < 20 * len(name)
