@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.storage import files
+from clicksieve.storage.scratch import write_divided
 
 ATTEMPTS = "_attempts"
 DISCARDED = "_discarded"
@@ -76,7 +77,7 @@ def write_split(
     spark = rows.sparkSession
     routed = rows.withColumn("route", F.when(condition, names[0]).otherwise(names[1]))
     with files.OwnFolder(spark, folder) as both:
-        routed.write.partitionBy("route", *partition_by).parquet(f"{both.path}/rows")
+        write_divided(routed, f"{both.path}/rows", "route", *partition_by)
         for name in names:
             written = f"{both.path}/rows/route={name}"
             if files.exists(spark, written):
