@@ -156,7 +156,7 @@ def _multiply_chunk(cells: pa.Table, pieces: pa.Table, back: bool) -> pa.Table:
     )
     if back and pieces["n_chunks"][0].as_py() == 1:
         ids, vectors = _add_up(near, weights[:, None] * vectors[np.searchsorted(ids, far)])
-    firsts = np.flatnonzero(np.diff(far, prepend=-1))
+    firsts = np.flatnonzero(np.diff(far, prepend=-1) | np.diff(slabs, prepend=-1))
     sums = np.add.reduceat(weights[:, None] * vectors[np.searchsorted(ids, near)], firsts)
     cuts = np.flatnonzero(np.diff(slabs[firsts], prepend=-1))
     return pa.table(
