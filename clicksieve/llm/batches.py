@@ -29,10 +29,12 @@ def text_chunks(arrays: Iterable[pa.Array]) -> Iterator[pa.Array]:
             yield texts[rows]
 
 
-def row_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def row_chunks(
+    batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Like :func:`text_chunks`, for rows with a ``text`` column."""
     for batch in batches:
-        for rows in chunk_ranges(pc.binary_length(batch["text"]).to_numpy()):
+        for rows in chunk_ranges(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
 
 
@@ -176,9 +178,17 @@ def partial_sums(counts: Iterable[pa.Table], max_rows: int = 750_000) -> Iterato
             held.append(table)
         if held and (table is None or sum(map(len, held)) >= max_rows):
             rows, held = pa.concat_tables(held), []
-            keys = rows["key"].combine_chunks().dictionary_encode()
-            sums = np.bincount(keys.indices.to_numpy(), rows["n"].to_numpy()).astype(np.int64)
-            yield pa.table({"key": keys.dictionary, "n": sums})
+            yield _sum_by_key(rows)
+
+
+def _sum_by_key(rows: pa.Table) -> pa.Table:
+    """Numbers are sorted, because a hash table of them would take several times their size."""
+    if pa.types.is_integer(rows["key"].type):
+        keys, places = np.unique(rows["key"].to_numpy(), return_inverse=True)
+    else:
+        encoded = rows["key"].combine_chunks().dictionary_encode()
+        keys, places = encoded.dictionary, encoded.indices.to_numpy()
+    return pa.table({"key": keys, "n": np.bincount(places, rows["n"].to_numpy()).astype(np.int64)})
 
 
 def by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

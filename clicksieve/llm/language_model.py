@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -24,10 +25,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.llm.batches import (
+    CHUNK_BYTES,
     Words,
     byte_strings,
     chunk_ranges,
@@ -42,6 +44,7 @@ from clicksieve.llm.batches import (
 from clicksieve.llm.columns import whole_text
 from clicksieve.llm.word_classes import CONTEXTS, cluster_units, count_shards, exchange_words
 from clicksieve.operators.joins import join_on
+from clicksieve.session import session_option
 from clicksieve.storage.scratch import (
     materialize,
     releasing_shuffles,
@@ -56,6 +59,8 @@ _ENDINGS = 512
 _ENDING_BYTES = 3
 _MAX_HEAD_WORD_BYTES = 64
 _CHUNK_TOKENS = 1 << 19
+# Tracing takes many times a chunk's size, and unlike counting it gains little from a large one.
+_TRACE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -121,7 +126,7 @@ def train_and_score(
         raise ValueError("need n_classes >= 2, smoothing > 0 and head_words >= clustered_words")
     spark, texts = documents.sparkSession, _texts(documents, is_training)
     training = texts.where("is_training").select("text")
-    with releasing_shuffles(spark):
+    with releasing_shuffles(spark), _small_batches(spark):
         vocabulary, ending_classes = _classify_words(training, n_classes, clustered_words, rounds)
     head = _most_frequent(vocabulary.where(F.length("word") <= _MAX_HEAD_WORD_BYTES), head_words)
     words = head["word"].combine_chunks().cast(pa.large_binary())
@@ -173,6 +178,14 @@ def _texts(documents: DataFrame, is_training: Column) -> DataFrame:
     return texts.toDF("doc_id", "text", "is_training")
 
 
+def _small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Send texts to Python a chunk at a time.
+
+    Spark's own batches have up to 64 MB. A task holds several copies of one, all outside the heap.
+    """
+    return session_option(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(CHUNK_BYTES))
+
+
 def _score_paths(paths: DataFrame, model: ClassModel) -> DataFrame:
     smoothing, n_texts, n_classes = model.smoothing, model.n_texts, len(model.log_masses)
     log_steps = model.log_transitions - model.log_masses
@@ -237,7 +250,7 @@ def _trace_paths(
     class_type = np.min_scalar_type(n_classes)
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in row_chunks(batches):
+        for chunk in row_chunks(batches, _TRACE_BYTES):
             words = _tokens(chunk)
             distinct, places = words.encode()
             classes, counts = lexicon.look_up(distinct)
@@ -263,14 +276,13 @@ def _trace_paths(
             )
 
     # So far the words beyond the lexicon count as unknown. The join corrects those that are not.
-    rows = with_ids(
-        texts.mapInArrow(
-            trace,
-            "doc_id long, is_training boolean, n_tokens long, n_known long, log_counts double,"
-            " path binary, tail array<struct<word: binary, place: long>>",
-        ),
-        "row",
+    traced = texts.mapInArrow(
+        trace,
+        "doc_id long, is_training boolean, n_tokens long, n_known long, log_counts double,"
+        " path binary, tail array<struct<word: binary, place: long>>",
     )
+    with _small_batches(texts.sparkSession):
+        rows = with_ids(traced, "row")
     # Multiples of 2^-32 add up exactly in any order, so that reruns agree.
     gain = F.rint(F.log10(1 + F.col("count") / smoothing) * 2.0**32) / 2.0**32
     corrections = (

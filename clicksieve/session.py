@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -37,6 +40,9 @@ SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
 }
 
+_option_lock = Lock()
+_earlier_options: WeakKeyDictionary[SparkSession, dict[str, list[str]]] = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -53,6 +59,20 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def session_option(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change an option, for concurrent jobs too, until the last open block that wants it ends."""
+    with _option_lock:
+        earlier = _earlier_options.setdefault(spark, {}).setdefault(key, [])
+        earlier.append(spark.conf.get(key))
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _option_lock:
+            spark.conf.set(key, earlier.pop())
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent jobs at once, so that none leaves the cluster idle, and return their results.
 

@@ -10,14 +10,12 @@ import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from threading import Lock
 from uuid import uuid4
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.session import is_local
+from clicksieve.session import is_local, session_option
 from clicksieve.storage.files import OwnFolder, qualified, unique_name
 
 # Spark decides on a broadcast by file size. Dictionary encoding can hide millions of rows with long
@@ -28,8 +26,6 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MOST_OPEN_FILES = 8
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
-_release_lock = Lock()
-_release_settings: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -125,15 +121,8 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     Otherwise they take up disk until a garbage collection happens to find them. Spark offers this
     only for a whole session, so it holds for concurrent jobs too, until the last open block ends.
     """
-    with _release_lock:
-        earlier = _release_settings.setdefault(spark, [])
-        earlier.append(spark.conf.get(_RELEASE_SHUFFLES))
-        spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with session_option(spark, _RELEASE_SHUFFLES, "true"):
         yield
-    finally:
-        with _release_lock:
-            spark.conf.set(_RELEASE_SHUFFLES, earlier.pop())
 
 
 def with_ids(rows: DataFrame, name: str) -> DataFrame:

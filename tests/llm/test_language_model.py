@@ -155,3 +155,23 @@ def test_a_frequent_word_of_any_length_shapes_the_classes(spark, monkeypatch):
     table = documents(spark, [(n, f"{long} a {long} b {long} a") for n in range(3)])
     scores = score_texts(table, train_model(table, n_classes=3, clustered_words=2))
     assert clustered == [long.encode(), b"a"] and set(tuples(scores, "n_known")) == {(7,)}
+
+
+def test_tasks_are_sent_long_texts_a_chunk_at_a_time(spark, monkeypatch):
+    option, cut = "spark.sql.execution.arrow.maxBytesPerBatch", language_model.row_chunks
+    sent, oversized = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def watched(batches, *limit):
+        for batch in batches:
+            sent.add(len(batch))
+            oversized.add(int(batch.nbytes > 5 << 20))
+            yield from cut([batch], *limit)
+
+    monkeypatch.setattr(language_model, "row_chunks", watched)
+    text, before = F.repeat(F.lit("long" * 25 + " "), 1000).alias("text"), spark.conf.get(option)
+    texts = spark.range(120, numPartitions=1).select(F.col("id").alias("doc_id"), text)
+    model, scores = train_and_score(texts, F.lit(True), n_classes=2, rounds=0)
+    for scored in (scores, score_texts(texts, model)):
+        assert tuples(scored, "n_tokens", "n_known") == [(1001, 1001)] * 120
+    assert (sent.value, oversized.value) == (5 * 120, 0)
+    assert spark.conf.get(option) == before
