@@ -79,7 +79,7 @@ def save_in_buckets(rows: DataFrame, path: str, n_buckets: int, keys: list[str])
         spark.sql(f"DROP TABLE {name}")
 
 
-def write_divided(rows: DataFrame, path: str, *partition_by: str) -> None:
+def write_divided(rows: DataFrame, path: str, *partition_by: str, **options: int) -> None:
     """Write a new Parquet table of a few partitions, with each row going straight to its file.
 
     Spark would first gather and sort all rows of a task, so as to have one file open at a time.
@@ -90,7 +90,7 @@ def write_divided(rows: DataFrame, path: str, *partition_by: str) -> None:
     copy = spark._jsparkSession.cloneSession()
     copy.conf().set("spark.sql.maxConcurrentOutputFileWriters", str(_MOST_OPEN_FILES))
     in_copy = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(copy, rows._jdf.logicalPlan())
-    DataFrame(in_copy, spark).write.partitionBy(*partition_by).parquet(path)
+    DataFrame(in_copy, spark).write.options(**options).partitionBy(*partition_by).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.functions.times import DAY, epoch_seconds
 from clicksieve.operators.joins import spread, stack
+from clicksieve.operators.ranking import greatest
 from clicksieve.session import is_local
+from clicksieve.settings import max_task_rows
 from clicksieve.storage import files
 from clicksieve.storage.scratch import shared_folder, write_divided
 from clicksieve.streaming.feed import heartbeat, table_feed
 from clicksieve.streaming.job import StreamJob
 
 DELIVERIES = 3
+# The jobs turn a request into up to this many entries of their state.
+_ENTRIES_PER_ROW = 4
 
 
 def replay_requests(job: StreamJob, log: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
@@ -41,11 +47,14 @@ def _deliver(job: StreamJob, rows: DataFrame, order: Column, bounds: list[float]
     """Land one delivery at a time, and let the job catch up from its checkpoint after each."""
     if job.has_started():
         raise ValueError(f"the job in {job.root} has run before; a replay would count rows twice")
-    spark, stream_session = job.spark, _stream_session(job.spark)
+    spark, task_rows = job.spark, math.ceil(max_task_rows(job.spark) / _ENTRIES_PER_ROW)
     delivery = sum(((order > bound).cast("int") for bound in bounds), F.lit(0))
     with files.OwnFolder(spark, shared_folder(spark)) as scratch:
         waiting, landing = f"{scratch.path}/waiting", f"{scratch.path}/landing"
-        write_divided(rows.withColumn("delivery", delivery), waiting, "delivery")
+        numbered = rows.withColumn("delivery", delivery)
+        write_divided(numbered, waiting, "delivery", maxRecordsPerFile=task_rows)
+        sizes = spark.read.schema(numbered.schema).parquet(waiting).groupBy("delivery").count()
+        stream_session = _stream_session(spark, math.ceil(greatest(sizes, "count") / task_rows))
         for number in range(len(bounds) + 1):
             files.make_folder(spark, f"{waiting}/delivery={number}")
             files.move(spark, f"{waiting}/delivery={number}", f"{landing}/{number}")
@@ -53,10 +62,17 @@ def _deliver(job: StreamJob, rows: DataFrame, order: Column, bounds: list[float]
     return job.result()
 
 
-def _stream_session(spark: SparkSession) -> SparkSession:
-    """On one machine, keep to a state store per core: Spark never merges them, however small."""
-    partitions, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
-    if is_local(spark) and int(spark.conf.get(partitions)) > cores:
-        spark = spark.newSession()
-        spark.conf.set(partitions, cores)
-    return spark
+def _stream_session(spark: SparkSession, n_tasks: int) -> SparkSession:
+    """A copy of the session in which at least ``n_tasks`` tasks read a batch and hold its state.
+
+    A delivery grows with the log, and Spark neither splits nor merges the partitions of a state.
+    So they are added here as needed, and one machine otherwise keeps to a state store per core.
+    """
+    partitions, splits = "spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"
+    n_stores, cores = int(spark.conf.get(partitions)), spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        n_stores = min(n_stores, cores)
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set(partitions, max(n_stores, n_tasks))
+    copy.conf.set(splits, max(cores, n_tasks))
+    return copy
