@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
 from clicksieve.plans import reports
+from clicksieve.plans.analysis import find_correlated_bots
 from clicksieve.plans.mining import mine_logs
 from clicksieve.plans.takeover import DatasetPaths, IdRun
 from clicksieve.queries.mining import list_user_queries
@@ -61,6 +62,15 @@ def test_a_run_on_ids_encodes_the_log_once(spark, tmp_path, plans):
     assert not re.search("collect_(list|set)", "\n".join(plans))
 
 
+def test_a_report_does_not_rank_the_top_queries_again(spark, tmp_path, plans):
+    schema = "query_id long, url_id long, user_id long, cell_query long, submits long"
+    cells = [(7, 0, user, query, query) for user in range(4) for query in (1, 2, 3)]
+    _, records = find_correlated_bots(frame(spark, schema, cells), str(tmp_path), SMALL)
+    ranked = records.top_queries.select("query_rank", "cell_query").collect()
+    assert sorted(ranked) == [(1, 3), (2, 2), (3, 1)]
+    assert not re.search("Exchange|Window", plans[-1])
+
+
 def test_a_report_parses_only_the_lines_of_its_users_and_queries(spark, monkeypatch):
     parsed = {}
 
