@@ -1,7 +1,8 @@
-"""Starting a Spark session, and running several jobs in it at once."""
+"""Starting a Spark session, sizing its tasks, and running several jobs in it at once."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,7 +12,11 @@ from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from clicksieve.settings import max_task_bytes
+
+MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 SESSION_OPTIONS = {
     # Adaptive execution splits the hot keys of joins and checks sizes before it broadcasts.
@@ -24,7 +29,7 @@ SESSION_OPTIONS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Merging sessions before the shuffle keeps one very busy user from flooding a task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    MERGE_SESSIONS_EARLY: "true",
     # Every sort and aggregate of a task takes whole pages, by default of up to 64 MB however few
     # rows it has. A task can hold 8,192 of these, which is 32 GB.
     "spark.buffer.pageSize": "4000k",
@@ -40,6 +45,14 @@ SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
 }
 
+# The sizes at which Spark cuts files and merges or splits partitions, in shares of one task.
+_SIZE_OPTIONS = {
+    "spark.sql.files.maxPartitionBytes": 1,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1 / 16,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 2,
+}
+
 _option_lock = Lock()
 _earlier_options: WeakKeyDictionary[SparkSession, dict[str, list[str]]] = WeakKeyDictionary()
 
@@ -59,6 +72,45 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def copy_session(spark: SparkSession, options: Mapping[str, str | int]) -> SparkSession:
+    """A session like ``spark`` but for some options, which other jobs therefore never see."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in options.items():
+        copy.conf.set(key, value)
+    return copy
+
+
+def with_enough_tasks(rows: DataFrame, *partners: DataFrame) -> DataFrame:
+    """The same rows, set up so that larger tables mean more tasks and not larger ones.
+
+    Spark merges small shuffle partitions, but never adds any for a large table. Here their number
+    follows the size of what ``rows`` and the ``partners`` of their joins read. That holds for all
+    that is derived from the result, with it as the left side of joins and unions. Runs no job.
+    """
+    spark, share = rows.sparkSession, max_task_bytes(rows.sparkSession)
+    n_tasks = math.ceil(sum(map(_input_bytes, (rows, *partners))) / share)
+    n_partitions = spark._jconf.numShufflePartitions()
+    if n_tasks <= min(n_partitions, spark.sparkContext.defaultParallelism):
+        return rows
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    options = {
+        "spark.sql.shuffle.partitions": max(n_partitions, n_tasks),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": max(n_partitions, n_tasks),
+    }
+    for key, n_shares in _SIZE_OPTIONS.items():
+        options[key] = min(as_bytes(spark.conf.get(key)), math.ceil(n_shares * share))
+    copy, datasets = copy_session(spark, options), spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(copy._jsparkSession, rows._jdf.logicalPlan()), copy)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` are computed from, as far as Spark knows it."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size()))
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    return sum(size for size in sizes if size != unknown)
+
+
 @contextmanager
 def session_option(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change an option, for concurrent jobs too, until the last open block that wants it ends."""

@@ -1,4 +1,4 @@
-"""The parameters of a detection run, and the limit on what one task takes on."""
+"""The parameters of a detection run, and the limits on what one task takes on."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 MAX_TASK_ROWS = "spark.clicksieve.maxTaskRows"
+MAX_TASK_BYTES = "spark.clicksieve.maxTaskBytes"
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,19 @@ def max_task_rows(spark: SparkSession) -> int:
 
     Anything larger is spread over the cluster. The limit changes speed, never results.
     """
-    value = int(spark.conf.get(MAX_TASK_ROWS, "1000000"))
+    return _limit(spark, MAX_TASK_ROWS, 1_000_000)
+
+
+def max_task_bytes(spark: SparkSession) -> int:
+    """The compressed bytes of a large table that make one task's share of a join or aggregate.
+
+    They take some ten times as much memory. The limit changes speed, never results.
+    """
+    return _limit(spark, MAX_TASK_BYTES, 16 << 20)
+
+
+def _limit(spark: SparkSession, key: str, default: int) -> int:
+    value = int(spark.conf.get(key, str(default)))
     if value < 1:
-        raise ValueError(f"{MAX_TASK_ROWS} must be at least 1, got {value}")
+        raise ValueError(f"{key} must be at least 1, got {value}")
     return value

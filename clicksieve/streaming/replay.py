@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clicksieve.functions.times import DAY, epoch_seconds
 from clicksieve.operators.joins import spread, stack
 from clicksieve.operators.ranking import greatest
-from clicksieve.session import is_local
+from clicksieve.session import MERGE_SESSIONS_EARLY, copy_session, is_local
 from clicksieve.settings import max_task_rows
 from clicksieve.storage import files
 from clicksieve.storage.scratch import shared_folder, write_divided
@@ -67,12 +67,11 @@ def _stream_session(spark: SparkSession, n_tasks: int) -> SparkSession:
 
     A delivery grows with the log, and Spark neither splits nor merges the partitions of a state.
     So they are added here as needed, and one machine otherwise keeps to a state store per core.
+    No number of them divides one user's requests, so those become sessions before the shuffle.
     """
     partitions, splits = "spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"
     n_stores, cores = int(spark.conf.get(partitions)), spark.sparkContext.defaultParallelism
     if is_local(spark):
         n_stores = min(n_stores, cores)
-    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    copy.conf.set(partitions, max(n_stores, n_tasks))
-    copy.conf.set(splits, max(cores, n_tasks))
-    return copy
+    tasks = {partitions: max(n_stores, n_tasks), splits: max(cores, n_tasks)}
+    return copy_session(spark, {**tasks, MERGE_SESSIONS_EARLY: "true"})

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from clicksieve.functions.requests import in_current_folder, total_clicks
 from clicksieve.functions.times import MINUTE
 from clicksieve.operators.requests import request_flags, valid_requests
+from clicksieve.session import with_enough_tasks
 from clicksieve.storage.scratch import materialize, save_table
 from clicksieve.streaming.feed import batch_time, is_new, timely_events
 from clicksieve.streaming.job import StreamJob
@@ -129,7 +130,7 @@ class UserSessions(StreamJob):
         closed, session = materialize(closed), ["user_id", "start_time"]
         sessions = closed.where(F.isnull("query")).drop("query")
         runs = closed.dropna(subset="query").select("user_id", "query", "start_time")
-        runs = self.tables.newest("open_queries", self._RUNS).union(runs)
+        runs = with_enough_tasks(self.tables.newest("open_queries", self._RUNS).union(runs))
         spans = sessions.selectExpr("user_id AS owner", "start_time", "end_time")
         within = F.expr("user_id <=> owner AND seen_at BETWEEN start_time AND end_time")
         # A user's runs that are left over all belong to their earliest open session.

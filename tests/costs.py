@@ -21,6 +21,10 @@ class Costs:
         """The 'Bytes' or 'Records' that went into all shuffles."""
         return sum(task["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for task in self.tasks)
 
+    def most_received(self) -> int:
+        """The most rows that shuffles brought to one task."""
+        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in self.tasks)
+
     def memory_to_write(self, n_rows: int) -> int:
         """The most that a task held in sorts and aggregates, of those that wrote so many rows."""
         large = (task for task in self.tasks if task["Output Metrics"]["Records Written"] >= n_rows)
