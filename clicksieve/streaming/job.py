@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clicksieve.operators.joins import join_on, stack
+from clicksieve.session import with_enough_tasks
 from clicksieve.storage import files
 from clicksieve.storage.scratch import save_table, scratch_scope
 from clicksieve.storage.versions import VersionedTables
@@ -104,7 +105,7 @@ class StreamJob(ABC):
         """
         bucket = F.pmod(F.xxhash64(keys[0]), _BUCKETS).alias("bucket")
         touched = {f"bucket={number}" for (number,) in changes.select(bucket).distinct().collect()}
-        stored = self.tables.newest_partitions(table, schema, touched)
+        stored = with_enough_tasks(self.tables.newest_partitions(table, schema, touched), changes)
         earlier, unchanged = (join_on(stored, changes, keys, how) for how in ("semi", "anti"))
         merged = merge(stack(earlier, changes)).select("*", bucket).hint("rebalance", "bucket")
         rows = stack(unchanged.select("*", bucket), merged)

@@ -71,7 +71,8 @@ class PairAlerts(StreamJob):
         queries = changes.select(*QUERY).distinct()
         rescored = suspicious_pairs(join_on(bins, queries, QUERY, "semi"), self.settings)
         untouched = join_on(self.result(), queries, QUERY, "anti")
-        untouched.unionByName(rescored.select(*untouched.columns)).write.parquet(f"{commit}/pairs")
+        # The left side of a union decides on its tasks, and only the bins have enough.
+        rescored.select(*untouched.columns).unionByName(untouched).write.parquet(f"{commit}/pairs")
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         """Clicks come as running totals, and users as those who are new at each arrival."""

@@ -5,9 +5,10 @@ import pytest
 from clicksieve.session import MERGE_SESSIONS_EARLY
 from clicksieve.settings import MAX_TASK_BYTES, MAX_TASK_ROWS
 from clicksieve.storage.scratch import materialize
+from clicksieve.streaming.pairs import PairAlerts
 from clicksieve.streaming.replay import replay_requests
 from clicksieve.streaming.users import UserSessions
-from tests.builders import log, request
+from tests.builders import SMALL, log, request
 from tests.compare import tuples
 from tests.costs import measuring
 
@@ -41,3 +42,12 @@ def test_an_endless_session_does_not_bring_its_requests_to_one_task(spark, confi
         sessions = replay_requests(UserSessions(spark, str(tmp_path)), requests, deliveries=1)
     assert tuples(sessions) == [("u", 1000, 1000 + (N_ROWS - 1) / 4, N_ROWS, 1, N_ROWS, N_ROWS)]
     assert costs.most_received() < N_ROWS / 10
+
+
+def test_pairs_are_upserted_and_scored_in_many_tasks(spark, tmp_path):
+    crowd = [request(user, "promo") for user in "abc"]
+    requests = stored_log(spark, crowd + [request(query=f"q{n}") for n in range(N_ROWS)])
+    with measuring(spark, tmp_path) as costs:
+        pairs = replay_requests(PairAlerts(spark, str(tmp_path), SMALL), requests, deliveries=1)
+    assert tuples(pairs, "query_text", "url", "n_users", "cur_clicks") == [("promo", "x", 3, 3)]
+    assert costs.most_received() < N_ROWS / 2
