@@ -31,6 +31,7 @@ from clicksieve.operators.matrices import (
 )
 from clicksieve.operators.ranking import rank_rows, top_rows
 from clicksieve.operators.spectral import top_components
+from clicksieve.session import with_enough_tasks
 from clicksieve.settings import Settings
 from clicksieve.storage.scratch import materialize, materialize_measured
 
@@ -105,7 +106,7 @@ class BotSearch:
 def detect_bots(requests: DataFrame, settings: Settings) -> BotSearch:
     """Go from valid requests to bots by both rules."""
     detection = detect_groups(requests, settings)
-    submitted = submitted_queries(requests, detection.members, settings)
+    submitted = submitted_queries(with_enough_tasks(requests), detection.members, settings)
     analysis = analyse_groups(condensed_cells(detection.members, submitted), settings)
     analysis = replace(analysis, cells=group_cells(detection.members, submitted))
     return BotSearch(detection, analysis, list_bots(analysis))

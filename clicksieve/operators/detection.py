@@ -11,6 +11,7 @@ from clicksieve.operators import GROUP, MEMBERSHIP
 from clicksieve.operators.clicks import click_histogram, click_observations, click_tallies
 from clicksieve.operators.divergence import suspicious_pairs
 from clicksieve.operators.joins import join_on, likely_matches
+from clicksieve.session import with_enough_tasks
 from clicksieve.settings import Settings
 from clicksieve.storage.scratch import materialize
 
@@ -39,7 +40,8 @@ def detect_groups(requests: DataFrame, settings: Settings, **per_member: Column)
 
     ``per_member`` names further aggregates over each member's current observations of the pair.
     """
-    tallies = click_tallies(click_observations(requests), settings.cutoff, **per_member)
+    observations = click_observations(with_enough_tasks(requests))
+    tallies = click_tallies(observations, settings.cutoff, **per_member)
     histogram = click_histogram(tallies)
     crowded = histogram.where(F.col("n_users") > settings.min_users).select(*GROUP)
     pairs = suspicious_pairs(histogram, settings).select(*PAIR_COLUMNS)

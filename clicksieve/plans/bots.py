@@ -14,7 +14,7 @@ from clicksieve.operators.matrices import FOCUSED, SKIPPED
 from clicksieve.operators.requests import current_period, suspect_requests
 from clicksieve.operators.screening import screen_users
 from clicksieve.operators.users import user_rates, user_values
-from clicksieve.session import side_by_side
+from clicksieve.session import side_by_side, with_enough_tasks
 from clicksieve.settings import Settings
 from clicksieve.sources.report_files import write_report
 from clicksieve.storage.publish import publish_split, publish_table, publishing
@@ -77,6 +77,6 @@ def remove_bot_traffic(requests: DataFrame, root: str, settings: Settings) -> Da
     """
     with scratch_scope(requests.sparkSession):
         bots = materialize(detect_bots(requests, settings).bots.select("user_id"))
-        marked = flag_few_users(spread(requests, "req_time"), bots, "is_bot")
+        marked = flag_few_users(spread(with_enough_tasks(requests), "req_time"), bots, "is_bot")
         kept, _ = publish_split(marked, ~F.col("is_bot"), root, ("clean_log", "removed_requests"))
     return kept.drop("is_bot")

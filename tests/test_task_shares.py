@@ -2,13 +2,14 @@
 
 import pytest
 
+from clicksieve.plans.bots import remove_bot_traffic
 from clicksieve.session import MERGE_SESSIONS_EARLY
 from clicksieve.settings import MAX_TASK_BYTES, MAX_TASK_ROWS
 from clicksieve.storage.scratch import materialize
 from clicksieve.streaming.pairs import PairAlerts
 from clicksieve.streaming.replay import replay_requests
 from clicksieve.streaming.users import UserSessions
-from tests.builders import SMALL, log, request
+from tests.builders import SMALL, log, request, small_campaign
 from tests.compare import tuples
 from tests.costs import measuring
 
@@ -51,3 +52,13 @@ def test_pairs_are_upserted_and_scored_in_many_tasks(spark, tmp_path):
         pairs = replay_requests(PairAlerts(spark, str(tmp_path), SMALL), requests, deliveries=1)
     assert tuples(pairs, "query_text", "url", "n_users", "cur_clicks") == [("promo", "x", 3, 3)]
     assert costs.most_received() < N_ROWS / 2
+
+
+def test_bots_are_found_and_removed_in_many_tasks(spark, tmp_path):
+    crews = [request(f"bot{n}", f"q{n // 10}") for n in range(N_ROWS)]
+    requests = stored_log(spark, small_campaign() + crews)
+    with measuring(spark, tmp_path) as costs:
+        kept = remove_bot_traffic(requests, str(tmp_path), SMALL)
+    assert dict(tuples(kept.groupBy("user_id").count())) == {"h1": 2, "h2": 2, "h3": 2, "m": 3}
+    assert spark.read.parquet(str(tmp_path / "removed_requests")).count() == requests.count() - 9
+    assert costs.most_received() < N_ROWS / 2
